@@ -1,0 +1,77 @@
+"""Sum a NumPy statistic over all training rows, one Arrow block at a time."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+FAN_IN = 32
+
+_PARTIAL_SUMS = "part bigint, sums binary"
+
+
+class Blocks(NamedTuple):
+    """Cached training rows and the number of their partitions."""
+
+    rows: DataFrame
+    partitions: int
+
+
+@contextmanager
+def cached_blocks(rows: DataFrame) -> Iterator[Blocks]:
+    """Keep checkpointed training rows cached for repeated passes. Lost blocks are simply read again."""
+    cached = rows.select(vector_to_array("features").alias("features"), "label", "fold").persist()
+    try:
+        yield Blocks(cached, rows.rdd.getNumPartitions())
+    finally:
+        cached.unpersist()
+
+
+def as_matrix(arrays: pa.Array) -> np.ndarray:
+    """A non-empty Arrow column of equally long lists as a matrix."""
+    return arrays.flatten().to_numpy().reshape(len(arrays), -1)
+
+
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """A matrix as an Arrow column with one list per row."""
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
+
+
+def sum_over_blocks(
+    blocks: Blocks, statistic: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray], fan_in: int = FAN_IN
+) -> np.ndarray:
+    """Add up the flat array ``statistic(features, labels, folds)`` over all blocks of rows.
+
+    Tasks merge their sums in a tree until at most ``fan_in`` are left to collect. They are always
+    added in partition order, so the result repeats to the last bit.
+    """
+
+    def sum_partition(batches):
+        sums = None
+        for batch in batches:
+            part = statistic(as_matrix(batch["features"]), batch["label"].to_numpy(), batch["fold"].to_numpy())
+            sums = part if sums is None else sums + part
+        if sums is not None:
+            yield pa.record_batch({"part": [TaskContext.get().partitionId()], "sums": [sums.tobytes()]})
+
+    def sum_branch(key, parts):
+        sums = _added(parts.sort_by("part")["sums"].to_pylist())
+        return pa.table({"part": [key[0].as_py()], "sums": [sums.tobytes()]})
+
+    partial_sums, parts_left = blocks.rows.mapInArrow(sum_partition, _PARTIAL_SUMS), blocks.partitions
+    while parts_left > fan_in:
+        branches = partial_sums.withColumn("branch", F.expr(f"part div {fan_in:d}")).groupBy("branch")
+        partial_sums, parts_left = branches.applyInArrow(sum_branch, _PARTIAL_SUMS), -(-parts_left // fan_in)
+    return _added(sums for _, sums in sorted(partial_sums.collect()))
+
+
+def _added(packed: Iterable[bytes]) -> np.ndarray:
+    return sum(np.frombuffer(sums) for sums in packed)

@@ -1,0 +1,128 @@
+"""Exact Shapley attributions of a boosted-tree model, in log-odds.
+
+A set of features is worth the model's output when those features follow the customer and the others
+follow the training rows' shares at each split (Lundberg et al., 2020). For one leaf that worth is a
+product with a factor per feature on its path, and the Shapley value of a product is the integral of
+a low polynomial, which Gaussian quadrature gives exactly. So no coalition is ever enumerated.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from staywise.functions.literals import array_literal
+from staywise.functions.probability import sigmoid
+from staywise.ml.model import ChurnModel
+from staywise.ml.passes import as_lists, as_matrix
+from staywise.ml.training import PipelineMember
+from staywise.operators.ranking import spread
+from staywise.sources import files
+from staywise.sources.scratch import staging_path
+
+# How many (customer, leaf, feature) cells a task works on at a time.
+_CELLS_AT_ONCE = 200_000
+
+
+class _Condition(NamedTuple):
+    """A leaf wants ``low < value <= high`` of one feature; ``share`` of the training rows comply."""
+
+    low: float = -math.inf
+    high: float = math.inf
+    share: float = 1.0
+
+
+class _Leaves(NamedTuple):
+    """A row per leaf and a column per feature on its path, padded with conditions that always hold."""
+
+    value: np.ndarray
+    feature: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    share: np.ndarray
+
+
+def tree_attributions(rows: DataFrame, model: ChurnModel) -> DataFrame:
+    """Per row and predictor, its value and attribution under the model's first member.
+
+    A row's attributions add up to its ``margin`` less ``base_margin``, the training rows' mean margin.
+    """
+    member = model.members[0]
+    stages = member.pipeline.stages if isinstance(member, PipelineMember) else []
+    if len(stages) != 1 or not isinstance(stages[0], GBTClassificationModel):
+        raise TypeError("This model is not boosted trees; explain it with sampled Shapley attributions instead")
+    leaves = _leaves(rows.sparkSession, stages[0])
+
+    def attribute(vectors: pa.Array) -> pa.Array:
+        inputs = as_matrix(vectors)
+        step = max(_CELLS_AT_ONCE // leaves.feature.size, 1)
+        return as_lists(np.vstack([_shapley(inputs[at : at + step], leaves) for at in range(0, len(inputs), step)]))
+
+    scored = stages[0].transform(spread(model.encoder.transform(rows, "row_id"), "row_id"))
+    # Spark ML's raw prediction is half the log-odds.
+    explained = scored.select(
+        "row_id", vector_to_array("features").alias("inputs"), (2 * vector_to_array("rawPrediction")[1]).alias("margin")
+    )
+    shares = F.arrow_udf(attribute, "array<double>")("inputs")
+    return explained.select("*", F.posexplode(shares).alias("place", "attribution")).select(
+        "row_id",
+        F.get(array_literal(model.encoder.terms, "string"), "place").alias("predictor"),
+        F.get("inputs", "place").alias("predictor_value"),
+        "attribution",
+        "margin",
+        F.lit(float(leaves.value @ leaves.share.prod(axis=1))).alias("base_margin"),
+        sigmoid(F.col("margin")).alias("probability"),
+    )
+
+
+def _shapley(inputs: np.ndarray, leaves: _Leaves) -> np.ndarray:
+    """A row of attributions per row of inputs."""
+    seen = inputs[:, leaves.feature]
+    gain = ((seen > leaves.low) & (seen <= leaves.high)) - leaves.share
+    others = np.zeros_like(gain)
+    for node, weight in zip(*np.polynomial.legendre.leggauss((leaves.feature.shape[1] + 1) // 2)):
+        factors = leaves.share + gain * (node + 1) / 2
+        others += weight / 2 * factors.prod(axis=2, keepdims=True) / factors
+    cells = np.arange(len(inputs))[:, None, None] * inputs.shape[1] + leaves.feature
+    credit = gain * others * leaves.value[:, None]
+    return np.bincount(cells.ravel(), credit.ravel(), inputs.size).reshape(inputs.shape)
+
+
+def _leaves(spark: SparkSession, trees: GBTClassificationModel) -> _Leaves:
+    """Python sees a model's nodes only in its saved form, a table whose size its settings bound."""
+    folder = staging_path(spark)
+    trees.save(folder)
+    saved = spark.read.parquet(files.join(folder, "data")).select("treeID", "nodeData.*")
+    nodes = {(node.treeID, node.id): node for node in saved.collect()}
+    found = [
+        (2 * weight * prediction, path)
+        for tree, weight in enumerate(trees.treeWeights)
+        for prediction, path in _paths(nodes, nodes[tree, 0], {})
+    ]
+    length = max(1, *(len(path) for _, path in found))
+    features = np.array([[*path, *[0] * (length - len(path))] for _, path in found])
+    conditions = np.array([[*path.values(), *[_Condition()] * (length - len(path))] for _, path in found])
+    return _Leaves(np.array([value for value, _ in found]), features, *np.moveaxis(conditions, 2, 0))
+
+
+def _paths(
+    nodes: Mapping[tuple[int, int], Row], node: Row, path: dict[int, _Condition]
+) -> Iterator[tuple[float, dict[int, _Condition]]]:
+    """Each leaf below the node, with its prediction and the condition per feature that leads to it."""
+    if node.leftChild < 0:
+        yield node.prediction, path
+        return
+    feature, threshold = node.split.featureIndex, node.split.leftCategoriesOrThreshold[0]
+    low, high, share = path.get(feature, _Condition())
+    for child_id, bounds in ((node.leftChild, (low, threshold)), (node.rightChild, (threshold, high))):
+        child = nodes[node.treeID, child_id]
+        narrowed = _Condition(*bounds, share * child.rawCount / node.rawCount)
+        yield from _paths(nodes, child, {**path, feature: narrowed})
