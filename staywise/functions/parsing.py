@@ -1,13 +1,15 @@
-"""Lenient readers for dirty values: what cannot be read becomes null, and nothing raises."""
+"""Lenient readers for dirty values: what cannot be read becomes null, and nothing raises.
+
+Each reader maps a Spark SQL expression to another. Text can be kept in module constants, and a table's
+worth of it reaches the JVM in one call, where ``Column`` arithmetic takes a dozen calls per operator.
+"""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
+from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType, StringType
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from staywise.functions.literals import quoted, sql_literal
 
 BLANKS = " \t\r\n"
 
@@ -20,59 +22,59 @@ _FIRST_YEAR, _LAST_YEAR = 1678, 2261
 _SECONDS_PER_DAY = 86_400
 
 
-def named(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def trimmed(text: Column) -> Column:
+def trimmed(text: str) -> str:
     """Text without leading and trailing spaces, tabs and line ends."""
-    return F.btrim(text, F.lit(BLANKS))
+    return f"btrim({text}, {sql_literal(BLANKS)})"
 
 
-def finite(number: Column) -> Column:
+def finite(number: str) -> str:
     """The number, or null for NaN and the infinities."""
-    return F.when(F.abs(number) < math.inf, number)
+    return f"CASE WHEN {_is_finite(number)} THEN {number} END"
 
 
-def number_text(text: Column) -> Column:
+def number_text(text: str) -> str:
     """Text read as a finite decimal number, so that ``41``, ``041`` and `` 41.0`` are equal."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
+    number = f"try_cast({text} AS double)"
+    return f"CASE WHEN {text} RLIKE {sql_literal(_NUMBER)} AND {_is_finite(number)} THEN {number} END"
 
 
-def as_number(rows: DataFrame, name: str) -> Column:
-    """A column of any type as a finite double."""
-    if isinstance(rows.schema[name].dataType, StringType):
-        return number_text(named(name))
-    return finite(named(name).cast("double"))
+def as_number(rows: DataFrame, name: str) -> str:
+    """The rows' column of that name, whatever its type, as a finite double."""
+    found = rows.schema[name].dataType
+    if isinstance(found, StringType):
+        return number_text(quoted(name))
+    number = f"double({quoted(name)})"
+    return number if isinstance(found, IntegralType) else finite(number)
 
 
-def day_code(code: Column) -> Column:
+def day_code(code: str) -> str:
     """An integer ``yyyyMMdd`` as a date, by arithmetic: parsing text would dominate a scan of the logs."""
-    year, month, day = (code / 10_000).cast("int"), (code / 100).cast("int") % 100, code % 100
-    month_start = F.add_months(F.lit(dt.date(2000, 1, 1)), (year - 2000) * 12 + month - 1)
-    date = F.date_add(month_start, day - 1)
-    is_real = year.between(_FIRST_YEAR, _LAST_YEAR) & month.between(1, 12) & (F.dayofmonth(date) == day)
-    return F.when(is_real, date)
+    year, month, day = f"int({code} div 10000)", f"int({code} div 100 % 100)", f"{code} % 100"
+    date = f"date_add(add_months(DATE '2000-01-01', ({year} - 2000) * 12 + {month} - 1), {day} - 1)"
+    is_real = f"{year} BETWEEN {_FIRST_YEAR} AND {_LAST_YEAR} AND {month} BETWEEN 1 AND 12 AND day({date}) = {day}"
+    return f"CASE WHEN {is_real} THEN {date} END"
 
 
-def day_code_text(text: Column) -> Column:
-    """Exactly eight digits, possibly padded, as a date."""
-    return F.when(text.rlike(_EIGHT_DIGITS), day_code(text.try_cast("int")))
+def eight_digits(text: str) -> str:
+    """Exactly eight digits, possibly padded, as an integer."""
+    return f"CASE WHEN {text} RLIKE {sql_literal(_EIGHT_DIGITS)} THEN try_cast({text} AS int) END"
 
 
-def churn_label(value: Column) -> Column:
+def churn_label(value: str) -> str:
     """1 for Yes or 1, 0 for No or 0, null for anything else. Padding is ignored but case matters."""
-    text = trimmed(value.cast("string"))
-    return F.when(text.isin("Yes", "1"), 1).when(text.isin("No", "0"), 0)
+    text = trimmed(f"string({value})")
+    return f"CASE WHEN {text} IN ('No', '0') THEN 0 WHEN {text} IN ('Yes', '1') THEN 1 END"
 
 
-def utc_date(instant: Column) -> Column:
+def utc_date(instant: str) -> str:
     """The UTC day of a timestamp, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
+    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / {_SECONDS_PER_DAY})))"
 
 
-def utc_month(instant: Column) -> Column:
+def utc_month(instant: str) -> str:
     """The first day of a timestamp's UTC month."""
-    return F.trunc(utc_date(instant), "month")
+    return f"trunc({utc_date(instant)}, 'month')"
+
+
+def _is_finite(number: str) -> str:
+    return f"abs({number}) < double('inf')"

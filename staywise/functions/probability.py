@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from staywise.functions.literals import sql_literal
+
 DECISION_THRESHOLD = 0.5
 
 # Probabilities are kept this far from 0 and 1 inside a logarithm.
@@ -20,9 +22,9 @@ def total(terms: Iterable[Column], start: float = 0) -> Column:
     return reduce(operator.add, terms, F.lit(start))
 
 
-def ratio(part: Column, whole: Column) -> Column:
-    """``part / whole``, and 0 where the whole is 0."""
-    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+def ratio(part: str, whole: str) -> str:
+    """SQL for ``part / whole``, and 0 where the whole is 0."""
+    return f"coalesce(try_divide({part}, {whole}), 0D)"
 
 
 def sigmoid(margin: Column) -> Column:
@@ -35,6 +37,6 @@ def flagged(probability: Column, threshold: float = DECISION_THRESHOLD) -> Colum
     return (probability >= threshold).cast("int")
 
 
-def surprise(likelihood: Column) -> Column:
-    """The negative natural log of the probability that was given to what happened, kept finite."""
-    return -F.log(F.least(F.greatest(likelihood, F.lit(_CLIP)), F.lit(1.0 - _CLIP)))
+def surprise(likelihood: str) -> str:
+    """SQL for the negative natural log of the probability that was given to what happened, kept finite."""
+    return f"-ln(least(greatest({likelihood}, {sql_literal(_CLIP)}), {sql_literal(1 - _CLIP)}))"

@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywise.functions.literals import array_literal
-from staywise.functions.parsing import named
+from staywise.functions.literals import array_literal, quoted, sql_literal
 from staywise.operators.ranking import running_totals
 from staywise.sources.tables import small_table
 
@@ -17,7 +16,7 @@ MAX_INLINE_CATEGORIES = 1_000
 
 def indicator_columns(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Number the indicators from 0: feature by feature, its categories ascending, then its null."""
-    cells = rows.select(F.posexplode(F.array(*map(named, features))).alias("feature_no", "category"))
+    cells = rows.selectExpr(_cells(features))
     nulls = [(number, None, 0) for number in range(len(features))]
     counts = (
         cells.withColumn("rows", F.lit(1))
@@ -58,18 +57,15 @@ def with_active_columns(
     codes = []
     for number, name in enumerate(features):
         known = [item for item in inline if item.feature_no == number and item.category is not None]
-        lookup = F.map_from_arrays(
-            array_literal((item.category for item in known), "string"),
-            array_literal((item.column_no for item in known), "int"),
-        )
-        cell = named(name)
-        codes.append(F.when(cell.isNull(), null_columns[number]).otherwise(F.try_element_at(lookup, cell)))
+        entries = ", ".join(f"{sql_literal(item.category)}, {item.column_no}" for item in known)
+        lookup = f"try_element_at(cast(map({entries}) AS map<string, int>), {quoted(name)})"
+        codes.append(F.expr(f"if({quoted(name)} IS NULL, {null_columns[number]}, {lookup})"))
     coded = rows.withColumns({"active_columns": F.array(*codes), "indicator_count": F.lit(indicator_count)})
     if indicator_count == len(inline):
         return coded
 
     rare = (
-        coded.select("*", F.posexplode(F.array(*map(named, features))).alias("feature_no", "category"))
+        coded.selectExpr("row_id", "active_columns", _cells(features))
         .where(F.get("active_columns", "feature_no").isNull())
         .join(indicators, ["feature_no", "category"])
         .groupBy("row_id")
@@ -77,3 +73,7 @@ def with_active_columns(
     )
     merged = F.concat(F.array_compact("active_columns"), F.coalesce("rare_columns", F.array()))
     return coded.join(rare, "row_id", "left").withColumn("active_columns", F.array_sort(merged)).drop("rare_columns")
+
+
+def _cells(features: Sequence[str]) -> str:
+    return f"posexplode(array({', '.join(map(quoted, features))})) AS (feature_no, category)"

@@ -1,16 +1,17 @@
-"""A linear churn model as the registry stores it, scored by plain column expressions."""
+"""A linear churn model as the registry stores it, scored by one SQL expression inside the scan."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from staywise.functions.parsing import as_number, named
-from staywise.functions.probability import sigmoid, total
+from staywise.functions.literals import quoted, sql_literal
+from staywise.functions.parsing import as_number
+from staywise.functions.probability import sigmoid
 from staywise.sources.tables import require_columns
 
 
@@ -28,13 +29,13 @@ class NumericTerm(NamedTuple):
         """A numeric term is named as its feature."""
         return self.feature
 
-    def value(self, rows: DataFrame) -> Column:
-        """The value that the model sees."""
-        return F.coalesce(as_number(rows, self.feature), F.lit(self.fill))
+    def value(self, rows: DataFrame) -> str:
+        """SQL for the value that the model sees."""
+        return f"coalesce({as_number(rows, self.feature)}, {sql_literal(self.fill)})"
 
-    def input(self, rows: DataFrame) -> Column:
-        """What the weight multiplies."""
-        return (self.value(rows) - self.center) / self.spread
+    def input(self, rows: DataFrame) -> str:
+        """SQL for what the weight multiplies."""
+        return f"({self.value(rows)} - {sql_literal(self.center)}) / {sql_literal(self.spread)}"
 
 
 class CategoryTerm(NamedTuple):
@@ -50,13 +51,13 @@ class CategoryTerm(NamedTuple):
         """A category term is named ``feature=category``."""
         return f"{self.feature}={self.category}"
 
-    def value(self, rows: DataFrame) -> Column:
-        """The value that the model sees."""
-        return F.coalesce(named(self.feature).cast("string"), F.lit(self.fill))
+    def value(self, rows: DataFrame) -> str:
+        """SQL for the value that the model sees."""
+        return f"coalesce(string({quoted(self.feature)}), {sql_literal(self.fill)})"
 
-    def input(self, rows: DataFrame) -> Column:
-        """What the weight multiplies."""
-        return (self.value(rows) == self.category).cast("double")
+    def input(self, rows: DataFrame) -> str:
+        """SQL for what the weight multiplies."""
+        return f"double({self.value(rows)} = {sql_literal(self.category)})"
 
 
 @dataclass(frozen=True)
@@ -96,15 +97,41 @@ class LinearModel:
         """The values of a text feature that the model tells apart from all others."""
         return [term.category for term in self.category_terms if term.feature == feature]
 
-    def contribution(self, rows: DataFrame, feature: str) -> Column:
-        """What one feature adds to the margin; 0 for a feature that the model does not use."""
-        return total((term.input(rows) * term.weight for term in self.terms if term.feature == feature), 0.0)
+    def contribution(self, rows: DataFrame, *features: str) -> str:
+        """SQL for what the features add to the margin; 0 for those that the model does not use."""
+        numeric = [term for term in self.numeric_terms if term.feature in features]
+        parts = [f"{term.input(rows)} * {sql_literal(term.weight)}" for term in numeric]
+        parts += [self._category_weight(feature) for feature in features if self.categories(feature)]
+        return f"({' + '.join(parts)})" if parts else "0D"
 
-    def margin(self, rows: DataFrame) -> Column:
-        """The uncalibrated log-odds of churn."""
-        return total((term.input(rows) * term.weight for term in self.terms), self.intercept)
+    def margin(self, rows: DataFrame) -> str:
+        """SQL for the uncalibrated log-odds of churn."""
+        return f"{sql_literal(self.intercept)} + {self.contribution(rows, *self.feature_columns)}"
 
     def transform(self, rows: DataFrame, output: str = "probability") -> DataFrame:
         """Add the churn probability. Raises a ``ValueError`` that lists any absent feature columns."""
         require_columns(rows, self.feature_columns, "The table to score")
-        return rows.withColumn(output, sigmoid(self.margin(rows) * self.slope + self.shift))
+        return rows.withColumn(output, sigmoid(F.expr(self.margin(rows)) * self.slope + self.shift))
+
+    def freeze_all_but(self, rows: DataFrame, varying: Collection[str]) -> tuple[DataFrame, LinearModel]:
+        """Sum the other features into one column, and give the smaller model that scores the result alike.
+
+        Variants of a row that differ only in the ``varying`` features then cost a few terms each.
+        """
+        require_columns(rows, self.feature_columns, "The table to score")
+        frozen = NumericTerm("_frozen_margin", fill=0.0, center=0.0, spread=1.0, weight=1.0)
+        others = [name for name in self.feature_columns if name not in varying]
+        smaller = replace(
+            self,
+            feature_columns=[frozen.feature, *(name for name in self.feature_columns if name in varying)],
+            numeric_terms=[frozen, *(term for term in self.numeric_terms if term.feature in varying)],
+            category_terms=[term for term in self.category_terms if term.feature in varying],
+        )
+        return rows.withColumn(frozen.feature, F.expr(self.contribution(rows, *others))), smaller
+
+    def _category_weight(self, feature: str) -> str:
+        terms = [term for term in self.category_terms if term.feature == feature]
+        when_null = sum((term.weight for term in terms if term.category == term.fill), 0.0)
+        choices = " ".join(f"WHEN {sql_literal(term.category)} THEN {sql_literal(term.weight)}" for term in terms)
+        text = f"string({quoted(feature)})"
+        return f"if({text} IS NULL, {sql_literal(when_null)}, CASE {text} {choices} ELSE 0D END)"

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from staywise.functions.literals import labelled_values
-from staywise.functions.parsing import as_number, named
+from staywise.functions.literals import aliased, labelled_values, quoted, sql_literal, struct_array
+from staywise.functions.parsing import as_number
+from staywise.operators.joins import lookup_join
 from staywise.operators.quantiles import exact_quantiles
 from staywise.session import concurrently
 from staywise.sources.scratch import stage
@@ -43,9 +45,12 @@ class NumericInput(NamedTuple):
     center: float = 0.0
     spread: float = 1.0
 
-    def of(self, rows: DataFrame) -> Column:
-        """The input for each of the rows."""
-        return (F.coalesce(as_number(rows, self.feature), F.lit(self.fill)) - self.center) / self.spread
+    def of(self, rows: DataFrame) -> str:
+        """SQL for the input of each of the rows."""
+        filled = f"coalesce({as_number(rows, self.feature)}, {sql_literal(self.fill)})"
+        if (self.center, self.spread) == (0, 1):
+            return filled
+        return f"({filled} - {sql_literal(self.center)}) / {sql_literal(self.spread)}"
 
 
 class TextInput(NamedTuple):
@@ -81,12 +86,12 @@ class FeatureEncoder:
 
     def transform(self, rows: DataFrame, *keep: Column | str) -> DataFrame:
         """The kept columns and the vector ``features``, which is sparse when there are many categories."""
-        numbers = array_to_vector(F.array(*[item.of(rows) for item in self.numeric]).cast("array<double>"))
-        numbers = numbers.alias("features", metadata={"ml_attr": {"num_attrs": len(self.numeric)}})
+        numbers = F.expr(f"cast(array({', '.join(item.of(rows) for item in self.numeric)}) AS array<double>)")
+        numbers = array_to_vector(numbers).alias("features", metadata={"ml_attr": {"num_attrs": len(self.numeric)}})
         if not self.text:
             return rows.select(*keep, numbers)
 
-        present = F.array(*[_term_of(item.feature, item.fill) for item in self.text])
+        present = F.expr(f"array({', '.join(_term_of(item.feature, item.fill) for item in self.text)})")
         one_hot = CountVectorizerModel.from_vocabulary(self.terms[len(self.numeric) :], "_terms", "_indicators")
         parts = ["_numbers", "_indicators"] if self.numeric else ["_indicators"]
         encoded = one_hot.transform(rows.select(*keep, numbers, present.alias("_terms")))
@@ -104,17 +109,21 @@ class Preprocessing:
 
     @classmethod
     def fit(cls, training: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> Preprocessing:
-        """Learn exact medians, then means and population deviations, and the modes and categories of text."""
-        typed = stage(
-            training.select(
-                *[as_number(training, name).alias(name) for name in numeric],
-                *[named(name).cast("string").alias(name) for name in text],
-            )
+        """Learn the exact medians, means and population deviations of numbers, and the modes and categories of text.
+
+        The rows are read several times, so stage them first if they are costly to compute.
+        """
+        numbers = training.select(*aliased({name: as_number(training, name) for name in numeric}))
+        medians, moments, (modes, categories) = concurrently(
+            training.sparkSession,
+            [
+                lambda: exact_quantiles(numbers, {name: quoted(name) for name in numeric}, [0.5]),
+                lambda: _moments(numbers),
+                lambda: _fit_text(training, text),
+            ],
         )
-        numbers, (modes, categories) = concurrently(
-            training.sparkSession, [lambda: _fit_numbers(typed, numeric), lambda: _fit_text(typed, text)]
-        )
-        return cls([*numbers, *modes], categories)
+        scaled = [_after_filling(name, moments.get(name), *medians.get(name, [None])) for name in numeric]
+        return cls([*scaled, *modes], categories)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Preprocessing:
@@ -129,17 +138,13 @@ class Preprocessing:
 
     def encode_terms(self, rows: DataFrame) -> DataFrame:
         """One ``term`` and ``encoded_value`` per row and feature, leaving out text unseen in training."""
-
-        def cell(term: Column, value: Column) -> Column:
-            return F.struct(term.alias("term"), value.alias("encoded_value"))
-
         numeric = self._numeric_inputs()
-        cells = [cell(F.lit(item.feature), item.of(rows)) for item in numeric]
-        cells += [cell(_term_of(name, fill), F.lit(1.0)) for name, fill in self._text_fills().items()]
-        cells = F.array(*cells).cast("array<struct<term:string,encoded_value:double>>")
+        cells = [{"term": sql_literal(item.feature), "encoded_value": item.of(rows)} for item in numeric]
+        cells += [{"term": _term_of(name, fill), "encoded_value": "1D"} for name, fill in self._text_fills().items()]
+        cells = struct_array(cells).cast("array<struct<term:string,encoded_value:double>>")
         known = self.categories.select(F.concat("feature", F.lit("="), "category").alias("term"))
         known = known.union(small_table(rows.sparkSession, [(item.feature,) for item in numeric], "term string"))
-        encoded = rows.select("row_id", F.inline(cells)).join(known, "term", "left_semi")
+        encoded = lookup_join(rows.select("row_id", F.inline(cells)), known, ["term"], "row_id", "left_semi")
         return encoded.select("row_id", "term", "encoded_value")
 
     def encoder(self) -> FeatureEncoder:
@@ -161,35 +166,40 @@ class Preprocessing:
         return {item.feature: item.fill_text for item in self.statistics if item.fill_text is not None}
 
 
-def _term_of(feature: str, fill: str) -> Column:
-    return F.concat(F.lit(f"{feature}="), F.coalesce(named(feature).cast("string"), F.lit(fill)))
+def _term_of(feature: str, fill: str) -> str:
+    return f"{sql_literal(feature + '=')} || coalesce(string({quoted(feature)}), {sql_literal(fill)})"
 
 
-def _fit_numbers(typed: DataFrame, features: Sequence[str]) -> list[FeatureStatistics]:
-    if not features:
-        return []
-    columns = {name: named(name) for name in features}
-    medians = {name: median for name, (median,) in exact_quantiles(typed, columns, [0.5]).items()}
-    fills = F.lit([medians.get(name) for name in features]).cast("array<double>")
-    cells = typed.select(F.posexplode(F.array(*columns.values())).alias("place", "value"))
-    filled = F.coalesce("value", F.get(fills, "place"))
-    is_constant = F.min(filled) == F.max(filled)
-    moments = cells.groupBy("place").agg(
-        F.count_if(F.col("value").isNull()),
-        F.when(is_constant, F.min(filled)).otherwise(F.avg(filled)),
-        F.when(is_constant, 1.0).otherwise(F.stddev_pop(filled)),
-    )
-    found = {
-        features[place]: FeatureStatistics(features[place], missing, medians.get(features[place]), center, spread)
-        for place, missing, center, spread in moments.collect()
+def _moments(numbers: DataFrame) -> dict[str, Row]:
+    """Per column: how many cells are ``missing`` and ``present``, and the latter's mean, variance and constancy."""
+    if not numbers.columns:
+        return {}
+    cells = numbers.select(labelled_values({name: quoted(name) for name in numbers.columns}, "feature", "value"))
+    moments = {
+        "missing": "count_if(value IS NULL)",
+        "present": "count(value)",
+        "mean": "avg(value)",
+        "variance": "var_pop(value)",
+        "is_constant": "min(value) = max(value)",
     }
-    return [found.get(name, FeatureStatistics(name, 0)) for name in features]
+    return {row.feature: row for row in cells.groupBy("feature").agg(*aliased(moments)).collect()}
+
+
+def _after_filling(feature: str, moments: Row | None, median: float | None) -> FeatureStatistics:
+    """The missing cells all take the median, so their effect on mean and variance needs no further pass."""
+    if median is None:
+        return FeatureStatistics(feature, moments.missing if moments else 0)
+    if moments.is_constant:
+        return FeatureStatistics(feature, moments.missing, median, median, 1.0)
+    filled_share, gap = moments.missing / (moments.missing + moments.present), median - moments.mean
+    spread = math.sqrt((1 - filled_share) * (moments.variance + filled_share * gap * gap))
+    return FeatureStatistics(feature, moments.missing, median, moments.mean + filled_share * gap, spread or 1.0)
 
 
-def _fit_text(typed: DataFrame, features: Sequence[str]) -> tuple[list[FeatureStatistics], DataFrame]:
+def _fit_text(rows: DataFrame, features: Sequence[str]) -> tuple[list[FeatureStatistics], DataFrame]:
     if not features:
-        return [], small_table(typed.sparkSession, [], "feature string, category string")
-    cells = typed.select(labelled_values({name: named(name) for name in features}, "feature", "category"))
+        return [], small_table(rows.sparkSession, [], "feature string, category string")
+    cells = rows.select(labelled_values({name: f"string({quoted(name)})" for name in features}, "feature", "category"))
     counts = stage(cells.groupBy("feature", "category").count())
     is_missing = F.col("category").isNull()
     modes = counts.groupBy("feature").agg(

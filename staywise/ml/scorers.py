@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from typing import Protocol
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staywise.functions.parsing import as_number, named
+from staywise.functions.literals import aliased, quoted
+from staywise.functions.parsing import as_number
 from staywise.sources.tables import require_columns
 
 
@@ -50,13 +51,11 @@ class FunctionScorer:
         return rows.withColumn(output, score(F.struct(*typed_features(self, rows))))
 
 
-def typed_features(scorer: Scorer, rows: DataFrame) -> list:
+def typed_features(scorer: Scorer, rows: DataFrame) -> list[Column]:
     """A scorer's features with the numbers read, so that copies of a row need not parse them again."""
     require_columns(rows, scorer.feature_columns, "The table to score")
-    return [
-        (as_number(rows, name) if name in scorer.numeric_features else named(name)).alias(name)
-        for name in scorer.feature_columns
-    ]
+    numbers = {name: as_number(rows, name) for name in scorer.numeric_features}
+    return aliased({name: numbers.get(name, quoted(name)) for name in scorer.feature_columns})
 
 
 def unknown_category(model: Model, feature: str) -> str:

@@ -7,11 +7,10 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywise.functions.literals import array_literal
-from staywise.functions.parsing import named
+from staywise.functions.literals import aliased, array_literal, quoted, sql_literal
 from staywise.ml.linear import LinearModel
 from staywise.ml.scorers import Scorer, typed_features
 from staywise.operators.ranking import settled, spread, summary_rank
@@ -26,8 +25,8 @@ def linear_attributions(rows: DataFrame, model: LinearModel) -> DataFrame:
     A row's attributions add up to its ``margin`` less the ``base_margin``, the mean of all margins.
     """
     typed = rows.select("row_id", *typed_features(model, rows))
-    inputs = F.array(*[term.input(typed) for term in model.terms]).cast("array<double>")
-    means = _means(typed, inputs, len(model.terms))
+    inputs = [term.input(typed) for term in model.terms]
+    means = _means(typed, inputs)
     terms = array_literal(
         ({"name": term.name, "weight": term.weight, "mean": mean} for term, mean in zip(model.terms, means)),
         "struct<name:string,weight:double,mean:double>",
@@ -35,7 +34,7 @@ def linear_attributions(rows: DataFrame, model: LinearModel) -> DataFrame:
     base_margin = model.intercept + sum(term.weight * mean for term, mean in zip(model.terms, means))
     term = F.get(terms, "term_no")
     return (
-        typed.select("row_id", model.margin(typed).alias("margin"), inputs.alias("inputs"))
+        typed.select("row_id", *aliased({"margin": model.margin(typed), "inputs": _doubles(inputs)}))
         .select("row_id", "margin", F.posexplode_outer("inputs").alias("term_no", "term_input"))
         .where(F.col("term_no").isNotNull())
         .select(
@@ -55,12 +54,12 @@ def attribution_dependence(rows: DataFrame, model: LinearModel, features: Mappin
     ``features`` gives each name its SQL type. A feature that the model ignores is null and gets 0.
     """
     contributions = [model.contribution(rows, name) for name in features]
-    means = _means(rows, F.array(*contributions), len(features))
-    columns = []
-    for (name, sql_type), contribution, mean in zip(features.items(), contributions, means):
-        seen = next((term.value(rows) for term in model.terms if term.feature == name), F.lit(None))
-        columns += [seen.cast(sql_type).alias(name), (contribution - mean).alias(f"{name}_attribution")]
-    return rows.select("row_id", *columns)
+    columns = {}
+    for (name, sql_type), contribution, mean in zip(features.items(), contributions, _means(rows, contributions)):
+        seen = next((term.value(rows) for term in model.terms if term.feature == name), "NULL")
+        columns[name] = f"cast({seen} AS {sql_type})"
+        columns[f"{name}_attribution"] = f"{contribution} - {sql_literal(mean)}"
+    return rows.select("row_id", *aliased(columns))
 
 
 def shapley_attributions(
@@ -85,16 +84,15 @@ def shapley_attributions(
         _hybrids(len(features), backgrounds, order_pairs, seed),
         f"struct<own:array<boolean>,weights:array<double>,background:struct<{typed.drop('row_id').schema.toDDL()}>>",
     )
-    hybrid = F.col("_hybrid")
     mixed = {
-        name: F.when(hybrid["own"][number], named(name)).otherwise(hybrid["background"][name])
+        name: F.expr(f"if(get(_hybrid.own, {number}), {quoted(name)}, _hybrid.background.{quoted(name)})")
         for number, name in enumerate(features)
     }
     scored = scorer.transform(typed.withColumn("_hybrid", F.explode(hybrids)).withColumns(mixed), "_score")
-    *shares, own, base = (F.sum(hybrid["weights"][number] * F.col("_score")) for number in range(len(features) + 2))
+    *shares, own, base = (f"sum(get(_hybrid.weights, {number}) * _score)" for number in range(len(features) + 2))
     return (
         scored.groupBy("row_id")
-        .agg(F.array(*shares).alias("shares"), own.alias("probability"), base.alias("base_probability"))
+        .agg(*aliased({"shares": _doubles(shares), "probability": own, "base_probability": base}))
         .select("*", F.posexplode_outer("shares").alias("feature_no", "attribution"))
         .withColumn("feature", F.get(array_literal(features, "string"), "feature_no"))
         .select("row_id", "feature", "attribution", "probability", "base_probability")
@@ -110,11 +108,15 @@ def rank_by_attribution(attributions: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _means(rows: DataFrame, values: Column, length: int) -> list[float]:
-    """The mean of each entry of an array. A constant is its own mean exactly, so that it explains nothing."""
-    mean = F.when(F.min("value") == F.max("value"), F.min("value")).otherwise(F.avg("value"))
-    found = dict(rows.select(F.posexplode(values).alias("place", "value")).groupBy("place").agg(mean).collect())
-    return [found.get(place, 0.0) for place in range(length)]
+def _doubles(values: Sequence[str]) -> str:
+    return f"cast(array({', '.join(values)}) AS array<double>)"
+
+
+def _means(rows: DataFrame, values: Sequence[str]) -> list[float]:
+    """The mean of each SQL expression. A constant is its own mean exactly, so that it explains nothing."""
+    cells = rows.selectExpr(f"posexplode({_doubles(values)}) AS (place, value)")
+    found = dict(cells.groupBy("place").agg(F.expr("if(min(value) = max(value), min(value), avg(value))")).collect())
+    return [found.get(place, 0.0) for place in range(len(values))]
 
 
 def _hybrids(width: int, backgrounds: Sequence[Mapping[str, Any]], order_pairs: int, seed: int) -> list[dict]:

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from staywise.functions.parsing import churn_label, finite, number_text
-from staywise.functions.probability import total
+from staywise.functions.literals import aliased, sql_list, sql_literal
+from staywise.functions.parsing import as_number, churn_label, finite, number_text
 from staywise.operators.quantiles import exact_quantiles
 from staywise.sources.schemas import CUSTOMERS
 
@@ -58,17 +55,49 @@ NEW_CUSTOMER_MONTHS = 6
 HIGH_CHARGE_QUANTILE = 0.75
 PREDICTOR_COUNT = 32
 
+# Customers who were never billed have a blank total, which means 0.
+_BILLED = f"coalesce({number_text('total_charges')}, 0)"
+
+# Per checked column, a condition that is true exactly when its cell is acceptable.
+RULES = {
+    **{name: f"{name} IN ({sql_list(values)})" for name, values in LISTED_VALUES.items()},
+    "senior_citizen": "senior_citizen IN (0, 1)",
+    "tenure": f"tenure BETWEEN 0 AND {MAX_TENURE}",
+    "monthly_charges": f"{finite('monthly_charges')} >= 0",
+    "total_charges": f"if(contains(total_charges, '-'), {_BILLED} >= 0, true)",
+}
+
+# True for a row that breaks no rule; false or null otherwise.
+IS_WELL_FORMED = " AND ".join(f"({rule})" for rule in RULES.values())
+
+_RECODED = {
+    **{name: name for name in ("row_id", "senior_citizen", "tenure", "monthly_charges")},
+    **{name: f"int({name} <=> 'Yes')" for name in (*YES_NO_COLUMNS, *ADD_ONS)},
+    "contract": f"int(array_position(array({sql_list(CONTRACTS)}), contract) - 1)",
+    "total_charges": _BILLED,
+}
+_DERIVED = {
+    **{indicator: f"int({name} <=> {sql_literal(value)})" for indicator, (name, value) in INDICATORS.items()},
+    "auto_pay": f"int(payment_method IN ({sql_list(AUTOMATIC_PAYMENTS)}))",
+    "num_services": " + ".join(_RECODED[name] for name in ("phone_service", *ADD_ONS)),
+}
+
 
 def labelled(customers: DataFrame) -> DataFrame:
     """The rows whose ``churn`` can be read, with it as the 0 or 1 ``label``."""
-    return customers.withColumn("label", churn_label(F.col("churn"))).where(F.col("label").isNotNull())
+    return customers.withColumn("label", F.expr(churn_label("churn"))).where("label IS NOT NULL")
+
+
+def unlabelled(customers: DataFrame) -> DataFrame:
+    """The rows whose ``churn`` cannot be read."""
+    return customers.where(f"{churn_label('churn')} IS NULL")
 
 
 def feature_kinds(customers: DataFrame) -> tuple[list[str], list[str]]:
     """The numeric and the categorical features of any customer table. Booleans are categorical."""
-    fields = [field for field in customers.schema if field.name not in NON_FEATURES]
-    numeric = [x.name for x in fields if x.name in NUMERIC_FEATURES or isinstance(x.dataType, NumericType)]
-    return numeric, [field.name for field in fields if field.name not in numeric]
+    types = {field.name: field.dataType for field in customers.schema if field.name not in NON_FEATURES}
+    numeric = [name for name in types if name in NUMERIC_FEATURES or isinstance(types[name], NumericType)]
+    return numeric, [name for name in types if name not in numeric]
 
 
 def predictor_names(cleaned: DataFrame) -> list[str]:
@@ -76,93 +105,52 @@ def predictor_names(cleaned: DataFrame) -> list[str]:
     return [name for name in cleaned.columns if name not in NON_FEATURES]
 
 
-def _rules() -> dict[str, Column]:
-    """Per checked column, a condition that is true exactly when its cell is acceptable."""
-    return {
-        **{name: F.col(name).isin(*values) for name, values in LISTED_VALUES.items()},
-        "senior_citizen": F.col("senior_citizen").isin(0, 1),
-        "tenure": F.col("tenure").between(0, MAX_TENURE),
-        "monthly_charges": finite(F.col("monthly_charges")) >= 0,
-        "total_charges": _total_charges() >= 0,
-    }
-
-
-def _total_charges() -> Column:
-    """Customers who were never billed have a blank total, which means 0."""
-    return F.coalesce(number_text(F.col("total_charges")), F.lit(0.0))
-
-
-def is_well_formed() -> Column:
-    """True for a row that breaks no rule; false or null otherwise."""
-    return reduce(operator.and_, _rules().values())
-
-
-def broken_rules() -> Column:
-    """A row's violations, as an array of ``column_name`` and ``problem`` ('missing' or 'invalid')."""
-
-    def violation(name: str, holds: Column) -> Column:
-        cell = finite(F.col(name)) if CUSTOMERS.columns[name] == "double" else F.col(name)
-        problem = F.when(cell.isNull(), "missing").otherwise("invalid")
-        return F.when(~holds.eqNullSafe(True), F.struct(F.lit(name).alias("column_name"), problem.alias("problem")))
+def malformed(customers: DataFrame) -> DataFrame:
+    """The rows that break a rule, unchanged, with their ``broken_rules``.
 
-    return F.array_compact(F.array(*[violation(name, holds) for name, holds in _rules().items()]))
+    Each of those names a ``column_name`` and its ``problem``, which is 'missing' or 'invalid'.
+    """
 
+    def violation(name: str) -> str:
+        cell = finite(name) if CUSTOMERS.columns[name] == "double" else name
+        details = f"struct('{name}' AS column_name, if({cell} IS NULL, 'missing', 'invalid') AS problem)"
+        return f"if({RULES[name]}, NULL, {details})"
 
-def malformed(customers: DataFrame) -> DataFrame:
-    """The rows that break a rule, unchanged, with their ``broken_rules``."""
-    return customers.where(~is_well_formed().eqNullSafe(True)).withColumn("broken_rules", broken_rules())
+    broken = f"array_compact(array({', '.join(map(violation, RULES))})) AS broken_rules"
+    return customers.where(f"({IS_WELL_FORMED}) IS NOT TRUE").selectExpr("*", broken)
 
 
 def recoded(customers: DataFrame) -> DataFrame:
     """The well-formed rows with their text turned into numbers. Each row depends on itself alone."""
+    in_export_order = {name: _RECODED[name] for name in CUSTOMERS.columns if name in _RECODED}
+    return customers.where(IS_WELL_FORMED).select(*aliased(in_export_order | _DERIVED))
 
-    def is_(name: str, value: str) -> Column:
-        return F.col(name).eqNullSafe(value).cast("int")
 
-    columns = {
-        **{name: is_(name, "Yes") for name in (*YES_NO_COLUMNS, *ADD_ONS)},
-        "contract": (F.array_position(F.lit(list(CONTRACTS)), F.col("contract")) - 1).cast("int"),
-        "total_charges": _total_charges(),
-        **{indicator: is_(name, value) for indicator, (name, value) in INDICATORS.items()},
-        "auto_pay": F.col("payment_method").isin(*AUTOMATIC_PAYMENTS).cast("int"),
-    }
-    return (
-        customers.where(is_well_formed())
-        .select(*CUSTOMERS.columns)
-        .withColumns(columns)
-        .withColumn("num_services", total(map(F.col, ("phone_service", *ADD_ONS))))
-        .drop("customer_id", "gender", "internet_service", "payment_method")
-    )
+def high_charge_level(recoded_rows: DataFrame) -> float:
+    """The exact upper quartile of the recoded rows' monthly charges; 0 if there are no rows."""
+    quartiles = exact_quantiles(recoded_rows, {"monthly": "monthly_charges"}, [HIGH_CHARGE_QUANTILE])
+    return quartiles["monthly"][0] if quartiles else 0.0
 
 
-def cleaned(customers: DataFrame, high_charge: float | None = None) -> DataFrame:
-    """``row_id``, ``churn`` and the 32 engineered predictors of the well-formed rows.
+def engineered(recoded_rows: DataFrame, high_charge: float | None = None) -> DataFrame:
+    """``row_id``, ``churn`` and the 32 predictors of recoded rows.
 
     ``high_charge`` is the monthly charge above which a customer is flagged. It defaults to the upper
     quartile of these rows; pass the training table's value to prepare new rows for a trained model.
     """
     if high_charge is None:
-        high_charge = high_charge_level(customers)
-    tenure, monthly, billed = F.col("tenure"), F.col("monthly_charges"), F.col("total_charges")
-    return recoded(customers).withColumns(
-        {
-            "tenure_bin": total((tenure > end).cast("int") for end in TENURE_BIN_ENDS),
-            "high_charge_flag": (monthly > high_charge).cast("int"),
-            "contract_x_charge": F.col("contract") * monthly,
-            "fiber_x_charge": F.col("internet_service_fiber") * monthly,
-            "charges_per_tenure": billed / (tenure + 1),
-            "log_monthly_charges": F.log1p(monthly),
-            "log_total_charges": F.log1p(billed),
-            "is_new_customer": (tenure <= NEW_CUSTOMER_MONTHS).cast("int"),
-        }
-    )
-
-
-def high_charge_level(customers: DataFrame) -> float:
-    """The exact upper quartile of the well-formed rows' monthly charges; 0 if there are no such rows."""
-    charges = {"monthly": F.col("monthly_charges")}
-    quartiles = exact_quantiles(customers.where(is_well_formed()), charges, [HIGH_CHARGE_QUANTILE])
-    return quartiles["monthly"][0] if quartiles else 0.0
+        high_charge = high_charge_level(recoded_rows)
+    predictors = {
+        "tenure_bin": " + ".join(f"int(tenure > {end})" for end in TENURE_BIN_ENDS),
+        "high_charge_flag": f"int(monthly_charges > {sql_literal(high_charge)})",
+        "contract_x_charge": "contract * monthly_charges",
+        "fiber_x_charge": "internet_service_fiber * monthly_charges",
+        "charges_per_tenure": "total_charges / (tenure + 1)",
+        "log_monthly_charges": "log1p(monthly_charges)",
+        "log_total_charges": "log1p(total_charges)",
+        "is_new_customer": f"int(tenure <= {NEW_CUSTOMER_MONTHS})",
+    }
+    return recoded_rows.select("*", *aliased(predictors))
 
 
 def check_model_ready(table: DataFrame) -> None:
@@ -173,7 +161,6 @@ def check_model_ready(table: DataFrame) -> None:
     not_numeric = sorted(field.name for field in table.schema if not isinstance(field.dataType, NumericType))
     if not_numeric:
         raise ValueError(f"Columns are not numeric: {not_numeric}")
-    cells = table.select(F.posexplode(F.array(*table.columns).cast("array<double>")).alias("place", "cell"))
-    gaps = cells.where(finite(F.col("cell")).isNull()).select("place").distinct().collect()
-    if gaps:
-        raise ValueError(f"Columns have missing values: {sorted(table.columns[gap.place] for gap in gaps)}")
+    has_gaps = table.agg(*aliased({name: f"any({as_number(table, name)} IS NULL)" for name in table.columns})).first()
+    if any(has_gaps):
+        raise ValueError(f"Columns have missing values: {sorted(name for name in table.columns if has_gaps[name])}")

@@ -6,10 +6,11 @@ columns from file to file, so each file's header is turned into the places of th
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywise.functions.parsing import day_code_text, number_text, trimmed
+from staywise.functions.literals import aliased, sql_list, sql_literal
+from staywise.functions.parsing import day_code, eight_digits, number_text, trimmed
 from staywise.sources.schemas import USAGE_MEASURES
 
 VERSIONED_FILE = "user_logs_v2.csv"
@@ -18,16 +19,16 @@ REQUIRED_HEADER = ("msno", "date", *USAGE_MEASURES)
 OLDER_NAMES = {"num_unq": "num_uniq"}
 
 _LINE_END = r"\r?\n"
+_FIRST_LINE = rf"\A(?:{_LINE_END})*+([^\n]*?)(?:{_LINE_END}|\z)"
 _QUOTED = r'"((?:[^"]++|"")*+)"'
+_LEADING_QUOTED = rf"\A{_QUOTED}"
+_FIELD_AND_COMMA = rf"((?:{_QUOTED})?[^,]*+),"
 
 
 def chosen_files(deliveries: DataFrame) -> DataFrame:
     """Per folder, the ``file_id`` to read: the versioned file, else the plain one, else null."""
-
-    def id_of(file_name: str) -> Column:
-        return F.max(F.when(F.col("file_name") == file_name, F.col("file_id")))
-
-    return deliveries.groupBy("folder").agg(F.coalesce(id_of(VERSIONED_FILE), id_of(PLAIN_FILE)).alias("file_id"))
+    ids = [F.max(F.when(F.col("file_name") == name, F.col("file_id"))) for name in (VERSIONED_FILE, PLAIN_FILE)]
+    return deliveries.groupBy("folder").agg(F.coalesce(*ids).alias("file_id"))
 
 
 def preferred_files(deliveries: DataFrame) -> DataFrame:
@@ -39,55 +40,46 @@ def preferred_files(deliveries: DataFrame) -> DataFrame:
 
 def with_header_places(deliveries: DataFrame) -> DataFrame:
     """Add ``places``, where each required field stands in the file's records, and ``absent_columns``."""
-    header = F.regexp_extract("csv_text", rf"\A(?:{_LINE_END})*+([^\n]*?)(?:{_LINE_END}|\z)", 1)
-    names = F.transform(_raw_fields(header), lambda field: trimmed(_unquoted(field)))
 
-    def place(name: str) -> Column:
+    def place(name: str) -> str:
         spellings = [name, OLDER_NAMES[name]] if name in OLDER_NAMES else [name]
-        found = [F.nullif(F.array_position("header", spelling), F.lit(0)) for spelling in spellings]
-        return (F.coalesce(*found) - 1).cast("int")
+        found = ", ".join(f"nullif(array_position(header, '{spelling}'), 0)" for spelling in spellings)
+        return f"int(coalesce({found}) - 1)"
 
-    absent = F.filter(F.lit(list(REQUIRED_HEADER)), lambda _, number: F.get("places", number).isNull())
+    first_line = f"regexp_extract(csv_text, {sql_literal(_FIRST_LINE)}, 1)"
+    names = f"transform({_raw_fields(first_line)}, field -> {trimmed(_unquoted('field'))})"
+    absent = f"filter(array({sql_list(REQUIRED_HEADER)}), (name, number) -> places[number] IS NULL)"
     return (
         # Exploding one element keeps later filters from repeating the parse for every field.
-        deliveries.withColumn("header", F.explode(F.array(names)))
-        .withColumn("places", F.array(*map(place, REQUIRED_HEADER)))
-        .withColumn("absent_columns", F.array_sort(absent))
+        deliveries.selectExpr("*", f"explode(array({names})) AS header")
+        .selectExpr("*", f"array({', '.join(map(place, REQUIRED_HEADER))}) AS places")
+        .selectExpr("*", f"array_sort({absent}) AS absent_columns")
         .drop("header")
     )
 
 
 def typed_records(accepted: DataFrame) -> DataFrame:
     """One typed row per data record of files that have ``places`` for all the required fields."""
-    lines = accepted.select(
-        "file_id",
-        "places",
-        F.posexplode(F.array_remove(F.split("csv_text", _LINE_END), "")).alias("record_no", "line"),
-    )
-    fields = lines.where(F.col("record_no") > 0).withColumn("fields", _raw_fields(F.col("line")))
-    text = fields.select(
-        "file_id",
-        "record_no",
-        *[
-            _unquoted(F.get("fields", F.col("places")[number])).alias(name)
-            for number, name in enumerate(REQUIRED_HEADER)
-        ],
-    )
-    return text.select(
-        "file_id",
-        "record_no",
-        F.nullif("msno", F.lit("")).alias("msno"),
-        day_code_text(F.col("date")).alias("log_date"),
-        *[number_text(F.col(name)).alias(name) for name in USAGE_MEASURES],
+    lines = f"posexplode_outer(array_remove(split(csv_text, {sql_literal(_LINE_END)}), '')) AS (record_no, line)"
+    as_text = {name: _unquoted(f"get(fields, places[{number}])") for number, name in enumerate(REQUIRED_HEADER)}
+    typed = {"msno": "nullif(msno, '')", "date": eight_digits("date")}
+    typed |= {name: number_text(name) for name in USAGE_MEASURES}
+    return (
+        accepted.selectExpr("file_id", "places", lines)
+        .where("record_no > 0")
+        .selectExpr("*", f"{_raw_fields('line')} AS fields")
+        .select("file_id", "record_no", *aliased(as_text))
+        .select("file_id", "record_no", *aliased(typed))
+        .selectExpr("file_id", "record_no", "msno", f"{day_code('`date`')} AS log_date", *USAGE_MEASURES)
     )
 
 
-def _raw_fields(line: Column) -> Column:
+def _raw_fields(line: str) -> str:
     """A record's fields with their quotes still on. Most lines have none and are simply split."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"((?:{_QUOTED})?[^,]*+),"), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    with_quotes = f"regexp_extract_all({line} || ',', {sql_literal(_FIELD_AND_COMMA)}, 1)"
+    return f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+def _unquoted(field: str) -> str:
+    inner = f"""replace(regexp_replace({field}, {sql_literal(_LEADING_QUOTED)}, '$1'), '""', '"')"""
+    return f"""if(startswith({field}, '"'), {inner}, {field})"""

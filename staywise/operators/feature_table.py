@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,28 +27,34 @@ class FeatureTable:
 
     def add_events(self, change: Change, events: DataFrame) -> None:
         """Rewrite, as part of a change, the rows of just the subscribers that have new events."""
-        partials = self.activity.merge(self.activity.per_event(events))
-        known = None
+        activity = _noting_commits(self.activity, change.commit_no)
+        partials = activity.merge(activity.per_event(events))
         if self.store.has_table("partials"):
             partials = stage(partials)
             stored = self.store.read("partials").join(partials.select("msno").distinct(), "msno", "left_semi")
-            partials = self.activity.merge(partials.unionByName(stored))
-            known = stored.select("msno", F.lit("updated").alias("change_kind")).distinct()
-
-        features = self.activity.finish(change.upsert("partials", partials, ["msno", "slot"]))
-        if known is None:
-            features = features.withColumn("change_kind", F.lit("inserted"))
-        else:
-            features = features.join(known, "msno", "left").fillna("inserted", ["change_kind"])
-        change.upsert("features", features.withColumn("commit_no", F.lit(self.store.commit_no + 1)), ["msno"])
+            partials = activity.merge(partials.unionByName(stored))
+        partials = change.upsert("partials", partials, ["msno", "slot"])
+        change.upsert("features", activity.finish(partials), ["msno"])
 
     def features(self) -> DataFrame:
         """One row of current features per subscriber."""
-        return self.store.read("features").drop("change_kind", "commit_no")
+        return self.store.read("features").select("msno", *self.activity.features)
 
     def features_with_changes(self) -> DataFrame:
         """The features, with ``change_kind`` saying what the latest merge did to each subscriber."""
-        stored = self.store.read("features")
-        kind = F.when(F.col("commit_no") == self.store.commit_no, F.col("change_kind")).otherwise("unchanged")
-        features = [name for name in stored.columns if name not in ("msno", "change_kind", "commit_no")]
-        return stored.select("msno", kind.alias("change_kind"), *features)
+        kind = (
+            F.when(F.col("first_commit") == self.store.commit_no, "inserted")
+            .when(F.col("last_commit") == self.store.commit_no, "updated")
+            .otherwise("unchanged")
+        )
+        return self.store.read("features").select("msno", kind.alias("change_kind"), *self.activity.features)
+
+
+def _noting_commits(activity: Activity, commit_no: int) -> Activity:
+    """The activity with two more features: the first and the last commit that brought a subscriber events."""
+    return replace(
+        activity,
+        contributions={**activity.contributions, "first_commit": str(commit_no), "last_commit": str(commit_no)},
+        merged_by={**activity.merged_by, "first_commit": "min", "last_commit": "max"},
+        features={**activity.features, "first_commit": "min(first_commit)", "last_commit": "max(last_commit)"},
+    )

@@ -9,45 +9,86 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staywise.functions.literals import array_literal
-from staywise.functions.probability import DECISION_THRESHOLD, ratio, surprise, total
+from staywise.functions.literals import aliased, array_literal, sql_literal, struct_array
+from staywise.functions.probability import DECISION_THRESHOLD, ratio, surprise
 from staywise.operators.ranking import running_totals, settled, summary_rank
 
 SWEPT_PERCENTS = range(5, 96)
 
+# What one point of the score curve adds to each sum behind the metrics.
+_SUMMANDS = {
+    "customers": "churners + stayers",
+    "churners": "churners",
+    "risk": "probability * (churners + stayers)",
+    "pairs": "double(stayers) * total_churners",
+    "pairs_won": "stayers * (tp - churners / 2)",
+    "squared_error": "churners * (1 - probability) * (1 - probability) + stayers * probability * probability",
+    "surprise": f"churners * {surprise('probability')} + stayers * {surprise('1 - probability')}",
+}
+_SUMS = {name: f"sum({summand})" for name, summand in _SUMMANDS.items()}
+
+# Metrics, as SQL aggregates over the score curve.
+CUSTOMERS = _SUMS["customers"]
+CHURN_RATE = f"sum(churners) / {CUSTOMERS}"
+MEAN_PREDICTED = f"{_SUMS['risk']} / {CUSTOMERS}"
+BRIER_SCORE = f"{_SUMS['squared_error']} / {CUSTOMERS}"
+LOG_LOSS = f"{_SUMS['surprise']} / {CUSTOMERS}"
+# The chance that a churner outscores a stayer, ties counting half; null unless both occur.
+ROC_AUC = f"try_divide({_SUMS['pairs_won']}, {_SUMS['pairs']})"
+# The sum of recall gained times precision: steps, unlike Spark ML's trapezoids; null without churners.
+AVERAGE_PRECISION = "try_divide(sum(churners * (tp / (tp + fp))), sum(churners))"
+# The widest lead of churners reached over stayers reached, as shares; null unless both occur.
+MAX_SEPARATION = "max(try_divide(tp, total_churners) - try_divide(fp, total_stayers))"
+
+THRESHOLD_FREE = {"roc_auc": ROC_AUC, "pr_auc": AVERAGE_PRECISION, "brier_score": BRIER_SCORE, "log_loss": LOG_LOSS}
+
+# The usual rates of a row of confusion counts. A rate whose denominator is 0 is 0.
+_RECALL, _SPECIFICITY = ratio("tp", "tp + fn"), ratio("tn", "tn + fp")
+DECISION_RATES = {
+    "accuracy": ratio("tp + tn", "tp + fp + tn + fn"),
+    "balanced_accuracy": ratio(f"{_RECALL} + {_SPECIFICITY}", "sign(tp + fn) + sign(tn + fp)"),
+    "flagged_rate": ratio("tp + fp", "tp + fp + tn + fn"),
+    "precision_score": ratio("tp", "tp + fp"),
+    "recall_score": _RECALL,
+    "f1_score": ratio("2 * tp", "2 * tp + fp + fn"),
+    "specificity": _SPECIFICITY,
+    "negative_predictive_value": ratio("tn", "tn + fn"),
+}
+
 
 def usable_scores(scores: DataFrame, data_split: str | None = None) -> DataFrame:
     """The rows, of one split or of all, whose probability lies between 0 and 1."""
-    usable = scores.where(F.col("probability").between(0.0, 1.0))
-    return usable.where(F.col("data_split") == data_split) if data_split else usable
+    in_split = f"data_split = {sql_literal(data_split)}" if data_split else "true"
+    return scores.where(f"probability BETWEEN 0 AND 1 AND {in_split}")
 
 
 def judged_scores(scores: DataFrame, data_split: str | None = None) -> DataFrame:
     """The usable scores whose outcome is known."""
-    return usable_scores(scores, data_split).where(F.col("outcome").isin(0, 1))
+    return usable_scores(scores, data_split).where("outcome IN (0, 1)")
 
 
 def as_test_scores(scored: DataFrame, model_name: str, label: str) -> DataFrame:
     """Scored test customers in the shape of the ``model_scores`` table, which the evaluation jobs read."""
-    return scored.select(
-        F.col("row_id").alias("account_id"),
-        F.lit(model_name).alias("model_name"),
-        F.lit("test").alias("data_split"),
+    return scored.selectExpr(
+        "row_id AS account_id",
+        f"{sql_literal(model_name)} AS model_name",
+        "'test' AS data_split",
         "probability",
-        F.col(label).alias("outcome"),
+        f"{label} AS outcome",
     )
 
 
 def score_counts(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """``churners`` and ``stayers`` per group and distinct probability."""
-    return scores.groupBy(*by, "probability").agg(*_outcome_counts())
+    counts = {"churners": "count_if(outcome = 1)", "stayers": "count_if(outcome = 0)"}
+    return summarize(scores, [*by, "probability"], counts)
 
 
 def score_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One point per group and distinct probability, numbered by ``point_no`` from the highest.
+    """One point per group and distinct ``probability``, numbered by ``point_no`` from the highest.
 
     A point has its own ``churners`` and ``stayers``, those at or above it (``tp`` and ``fp``), and the
     group's ``total_churners`` and ``total_stayers``.
@@ -57,101 +98,41 @@ def score_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     return curve.withColumnsRenamed(names).drop("group_size")
 
 
-def summarize(curve: DataFrame, by: Sequence[str], rules: Mapping[str, Column]) -> DataFrame:
-    """One row per group with a column per rule. A rule is any aggregate over the curve's columns."""
-    return curve.groupBy(*by).agg(*[rule.alias(name) for name, rule in rules.items()])
-
-
-def customers() -> Column:
-    """The number of scored rows."""
-    return F.sum(_rows())
-
-
-def churn_rate() -> Column:
-    """The mean outcome."""
-    return F.sum("churners") / customers()
-
-
-def mean_predicted() -> Column:
-    """The mean probability."""
-    return F.sum(F.col("probability") * _rows()) / customers()
-
-
-def roc_auc() -> Column:
-    """The chance that a churner outscores a stayer, ties counting half; null unless both occur."""
-    return F.try_divide(F.sum(_pairs_won()), F.sum(_pairs()))
-
-
-def average_precision() -> Column:
-    """The sum of recall gained times precision: steps, unlike Spark ML's trapezoids; null without churners."""
-    return F.try_divide(F.sum(F.col("churners") * (F.col("tp") / _flagged())), F.sum("churners"))
+def summarize(curve: DataFrame, by: Sequence[str], rules: Mapping[str, str]) -> DataFrame:
+    """One row per group with a column per rule. A rule is any SQL aggregate over the curve's columns."""
+    return curve.groupBy(*by).agg(*aliased(rules))
 
 
-def brier_score() -> Column:
-    """The mean squared difference between probability and outcome."""
-    return F.sum(_squared_error()) / customers()
-
-
-def log_loss() -> Column:
-    """The mean negative log-likelihood."""
-    return F.sum(_surprise()) / customers()
-
-
-def max_separation() -> Column:
-    """The widest lead of churners reached over stayers reached, as shares; null unless both occur."""
-    return F.max(F.try_divide("tp", "total_churners") - F.try_divide("fp", "total_stayers"))
-
-
-def confusion(threshold: float | Column) -> dict[str, Column]:
-    """The rules for ``tp``, ``fp``, ``tn`` and ``fn`` when probabilities from the threshold up are flagged."""
-    is_flagged = F.col("probability") >= threshold
-    cells = {
-        "tp": (is_flagged, "churners"),
-        "fp": (is_flagged, "stayers"),
-        "tn": (~is_flagged, "stayers"),
-        "fn": (~is_flagged, "churners"),
+def confusion(threshold: float | str) -> dict[str, str]:
+    """The rules for ``tp``, ``fp``, ``tn`` and ``fn`` at a threshold, which is a number or SQL for one."""
+    level = threshold if isinstance(threshold, str) else sql_literal(threshold)
+    return {
+        "tp": f"coalesce(sum(if(probability >= {level}, churners, 0)), 0)",
+        "fp": f"coalesce(sum(if(probability >= {level}, stayers, 0)), 0)",
+        "tn": f"coalesce(sum(if(probability < {level}, stayers, 0)), 0)",
+        "fn": f"coalesce(sum(if(probability < {level}, churners, 0)), 0)",
     }
-    return {cell: F.coalesce(F.sum(F.when(side, F.col(count))), F.lit(0)) for cell, (side, count) in cells.items()}
 
 
-def decision_rates() -> dict[str, Column]:
-    """The usual rates of a row of confusion counts. A rate whose denominator is 0 is 0."""
-    tp, fp, tn, fn = map(F.col, ("tp", "fp", "tn", "fn"))
-    recall, specificity = ratio(tp, tp + fn), ratio(tn, tn + fp)
-    return {
-        "accuracy": ratio(tp + tn, tp + fp + tn + fn),
-        "balanced_accuracy": ratio(recall + specificity, F.signum(tp + fn) + F.signum(tn + fp)),
-        "flagged_rate": ratio(tp + fp, tp + fp + tn + fn),
-        "precision_score": ratio(tp, tp + fp),
-        "recall_score": recall,
-        "f1_score": ratio(2 * tp, 2 * tp + fp + fn),
-        "specificity": specificity,
-        "negative_predictive_value": ratio(tn, tn + fn),
-    }
+def with_decision_rates(matrices: DataFrame) -> DataFrame:
+    """Add all the decision rates to rows of confusion counts."""
+    return matrices.select("*", *aliased(DECISION_RATES))
 
 
 def decisions_at(scores: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:
     """Per group, the confusion counts and rates at one threshold. Nothing is sorted."""
-    counted = scores.withColumns({"churners": F.col("outcome"), "stayers": 1 - F.col("outcome")})
-    return summarize(counted, by, confusion(threshold)).withColumns(decision_rates())
+    counted = scores.selectExpr("*", "outcome AS churners", "1 - outcome AS stayers")
+    return with_decision_rates(summarize(counted, by, confusion(threshold)))
 
 
 def scorecard(curve: DataFrame, by: Sequence[str], threshold_percents: Sequence[int]) -> DataFrame:
     """Per group and threshold: the confusion counts, their rates, and the four threshold-free metrics."""
-    overall = {"roc_auc": roc_auc(), "pr_auc": average_precision(), "brier_score": brier_score(), "log_loss": log_loss()}
-    matrices = [
-        F.struct(
-            F.lit(percent).alias("threshold_percent"),
-            *[count.alias(cell) for cell, count in confusion(percent / 100).items()],
-        )
-        for percent in threshold_percents
-    ]
-    rates = [rate.alias(name) for name, rate in decision_rates().items()]
-    return (
-        summarize(curve, by, {"matrices": F.array(*matrices), **overall})
-        .select("*", F.inline("matrices"))
-        .select(*by, "threshold_percent", "tp", "fp", "tn", "fn", *rates, *overall)
+    matrices = struct_array(
+        {"threshold_percent": f"{percent:d}", **confusion(percent / 100)} for percent in threshold_percents
     )
+    groups = curve.groupBy(*by).agg(matrices.alias("matrices"), *aliased(THRESHOLD_FREE))
+    rated = with_decision_rates(groups.select("*", F.inline("matrices")))
+    return rated.select(*by, "threshold_percent", "tp", "fp", "tn", "fn", *DECISION_RATES, *THRESHOLD_FREE)
 
 
 def threshold_sweep(scores: DataFrame, by: Sequence[str], percents: Sequence[int] = SWEPT_PERCENTS) -> DataFrame:
@@ -160,16 +141,16 @@ def threshold_sweep(scores: DataFrame, by: Sequence[str], percents: Sequence[int
     Scores are counted by the highest whole percent that they reach, so the thresholds meet at most 101
     rows per group however many customers there are.
     """
-    nearest = F.rint(F.col("probability") * 100)
-    reached = F.when(F.col("probability") >= nearest / 100, nearest).otherwise(nearest - 1) / 100
+    nearest = "rint(probability * 100)"
+    reached = F.expr(f"if(probability >= {nearest} / 100, {nearest}, {nearest} - 1) / 100")
     counts = score_counts(scores.withColumn("probability", reached), by)
     counts = counts.withColumn("threshold_percent", F.explode(array_literal(percents, "int")))
-    matrices = summarize(counts, [*by, "threshold_percent"], confusion(F.col("threshold_percent") / 100))
+    matrices = summarize(counts, [*by, "threshold_percent"], confusion("threshold_percent / 100"))
     best_first = Window.partitionBy(*by).orderBy(F.desc("f1_score"), "threshold_percent")
-    return matrices.withColumns(decision_rates()).select(
+    return with_decision_rates(matrices).select(
         *by,
         "threshold_percent",
-        _flagged().alias("flagged"),
+        F.expr("tp + fp AS flagged"),
         "accuracy",
         "balanced_accuracy",
         "precision_score",
@@ -181,52 +162,41 @@ def threshold_sweep(scores: DataFrame, by: Sequence[str], percents: Sequence[int
 
 def class_report(scores: DataFrame, by: Sequence[str], threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """Precision, recall, F1 and support of each class seen or predicted, and their two averages."""
-    rates = ("precision_score", "recall_score", "f1_score")
     as_positive = "stack(2, '1', tp, fp, fn, '0', tn, fn, fp) AS (class, tp, fp, fn)"
-    classes = (
-        decisions_at(scores, by, threshold)
-        .selectExpr(*by, "accuracy", as_positive)
-        .where(F.col("tp") + F.col("fp") + F.col("fn") > 0)
-        .withColumns({name: rate for name, rate in decision_rates().items() if name in rates})
-        .withColumn("support", F.col("tp") + F.col("fn"))
-    )
+    classes = decisions_at(scores, by, threshold).selectExpr(*by, "accuracy", as_positive).where("tp + fp + fn > 0")
     # Each class counts in its own row and, with two different weights, in the averages.
-    counted_in = "stack(3, class, 1L, 'macro avg', 1L, 'weighted avg', support) AS (report_row, weight)"
-    return (
-        classes.selectExpr("*", counted_in)
-        .groupBy(*by, "report_row")
-        .agg(
-            *[(F.sum(F.col(name) * F.col("weight")) / F.sum("weight")).alias(name) for name in rates],
-            F.sum("support").alias("support"),
-            F.max("accuracy").alias("accuracy"),
-        )
-    )
+    counted_in = "stack(3, class, 1L, 'macro avg', 1L, 'weighted avg', tp + fn) AS (report_row, weight)"
+    rules = {
+        name: f"sum({DECISION_RATES[name]} * weight) / sum(weight)"
+        for name in ("precision_score", "recall_score", "f1_score")
+    }
+    rules |= {"support": "sum(tp + fn)", "accuracy": "max(accuracy)"}
+    return summarize(classes.selectExpr("*", counted_in), [*by, "report_row"], rules)
 
 
 def roc_points(curve: DataFrame, by: Sequence[str]) -> DataFrame:
     """Every point of the ROC curve, starting at the origin."""
-    return _with_origin(curve, by).select(
+    return _with_origin(curve, by).selectExpr(
         *by,
         "point_no",
         "threshold",
         "tp",
         "fp",
-        F.try_divide("tp", "total_churners").alias("true_positive_rate"),
-        F.try_divide("fp", "total_stayers").alias("false_positive_rate"),
+        "try_divide(tp, total_churners) AS true_positive_rate",
+        "try_divide(fp, total_stayers) AS false_positive_rate",
     )
 
 
 def precision_recall_points(curve: DataFrame, by: Sequence[str]) -> DataFrame:
     """Every point of the precision-recall curve, starting at precision 1 and recall 0."""
-    at_start = F.col("point_no") == 0
-    return _with_origin(curve, by).select(
+    return _with_origin(curve, by).selectExpr(
         *by,
         "point_no",
         "threshold",
-        _flagged().alias("flagged"),
-        F.when(at_start, 1.0).otherwise(F.try_divide(F.col("tp"), _flagged())).alias("precision_score"),
-        F.when(at_start, 0.0).otherwise(F.try_divide("tp", "total_churners")).alias("recall_score"),
-        (F.col("total_churners") / _group_rows()).alias("prevalence"),
+        "tp + fp AS flagged",
+        "if(point_no = 0, 1D, try_divide(tp, tp + fp)) AS precision_score",
+        "if(point_no = 0, 0D, try_divide(tp, total_churners)) AS recall_score",
+        "total_churners / (total_churners + total_stayers) AS prevalence",
     )
 
 
@@ -237,95 +207,45 @@ def reliability(curve: DataFrame, by: Sequence[str], bins: int = 10, merge_lowes
     ties share a bin. If whole quantiles sit on the lowest score, that score is a bin of its own;
     ``merge_lowest`` joins it to the next, as cutting at the distinct quantiles does.
     """
-    last_place = _group_rows() - 1
-    rows_below = _group_rows() - _flagged()
-    edges_below = total((rows_below * bins > edge * last_place).cast("int") for edge in range(1, bins))
-    sums = {"won": _pairs_won(), "pairs": _pairs(), "error": _squared_error(), "surprise": _surprise()}
-    sums |= {"customers": _rows(), "churners": F.col("churners"), "risk": F.col("probability") * _rows()}
-    binned = summarize(curve.withColumn("bin_no", edges_below), [*by, "bin_no"], {x: F.sum(sums[x]) for x in sums})
-
-    def overall(name: str) -> Column:
-        return F.sum(name).over(Window.partitionBy(*by))
-
-    if merge_lowest:
-        lowest = curve.where(rows_below == 0)
-        edges_on_it = total((_rows() * bins > edge * last_place + bins - 1).cast("int") for edge in range(1, bins))
-        binned = binned.join(lowest.select(*by, edges_on_it.alias("merged")), list(by))
-        binned = binned.withColumn("bin_no", F.greatest("bin_no", "merged"))
-        binned = summarize(binned, [*by, "bin_no"], {name: F.sum(name) for name in sums})
-    return binned.select(
+    last_place = "greatest(total_churners + total_stayers - 1, 1)"
+    rows_below = "(total_churners + total_stayers - tp - fp)"
+    quantiles_on_lowest = f"(churners + stayers - 1) * {bins:d} div {last_place}" if merge_lowest else "0"
+    quantiles_below = f"if({rows_below} = 0, {quantiles_on_lowest}, ({rows_below} * {bins:d} - 1) div {last_place})"
+    binned = curve.selectExpr("*", f"int(least({quantiles_below}, {bins - 1:d})) AS bin_no")
+    overall = {name: F.sum(name).over(Window.partitionBy(*by)) for name in _SUMS}
+    return summarize(binned, [*by, "bin_no"], _SUMS).select(
         *by,
         "bin_no",
         "customers",
-        (F.col("risk") / F.col("customers")).alias("mean_predicted"),
-        (F.col("churners") / F.col("customers")).alias("observed_rate"),
-        (overall("error") / overall("customers")).alias("brier_score"),
-        F.try_divide(overall("won"), overall("pairs")).alias("roc_auc"),
-        (overall("surprise") / overall("customers")).alias("log_loss"),
+        *aliased({"mean_predicted": "risk / customers", "observed_rate": "churners / customers"}),
+        (overall["squared_error"] / overall["customers"]).alias("brier_score"),
+        F.try_divide(overall["pairs_won"], overall["pairs"]).alias("roc_auc"),
+        (overall["surprise"] / overall["customers"]).alias("log_loss"),
     )
 
 
 def validation_ranking(out_of_fold: DataFrame) -> DataFrame:
     """Rank models by the mean of their per-fold average precision. Folds without a churner are skipped."""
     by = ["model_name", "fold"]
-    curve = score_curve(out_of_fold.where(F.col("fold").isNotNull()), by)
+    per_fold = summarize(score_curve(out_of_fold.where("fold IS NOT NULL"), by), by, {"score": AVERAGE_PRECISION})
+    across_folds = {
+        "folds": "int(count(*))",
+        "validation_pr_auc_mean": "avg(score)",
+        "validation_pr_auc_std": "stddev_pop(score)",
+    }
     return (
-        summarize(curve, by, {"score": average_precision()})
-        .where(F.col("score").isNotNull())
-        .groupBy("model_name")
-        .agg(
-            F.count("*").cast("int").alias("folds"),
-            F.avg("score").alias("validation_pr_auc_mean"),
-            F.stddev_pop("score").alias("validation_pr_auc_std"),
-        )
+        summarize(per_fold.where("score IS NOT NULL"), ["model_name"], across_folds)
         .withColumn("model_rank", summary_rank(settled("validation_pr_auc_mean").desc(), "model_name"))
-        .withColumn("is_champion", F.col("model_rank") == 1)
+        .selectExpr("*", "model_rank = 1 AS is_champion")
     )
 
 
 def _with_origin(curve: DataFrame, by: Sequence[str]) -> DataFrame:
     """Put point 0, where nobody is flagged, before each group's first point."""
-    copies = F.when(F.col("point_no") == 1, F.lit([False, True])).otherwise(F.lit([True]))
-    is_real = F.col("is_real")
-    return curve.withColumn("is_real", F.explode(copies)).select(
+    return curve.selectExpr("*", "explode(if(point_no = 1, array(false, true), array(true))) AS is_real").selectExpr(
         *by,
-        F.when(is_real, F.col("probability")).alias("threshold"),
-        *[F.when(is_real, F.col(name)).otherwise(0).alias(name) for name in ("point_no", "tp", "fp")],
+        "if(is_real, probability, NULL) AS threshold",
+        *[f"if(is_real, {name}, 0) AS {name}" for name in ("point_no", "tp", "fp")],
         "total_churners",
         "total_stayers",
     )
-
-
-def _outcome_counts() -> tuple[Column, Column]:
-    outcome = F.col("outcome")
-    return F.count_if(outcome == 1).alias("churners"), F.count_if(outcome == 0).alias("stayers")
-
-
-def _rows() -> Column:
-    return F.col("churners") + F.col("stayers")
-
-
-def _group_rows() -> Column:
-    return F.col("total_churners") + F.col("total_stayers")
-
-
-def _flagged() -> Column:
-    return F.col("tp") + F.col("fp")
-
-
-def _pairs() -> Column:
-    return F.col("stayers").cast("double") * F.col("total_churners")
-
-
-def _pairs_won() -> Column:
-    return F.col("stayers") * (F.col("tp") - F.col("churners") / 2)
-
-
-def _squared_error() -> Column:
-    risk = F.col("probability")
-    return F.col("churners") * (1 - risk) * (1 - risk) + F.col("stayers") * risk * risk
-
-
-def _surprise() -> Column:
-    risk = F.col("probability")
-    return F.col("churners") * surprise(risk) + F.col("stayers") * surprise(1 - risk)

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywise.functions.literals import array_literal, labelled_values
-from staywise.functions.parsing import named, trimmed
+from staywise.functions.literals import aliased, array_literal, labelled_values, quoted, sql_literal, struct_array
+from staywise.functions.parsing import trimmed
+from staywise.operators.joins import lookup_join
 from staywise.operators.quantiles import exact_quantiles
 from staywise.operators.ranking import settled, summary_rank
-from staywise.sources.scratch import stage
 
 OUTCOME_NAMES = {0: "Stayed", 1: "Churned"}
 
@@ -20,56 +20,57 @@ OUTCOME_NAMES = {0: "Stayed", 1: "Churned"}
 _WHISKER_REACH = 1.5
 
 
-def empty_cells(rows: DataFrame, columns: Sequence[str], retained: Column) -> DataFrame:
-    """Rank the columns that have null, NaN or blank cells, over all rows and over the retained ones."""
+def empty_cells(rows: DataFrame, columns: Sequence[str], retained: str) -> DataFrame:
+    """Rank the columns that have null, NaN or blank cells, over all rows and those meeting an SQL condition."""
     types = dict(rows.dtypes)
 
-    def is_empty(name: str) -> Column:
-        cell = named(name)
+    def is_empty(name: str) -> str:
+        cell = quoted(name)
         if types[name] == "string":
-            return cell.isNull() | (trimmed(cell) == "")
-        return cell.isNull() | F.isnan(cell) if types[name] in ("float", "double") else cell.isNull()
-
-    marked = rows.select(retained.alias("_kept"), *[is_empty(name).alias(name) for name in columns])
-    counts = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count_if(named(name)).alias("missing_before"),
-            F.count_if(named(name) & F.col("_kept")).alias("missing_in_retained"),
-        )
+            # Blank text sorts before "!", so nearly all cells are settled without trimming them.
+            return f"{cell} IS NULL OR {cell} < '!' AND {trimmed(cell)} = ''"
+        return f"{cell} IS NULL OR isnan({cell})" if types[name] in ("float", "double") else f"{cell} IS NULL"
+
+    counts = struct_array(
+        {
+            "column_name": sql_literal(name),
+            "missing_before": f"count_if({quoted(name)})",
+            "missing_in_retained": f"count_if({quoted(name)} AND _kept)",
+            "total_rows": "count(*)",
+            "retained_rows": "count_if(_kept)",
+        }
         for name in columns
-    ]
-    totals = marked.agg(
-        F.array(*counts).alias("counts"), F.count("*").alias("total_rows"), F.count_if("_kept").alias("retained_rows")
     )
     return (
-        totals.select(F.inline("counts"), "total_rows", "retained_rows")
-        .where(F.col("missing_before") > 0)
+        rows.select(*aliased({"_kept": retained, **{name: is_empty(name) for name in columns}}))
+        .agg(counts.alias("counts"))
+        .select(F.inline("counts"))
+        .where("missing_before > 0")
         .withColumn("missing_rank", summary_rank(F.desc("missing_before"), "column_name"))
         .select("column_name", "missing_before", "missing_in_retained", "missing_rank", "total_rows", "retained_rows")
     )
 
 
-def class_shares(rows: DataFrame, populations: dict[str, Column]) -> DataFrame:
-    """Count each ``label`` in each population. A class that a population lacks has a row of nulls."""
+def class_shares(rows: DataFrame, populations: Mapping[str, str]) -> DataFrame:
+    """Count each ``label`` in each population, given as an SQL condition. An absent class has a row of nulls."""
 
-    def share(population: str, label: int) -> Column:
-        customers = F.sum(F.when(populations[population] & (F.col("label") == label), 1))
-        return F.struct(
-            F.lit(population).alias("population"),
-            F.lit(OUTCOME_NAMES[label]).alias("outcome_name"),
-            customers.alias("customers"),
-            F.try_divide(customers, F.count_if(populations[population])).alias("class_share"),
-        )
+    def share(population: str, label: int) -> dict[str, str]:
+        customers = f"nullif(count_if(({populations[population]}) AND label = {label}), 0)"
+        return {
+            "population": sql_literal(population),
+            "outcome_name": sql_literal(OUTCOME_NAMES[label]),
+            "customers": customers,
+            "class_share": f"try_divide({customers}, count_if({populations[population]}))",
+        }
 
-    shares = F.array(*[share(population, label) for population in populations for label in OUTCOME_NAMES])
+    shares = struct_array(share(population, label) for population in populations for label in OUTCOME_NAMES)
     return rows.agg(shares.alias("shares")).select(F.inline("shares"))
 
 
 def segment_rates(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The rate of ``label`` 1 for every non-null value of every feature, from one scan."""
     return (
-        rows.select("label", labelled_values({name: named(name) for name in features}, "feature", "segment"))
+        rows.select("label", labelled_values({name: quoted(name) for name in features}, "feature", "segment"))
         .where(F.col("segment").isNotNull())
         .groupBy("feature", "segment")
         .agg(F.count("*").alias("customers"), F.sum("label").alias("churners"), F.avg("label").alias("churn_rate"))
@@ -84,16 +85,15 @@ def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
     variables = list(dict.fromkeys(name for pair in pairs for name in pair))
     places = array_literal(([variables.index(a), variables.index(b)] for a, b in pairs), "array<int>")
     points = (
-        rows.select(F.array(*map(named, variables)).cast("array<double>").alias("cells"))
+        rows.select(F.array(*map(quoted, variables)).cast("array<double>").alias("cells"))
         .select("cells", F.posexplode(places).alias("pair_no", "pair"))
         .selectExpr("pair_no", "cells[pair[0]] AS x", "cells[pair[1]] AS y")
         .dropna()
     )
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    per_pair = points.groupBy("pair_no").agg(
-        F.when(both_vary, F.greatest(F.least(pearson, F.lit(1.0)), F.lit(-1.0))).alias("correlation")
-    )
+    # Spark's own corr raises an error on a constant column in ANSI mode.
+    pearson = "greatest(least(try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)), 1), -1)"
+    both_vary = "min(x) < max(x) AND min(y) < max(y)"
+    per_pair = points.groupBy("pair_no").agg(F.expr(f"if({both_vary}, {pearson}, NULL) AS correlation"))
     names = F.get(array_literal(pairs, "array<string>"), "pair_no")
     exact = F.when(names[0] == names[1], F.signum("correlation")).otherwise(F.col("correlation"))
     return per_pair.select(names[0].alias("variable_a"), names[1].alias("variable_b"), exact.alias("correlation"))
@@ -124,12 +124,11 @@ def strongest_correlations(rows: DataFrame, predictors: Sequence[str], target: s
     )
 
 
-def with_value_range(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Add each group's least and greatest value as ``low`` and ``high``, half a unit apart if equal."""
-    least, greatest = F.min(value).cast("double"), F.max(value).cast("double")
-    margin = F.when(least == greatest, 0.5).otherwise(0.0)
-    ranges = rows.groupBy(*by).agg((least - margin).alias("low"), (greatest + margin).alias("high"))
-    return rows.join(stage(ranges), list(by))
+def with_value_range(rows: DataFrame, by: Sequence[str], value: str, identity: str) -> DataFrame:
+    """Add each group's least and greatest value as ``low`` and ``high``, moved half a unit out if equal."""
+    margin = f"if(min({value}) = max({value}), 0.5D, 0D)"
+    ranges = rows.groupBy(*by).agg(*aliased({"low": f"min({value}) - {margin}", "high": f"max({value}) + {margin}"}))
+    return lookup_join(rows, ranges, by, identity)
 
 
 def outcome_histogram(rows: DataFrame, by: Sequence[str], value: str, outcome: str, bins: int) -> DataFrame:
@@ -138,26 +137,26 @@ def outcome_histogram(rows: DataFrame, by: Sequence[str], value: str, outcome: s
     Bins include their lower edge and the last also its upper one. Besides ``customers``, each row has
     the bin's edges and ``bin_width``, and the group's ``outcome_rows``, which is 0 for an absent outcome.
     """
-    low, span, bin_no = F.col("low"), F.col("high") - F.col("low"), F.col("bin_no")
-    place = F.least(F.floor(bins * (F.col(value) - low) / span), F.lit(bins - 1))
     keys = [*by, "low", "high"]
-    cells = rows.groupBy(*keys, (F.col(outcome) * bins + place).cast("int").alias("cell")).count()
-    groups = cells.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("cell", "count"))).alias("counts"),
-        F.sum(F.when(F.col("cell") < bins, F.col("count")).otherwise(0)).alias("stayers"),
-        F.sum(F.when(F.col("cell") >= bins, F.col("count")).otherwise(0)).alias("churners"),
-    )
+    place = f"least(floor({bins:d} * ({value} - low) / (high - low)), {bins - 1})"
+    cells = rows.groupBy(*keys, F.expr(f"int({outcome} * {bins} + {place}) AS cell")).count()
+    per_group = {
+        "counts": "map_from_entries(collect_list(struct(cell, count)))",
+        "class_sizes": f"array(sum(if(cell < {bins}, count, 0)), sum(if(cell >= {bins}, count, 0)))",
+    }
     return (
-        groups.select(*keys, "counts", F.posexplode(F.array("stayers", "churners")).alias(outcome, "outcome_rows"))
-        .withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-        .select(
+        cells.groupBy(*keys)
+        .agg(*aliased(per_group))
+        .selectExpr("*", f"posexplode(class_sizes) AS ({outcome}, outcome_rows)")
+        .selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin_no")
+        .selectExpr(
             *by,
             outcome,
             "bin_no",
-            (low + bin_no * span / bins).alias("bin_low"),
-            (low + (bin_no + 1) * span / bins).alias("bin_high"),
-            F.coalesce(F.try_element_at("counts", F.col(outcome) * bins + bin_no), F.lit(0)).alias("customers"),
-            (span / bins).alias("bin_width"),
+            f"low + bin_no * (high - low) / {bins} AS bin_low",
+            f"low + (bin_no + 1) * (high - low) / {bins} AS bin_high",
+            f"coalesce(try_element_at(counts, {outcome} * {bins} + bin_no), 0) AS customers",
+            f"(high - low) / {bins} AS bin_width",
             "outcome_rows",
         )
     )
@@ -172,7 +171,7 @@ def probability_histogram(scores: DataFrame, by: Sequence[str], bins: int = 25)
 def box_summary(rows: DataFrame, value: str, label: str) -> DataFrame:
     """Per class: exact quartiles, whiskers at the last values within reach, and the outliers beyond."""
     number = F.col(value).cast("double")
-    by_class = {outcome: F.when(F.col(label) == outcome, number) for outcome in OUTCOME_NAMES}
+    by_class = {outcome: f"if({label} = {outcome}, double({value}), NULL)" for outcome in OUTCOME_NAMES}
     quartiles = exact_quantiles(rows, by_class, [0.25, 0.5, 0.75])
     own = F.get(array_literal((quartiles.get(outcome) for outcome in OUTCOME_NAMES), "array<double>"), label)
     q1, q2, q3 = own[0], own[1], own[2]

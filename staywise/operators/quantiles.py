@@ -44,22 +44,21 @@ class _Bracket(NamedTuple):
 
 def order_statistics(
     rows: DataFrame,
-    columns: Mapping[K, Column],
+    columns: Mapping[K, str],
     positions: Callable[[int], Iterable[int]],
     max_collected: int = MAX_COLLECTED_VALUES,
 ) -> dict[K, OrderStatistics]:
     """Find, for each column, the non-null values at ``positions(count)``.
 
-    The columns must be all finite doubles or all integers. They share every pass.
+    The columns are SQL expressions, all finite doubles or all integers. They share every pass.
     """
     if not columns:
         return {}
-    values = rows.select(F.posexplode(F.array(*columns.values())).alias("column_no", "value"))
-    values = values.where(F.col("value").isNotNull())
+    values = rows.selectExpr(f"posexplode(array({', '.join(columns.values())})) AS (column_no, value)").dropna()
 
     counts = [0] * len(columns)
     wanted: dict[tuple[int, int], _Bracket] = {}
-    for number, count, marks in values.groupBy("column_no").agg(*_sketch(F.col("value"))).collect():
+    for number, count, marks in values.groupBy("column_no").agg(*_sketch("value")).collect():
         counts[number] = count
         for position in positions(count):
             wanted[number, position] = _narrow(_Bracket(number, None, None, count), position, count, marks)
@@ -67,16 +66,14 @@ def order_statistics(
     while wide := {target: found for target, found in wanted.items() if found.most_inside > max_collected}:
         wanted.update(_narrow_all(values, wide))
 
-    found = _read_off(values, wanted) if wanted else {}
+    found = _read_off(values, wanted)
     return {
         key: OrderStatistics(counts[number], {at: value for (no, at), value in found.items() if no == number})
         for number, key in enumerate(columns)
     }
 
 
-def exact_quantiles(
-    rows: DataFrame, columns: Mapping[K, Column], fractions: Sequence[float]
-) -> dict[K, list[float]]:
+def exact_quantiles(rows: DataFrame, columns: Mapping[K, str], fractions: Sequence[float]) -> dict[K, list[float]]:
     """Linearly interpolated quantiles of each column. Columns without any value are left out."""
 
     def places(count: int) -> list[Fraction]:
@@ -96,9 +93,9 @@ def exact_quantiles(
     }
 
 
-def _sketch(value: Column) -> tuple[Column, Column]:
+def _sketch(value: str) -> tuple[Column, Column]:
     fractions = double_array(mark / _MARKS for mark in range(_MARKS + 1))
-    return F.count(value), F.percentile_approx(value, fractions, _SKETCH_ACCURACY)
+    return F.count(F.expr(value)), F.percentile_approx(F.expr(value), fractions, _SKETCH_ACCURACY)
 
 
 def _narrow(bracket: _Bracket, position: int, count: int, marks: Sequence[float]) -> _Bracket:
@@ -121,16 +118,15 @@ def _up_to_brackets(values: DataFrame, brackets: Sequence[_Bracket]) -> DataFram
         by_column[bracket.column_no].append({"bracket_no": number, "low": bracket.low, "high": bracket.high})
     lookup = array_literal(by_column, f"array<struct<bracket_no:int,low:{value_type},high:{value_type}>>")
     paired = values.select("value", F.inline(F.get(lookup, "column_no")))
-    return paired.where(F.col("high").isNull() | (F.col("value") <= F.col("high")))
+    return paired.where("high IS NULL OR value <= high")
 
 
 def _narrow_all(values: DataFrame, wanted: Mapping[tuple[int, int], _Bracket]) -> dict:
     """One more pass: sketch what lies strictly inside each bracket."""
     brackets = list(set(wanted.values()))
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    inside = F.when((low.isNull() | (value > low)) & ~value.eqNullSafe(high), value)
+    inside = "if(value <= low OR value = high, NULL, value)"
     summary = _up_to_brackets(values, brackets).groupBy("bracket_no")
-    summary = summary.agg(F.count_if(value <= low), *_sketch(inside))
+    summary = summary.agg(F.expr("count_if(value <= low)"), *_sketch(inside))
     sketches = {brackets[number]: sketch for number, *sketch in summary.collect()}
 
     narrowed = {}
@@ -145,10 +141,12 @@ def _narrow_all(values: DataFrame, wanted: Mapping[tuple[int, int], _Bracket]) -
 
 
 def _read_off(values: DataFrame, wanted: Mapping[tuple[int, int], _Bracket]) -> dict:
-    """The last pass: count each distinct value in a bracket, and everything below it as one."""
+    """The last pass, unless ties have settled everything: count each distinct value in a bracket."""
+    if all(bracket.low is not None and bracket.low == bracket.high for bracket in wanted.values()):
+        return {target: bracket.low for target, bracket in wanted.items()}
     brackets = list(set(wanted.values()))
-    inside = F.when(F.col("low").isNull() | (F.col("value") >= F.col("low")), F.col("value"))
-    tally = _up_to_brackets(values, brackets).groupBy("bracket_no", inside.alias("value")).count()
+    # Everything below the bracket is counted as one null value.
+    tally = _up_to_brackets(values, brackets).groupBy("bracket_no", F.expr("if(value < low, NULL, value)")).count()
     counts = defaultdict(dict)
     for number, value, count in tally.collect():
         counts[brackets[number]][value] = count

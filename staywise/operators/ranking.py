@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staywise.functions.literals import aliased, quoted
 from staywise.sources.scratch import checkpoint
 
 PIECE_ROWS = 1 << 16
@@ -26,37 +27,42 @@ def running_totals(
     pieces' totals meet in a window over the group. ``order`` must tell the rows of a group apart;
     then a hot group spreads over as many tasks as it needs.
     """
-    keys = [*by, *order]
-    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ordered = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     # Range bounds are sampled, so the numbering has to be fixed before two branches read it.
-    ordered = checkpoint(ordered.withColumn("_seq", F.monotonically_increasing_id()))
+    ordered = checkpoint(ordered.selectExpr("*", "monotonically_increasing_id() AS _seq"))
     # As a struct, the key also matches where a group's value is null.
-    ordered = ordered.withColumn("_piece", F.struct(F.expr(f"_seq div {piece_rows}").alias("_no"), *by))
+    ordered = ordered.withColumn("_piece", F.struct(F.expr(f"_seq div {piece_rows:d} AS _no"), *by))
 
     pieces = ordered.groupBy("_piece").agg(
-        F.min("_seq").alias("_first"), F.count("*").alias("_rows"), *[F.sum(x).alias(x) for x in sums]
+        *aliased({"_first": "min(_seq)", "_rows": "count(*)", **{name: f"sum({name})" for name in sums}})
     )
-    group = Window.partitionBy(*[f"_piece.{name}" for name in by]).orderBy("_piece._no")
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = pieces.select(
+    group = f"PARTITION BY {', '.join(f'_piece.{name}' for name in by)}" if by else ""
+    earlier = f"OVER ({group} ORDER BY _piece._no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    whole = f"OVER ({group} ORDER BY _piece._no ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    offsets = pieces.selectExpr(
         "_piece",
-        (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"),
-        F.sum("_rows").over(whole).alias("group_size"),
-        *[F.coalesce(F.sum(x).over(earlier), F.lit(0)).alias(f"_before_{x}") for x in sums],
-        *[F.sum(x).over(whole).alias(f"total_{x}") for x in sums],
+        f"coalesce(sum(_rows) {earlier}, 0) - _first + 1 AS _shift",
+        f"sum(_rows) {whole} AS group_size",
+        *[f"coalesce(sum({name}) {earlier}, 0) AS _before_{name}" for name in sums],
+        *[f"sum({name}) {whole} AS total_{name}" for name in sums],
     )
 
-    so_far = Window.partitionBy("_piece").orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
-    return ordered.join(offsets, "_piece").select(
-        *rows.columns,
-        (F.col("_seq") + F.col("_shift")).alias("position"),
+    so_far = "OVER (PARTITION BY _piece ORDER BY _seq ROWS UNBOUNDED PRECEDING)"
+    return ordered.join(offsets, "_piece").selectExpr(
+        *map(quoted, rows.columns),
+        "_seq + _shift AS position",
         "group_size",
-        *[(F.col(f"_before_{x}") + F.sum(x).over(so_far)).alias(f"running_{x}") for x in sums],
-        *[f"total_{x}" for x in sums],
+        *[f"_before_{name} + sum({name}) {so_far} AS running_{name}" for name in sums],
+        *[f"total_{name}" for name in sums],
     )
 
 
+def rows_before_each(rows: DataFrame, key: str) -> DataFrame:
+    """Per value of the key, ``rows_before``: how many of the rows have a lesser one."""
+    sizes = running_totals(rows.groupBy(key).count(), [], [key], ["count"])
+    return sizes.selectExpr(key, "running_count - count AS rows_before")
+
+
 def summary_rank(*order: Column | str) -> Column:
     """The rank from 1 in a summary with one row per feature, term or model, never per customer."""
     return F.row_number().over(Window.orderBy(*order))

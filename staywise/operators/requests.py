@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType, VariantType
 
-from staywise.functions.parsing import named, number_text, utc_month
+from staywise.functions.literals import aliased, quoted, sql_list, sql_literal, struct_array
+from staywise.functions.parsing import number_text, utc_month
 from staywise.ml.linear import LinearModel
 from staywise.ml.scorers import Model, unknown_category
 
 MAX_RECORDS = 10_000
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# How a JSON value other than a string can begin once it is turned into text.
+_OTHER_JSON_AS_TEXT = re.compile(r"[-0-9\[{]|true|false|Infinity")
 
 
 def check_requests(requests: DataFrame, model: Model) -> DataFrame:
@@ -23,72 +28,69 @@ def check_requests(requests: DataFrame, model: Model) -> DataFrame:
     feature is a key of no record; 'bad_value' if a numeric feature is ever neither null nor a number;
     else 'accepted'. No payload raises an error.
     """
-    records = F.col("records")
-
-    def is_absent(name: str) -> Column:
-        return F.forall(records, lambda record: record[name].isNull())
-
-    def has_junk(name: str) -> Column:
-        texts = F.transform(records, lambda record: _as_text(record[name]))
-        return F.exists(texts, lambda text: text.isNotNull() & number_text(text).isNull())
-
-    is_sized = F.size(records).between(1, MAX_RECORDS)
-    absent = [F.when(is_sized & is_absent(name), name) for name in sorted(model.feature_columns)]
-    status = F.when(records.isNull(), "malformed").when(~is_sized, "bad_size")
-    status = status.when(F.size("missing_features") > 0, "missing_features")
-    for name in model.numeric_features:
-        status = status.when(has_junk(name), "bad_value")
-
-    checked = _with_records(requests, model).withColumns(
-        {
-            "record_count": F.array_size(records),
-            "missing_features": F.array_compact(F.array(*absent).cast("array<string>")),
-        }
+    is_sized = f"array_size(records) BETWEEN 1 AND {MAX_RECORDS}"
+    absent = ", ".join(
+        f"if({is_sized} AND forall(records, record -> record.{quoted(name)} IS NULL), {sql_literal(name)}, NULL)"
+        for name in sorted(model.feature_columns)
     )
-    return _computed_once(checked, "status", status.otherwise("accepted"))
+    numbers = f"cast(array({', '.join(map(_as_text, model.numeric_features))}) AS array<string>)"
+    has_junk = f"exists({numbers}, text -> text IS NOT NULL AND {number_text('text')} IS NULL)"
+    status = f"""CASE
+        WHEN records IS NULL THEN 'malformed'
+        WHEN NOT {is_sized} THEN 'bad_size'
+        WHEN size(missing_features) > 0 THEN 'missing_features'
+        WHEN exists(records, record -> {has_junk}) THEN 'bad_value'
+        ELSE 'accepted' END"""
+    findings = {
+        "record_count": "array_size(records)",
+        "missing_features": f"array_compact(cast(array({absent}) AS array<string>))",
+    }
+    return _computed_once(_with_records(requests, model).select("*", *aliased(findings)), "status", F.expr(status))
 
 
 def accepted_records(checked: DataFrame, model: Model) -> DataFrame:
     """One row of typed features per record of the accepted requests, numbered by ``record_no`` from 0."""
 
-    def typed(name: str) -> Column:
-        value = F.col("record")[name]
+    def typed(name: str) -> str:
         if name in model.numeric_features:
-            return _as_text(value).try_cast("double")
-        # A number or object where text belongs is present, but equals no category.
-        is_text = F.schema_of_variant(value).isin("STRING", "VOID")
-        return F.when(~is_text, unknown_category(model, name)).otherwise(_as_text(value))
+            return f"try_cast({_as_text(name)} AS double)"
+        if not any(map(_OTHER_JSON_AS_TEXT.match, model.categories(name))):
+            return _as_text(name)
+        # The number 7 is not the category "7". Asking a value's type is slow, so only such features do.
+        is_text = f"coalesce(schema_of_variant(record.{quoted(name)}), 'VOID') IN ('STRING', 'VOID')"
+        return f"if({is_text}, {_as_text(name)}, {sql_literal(unknown_category(model, name))})"
 
     return (
-        checked.where(F.col("status") == "accepted")
-        .select("request_id", "received_at", F.posexplode_outer("records").alias("record_no", "record"))
-        .select("request_id", "received_at", "record_no", *[typed(x).alias(x) for x in model.feature_columns])
+        checked.where("status = 'accepted'")
+        .selectExpr("request_id", "received_at", "posexplode_outer(records) AS (record_no, record)")
+        .select("*", *aliased({name: typed(name) for name in model.feature_columns}))
+        .drop("record")
     )
 
 
 def feature_drift(records: DataFrame, model: LinearModel) -> DataFrame:
     """Per UTC month and feature: how often it is missing, and how far it is from what the model learned."""
     numeric = {term.feature: term for term in model.numeric_terms}
-    nothing = F.lit(None).cast("double")
 
-    def figures(name: str) -> Column:
-        value, mean, shift, unknown = named(name), nothing, nothing, nothing
+    def figures(name: str) -> dict[str, str]:
+        value = quoted(name)
+        mean = shift = unknown = "double(NULL)"
         if name in numeric:
-            mean = F.avg(value)
-            shift = (mean - numeric[name].center) / numeric[name].spread
+            mean = f"avg({value})"
+            shift = f"({mean} - {sql_literal(numeric[name].center)}) / {sql_literal(numeric[name].spread)}"
         else:
-            unknown = F.count_if(value.isNotNull() & ~value.isin(model.categories(name))) / F.count("*")
-        return F.struct(
-            F.lit(name).alias("feature"),
-            F.count("*").alias("record_count"),
-            (F.count_if(value.isNull()) / F.count("*")).alias("missing_share"),
-            mean.alias("mean_value"),
-            shift.alias("standardized_shift"),
-            unknown.alias("unknown_share"),
-        )
-
-    months = records.groupBy(utc_month(F.col("received_at")).alias("month_start"))
-    months = months.agg(F.array(*map(figures, model.feature_columns)).alias("features"))
+            unknown = f"count_if({value} NOT IN ({sql_list(model.categories(name))})) / count(*)"
+        return {
+            "feature": sql_literal(name),
+            "record_count": "count(*)",
+            "missing_share": f"(count(*) - count({value})) / count(*)",
+            "mean_value": mean,
+            "standardized_shift": shift,
+            "unknown_share": unknown,
+        }
+
+    months = records.groupBy(F.expr(utc_month("received_at")).alias("month_start"))
+    months = months.agg(struct_array(map(figures, model.feature_columns)).alias("features"))
     return months.select("month_start", F.inline("features"))
 
 
@@ -100,13 +102,12 @@ def _with_records(requests: DataFrame, model: Model) -> DataFrame:
     """
     record = StructType([StructField(name, VariantType()) for name in model.feature_columns])
     document = StructType([StructField("records", ArrayType(record)), StructField("seal", LongType())])
-    seal = F.xxhash64("payload")
-    wrapped = F.concat(F.lit("["), "payload", F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
+    wrapped = F.concat(F.lit("["), "payload", F.lit(',{"seal":'), F.xxhash64("payload").cast("string"), F.lit("}]"))
     parsed = _computed_once(requests, "parsed", F.from_json(wrapped, ArrayType(document), _STRICT_JSON))
 
-    records = F.get("parsed", 0)["records"]
-    is_whole = (F.get("parsed", 1)["seal"] == seal) & F.forall(records, lambda record: record.isNotNull())
-    return parsed.withColumn("records", F.when(is_whole, records)).drop("parsed")
+    records = "get(parsed, 0).records"
+    is_whole = f"get(parsed, 1).seal = xxhash64(payload) AND forall({records}, record -> record IS NOT NULL)"
+    return parsed.selectExpr("*", f"CASE WHEN {is_whole} THEN {records} END AS records").drop("parsed")
 
 
 def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -114,5 +115,5 @@ def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def _as_text(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "string")
+def _as_text(feature: str) -> str:
+    return f"try_cast(record.{quoted(feature)} AS string)"

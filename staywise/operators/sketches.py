@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staywise.functions.literals import double_array, labelled_values
+from staywise.functions.literals import aliased, double_array, labelled_values, sql_list, struct_array
 from staywise.functions.parsing import as_number
-from staywise.sources.scratch import stage
+from staywise.operators.joins import lookup_join
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -19,15 +19,15 @@ _QUANTILE_ACCURACY = 10_000
 _CUT_BITS = 11
 
 
-def distinct_per_day_and_month(rows: DataFrame, key: str, day: Column) -> DataFrame:
+def distinct_per_day_and_month(rows: DataFrame, key: str, day: str) -> DataFrame:
     """Exact ``rows`` and estimated ``distinct_keys`` per ``grain`` and ``period_start``.
 
-    The rows are scanned once: a month's HyperLogLog sketch is the union of its days' sketches.
+    ``day`` is SQL for a row's date. The rows are scanned once: a month's HyperLogLog sketch is the union
+    of its days' sketches.
     """
-    dated = rows.where(F.col(key).isNotNull()).select(F.xxhash64(key).alias("key"), day.alias("day"))
-    daily = dated.where(F.col("day").isNotNull()).groupBy("day")
+    daily = rows.dropna(subset=[key]).selectExpr(f"xxhash64({key}) AS key", f"{day} AS day").dropna().groupBy("day")
     daily = daily.agg(F.count("*").alias("rows"), F.hll_sketch_agg("key", _REGISTER_BITS).alias("sketch"))
-    periods = {"day": F.col("day"), "month": F.trunc("day", "month")}
+    periods = {"day": "day", "month": "trunc(day, 'month')"}
     return (
         daily.select("rows", "sketch", labelled_values(periods, "grain", "period_start"))
         .groupBy("grain", "period_start")
@@ -37,36 +37,33 @@ def distinct_per_day_and_month(rows: DataFrame, key: str, day: Column) -> DataFr
 
 def approx_percentiles(rows: DataFrame, measures: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """One of each measure's own finite values near each percentile, all from one scan."""
-    numbers = rows.select(*[as_number(rows, name).alias(name) for name in measures])
-    fractions = [percent / 100 for percent in percents]
-    summaries = numbers.agg(
-        *[
-            F.struct(
-                F.count(name).alias("count"), F.percentile_approx(name, fractions, _QUANTILE_ACCURACY).alias("at")
-            ).alias(name)
-            for name in measures
-        ]
+    fractions = f"array({sql_list(percent / 100 for percent in percents)})"
+    summaries = struct_array(
+        {
+            "measure_name": f"'{name}'",
+            "value_count": f"count({name})",
+            "found": f"percentile_approx({name}, {fractions}, {_QUANTILE_ACCURACY})",
+        }
+        for name in measures
     )
     return (
-        summaries.select(labelled_values({name: F.col(name) for name in measures}, "measure_name", "summary"))
-        .select("*", F.posexplode("summary.at").alias("place", "quantile_value"))
-        .select(
-            "measure_name",
-            F.get(F.lit(list(percents)), "place").alias("percent_no"),
-            F.col("summary.count").alias("value_count"),
-            "quantile_value",
-        )
+        rows.select(*aliased({name: as_number(rows, name) for name in measures}))
+        .agg(summaries.alias("summaries"))
+        .select(F.inline("summaries"))
+        .selectExpr("*", "posexplode(found) AS (place, quantile_value)")
+        .withColumn("percent_no", F.get(F.lit(list(percents)), "place"))
+        .select("measure_name", "percent_no", "value_count", "quantile_value")
     )
 
 
-def approx_ranking_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+def approx_ranking_metrics(scores: DataFrame, by: Sequence[str], identity: str) -> DataFrame:
     """ROC-AUC and average precision per group to within 0.002, without sorting the scores.
 
     A quantile sketch of the churners' scores cuts the axis into cells, and a second scan counts the
     outcomes per cell. Each cut is a cell of its own, so heavy ties are exact. Any other cell holds
     under a thousandth of the churners wherever the scores crowd, which fixed bins cannot promise.
     """
-    cells = _outcomes_per_cell(scores, by)
+    cells = _outcomes_per_cell(scores, by, identity)
     above = Window.partitionBy(*by).orderBy(F.desc("cell")).rowsBetween(Window.unboundedPreceding, 0)
     churners, stayers = F.col("churners"), F.col("stayers")
     cells = cells.withColumns({"tp": F.sum(churners).over(above), "fp": F.sum(stayers).over(above)})
@@ -84,22 +81,18 @@ def approx_ranking_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _outcomes_per_cell(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+def _outcomes_per_cell(scores: DataFrame, by: Sequence[str], identity: str) -> DataFrame:
     """Count outcomes per cell: odd cells are the cuts, even cells the gaps between them."""
-    probability, churned = F.col("probability"), F.col("outcome") == 1
     steps = 1 << _CUT_BITS
     fractions = double_array(step / steps for step in range(1, steps))
-    sketch = F.percentile_approx(probability, fractions, _QUANTILE_ACCURACY)
-    cuts = stage(scores.where(churned).groupBy(*by).agg(sketch.alias("cuts")))
+    sketch = F.percentile_approx("probability", fractions, _QUANTILE_ACCURACY)
+    cuts = scores.where("outcome = 1").groupBy(*by).agg(sketch.alias("cuts"))
 
-    located = scores.join(cuts, list(by), "left").withColumn("passed", F.lit(0))
-    passed = F.col("passed")
+    located = lookup_join(scores, cuts, by, identity, "left").withColumn("passed", F.lit(0))
     # A binary search, unrolled so that it stays in generated code.
     for stride in (1 << bit for bit in reversed(range(_CUT_BITS))):
-        beyond = F.get("cuts", passed + (stride - 1)) < probability
-        located = located.withColumn("passed", F.when(beyond, passed + stride).otherwise(passed))
+        onward = f"if(get(cuts, passed + {stride - 1}) < probability, passed + {stride}, passed)"
+        located = located.withColumn("passed", F.expr(onward))
 
-    cell = 2 * passed + F.get("cuts", passed).eqNullSafe(probability).cast("int")
-    return located.groupBy(*by, cell.alias("cell")).agg(
-        F.count_if(churned).alias("churners"), F.count_if(~churned).alias("stayers")
-    )
+    cells = located.groupBy(*by, F.expr("2 * passed + int(get(cuts, passed) <=> probability) AS cell"))
+    return cells.agg(*aliased({"churners": "count_if(outcome = 1)", "stayers": "count_if(outcome = 0)"}))

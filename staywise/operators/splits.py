@@ -11,7 +11,6 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staywise.functions.probability import total
 from staywise.operators.quantiles import order_statistics
 
 SEED = 42
@@ -19,9 +18,9 @@ TEST_SHARE = 0.2
 FOLDS = 5
 
 
-def shuffle_key(purpose: str, seed: int) -> Column:
-    """A pseudo-random sort key. xxHash64 maps 64-bit integers one to one, so no two rows tie."""
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), F.col("row_id").cast("bigint"))
+def shuffle_key(purpose: str, seed: int) -> str:
+    """SQL for a pseudo-random sort key. xxHash64 maps 64-bit integers one to one, so no two rows tie."""
+    return f"xxhash64('{purpose}:{seed:d}', bigint(row_id))"
 
 
 def with_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED, label: str = "label") -> DataFrame:
@@ -49,15 +48,13 @@ def with_split(
         return [test_rows, *_even_cuts(test_rows, size, folds)]
 
     parts = rows.withColumn("fold", _stratified_part(rows, label, shuffle_key("split", seed), cuts) - 1)
-    in_training = F.col("fold") >= 0
-    return parts.withColumns(
-        {"data_split": F.when(in_training, "train").otherwise("test"), "fold": F.when(in_training, F.col("fold"))}
-    )
+    sides = parts.withColumn("data_split", F.expr("if(fold < 0, 'test', 'train')"))
+    return sides.withColumn("fold", F.expr("nullif(fold, -1)"))
 
 
 def sample_exactly(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     """A uniform sample of ``size`` rows, or all if there are fewer. Each task keeps only its own best."""
-    return rows.orderBy(shuffle_key("sample", seed)).limit(size)
+    return rows.orderBy(F.expr(shuffle_key("sample", seed))).limit(size)
 
 
 def in_holdout(rows: DataFrame, holdout: DataFrame) -> DataFrame:
@@ -102,18 +99,18 @@ def _even_cuts(start: int, end: int, parts: int) -> list[int]:
     return [start + -(-part * (end - start) // parts) for part in range(1, parts)]
 
 
-def _stratified_part(rows: DataFrame, label: str, key: Column, cuts: Callable[[int], list[int]]) -> Column:
+def _stratified_part(rows: DataFrame, label: str, key: str, cuts: Callable[[int], list[int]]) -> Column:
     """How many of its class's ``cuts(size)`` a row has reached, in the order of the key.
 
     Only the keys at the cuts are looked up, so the rows themselves are never shuffled.
     """
-    keys = order_statistics(
-        rows,
-        {value: F.when(F.col(label) == value, key) for value in (0, 1)},
-        lambda size: [cut for cut in cuts(size) if cut < size],
-    )
+
+    def reachable(size: int) -> list[int]:
+        return [cut for cut in cuts(size) if cut < size]
+
+    classes = order_statistics(rows, {value: f"if({label} = {value}, {key}, NULL)" for value in (0, 1)}, reachable)
     stayer, churner = (
-        total((key >= found.at[cut]).cast("int") for cut in cuts(found.count) if cut < found.count)
-        for found in (keys[0], keys[1])
+        " + ".join(["0", *(f"int({key} >= {found.at[cut]}L)" for cut in reachable(found.count))])
+        for found in classes.values()
     )
-    return F.when(F.col(label) == 1, churner).otherwise(stayer)
+    return F.expr(f"if({label} = 1, {churner}, {stayer})")

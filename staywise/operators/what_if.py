@@ -11,8 +11,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staywise.functions.literals import array_literal
-from staywise.functions.parsing import as_number, named
+from staywise.functions.literals import array_literal, named, quoted, sql_literal
+from staywise.functions.parsing import as_number
+from staywise.ml.linear import LinearModel
 from staywise.ml.scorers import Model, Scorer, typed_features, unknown_category
 from staywise.operators import metrics
 from staywise.operators.quantiles import exact_quantiles
@@ -62,19 +63,17 @@ def permutation_importance(rows: DataFrame, scorer: Scorer, seed: int = SEED) ->
     """
     features = list(scorer.feature_columns)
     typed = rows.select("row_id", "label", *typed_features(scorer, rows))
-    ring = running_totals(typed, [], [shuffle_key("permutation", seed)])
-    lenders = ring.select(
-        (F.col("position") % F.col("group_size") + 1).alias("position"), F.struct(*map(named, features)).alias("_lent")
-    )
+    ring = running_totals(typed, [], [F.expr(shuffle_key("permutation", seed))])
+    lenders = ring.selectExpr("position % group_size + 1 AS position", "struct(*) AS _lent")
     # The last variant borrows nothing and gives the baseline.
     variant_no = F.explode(array_literal(range(len(features) + 1), "int"))
     variants = ring.join(lenders, "position").withColumn("variant_no", variant_no)
     borrowed = {
-        name: F.when(F.col("variant_no") == number, F.col("_lent")[name]).otherwise(named(name))
+        name: F.expr(f"if(variant_no = {number}, _lent.{quoted(name)}, {quoted(name)})")
         for number, name in enumerate(features)
     }
     scores = scorer.transform(variants.withColumns(borrowed)).withColumnRenamed("label", "outcome")
-    rules = {"customers": metrics.customers(), "auc": metrics.roc_auc()}
+    rules = {"customers": metrics.CUSTOMERS, "auc": metrics.ROC_AUC}
     baseline = F.max(F.when(F.col("variant_no") == len(features), F.col("auc"))).over(Window.partitionBy())
     return (
         metrics.summarize(metrics.score_curve(scores, ["variant_no"]), ["variant_no"], rules)
@@ -91,7 +90,7 @@ def permutation_importance(rows: DataFrame, scorer: Scorer, seed: int = SEED) ->
 
 def _numeric_dependence(rows: DataFrame, model: Model, features: Sequence[str]) -> DataFrame:
     def few_values(name: str) -> list[float]:
-        distinct = rows.select(as_number(rows, name).alias("value")).dropna().distinct()
+        distinct = rows.selectExpr(f"{as_number(rows, name)} AS value").dropna().distinct()
         return sorted(row.value for row in distinct.limit(DEPENDENCE_POINTS).collect())
 
     grids = dict(zip(features, concurrently(rows.sparkSession, [partial(few_values, name) for name in features])))
@@ -127,14 +126,20 @@ def _text_dependence(rows: DataFrame, model: Model, feature: str) -> DataFrame:
 
 def _scored_variants(rows: DataFrame, scorer: Scorer, grids: Mapping[str, Sequence], value_type: str) -> DataFrame:
     """Each row's ``probability`` once per ``feature`` and grid ``value``, with just that feature replaced."""
+    if isinstance(scorer, LinearModel):
+        rows, scorer = scorer.freeze_all_but(rows, grids.keys())
     points = array_literal(
-        ({"feature": name, "grid_no": no, "value": x} for name, grid in grids.items() for no, x in enumerate(grid)),
+        (
+            {"feature": name, "grid_no": number, "value": value}
+            for name, grid in grids.items()
+            for number, value in enumerate(grid)
+        ),
         f"struct<feature:string,grid_no:int,value:{value_type}>",
     )
     typed = spread(rows.select("row_id", *typed_features(scorer, rows)), "row_id")
     variants = typed.select("*", F.posexplode(points).alias("variant_no", "_point"))
     replaced = {
-        name: F.when(F.col("_point.feature") == name, F.col("_point.value")).otherwise(named(name))
+        name: F.expr(f"if(_point.feature = {sql_literal(name)}, _point.value, {quoted(name)})")
         for name in grids
         if name in scorer.feature_columns
     }

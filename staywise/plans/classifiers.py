@@ -12,7 +12,7 @@ from staywise.functions.probability import flagged
 from staywise.ml import validation
 from staywise.ml.families import BOOSTED_TREES, FOREST, NEURAL_NET, RBF_KERNEL, Family
 from staywise.operators.splits import SEED
-from staywise.plans.inputs import engineered_split
+from staywise.plans.inputs import engineered_sides, engineered_training_set
 from staywise.sources.output import JobOutput
 
 
@@ -79,7 +79,7 @@ def neural_network_scores(
 
 
 def _train_and_score(job: JobOutput, data: str, family: Family, seed: int, **settings: Any) -> DataFrame:
-    training, holdout = engineered_split(job.spark, data)
-    model = validation.fit_on_all(training, family, settings, seed)
+    training, holdout = engineered_sides(job.spark, data)
+    model = validation.fit_on_all(engineered_training_set(training), family, settings, seed)
     model.save(job.spark, job.path("model"))
     return model.transform(holdout).select("row_id", "churn", "probability")

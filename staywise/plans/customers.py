@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.operators import customers, profiling, splits
+from staywise.plans.inputs import engineered_customers
 from staywise.session import concurrently
 from staywise.sources.output import JobOutput
 from staywise.sources.schemas import CUSTOMERS, HOLDOUT_ROWS
@@ -32,8 +33,9 @@ def clean_customer_table(
         job.report("input_summary", rows=raw.count(), columns=len(raw.columns), first_rows=preview)
 
     def write_clean_rows() -> DataFrame:
-        high_charge = customers.high_charge_level(raw)
-        table = customers.cleaned(raw, high_charge)
+        recoded = stage(customers.recoded(raw))
+        high_charge = customers.high_charge_level(recoded)
+        table = customers.engineered(recoded, high_charge)
         customers.check_model_ready(table)
         table = job.write("clean_customers", table, file_format)
         rows, rate = table.agg(F.count("*"), F.avg("churn")).first()
@@ -57,14 +59,13 @@ def customer_rule_violations(spark: SparkSession, data: str, output: str | None
 def missing_value_audit(spark: SparkSession, data: str) -> DataFrame:
     """Rank the export's columns by their empty cells, blanks included, before and after cleaning."""
     columns = [name for name in CUSTOMERS.columns if name != "row_id"]
-    return profiling.empty_cells(read_table(spark, data, CUSTOMERS), columns, customers.is_well_formed())
+    return profiling.empty_cells(read_table(spark, data, CUSTOMERS), columns, customers.IS_WELL_FORMED)
 
 
 def class_balance(spark: SparkSession, data: str) -> DataFrame:
     """Show how common churn is overall, in the training rows and in the holdout."""
     raw, holdout = read_tables(spark, data, CUSTOMERS, HOLDOUT_ROWS)
-    side = F.col("data_split")
-    populations = {"all": F.lit(True), "train": side == "train", "holdout": side == "test"}
+    populations = {"all": "true", "train": "data_split = 'train'", "holdout": "data_split = 'test'"}
     return profiling.class_shares(splits.with_saved_split(customers.labelled(raw), holdout), populations)
 
 
@@ -81,7 +82,7 @@ def correlation_matrix(spark: SparkSession, data: str) -> DataFrame:
 def top_churn_correlations(spark: SparkSession, data: str, output: str | None = None, *, top: int = 12) -> DataFrame:
     """Find the engineered predictors most correlated with churn, and write their correlation matrix."""
     job = JobOutput(spark, output, "top_churn_correlations")
-    table = stage(customers.cleaned(read_table(spark, data, CUSTOMERS)))
+    table = engineered_customers(spark, data)
     strongest = profiling.strongest_correlations(table, customers.predictor_names(table), "churn", top)
     strongest = job.write("top_churn_correlations", strongest)
     chosen = [row.predictor for row in strongest.collect()]
@@ -91,12 +92,13 @@ def top_churn_correlations(spark: SparkSession, data: str, output: str | None =
 
 def tenure_histogram(spark: SparkSession, data: str, *, bins: int = 24) -> DataFrame:
     """Count stayers and churners by tenure, each class in equal bins over its own range."""
-    rows = customers.recoded(read_table(spark, data, CUSTOMERS)).select("churn", "tenure")
-    ranged = profiling.with_value_range(rows, ["churn"], "tenure")
+    rows = stage(customers.recoded(read_table(spark, data, CUSTOMERS)).select("row_id", "churn", "tenure"))
+    ranged = profiling.with_value_range(rows, ["churn"], "tenure", "row_id")
     histogram = profiling.outcome_histogram(ranged, [], "tenure", "churn", bins)
     return histogram.where(F.col("outcome_rows") > 0).select("churn", "bin_no", "bin_low", "bin_high", "customers")
 
 
 def charge_box_summary(spark: SparkSession, data: str) -> DataFrame:
     """Give the box-plot figures of monthly charges for stayers and for churners."""
-    return profiling.box_summary(customers.recoded(read_table(spark, data, CUSTOMERS)), "monthly_charges", "churn")
+    rows = stage(customers.recoded(read_table(spark, data, CUSTOMERS)).select("churn", "monthly_charges"))
+    return profiling.box_summary(rows, "monthly_charges", "churn")

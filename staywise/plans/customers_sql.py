@@ -27,7 +27,8 @@ MISSING_VALUE_AUDIT = f"""
 WITH {CLEAN_CUSTOMERS},
 as_text AS (
     SELECT row_id, COLUMNS(* EXCLUDE (row_id))::VARCHAR
-    FROM (SELECT * REPLACE (nullif(monthly_charges, 'NaN'::DOUBLE) AS monthly_charges) FROM telecom_customers)
+    FROM (SELECT * REPLACE (if(isnan(monthly_charges), NULL, monthly_charges) AS monthly_charges)
+        FROM telecom_customers)
 ),
 gaps AS (
     SELECT column_name, count(*) AS missing_before,

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staywise.functions.literals import labelled_values
+from staywise.functions.literals import aliased, labelled_values, quoted, sql_literal
 from staywise.functions.probability import surprise
 from staywise.operators import bootstrap, customers, metrics, profiling, sketches, splits
 from staywise.operators.splits import SEED
@@ -37,8 +37,8 @@ def evaluation_report(
     """Write every model's full test scorecard at the decision thresholds, and log it as a run per model."""
     job = JobOutput(spark, output, "evaluation_report")
     card = job.write("scorecard", metrics.scorecard(_test_curve(spark, data), _MODEL, threshold_percents))
-    figures = {name: F.col(name).cast("double") for name in card.drop(*_MODEL, "threshold_percent").columns}
-    is_overall = F.col("name").isin("roc_auc", "pr_auc", "brier_score", "log_loss")
+    figures = {name: f"double({name})" for name in card.drop(*_MODEL, "threshold_percent").columns}
+    is_overall = F.col("name").isin(*metrics.THRESHOLD_FREE)
     suffix = F.when(~is_overall, F.format_string("at_%d", "threshold_percent"))
     measured = card.select("*", labelled_values(figures, "name", "value")).select(
         *_MODEL, F.concat_ws("_", F.lit("test"), "name", suffix).alias("metric"), "value"
@@ -72,21 +72,18 @@ def bootstrap_uncertainty(
     return wide.select(*_MODEL, per_metric, "resamples_used")
 
 
-def custom_metric_by_split(
-    spark: SparkSession, data: str, *, rules: Mapping[str, Callable[[], Column]] | None = None
-) -> DataFrame:
+def custom_metric_by_split(spark: SparkSession, data: str, *, rules: Mapping[str, str] | None = None) -> DataFrame:
     """Evaluate metrics that the user supplies, by default ``max_separation``, for every model and split.
 
-    A rule returns an aggregate over the columns of ``metrics.score_curve``. The curve holds all that a
-    group's outcomes and probabilities say, so any metric can be stated on it, and none needs a whole
-    group in one task.
+    A rule is an SQL aggregate over the columns of ``metrics.score_curve``. The curve holds all that a
+    group's outcomes and probabilities say, so no metric needs a whole group in one task.
     """
-    rules = rules or {"max_separation": metrics.max_separation}
+    rules = rules or {"max_separation": metrics.MAX_SEPARATION}
     curve = metrics.score_curve(metrics.judged_scores(read_table(spark, data, MODEL_SCORES)), _MODEL_AND_SPLIT)
-    values = F.create_map(*[cell for name, rule in rules.items() for cell in (F.lit(name), rule().cast("double"))])
+    by_name = ", ".join(f"{sql_literal(name)}, double({rule})" for name, rule in rules.items())
     return (
-        metrics.summarize(curve, _MODEL_AND_SPLIT, {"customers": metrics.customers(), "values": values})
-        .select("*", F.explode("values").alias("metric", "metric_value"))
+        metrics.summarize(curve, _MODEL_AND_SPLIT, {"customers": metrics.CUSTOMERS, "by_name": f"map({by_name})"})
+        .selectExpr("*", "explode(by_name) AS (metric, metric_value)")
         .select(*_MODEL_AND_SPLIT, "metric", "customers", "metric_value")
     )
 
@@ -96,23 +93,23 @@ def subgroup_performance(
 ) -> DataFrame:
     """Check each model's ranking, calibration and flagging separately by gender, age group and contract."""
     by = [*_MODEL, "attribute_name", "subgroup"]
-    memberships = labelled_values({name: F.col(name).cast("string") for name in attributes}, *by[1:])
+    memberships = labelled_values({name: f"string({quoted(name)})" for name in attributes}, *by[1:])
     scores = _test_scores(spark, data).select("*", memberships).where(F.col("subgroup").isNotNull())
     rules = {
-        "customers": metrics.customers(),
-        "churn_rate": metrics.churn_rate(),
-        "mean_predicted": metrics.mean_predicted(),
-        "brier_score": metrics.brier_score(),
-        "roc_auc": metrics.roc_auc(),
+        "customers": metrics.CUSTOMERS,
+        "churn_rate": metrics.CHURN_RATE,
+        "mean_predicted": metrics.MEAN_PREDICTED,
+        "brier_score": metrics.BRIER_SCORE,
+        "roc_auc": metrics.ROC_AUC,
     }
     summary = metrics.summarize(metrics.score_curve(scores, by), by, rules | metrics.confusion(threshold))
-    return summary.withColumns(metrics.decision_rates()).select(*by, *rules, "flagged_rate", "recall_score")
+    return metrics.with_decision_rates(summary).select(*by, *rules, "flagged_rate", "recall_score")
 
 
 def approx_ranking_metrics(spark: SparkSession, data: str) -> DataFrame:
     """Estimate ROC-AUC and average precision per model and split from mergeable summaries, with no sort."""
     scores = metrics.judged_scores(read_table(spark, data, MODEL_SCORES))
-    return sketches.approx_ranking_metrics(scores, _MODEL_AND_SPLIT)
+    return sketches.approx_ranking_metrics(scores, _MODEL_AND_SPLIT, "account_id")
 
 
 def score_histogram(spark: SparkSession, data: str, *, bins: int = 25) -> DataFrame:
@@ -122,7 +119,7 @@ def score_histogram(spark: SparkSession, data: str, *, bins: int = 25) -> DataFr
 
 def score_density(spark: SparkSession, data: str, *, bins: int = 20) -> DataFrame:
     """Give comparable risk densities of stayers and churners, on bins that span each model's scores."""
-    ranged = profiling.with_value_range(_test_scores(spark, data), _MODEL, "probability")
+    ranged = profiling.with_value_range(_test_scores(spark, data), _MODEL, "probability", "account_id")
     histogram = profiling.outcome_histogram(ranged, _MODEL, "probability", "outcome", bins)
     density = F.try_divide("customers", F.col("outcome_rows") * F.col("bin_width"))
     present = histogram.where(F.col("outcome_rows") > 0)
@@ -134,12 +131,9 @@ def train_test_loss(spark: SparkSession, data: str, *, registry: str | None = No
     model = load_model(spark, registry or data).model
     raw, holdout = read_tables(spark, data, CUSTOMERS, HOLDOUT_ROWS)
     scored = splits.with_saved_split(model.transform(customers.labelled(raw)), holdout)
-    likelihood = F.when(F.col("label") == 1, F.col("probability")).otherwise(1 - F.col("probability"))
-    sides = scored.groupBy("data_split").agg(
-        F.count("*").alias("customers"),
-        F.avg("label").alias("churn_rate"),
-        F.avg(surprise(likelihood)).alias("log_loss"),
-    )
+    loss = surprise("if(label = 1, probability, 1 - probability)")
+    figures = {"customers": "count(*)", "churn_rate": "avg(label)", "log_loss": f"avg({loss})"}
+    sides = scored.groupBy("data_split").agg(*aliased(figures))
     train_loss = F.max(F.when(F.col("data_split") == "train", F.col("log_loss"))).over(Window.partitionBy())
     return sides.withColumn("gap_to_train", F.col("log_loss") - train_loss)
 

@@ -18,7 +18,7 @@ from staywise.ml.model import ChurnModel
 from staywise.ml.scorers import Scorer
 from staywise.operators import attributions, customers, what_if
 from staywise.operators.splits import SEED
-from staywise.plans.inputs import engineered_split, holdout_customers
+from staywise.plans.inputs import engineered_sides, engineered_training_set, raw_sides
 from staywise.registry.store import load_model
 from staywise.sources.output import JobOutput
 from staywise.sources.schemas import CUSTOMERS
@@ -41,7 +41,7 @@ def explain_model(
     """
     job = JobOutput(spark, output, "explain_model")
     model = load_model(spark, registry or data).linear()
-    rows = read_table(spark, holdout, CUSTOMERS, model.feature_columns) if holdout else holdout_customers(spark, data)
+    rows = read_table(spark, holdout, CUSTOMERS, model.feature_columns) if holdout else raw_sides(spark, data).holdout
     ranking = attributions.rank_by_attribution(attributions.linear_attributions(rows, model), "term")
     ranking = job.write("term_importance", ranking)
     leading = ranking.orderBy("importance_rank").limit(REPORTED_TERMS).collect()
@@ -52,14 +52,14 @@ def explain_model(
 def linear_attributions(spark: SparkSession, data: str, *, registry: str | None = None) -> DataFrame:
     """Explain each customer's margin as additive contributions of the linear model's terms."""
     model = load_model(spark, registry or data).linear()
-    return attributions.linear_attributions(holdout_customers(spark, data), model)
+    return attributions.linear_attributions(raw_sides(spark, data).holdout, model)
 
 
 def attribution_dependence(spark: SparkSession, data: str, *, registry: str | None = None) -> DataFrame:
     """Pair tenure, monthly charges and contract with their attributions, to show how risk moves with each."""
     features = {"tenure": "double", "monthly_charges": "double", "contract": "string"}
     model = load_model(spark, registry or data).linear()
-    return attributions.attribution_dependence(holdout_customers(spark, data), model, features)
+    return attributions.attribution_dependence(raw_sides(spark, data).holdout, model, features)
 
 
 def shapley_attributions(
@@ -77,7 +77,7 @@ def shapley_attributions(
     Any ``scorer`` may stand in for the promoted model. The features' ranking is written too.
     """
     job = JobOutput(spark, output, "shapley_attributions")
-    rows, scorer = holdout_customers(spark, data), scorer or load_model(spark, registry or data).model
+    rows, scorer = raw_sides(spark, data).holdout, scorer or load_model(spark, registry or data).model
     shares = attributions.shapley_attributions(rows, scorer, order_pairs=order_pairs, seed=seed)
     shares = job.write("shapley_attributions", shares)
     job.write("feature_importance", attributions.rank_by_attribution(shares, "feature"))
@@ -92,11 +92,11 @@ def tree_attributions(
     ``model`` is the folder of a saved boosted-tree model. Without it a compact one is trained and saved.
     """
     job = JobOutput(spark, output, "tree_attributions")
-    training, holdout = engineered_split(spark, data)
+    training, holdout = engineered_sides(spark, data)
     if model:
         boosted = ChurnModel.load(spark, model)
     else:
-        boosted = validation.fit_on_all(training, BOOSTED_TREES, _COMPACT_TREES, seed)
+        boosted = validation.fit_on_all(engineered_training_set(training), BOOSTED_TREES, _COMPACT_TREES, seed)
         boosted.save(spark, job.path("model"))
     shares = job.write("tree_attributions", trees.tree_attributions(holdout, boosted))
     ranking = job.write("predictor_importance", attributions.rank_by_attribution(shares, "predictor"))
@@ -110,7 +110,7 @@ def ice_curves(
 ) -> DataFrame:
     """Trace how each customer's risk responds to tenure and to monthly charges, with the average curve."""
     model = load_model(spark, registry or data).model
-    return what_if.ice_curves(stage(holdout_customers(spark, data)), model, features)
+    return what_if.ice_curves(stage(raw_sides(spark, data).holdout), model, features)
 
 
 def partial_dependence(
@@ -123,12 +123,12 @@ def partial_dependence(
 ) -> DataFrame:
     """Give the mean predicted risk as tenure, monthly charges or contract is set to each value of a grid."""
     model = load_model(spark, registry or data).model
-    return what_if.partial_dependence(stage(holdout_customers(spark, data)), model, numeric, text)
+    return what_if.partial_dependence(stage(raw_sides(spark, data).holdout), model, numeric, text)
 
 
 def permutation_importance(
     spark: SparkSession, data: str, *, registry: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Measure how much ROC-AUC the model loses when one feature at a time is shuffled."""
-    rows = customers.labelled(holdout_customers(spark, data))
+    rows = customers.labelled(raw_sides(spark, data).holdout)
     return what_if.permutation_importance(rows, load_model(spark, registry or data).model, seed)

@@ -5,40 +5,43 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staywise.ml.preprocessing import FeatureEncoder
 from staywise.ml.training import TrainingSet
 from staywise.operators import customers, splits
 from staywise.sources.schemas import CUSTOMERS, HOLDOUT_ROWS
 from staywise.sources.scratch import stage
-from staywise.sources.tables import read_tables
+from staywise.sources.tables import read_table, read_tables
 
 
-class EngineeredSplit(NamedTuple):
-    """The cleaned customers: those outside the saved holdout ready for training, and those inside it."""
+class Sides(NamedTuple):
+    """Customers outside the saved holdout, and those inside it."""
 
-    training: TrainingSet
+    training: DataFrame
     holdout: DataFrame
 
 
-def holdout_customers(spark: SparkSession, data: str) -> DataFrame:
-    """The raw customer rows that are listed in the saved holdout, labelled or not."""
-    return splits.in_holdout(*read_tables(spark, data, CUSTOMERS, HOLDOUT_ROWS))
+def raw_sides(spark: SparkSession, data: str) -> Sides:
+    """The raw customer rows: the labelled ones to train on, and the holdout whether labelled or not."""
+    raw, holdout = read_tables(spark, data, CUSTOMERS, HOLDOUT_ROWS)
+    return Sides(splits.outside_holdout(customers.labelled(raw), holdout), splits.in_holdout(raw, holdout))
 
 
-def training_customers(spark: SparkSession, data: str) -> DataFrame:
-    """The labelled raw customer rows that are not listed in the saved holdout."""
-    return customers.labelled(splits.outside_holdout(*read_tables(spark, data, CUSTOMERS, HOLDOUT_ROWS)))
+def engineered_customers(spark: SparkSession, data: str) -> DataFrame:
+    """The cleaned modelling table, ready for many passes. The export itself is read once."""
+    return customers.engineered(stage(customers.recoded(read_table(spark, data, CUSTOMERS))))
 
 
-def engineered_split(spark: SparkSession, data: str, folds: int = 1, seed: int = splits.SEED) -> EngineeredSplit:
-    """Clean the export once and divide it by the saved holdout, with stratified folds if asked for."""
+def engineered_sides(spark: SparkSession, data: str) -> Sides:
+    """The cleaned modelling table divided by the saved holdout. The export is read and joined once."""
     raw, holdout = read_tables(spark, data, CUSTOMERS, HOLDOUT_ROWS)
-    cleaned = customers.cleaned(raw)
-    encoder = FeatureEncoder.passthrough(customers.predictor_names(cleaned))
-    rows = stage(splits.with_saved_split(cleaned, holdout))
-    training, testing = (rows.where(F.col("data_split") == side).drop("data_split") for side in ("train", "test"))
+    rows = customers.engineered(stage(splits.with_saved_split(customers.recoded(raw), holdout)))
+    return Sides(*(rows.where(f"data_split = '{side}'").drop("data_split") for side in ("train", "test")))
+
+
+def engineered_training_set(rows: DataFrame, folds: int = 1, seed: int = splits.SEED) -> TrainingSet:
+    """Rows of the modelling table as a training set, in stratified folds if more than one is asked for."""
+    encoder = FeatureEncoder.passthrough(customers.predictor_names(rows))
     if folds > 1:
-        training = splits.with_folds(training, folds, seed, label="churn")
-    return EngineeredSplit(TrainingSet.of(training, encoder, "churn", folds), testing)
+        rows = splits.with_folds(rows, folds, seed, label="churn")
+    return TrainingSet.of(rows, encoder, "churn", folds)

@@ -9,9 +9,9 @@ from staywise.functions.parsing import as_number
 from staywise.ml import dummies
 from staywise.ml.preprocessing import Preprocessing
 from staywise.operators import splits
-from staywise.operators.customers import NUMERIC_FEATURES, TEXT_FEATURES, labelled
+from staywise.operators.customers import FEATURES, NUMERIC_FEATURES, TEXT_FEATURES, labelled
 from staywise.operators.splits import FOLDS, SEED, TEST_SHARE
-from staywise.plans.inputs import holdout_customers, training_customers
+from staywise.plans.inputs import raw_sides
 from staywise.sources.output import JobOutput
 from staywise.sources.schemas import CUSTOMERS
 from staywise.sources.scratch import stage
@@ -32,25 +32,24 @@ def stratified_holdout(
 
 def stratified_folds(spark: SparkSession, data: str, *, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Assign the training rows to shuffled validation folds that share each class evenly."""
-    return splits.with_folds(stage(training_customers(spark, data).select("row_id", "label")), folds, seed)
+    return splits.with_folds(stage(raw_sides(spark, data).training.select("row_id", "label")), folds, seed)
 
 
 def weighted_training_rows(spark: SparkSession, data: str) -> DataFrame:
     """Rebuild the training rows from the saved holdout, each with the weight that balances the classes."""
-    return splits.with_class_weights(training_customers(spark, data).select("row_id", "label"))
+    return splits.with_class_weights(raw_sides(spark, data).training.select("row_id", "label"))
 
 
 def holdout_sample(spark: SparkSession, data: str, *, size: int = 300, seed: int = SEED) -> DataFrame:
     """Draw a repeatable sample of an exact size from the labelled holdout, for costly explanations."""
-    candidates = labelled(holdout_customers(spark, data)).select("row_id", "customer_id", "label")
+    candidates = labelled(raw_sides(spark, data).holdout).select("row_id", "customer_id", "label")
     return splits.sample_exactly(candidates, size, seed)
 
 
 def preprocessing_statistics(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Save the fills, scaling and category lists that the training rows alone give each feature."""
     job = JobOutput(spark, output, "preprocessing_statistics")
-    fitted = Preprocessing.fit(training_customers(spark, data), NUMERIC_FEATURES, TEXT_FEATURES)
-    return job.write("preprocessing_statistics", fitted.to_table())
+    return job.write("preprocessing_statistics", _fit_preprocessing(raw_sides(spark, data).training).to_table())
 
 
 def encoded_features(spark: SparkSession, data: str, *, statistics: str | None = None) -> DataFrame:
@@ -58,11 +57,9 @@ def encoded_features(spark: SparkSession, data: str, *, statistics: str | None =
 
     ``statistics`` is the path of a table that ``preprocessing_statistics`` saved, to apply instead.
     """
-    if statistics:
-        fitted = Preprocessing.from_table(spark.read.parquet(statistics))
-    else:
-        fitted = Preprocessing.fit(training_customers(spark, data), NUMERIC_FEATURES, TEXT_FEATURES)
-    return fitted.encode_terms(holdout_customers(spark, data))
+    training, holdout = raw_sides(spark, data)
+    fitted = Preprocessing.from_table(spark.read.parquet(statistics)) if statistics else _fit_preprocessing(training)
+    return fitted.encode_terms(holdout)
 
 
 def dummy_design_matrix(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -74,9 +71,13 @@ def dummy_design_matrix(spark: SparkSession, data: str, output: str | None = Non
     raw = read_table(spark, data, CUSTOMERS, required=[*NUMERIC_FEATURES, *TEXT_FEATURES])
     indicators = stage(dummies.indicator_columns(raw, TEXT_FEATURES))
     job.write("feature_list", dummies.feature_list(NUMERIC_FEATURES, indicators))
-    return dummies.with_active_columns(raw, TEXT_FEATURES, indicators).select(
+    return dummies.with_active_columns(raw, TEXT_FEATURES, indicators).selectExpr(
         "row_id",
-        *[F.coalesce(as_number(raw, name), F.lit(0.0)).alias(name) for name in NUMERIC_FEATURES],
+        *[f"coalesce({as_number(raw, name)}, 0) AS {name}" for name in NUMERIC_FEATURES],
         "active_columns",
         "indicator_count",
     )
+
+
+def _fit_preprocessing(training: DataFrame) -> Preprocessing:
+    return Preprocessing.fit(stage(training.select(*FEATURES)), NUMERIC_FEATURES, TEXT_FEATURES)

@@ -12,7 +12,7 @@ from staywise.functions.parsing import day_code
 from staywise.operators import deliveries, sketches
 from staywise.operators.activity import USAGE_ACTIVITY, summarize_in_chunks
 from staywise.operators.feature_table import FeatureTable
-from staywise.operators.ranking import running_totals
+from staywise.operators.ranking import rows_before_each
 from staywise.session import concurrently
 from staywise.sources.output import JobOutput
 from staywise.sources.schemas import LOG_FILES, USAGE_MEASURES, USER_LOGS
@@ -89,11 +89,7 @@ def chunked_usage_features(spark: SparkSession, data: str, *, chunk_rows: int =
     """
     chosen = deliveries.with_header_places(deliveries.preferred_files(read_table(spark, data, LOG_FILES)))
     records = stage(deliveries.typed_records(chosen.where(F.size("absent_columns") == 0)))
-    sizes = records.groupBy("file_id").agg(F.count("*").alias("size"))
-    before = running_totals(sizes, [], ["file_id"], ["size"]).select(
-        "file_id", (F.col("running_size") - F.col("size")).alias("rows_before")
-    )
-    logs = records.join(before, "file_id").withColumns(
+    logs = records.join(rows_before_each(records, "file_id"), "file_id").withColumns(
         {
             "position": F.col("rows_before") + F.col("record_no"),
             "log_date": F.date_format("log_date", "yyyyMMdd").cast("int"),
@@ -105,7 +101,7 @@ def chunked_usage_features(spark: SparkSession, data: str, *, chunk_rows: int =
 def approx_active_subscribers(spark: SparkSession, data: str) -> DataFrame:
     """Estimate the distinct subscribers who listened on each day and in each month."""
     logs = read_table(spark, data, USER_LOGS)
-    periods = sketches.distinct_per_day_and_month(logs, "msno", day_code(F.col("log_date")))
+    periods = sketches.distinct_per_day_and_month(logs, "msno", day_code("log_date"))
     return periods.withColumnsRenamed({"rows": "log_rows", "distinct_keys": "active_subscribers"})
 
 

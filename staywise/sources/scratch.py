@@ -38,19 +38,23 @@ def staging_path(spark: SparkSession) -> str:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and continue from a Parquet copy of them.
+    """Compute the rows once and continue from a Parquet copy, of which later passes read only what they need."""
+    return _copy_to(staging_path(rows.sparkSession), rows)
 
-    Later passes read only the columns they need. A staged side of a join has a measured size, so
-    Spark broadcasts it if it is small and can otherwise split the other side's hot keys, which it
-    cannot do when the side is a running aggregation.
-    """
-    spark = rows.sparkSession
-    path = staging_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+
+def stage_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Stage the rows and give their bytes too. The copy is not compressed, which could hide how large they are."""
+    path = staging_path(rows.sparkSession)
+    copy = _copy_to(path, rows, **{"compression": "none", "parquet.enable.dictionary": "false"})
+    return copy, files.total_bytes(rows.sparkSession, path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once, keeping their partitions and the order within them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _copy_to(path: str, rows: DataFrame, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

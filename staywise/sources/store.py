@@ -62,8 +62,8 @@ class TableStore:
         yield change
         applied = {**self._listing["applied"], **({source: batch_no} if source else {})}
         listing = {"applied": applied, "tables": change.tables}
-        files.publish_json(self.spark, self._commit_path(self.commit_no + 1), listing)
-        self.commit_no, self._listing = self.commit_no + 1, listing
+        files.publish_json(self.spark, self._commit_path(change.commit_no), listing)
+        self.commit_no, self._listing = change.commit_no, listing
 
     def _commit_path(self, commit_no: int) -> str:
         return files.join(self.folder, self.COMMITS, f"{commit_no:010d}.json")
@@ -74,6 +74,7 @@ class Change:
 
     def __init__(self, store: TableStore, tables: dict[str, dict]):
         self._store = store
+        self.commit_no = store.commit_no + 1
         self.tables = tables
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ class Change:
         return written
 
     def _add_folder(self, table: str, rows: DataFrame, key: list[str]) -> DataFrame:
-        name = f"{self._store.commit_no + 1:010d}-{uuid.uuid4().hex}"
+        name = f"{self.commit_no:010d}-{uuid.uuid4().hex}"
         path = files.join(self._store.folder, table, name)
         rows.write.parquet(path)
         earlier = self.tables[table]["folders"] if table in self.tables else []

@@ -6,12 +6,12 @@ from collections.abc import Iterable, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from staywise.functions.parsing import named, number_text
+from staywise.functions.parsing import as_number
 from staywise.session import concurrently
 from staywise.sources import files
 from staywise.sources.schemas import Source
@@ -67,7 +67,7 @@ def read_table(
 
     found = dict(rows.dtypes)
     repairs = {
-        name: _converted(name, found.get(name), sql_type)
+        name: F.expr(_converted(rows, name, sql_type))
         for name, sql_type in source.columns.items()
         if found.get(name) != sql_type and (name in found or name in source.optional)
     }
@@ -129,10 +129,11 @@ def _spelling(name: str) -> str:
     return name.replace("_", "").lower()
 
 
-def _converted(name: str, found_type: str | None, sql_type: str) -> Column:
-    if found_type is None:
-        return F.lit(None).cast(sql_type)
+def _converted(rows: DataFrame, name: str, sql_type: str) -> str:
+    """SQL for a declared column in its declared type, null where it is absent or unreadable."""
+    if name not in rows.columns:
+        return f"cast(NULL AS {sql_type})"
     if sql_type not in ("int", "double"):
-        return named(name).try_cast(sql_type)
-    number = number_text(named(name)) if found_type == "string" else named(name).cast("double")
-    return number if sql_type == "double" else F.when(number == F.rint(number), number.try_cast("int"))
+        return f"try_cast({name} AS {sql_type})"
+    number = as_number(rows, name)
+    return number if sql_type == "double" else f"if({number} % 1 = 0, try_cast({number} AS int), NULL)"

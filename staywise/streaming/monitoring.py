@@ -41,7 +41,7 @@ def monthly_calibration(scores: DataFrame) -> DataFrame:
     return (
         usable_scores(scores)
         .where(F.col("scored_at").isNotNull())
-        .groupBy("model_name", utc_month(F.col("scored_at")).alias("month_start"))
+        .groupBy("model_name", F.expr(utc_month("scored_at")).alias("month_start"))
         .agg(
             F.count("*").alias("scored_rows"),
             F.count(observed).alias("judged_rows"),

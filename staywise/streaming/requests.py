@@ -93,7 +93,7 @@ def stream_daily_risk_tiers(
 def _add_to_daily_tiers(store: TableStore, change: Change, scored: DataFrame) -> None:
     """A request is in one batch only, so even its distinct count can be added to the stored one."""
     key = ["request_day", "risk_tier"]
-    day, tier = utc_date(F.col("received_at")), risk_tier(F.col("probability"))
+    day, tier = F.expr(utc_date("received_at")), risk_tier(F.col("probability"))
     counts = (
         scored.groupBy(day.alias("request_day"), tier.alias("risk_tier"), "request_id")
         .agg(F.count("*").alias("record_count"), F.sum("probability").alias("risk"))
