@@ -19,8 +19,8 @@ from staywise.sources.tables import small_table
 MAX_CALIBRATORS = 100_000
 
 _MAX_PASSES = 60
-# Newton's method converges quadratically, so a step this short lands within about 1e-10 of the minimum.
-_LAST_STEP = 1e-5
+# Newton's method converges quadratically, so a step this short lands within about 1e-9 of the minimum.
+_LAST_STEP = 3e-5
 
 log = logging.getLogger("staywise")
 
@@ -118,11 +118,12 @@ class _Descent:
         self.targets = (1 / (stayers + 2), (group.churners + 1) / (group.churners + 2))
         self.center, self.scale = group.center, 1 / group.spread if group.spread else 0.0
         rate = (stayers * self.targets[0] + group.churners * self.targets[1]) / group.rows
-        # The first Newton step from a flat sigmoid follows from the moments, which saves a pass.
-        slope = group.covariance * self.scale * (self.targets[1] - self.targets[0]) / (rate * (1 - rate))
+        # The moments give the sigmoid of two normal classes with one variance, which saves a few passes.
+        gap = group.covariance * self.scale * (self.targets[1] - self.targets[0]) / (rate * (1 - rate))
+        slope = gap / max(1 - rate * (1 - rate) * gap * gap, 0.1)
         self.best = np.array([0.0, math.log(rate / (1 - rate))])
         self.loss = -group.rows * (rate * math.log(rate) + (1 - rate) * math.log1p(-rate))
-        self.trial = self.best + [slope, 0.0]
+        self.trial = self.best + [slope, slope * gap * (rate - 0.5)]
         self.finished = abs(slope) < _LAST_STEP
 
     def trial_row(self) -> list[float]:

@@ -50,7 +50,7 @@ class NumericInput(NamedTuple):
         filled = f"coalesce({as_number(rows, self.feature)}, {sql_literal(self.fill)})"
         if (self.center, self.spread) == (0, 1):
             return filled
-        return f"({filled} - {sql_literal(self.center)}) / {sql_literal(self.spread)}"
+        return f"({filled} - {sql_literal(self.center)}) * {sql_literal(1 / self.spread)}"
 
 
 class TextInput(NamedTuple):

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -20,9 +20,7 @@ from staywise.ml.preprocessing import FeatureEncoder
 from staywise.operators.splits import balanced_weights, class_weight
 from staywise.sources.scratch import checkpoint
 
-# Iterative learners pay for every task in every pass, so small tables get few partitions: as many as
-# the square root of their multiples of the first figure. No partition holds more than the second.
-_SMALLEST_PARTITION_ROWS = 1_500
+_SMALLEST_PARTITION_ROWS = 1_000
 _LARGEST_PARTITION_ROWS = 500_000
 
 
@@ -51,8 +49,7 @@ class TrainingSet:
         keys = ["row_id", F.col(label).alias("label"), F.col("fold") if folds > 1 else F.lit(0).alias("fold")]
         counts = rows.select(*keys).groupBy("fold", "label").count()
         sizes = {(fold, outcome): count for fold, outcome, count in counts.collect()}
-        size = sum(sizes.values())
-        partitions = math.ceil(max(math.sqrt(size / _SMALLEST_PARTITION_ROWS), size / _LARGEST_PARTITION_ROWS, 1))
+        partitions = _partition_count(sum(sizes.values()))
         encoded = encoder.transform(rows, *keys).repartition(partitions, "row_id").sortWithinPartitions("row_id")
         return cls(checkpoint(encoded), encoder, folds, sizes)
 
@@ -118,7 +115,16 @@ def with_member_scores(rows: DataFrame, members: Sequence[Member]) -> DataFrame:
     return rows.select(*kept, F.array(*scores).alias("scores"))
 
 
-def _linear_scores(members: Sequence[LinearMember]):
+def _partition_count(rows: int) -> int:
+    """A power of two that grows with the root of the rows until partitions are full, and then with the rows.
+
+    Iterative learners pay for every task in every pass, so small tables must not be cut finely.
+    """
+    wanted = max(math.sqrt(rows / _SMALLEST_PARTITION_ROWS), rows / _LARGEST_PARTITION_ROWS, 1)
+    return 2 ** math.ceil(math.log2(wanted))
+
+
+def _linear_scores(members: Sequence[LinearMember]) -> Column:
     """All members' scores from the vectors' stored entries, so that a sparse vector stays sparse."""
     weights = np.array([member.weights for member in members], dtype=float)
     intercepts = [member.intercept for member in members]

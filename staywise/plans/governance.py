@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staywise.ml.model import ChurnModel
 from staywise.registry import runs, versions
-from staywise.registry.store import ModelRegistry
+from staywise.registry.store import ModelRegistry, read_promotions
 from staywise.registry.versions import CHAMPION, MODEL_NAME, PRODUCTION
 from staywise.sources.output import JobOutput
 from staywise.sources.schemas import MODEL_VERSIONS, REGISTRY_REQUESTS, RUN_RECORDS
@@ -61,9 +61,10 @@ def resolve_stages(
 ) -> DataFrame:
     """Look up which version each stage points to, with the metadata that scoring needs.
 
-    Asking for a particular name or stage raises a ``LookupError`` if nothing is promoted there.
+    ``data`` holds a ``model_versions`` table or is a registry folder. Asking for a particular name or
+    stage raises a ``LookupError`` if nothing is promoted there.
     """
-    pointers = versions.current_stages(read_table(spark, data, MODEL_VERSIONS))
+    pointers = versions.current_stages(read_promotions(spark, data))
     asked = {name: value for name, value in (("model_name", model_name), ("stage", stage)) if value is not None}
     for name, value in asked.items():
         pointers = pointers.where(F.col(name) == value)
@@ -81,7 +82,7 @@ def champion_alias(spark: SparkSession, data: str, output: str | None = None) ->
     champions = versions.highest_numbered(exported)
     registry.point_stages(champions.withColumn("stage", F.lit(CHAMPION)))
 
-    previous = versions.current_stages(exported).where(F.col("stage") == CHAMPION)
+    previous = versions.current_stages(versions.promotions(exported)).where(F.col("stage") == CHAMPION)
     return (
         champions.withColumnRenamed("model_version", "champion_version")
         .join(previous.select("model_name", F.col("model_version").alias("previous_version")), "model_name", "left")

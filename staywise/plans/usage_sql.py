@@ -26,3 +26,12 @@ SELECT msno,
         AS change_kind,
     {USAGE_AGGREGATES}
 FROM sided GROUP BY msno"""
+
+EXACT_ACTIVE_SUBSCRIBERS = f"""
+WITH {LISTENS},
+periods AS (
+    SELECT 'day' AS grain, log_date AS period_start, msno FROM listens
+    UNION ALL SELECT 'month', date_trunc('month', log_date)::DATE, msno FROM listens
+)
+SELECT grain, period_start, count(*) AS log_rows, count(DISTINCT msno) AS active_subscribers
+FROM periods WHERE period_start IS NOT NULL GROUP BY ALL"""

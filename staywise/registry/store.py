@@ -53,6 +53,10 @@ class ModelRegistry:
         """The version that each name and stage points to, and since when."""
         return self.store.read("stages") if self.store.has_table("stages") else self._rows(_POINTER_COLUMNS)
 
+    def promoted(self) -> DataFrame:
+        """A version's row once for each stage that points to it."""
+        return self.stages().join(self.versions(), VERSION_KEY)
+
     def requests(self) -> DataFrame:
         """Every command applied so far, with its ``status``: the reason, if it was refused."""
         return self.store.read("requests")
@@ -86,13 +90,13 @@ class ModelRegistry:
 
     def load(self, name: str = MODEL_NAME, stage: str = PRODUCTION) -> PromotedModel:
         """The model that a stage points to. Raises a ``LookupError`` if there is none."""
-        return _latest_promoted(self.stages().join(self.versions(), VERSION_KEY), name, stage, self.store.folder)
+        return _latest_promoted(self.promoted(), name, stage, self.store.folder)
 
     def start_from(self, exported: DataFrame) -> None:
         """Fill an empty registry from a ``model_versions`` table; leave one that is in use alone."""
         if not self.store.commit_no:
             with self.store.change() as change:
-                self._write(change, exported, queries.current_stages(exported))
+                self._write(change, exported, queries.current_stages(queries.promotions(exported)))
 
     def point_stages(self, wanted: DataFrame) -> None:
         """Upsert pointers given as name, stage and version. Those already in place keep their time."""
@@ -140,17 +144,21 @@ class ModelRegistry:
         return str(int(highest.model_version) + 1) if highest else "1"
 
 
+def read_promotions(spark: SparkSession, location: str) -> DataFrame:
+    """A version's row once per promotion, from a registry folder or from a ``model_versions`` table."""
+    if files.exists(spark, files.join(location, TableStore.COMMITS)):
+        return ModelRegistry(spark, location).promoted()
+    return queries.promotions(read_table(spark, location, MODEL_VERSIONS))
+
+
 def load_model(spark: SparkSession, location: str, name: str = MODEL_NAME, stage: str = PRODUCTION) -> PromotedModel:
     """The model at a location: a registry folder, a ``model_versions`` table, or one saved model.
 
     Raises a ``LookupError`` if no version of that name is promoted to the stage.
     """
-    entries = files.list_names(spark, location)
-    if MODEL_FILE in entries:
+    if files.exists(spark, files.join(location, MODEL_FILE)):
         return PromotedModel(name, "unregistered", ChurnModel.load(spark, location))
-    if TableStore.COMMITS in entries:
-        return ModelRegistry(spark, location).load(name, stage)
-    return _latest_promoted(queries.promotions(read_table(spark, location, MODEL_VERSIONS)), name, stage, location)
+    return _latest_promoted(read_promotions(spark, location), name, stage, location)
 
 
 def _latest_promoted(promoted: DataFrame, name: str, stage: str, location: str) -> PromotedModel:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywise.sources.scratch import stage
+from staywise.operators.joins import lookup_join
 
 MODEL_NAME = "churn-risk"
 PRODUCTION = "production"
@@ -23,12 +23,11 @@ def promotions(versions: DataFrame) -> DataFrame:
     return versions.select("*", F.inline("promotions")).drop("promotions")
 
 
-def current_stages(versions: DataFrame) -> DataFrame:
+def current_stages(promoted: DataFrame) -> DataFrame:
     """Per name and stage, the version promoted last, even if it is an older one; ties go to the greatest text."""
     latest = F.max(F.struct("promoted_at", "model_version", "registered_at", "feature_columns"))
     return (
-        promotions(versions)
-        .groupBy(*STAGE_KEY)
+        promoted.groupBy(*STAGE_KEY)
         .agg(latest.alias("latest"), F.count("*").alias("promotion_count"))
         .select(
             *STAGE_KEY,
@@ -72,7 +71,7 @@ def decide_requests(requests: DataFrame, existing: DataFrame) -> DataFrame:
         .otherwise(F.when(exists, "promoted").otherwise("unknown_version"))
     )
     return (
-        requests.join(stage(origins), VERSION_KEY, "left")
+        lookup_join(requests, origins, VERSION_KEY, "request_id", "left")
         .select(*requests.columns, status.alias("status"))
         .withColumn("stage", F.when(F.col("status") == "promoted", F.coalesce("stage", F.lit(PRODUCTION))))
     )

@@ -14,6 +14,8 @@ from tests.helpers import write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=512m",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC, so that any result that leans on the session's zone goes wrong.
         "spark.sql.session.timeZone": "Pacific/Auckland",

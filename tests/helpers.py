@@ -1,7 +1,9 @@
 """Writing test tables, running SQL on them, comparing results, and metrics by their plain definitions."""
 
+import io
 import json
 import math
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -11,6 +13,11 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from staywise.sources.tables import small_table
+
+# Makes Spark treat tiny tables as it would huge ones: nothing is broadcast and no partitions are merged.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def write_rows(path, source, rows):
     """Write dicts as one Parquet file with the source's schema. Absent keys are null."""
@@ -44,6 +51,41 @@ def read_output(folder, name):
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pandas()
 
 
+def read_input(folder, source):
+    """An input table as a pandas frame."""
+    return read_output(folder, source.name)
+
+
+def as_frame(spark, source, rows):
+    """Dicts as a DataFrame with the source's schema."""
+    return small_table(spark, [[row.get(name) for name in source.columns] for row in rows], source.schema)
+
+
+@contextmanager
+def settings(spark, values):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def plan_of(rows):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def largest_partition_share(rows):
+    sizes = to_pandas(rows.selectExpr("spark_partition_id() AS part", "*"))["part"].value_counts(normalize=True)
+    return sizes.max()
+
+
 def to_pandas(rows, *order):
     frame = rows.toArrow().to_pandas()
     return frame.sort_values(list(order), ignore_index=True) if order else frame
