@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from operator import add
 from typing import NamedTuple
 
 import numpy as np
@@ -52,10 +53,9 @@ def fit_sigmoids(scores: DataFrame) -> dict[int, Sigmoid]:
         )
         descents = {group.calibrator_no: _Descent(group) for group in groups.collect()}
         for _ in range(_MAX_PASSES):
-            unfinished = {number: descent for number, descent in descents.items() if not descent.finished}
-            if not unfinished:
+            trials = {number: descent.next_trial() for number, descent in descents.items() if not descent.finished}
+            if not trials:
                 break
-            trials = [unfinished[x].trial_row() if x in unfinished else None for x in range(max(unfinished) + 1)]
             for number, *sums in _derivatives(points, trials).collect():
                 descents[number].advance(sums)
         else:
@@ -80,23 +80,30 @@ def fit_fold_calibrators(out_of_fold: DataFrame) -> DataFrame:
 
 
 def with_mean_calibrated(scores: DataFrame, calibrators: DataFrame) -> DataFrame:
-    """Add the mean ``calibrated_probability`` over each model's ``calibrators``. Models without any drop out."""
+    """Add the mean ``calibrated_probability`` over each model's ``calibrators``. Models without any drop out.
+
+    The calibrators are broadcast, as ``fit_fold_calibrators`` has checked that they are few.
+    """
     per_model = calibrators.groupBy("model_name").agg(
         F.array_sort(F.collect_list(F.struct("fold", "slope", "shift"))).alias("sigmoids")
     )
-    raw, count = F.col("probability"), F.size("sigmoids")
-    summed = F.aggregate("sigmoids", F.lit(0.0), lambda so_far, x: so_far + sigmoid(x["slope"] * raw + x["shift"]))
-    calibrated = {"calibrated_probability": summed / count, "calibrators": count}
-    return scores.join(per_model, "model_name").withColumns(calibrated).drop("sigmoids")
+    per_fold = F.transform("sigmoids", lambda fold: sigmoid(fold["slope"] * F.col("probability") + fold["shift"]))
+    count = F.size("sigmoids")
+    calibrated = {"calibrated_probability": F.aggregate(per_fold, F.lit(0.0), add) / count, "calibrators": count}
+    return scores.join(F.broadcast(per_model), "model_name").withColumns(calibrated).drop("sigmoids")
 
 
-def _derivatives(points: DataFrame, trials: Sequence[Sequence[float] | None]) -> DataFrame:
+def _derivatives(points: DataFrame, trials: Mapping[int, dict]) -> DataFrame:
     """Per group with a trial: the cross-entropy, its gradient and its Hessian, on standardized scores."""
+    by_number = array_literal(
+        (trials.get(number) for number in range(max(trials) + 1)),
+        "struct<slope:double,shift:double,center:double,scale:double,targets:array<double>>",
+    )
     return (
-        points.withColumn("trial", F.get(array_literal(trials, "array<double>"), "calibrator_no"))
+        points.withColumn("trial", F.get(by_number, "calibrator_no"))
         .where("trial IS NOT NULL")
-        .selectExpr("*", "(score - trial[2]) * trial[3] AS x", "trial[4 + outcome] AS target")
-        .selectExpr("*", "trial[0] * x + trial[1] AS margin")
+        .selectExpr("*", "(score - trial.center) * trial.scale AS x", "trial.targets[outcome] AS target")
+        .selectExpr("*", "trial.slope * x + trial.shift AS margin")
         .selectExpr("*", "1 / (1 + exp(-margin)) AS risk")
         .selectExpr(
             "calibrator_no",
@@ -126,10 +133,13 @@ class _Descent:
         self.trial = self.best + [slope, slope * gap * (rate - 0.5)]
         self.finished = abs(slope) < _LAST_STEP
 
-    def trial_row(self) -> list[float]:
-        return [*self.trial.tolist(), self.center, self.scale, *self.targets]
+    def next_trial(self) -> dict:
+        """What a pass needs to know to evaluate the trial point."""
+        slope, shift = self.trial.tolist()
+        return {"slope": slope, "shift": shift, "center": self.center, "scale": self.scale, "targets": self.targets}
 
     def advance(self, sums: Sequence[float]) -> None:
+        """Accept the trial point and step on from it, or fall back halfway if it is no improvement."""
         loss, *gradient, bend_xx, bend_x, bend = sums
         if loss > self.loss * (1 + 1e-12):
             self.trial = (self.best + self.trial) / 2
@@ -139,5 +149,6 @@ class _Descent:
         self.finished = np.abs(step).max() < _LAST_STEP
 
     def sigmoid(self) -> Sigmoid:
+        """The fit in terms of the raw scores."""
         slope, shift = (self.trial if self.finished else self.best).tolist()
         return Sigmoid(slope * self.scale, shift - slope * self.scale * self.center)

@@ -6,6 +6,8 @@ calibration, saving and scoring need.
 
 from __future__ import annotations
 
+from operator import add
+
 import numpy as np
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
@@ -39,7 +41,8 @@ class ShrunkenCentroids(Estimator):
     def _fit(self, dataset: DataFrame) -> ShrunkenCentroidsModel:
         moments = Summarizer.metrics("mean", "variance").summary(F.col("features"))
         classes = dict(dataset.groupBy("label").agg(moments).collect())
-        (stayed, stayed_variance), (left, left_variance) = ([x.toArray() for x in classes[y]] for y in (0, 1))
+        stayed, stayed_variance = (moment.toArray() for moment in classes[0])
+        left, left_variance = (moment.toArray() for moment in classes[1])
         spread = np.sqrt((stayed_variance + left_variance) / 2)
         spread[spread == 0] = 1.0
         gaps = (left - stayed) / spread
@@ -62,7 +65,7 @@ class ShrunkenCentroidsModel(Model, DefaultParamsReadable, DefaultParamsWritable
     def _transform(self, dataset: DataFrame) -> DataFrame:
         weights = array_literal(self.getOrDefault(self.weights), "double")
         products = F.zip_with(vector_to_array("features"), weights, lambda value, weight: value * weight)
-        closeness = F.aggregate(products, F.lit(self.getOrDefault(self.offset)), lambda so_far, x: so_far + x)
+        closeness = F.aggregate(products, F.lit(self.getOrDefault(self.offset)), add)
         return dataset.withColumn("closeness", closeness)
 
 

@@ -86,17 +86,14 @@ def fit_logistic(
                     unfinished[fit.left_out].append(descent)
             if not unfinished:
                 break
-            work = [(subsets[key], np.array([x.trial for x in group])) for key, group in unfinished.items()]
+            work = [(subsets[key], np.array([descent.trial for descent in unfinished[key]])) for key in unfinished]
             sums = sum_over_blocks(blocks, partial(_derivatives, work))
             active = [descent for group in unfinished.values() for descent in group]
             for descent, derivatives in zip(active, sums.reshape(len(active), -1)):
                 descent.advance(derivatives)
         else:
             log.warning("A logistic regression had not converged after %d passes", _MAX_PASSES)
-    return [
-        LogisticFit(x.best[:-1], float(x.best[-1]), x.objective, subsets[key].center, subsets[key].scale)
-        for x, (_, key) in zip(descents, fits)
-    ]
+    return [descent.result(subsets[fit.left_out]) for fit, descent in zip(fits, descents)]
 
 
 def _derivatives(work: Sequence[tuple[_Subset, np.ndarray]], features, labels, folds) -> np.ndarray:
@@ -141,6 +138,10 @@ class _Descent:
         promised = gradient @ (point - self.trial) + self.l1 @ (np.abs(point) - np.abs(self.trial))
         self.finished = promised <= _TOLERANCE * objective
 
+    def result(self, subset: _Subset) -> LogisticFit:
+        """The best point that was evaluated."""
+        return LogisticFit(self.best[:-1], float(self.best[-1]), self.objective, subset.center, subset.scale)
+
 
 def _minimize_quadratic(start: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, l1: np.ndarray) -> np.ndarray:
     """Minimize the local quadratic plus the L1 penalty exactly, by feature-sign search (Lee et al., 2006).

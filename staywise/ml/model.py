@@ -73,7 +73,11 @@ class ChurnModel:
             raise TypeError("This model is not linear; explain it with Shapley attributions instead")
         weights = iter(member.weights)
         numeric = [NumericTerm(*item, next(weights)) for item in self.encoder.numeric]
-        text = [CategoryTerm(x.feature, x.fill, value, next(weights)) for x in self.encoder.text for value in x.categories]
+        text = [
+            CategoryTerm(feature, fill, category, next(weights))
+            for feature, fill, categories in self.encoder.text
+            for category in categories
+        ]
         calibrator = self.calibrators[0] if self.calibrators else Sigmoid(1.0, 0.0)
         return LinearModel(self.feature_columns, member.intercept, numeric, text, *calibrator)
 

@@ -58,6 +58,11 @@ class TrainingSet:
         """The length of the feature vector."""
         return len(self.encoder.terms)
 
+    @property
+    def partitions(self) -> int:
+        """The number of partitions that the rows lie in."""
+        return _partition_count(self.size)
+
     @property
     def size(self) -> int:
         """The number of rows."""
@@ -68,6 +73,10 @@ class TrainingSet:
         kept = [fold for fold in range(self.folds) if fold not in left_out]
         return {label: sum(self.sizes.get((fold, label), 0) for fold in kept) for label in (0, 1)}
 
+    def only(self, fold: int) -> DataFrame:
+        """The rows of one fold."""
+        return self.rows.where(f"fold = {fold:d}")
+
     def without(self, left_out: frozenset[int]) -> DataFrame:
         """The rows outside the given folds, with the ``weight`` that balances their classes."""
         weight = class_weight(balanced_weights(self.class_sizes(left_out)))

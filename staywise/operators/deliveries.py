@@ -47,7 +47,7 @@ def with_header_places(deliveries: DataFrame) -> DataFrame:
         return f"int(coalesce({found}) - 1)"
 
     first_line = f"regexp_extract(csv_text, {sql_literal(_FIRST_LINE)}, 1)"
-    names = f"transform({_raw_fields(first_line)}, field -> {trimmed(_unquoted('field'))})"
+    names = f"transform({_fields(first_line)}, name -> {trimmed('name')})"
     absent = f"filter(array({sql_list(REQUIRED_HEADER)}), (name, number) -> places[number] IS NULL)"
     return (
         # Exploding one element keeps later filters from repeating the parse for every field.
@@ -61,25 +61,22 @@ def with_header_places(deliveries: DataFrame) -> DataFrame:
 def typed_records(accepted: DataFrame) -> DataFrame:
     """One typed row per data record of files that have ``places`` for all the required fields."""
     lines = f"posexplode_outer(array_remove(split(csv_text, {sql_literal(_LINE_END)}), '')) AS (record_no, line)"
-    as_text = {name: _unquoted(f"get(fields, places[{number}])") for number, name in enumerate(REQUIRED_HEADER)}
+    as_text = {name: f"get(fields, places[{number}])" for number, name in enumerate(REQUIRED_HEADER)}
     typed = {"msno": "nullif(msno, '')", "date": eight_digits("date")}
     typed |= {name: number_text(name) for name in USAGE_MEASURES}
     return (
         accepted.selectExpr("file_id", "places", lines)
         .where("record_no > 0")
-        .selectExpr("*", f"{_raw_fields('line')} AS fields")
+        .selectExpr("*", f"{_fields('line')} AS fields")
         .select("file_id", "record_no", *aliased(as_text))
         .select("file_id", "record_no", *aliased(typed))
         .selectExpr("file_id", "record_no", "msno", f"{day_code('`date`')} AS log_date", *USAGE_MEASURES)
     )
 
 
-def _raw_fields(line: str) -> str:
-    """A record's fields with their quotes still on. Most lines have none and are simply split."""
-    with_quotes = f"regexp_extract_all({line} || ',', {sql_literal(_FIELD_AND_COMMA)}, 1)"
-    return f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
-
-
-def _unquoted(field: str) -> str:
-    inner = f"""replace(regexp_replace({field}, {sql_literal(_LEADING_QUOTED)}, '$1'), '""', '"')"""
-    return f"""if(startswith({field}, '"'), {inner}, {field})"""
+def _fields(line: str) -> str:
+    """SQL for a record's fields. Most lines have no quotes and are simply split."""
+    raw_fields = f"regexp_extract_all({line} || ',', {sql_literal(_FIELD_AND_COMMA)}, 1)"
+    inner = f"""replace(regexp_replace(field, {sql_literal(_LEADING_QUOTED)}, '$1'), '""', '"')"""
+    unquoted = f"""transform({raw_fields}, field -> if(startswith(field, '"'), {inner}, field))"""
+    return f"""if(contains({line}, '"'), {unquoted}, split({line}, ','))"""

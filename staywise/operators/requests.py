@@ -101,12 +101,12 @@ def _with_records(requests: DataFrame, model: Model) -> DataFrame:
     inside an array that ends with its own hash, which is reached only if the payload is one value.
     """
     record = StructType([StructField(name, VariantType()) for name in model.feature_columns])
-    document = StructType([StructField("records", ArrayType(record)), StructField("seal", LongType())])
-    wrapped = F.concat(F.lit("["), "payload", F.lit(',{"seal":'), F.xxhash64("payload").cast("string"), F.lit("}]"))
+    document = StructType([StructField("records", ArrayType(record)), StructField("_payload_hash", LongType())])
+    wrapped = F.expr("""concat('[', payload, ',{"_payload_hash":', string(xxhash64(payload)), '}]')""")
     parsed = _computed_once(requests, "parsed", F.from_json(wrapped, ArrayType(document), _STRICT_JSON))
 
     records = "get(parsed, 0).records"
-    is_whole = f"get(parsed, 1).seal = xxhash64(payload) AND forall({records}, record -> record IS NOT NULL)"
+    is_whole = f"get(parsed, 1)._payload_hash = xxhash64(payload) AND forall({records}, record -> record IS NOT NULL)"
     return parsed.selectExpr("*", f"CASE WHEN {is_whole} THEN {records} END AS records").drop("parsed")
 
 

@@ -18,12 +18,18 @@ PREVIEW_ROWS = 5
 
 
 def clean_customer_table(
-    spark: SparkSession, data: str, output: str | None = None, *, file_format: str = "parquet"
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    *,
+    file_format: str = "parquet",
+    high_charge: float | None = None,
 ) -> DataFrame:
     """Write the all-numeric modelling table: 32 predictors and ``churn`` for each well-formed row.
 
     Rows that break a rule go to ``quarantined_customers`` with their reasons. The table is checked for
-    gaps, text and its width before it replaces an earlier one.
+    gaps, text and its width before it replaces an earlier one. To prepare rows for a trained model, pass
+    the ``high_charge`` that was reported for its training table.
     """
     job = JobOutput(spark, output, "clean_customer_table")
     raw = read_table(spark, data, CUSTOMERS)
@@ -34,12 +40,12 @@ def clean_customer_table(
 
     def write_clean_rows() -> DataFrame:
         recoded = stage(customers.recoded(raw))
-        high_charge = customers.high_charge_level(recoded)
-        table = customers.engineered(recoded, high_charge)
+        level = customers.high_charge_level(recoded) if high_charge is None else high_charge
+        table = customers.engineered(recoded, level)
         customers.check_model_ready(table)
         table = job.write("clean_customers", table, file_format)
         rows, rate = table.agg(F.count("*"), F.avg("churn")).first()
-        job.report("clean_summary", rows=rows, columns=len(table.columns), churn_rate=rate, high_charge=high_charge)
+        job.report("clean_summary", rows=rows, columns=len(table.columns), churn_rate=rate, high_charge=level)
         return table
 
     def quarantine() -> None:

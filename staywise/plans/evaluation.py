@@ -43,7 +43,7 @@ def evaluation_report(
     measured = card.select("*", labelled_values(figures, "name", "value")).select(
         *_MODEL, F.concat_ws("_", F.lit("test"), "name", suffix).alias("metric"), "value"
     )
-    RunLog(spark, job.folder, job=job.job).save(measured)
+    RunLog(spark, job.folder, job=job.name).save(measured)
     return card
 
 

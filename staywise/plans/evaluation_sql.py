@@ -50,7 +50,9 @@ models AS (
         list(probability ORDER BY probability) AS sorted
     FROM ranked GROUP BY model_name
 ),
-edged AS (SELECT * EXCLUDE (sorted), [sorted[k * (len(sorted) - 1) // 10 + 1] FOR k IN range(1, 10)] AS edges FROM models)
+edged AS (
+    SELECT * EXCLUDE (sorted), [sorted[k * (len(sorted) - 1) // 10 + 1] FOR k IN range(1, 10)] AS edges FROM models
+)
 SELECT model_name, len([edge FOR edge IN edges IF edge < probability])::INT AS bin_no, count(*) AS customers,
     avg(probability) AS mean_predicted, avg(outcome) AS observed_rate, brier_score, roc_auc, log_loss
 FROM tested JOIN edged USING (model_name) GROUP BY ALL"""
@@ -137,7 +139,8 @@ SCORE_HISTOGRAM = f"""
 WITH {SAVED_SCORES},
 classes AS (SELECT model_name, unnest([0, 1]) AS outcome FROM (SELECT DISTINCT model_name FROM tested)),
 counts AS (
-    SELECT model_name, outcome, least(24, floor(25 * probability))::INT AS bin_no, count(*) AS n FROM tested GROUP BY ALL
+    SELECT model_name, outcome, least(24, floor(25 * probability))::INT AS bin_no, count(*) AS n
+    FROM tested GROUP BY ALL
 )
 SELECT model_name, outcome, bin_no, bin_no / 25 AS bin_low, (bin_no + 1) / 25 AS bin_high, coalesce(n, 0) AS customers
 FROM (SELECT *, unnest(range(25))::INT AS bin_no FROM classes) LEFT JOIN counts USING (model_name, outcome, bin_no)"""

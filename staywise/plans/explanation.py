@@ -23,7 +23,7 @@ from staywise.registry.store import load_model
 from staywise.sources.output import JobOutput
 from staywise.sources.schemas import CUSTOMERS
 from staywise.sources.scratch import stage
-from staywise.sources.tables import read_table
+from staywise.sources.tables import read_unconverted
 
 CURVE_FEATURES = ("tenure", "monthly_charges")
 REPORTED_TERMS = 20
@@ -33,7 +33,12 @@ _COMPACT_TREES = {"trees": 40, "learning_rate": 0.1, "max_depth": 3, "min_leaf_w
 
 
 def explain_model(
-    spark: SparkSession, data: str, output: str | None = None, *, registry: str | None = None, holdout: str | None = None
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    *,
+    registry: str | None = None,
+    holdout: str | None = None,
 ) -> DataFrame:
     """Write the terms of a linear model, ranked by their mean absolute attribution on the holdout.
 
@@ -41,7 +46,10 @@ def explain_model(
     """
     job = JobOutput(spark, output, "explain_model")
     model = load_model(spark, registry or data).linear()
-    rows = read_table(spark, holdout, CUSTOMERS, model.feature_columns) if holdout else raw_sides(spark, data).holdout
+    if holdout:
+        rows = read_unconverted(spark, holdout, CUSTOMERS, model.feature_columns)
+    else:
+        rows = raw_sides(spark, data).holdout
     ranking = attributions.rank_by_attribution(attributions.linear_attributions(rows, model), "term")
     ranking = job.write("term_importance", ranking)
     leading = ranking.orderBy("importance_rank").limit(REPORTED_TERMS).collect()

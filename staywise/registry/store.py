@@ -118,7 +118,8 @@ class ModelRegistry:
             self._write(change, added, queries.last_promotions(decided))
 
     def _write(self, change: Change, versions: DataFrame, pointers: DataFrame) -> None:
-        blanks = {name: F.lit(None).cast(x) for name, x in _VERSION_COLUMNS.items() if name not in versions.columns}
+        absent = _VERSION_COLUMNS.keys() - versions.columns
+        blanks = {name: F.lit(None).cast(_VERSION_COLUMNS[name]) for name in absent}
         concurrently(
             self.spark,
             [

@@ -20,10 +20,10 @@ log = logging.getLogger("staywise")
 class JobOutput:
     """Named tables and JSON reports inside a folder. Nothing else in the folder is ever touched."""
 
-    def __init__(self, spark: SparkSession, folder: str | None, job: str):
+    def __init__(self, spark: SparkSession, folder: str | None, job_name: str):
         self.spark = spark
-        self.job = job
-        self.folder = str(folder or files.join(shared_folder(spark), "outputs", f"{job}-{uuid.uuid4().hex}"))
+        self.name = job_name
+        self.folder = str(folder or files.join(shared_folder(spark), "outputs", f"{job_name}-{uuid.uuid4().hex}"))
 
     def path(self, *names: str) -> str:
         """A path inside the folder."""
@@ -42,19 +42,19 @@ class JobOutput:
             )
         else:
             raise ValueError(f"file_format must be 'parquet' or 'csv', not {file_format!r}")
-        log.info("%s wrote %s", self.job, path)
+        log.info("%s wrote %s", self.name, path)
         return written
 
     def write_partitions(self, name: str, rows: DataFrame, column: str) -> DataFrame:
         """Write the partitions that the rows fall in, leave the others alone, and return the whole table."""
         path = self.path(f"{name}.parquet")
         rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy=column)
-        log.info("%s wrote %s", self.job, path)
+        log.info("%s wrote %s", self.name, path)
         return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
     def report(self, name: str, **figures: Any) -> None:
         """Log a few figures and keep them as ``name.json``."""
-        log.info("%s %s: %s", self.job, name, figures)
+        log.info("%s %s: %s", self.name, name, figures)
         files.write_json(self.spark, self.path(f"{name}.json"), figures)
 
     def report_rows(self, name: str, rows: DataFrame) -> None:
@@ -62,4 +62,4 @@ class JobOutput:
         rows.write.json(self.path(f"{name}.jsonl"), mode="overwrite", ignoreNullFields=False)
         if log.isEnabledFor(logging.INFO):
             for row in rows.take(_LOGGED_ROWS):
-                log.info("%s %s: %s", self.job, name, row.asDict())
+                log.info("%s %s: %s", self.name, name, row.asDict())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True, eq=False)
@@ -26,6 +26,11 @@ class Source:
     renamed: Mapping[str, str] = field(default_factory=dict)
     infer_undeclared: bool = False
 
+    @property
+    def is_numbered(self) -> bool:
+        """Whether its ``row_id`` numbers its own rows, unlike that of a mere list of another table's rows."""
+        return "row_id" in self.columns and len(self.columns) > 1
+
     @property
     def schema(self) -> str:
         """The columns as a DDL string."""
@@ -48,6 +53,9 @@ USER_LOGS = Source(
     renamed={"date": "log_date", "num_uniq": "num_unq"},
 )
 
+# The logs have no ids of their own; read like this, they are numbered in file order.
+NUMBERED_USER_LOGS = replace(USER_LOGS, columns={"row_id": "bigint", **USER_LOGS.columns})
+
 PAYMENTS = Source(
     "payment_transactions",
     {

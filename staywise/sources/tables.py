@@ -48,34 +48,37 @@ def find_table(spark: SparkSession, location: str, source: Source) -> str:
     raise FileNotFoundError(f"No {source.name} table in {location}: expected Parquet or CSV named {stems}")
 
 
-def read_table(
-    spark: SparkSession, location: str, source: Source, required: Iterable[str] | None = None
-) -> DataFrame:
+def read_table(spark: SparkSession, location: str, source: Source, required: Iterable[str] | None = None) -> DataFrame:
     """Read a table with its declared column names and types. Undeclared columns are kept.
 
-    Exports without a ``row_id`` are numbered in file order. ``required`` defaults to all the declared
-    columns that are not optional.
+    ``required`` defaults to all the declared columns that are not optional.
     """
-    path = find_table(spark, location, source)
-    raw = _read_csv(spark, path, source) if path.endswith(".csv") else spark.read.parquet(path)
-    names = _declared_names(raw.columns, source)
-    rows = raw if names == raw.columns else raw.toDF(*names)
-
     if required is None:
         required = set(source.columns) - set(source.optional)
-    require_columns(rows, set(required) - {"row_id"}, path)
-
+    rows = read_unconverted(spark, location, source, required)
     found = dict(rows.dtypes)
     repairs = {
         name: F.expr(_converted(rows, name, sql_type))
         for name, sql_type in source.columns.items()
         if found.get(name) != sql_type and (name in found or name in source.optional)
     }
-    rows = rows.withColumns(repairs) if repairs else rows
-    if "row_id" in source.columns and "row_id" not in found and len(source.columns) > 1:
-        # Staged, so that every later pass sees the same numbers.
-        rows = stage(rows.select(F.monotonically_increasing_id().alias("row_id"), "*"))
-    return rows
+    return rows.withColumns(repairs) if repairs else rows
+
+
+def read_unconverted(spark: SparkSession, location: str, source: Source, required: Iterable[str]) -> DataFrame:
+    """Read a table with its declared column names but its cells as they are, for jobs that pass them on.
+
+    An export that lacks its ``row_id`` is numbered in the order of each of its files.
+    """
+    path = find_table(spark, location, source)
+    raw = _read_csv(spark, path, source) if path.endswith(".csv") else spark.read.parquet(path)
+    names = _declared_names(raw.columns, source)
+    rows = raw if names == raw.columns else raw.toDF(*names)
+    if not source.is_numbered:
+        require_columns(rows, required, path)
+        return rows
+    require_columns(rows, set(required) - {"row_id"}, path)
+    return _with_row_ids(rows)
 
 
 def read_tables(spark: SparkSession, location: str, *sources: Source) -> list[DataFrame]:
@@ -113,6 +116,13 @@ def _read_csv(spark: SparkSession, path: str, source: Source) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).csv(path, schema=StructType(fields))
 
 
+def _with_row_ids(rows: DataFrame) -> DataFrame:
+    if "row_id" not in rows.columns:
+        # Staged, so that every later pass sees the same numbers.
+        return stage(rows.select(F.monotonically_increasing_id().alias("row_id"), "*"))
+    return rows if ("row_id", "bigint") in rows.dtypes else rows.withColumn("row_id", F.expr("bigint(row_id)"))
+
+
 def _declared_names(header: Sequence[str], source: Source) -> list[str]:
     """Trim the names, and match spellings such as ``MonthlyCharges`` and older names to declared ones."""
     spellings = {_spelling(name): name for name in source.columns}

@@ -30,6 +30,6 @@ def stream_usage_features(spark: SparkSession, data: str, output: str | None = N
 
 
 def _keep_current(events: DataFrame, activity: Activity, job: JobOutput) -> DataFrame:
-    table = FeatureTable(TableStore(job.spark, job.path(job.job)), activity)
+    table = FeatureTable(TableStore(job.spark, job.path(job.name)), activity)
     process_available(events, table.store, table.add_events)
     return table.features()

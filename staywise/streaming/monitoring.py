@@ -54,6 +54,6 @@ def monthly_calibration(scores: DataFrame) -> DataFrame:
 
 
 def _upsert_updates(job: JobOutput, aggregate: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
-    store = TableStore(job.spark, job.path(job.job))
+    store = TableStore(job.spark, job.path(job.name))
     process_available(aggregate, store, lambda change, changed: change.upsert(table, changed, key), "update")
     return store.read(table)

@@ -113,7 +113,7 @@ def _serve(
     write_scores: Callable[[TableStore, Change, DataFrame], None] | None = None,
 ) -> TableStore:
     """Record verdicts and rejects for new requests, and hand the accepted records over with their scores."""
-    store, model = TableStore(job.spark, job.path(job.job)), promoted.model
+    store, model = TableStore(job.spark, job.path(job.name)), promoted.model
 
     def write_batch(change: Change, batch: DataFrame) -> None:
         is_refused = F.col("status") != "accepted"
@@ -134,8 +134,14 @@ def _serve(
 
 
 def _first_deliveries(batch: DataFrame, store: TableStore) -> DataFrame:
-    """Copies are dropped map-side first, so a request that is retried without end cannot flood a task."""
+    """The batch's requests that have no verdict yet, once each.
+
+    Copies are dropped map-side first, so a request that is retried without end cannot flood a task. A
+    copy keeps its time of receipt, so the scan skips all verdicts from before the batch's earliest.
+    """
     requests = batch.dropDuplicates(["request_id"])
-    if store.has_table("verdicts"):
-        requests = requests.join(store.read("verdicts"), "request_id", "left_anti")
-    return requests
+    if not store.has_table("verdicts"):
+        return requests
+    (earliest,) = batch.agg(F.unix_micros(F.min("received_at"))).first()
+    decided = store.read("verdicts").where(F.col("received_at") >= F.timestamp_micros(F.lit(earliest)))
+    return requests.join(decided, "request_id", "left_anti")

@@ -130,7 +130,7 @@ def log_files():
         f"{line},surplus,more",
         '"b,""c""",20170230,"1,299"," 2 ",1e1,NaN,30d,"",-0.5',
         '""," 20170303 ",1,2,3,4,5,6,7',
-        ' pad ,2017033,1,2,3,4,5,6,7',
+        " pad ,2017033,1,2,3,4,5,6,7",
         'mid"quote,+2017030,1,2,3,4,5,6,7',
         "back\\slash,20170304.0,1,2,3,4,5,6,7",
         "#hash,99991231,1,2,3,4,5,6,7",
@@ -269,7 +269,8 @@ def registry_requests():
 def score_requests():
     dice = _Dice(8)
     malformed = [None, "", "null", "7", "{}", f"[{payload(RECORD)}]", '{"records": null}', '{"records": {}}']
-    malformed += [payload(RECORD)[:-3], payload(RECORD) + " x", payload(RECORD) + "]", payload(RECORD).replace('"', "'")]
+    malformed += [payload(RECORD)[:-3], payload(RECORD).replace('"', "'")]
+    malformed += [payload(RECORD) + tail for tail in (" x", "]", ", {}")]
     malformed += [payload(RECORD, odd) for odd in (7, None, [], "", "{}")] + [payload(RECORD).replace("rec", "Rec")]
     sized = [payload(), payload(RECORD, *[{}] * 9_999), payload(RECORD, *[{}] * 10_000)]
     lacking = [payload({}), payload({"Tenure": 1, "partner": None, "contract": "x", "total_charges": "junk"})]

@@ -79,8 +79,8 @@ def test_any_function_can_be_explained_against_several_backgrounds(spark):
     scorer = FunctionScorer(lambda rows: (rows.a * rows.b + (rows.c == "x")) / 100, ["a", "b", "c"], ["a", "b"])
     row = spark.sql("SELECT 1L AS row_id, 4 AS a, '5' AS b, 'x' AS c")
     backgrounds = [{"a": 0.0, "b": 0.0}, {"a": 2.0, "b": 5.0, "c": "x"}]
-    shares = dict(attributions.shapley_attributions(row, scorer, backgrounds).select("feature", "attribution").collect())
-    assert shares == pytest.approx({"a": (0.10 + 0.10) / 2, "b": (0.10 + 0) / 2, "c": (0.01 + 0) / 2})
+    shares = attributions.shapley_attributions(row, scorer, backgrounds).select("feature", "attribution")
+    assert dict(shares.collect()) == pytest.approx({"a": (0.10 + 0.10) / 2, "b": (0.10 + 0) / 2, "c": (0.01 + 0) / 2})
 
 
 def test_any_function_can_be_traced_along_a_grid(spark):

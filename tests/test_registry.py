@@ -64,8 +64,8 @@ def test_commands_in_two_deliveries_with_a_stop_between_equal_one_run(spark, awk
         return ModelRegistry(spark, tmp_path / "output" / "registry")
 
     early = [row for row in made_up.registry_requests() if row["requested_at"] < made_up.at(2017, 3, 4)]
-    first_delivery = write_tables(tmp_path / "data", {REGISTRY_REQUESTS: early, MODEL_VERSIONS: made_up.model_versions()})
-    governance.register_and_promote(spark, first_delivery, tmp_path / "output")
+    first_delivery = {REGISTRY_REQUESTS: early, MODEL_VERSIONS: made_up.model_versions()}
+    governance.register_and_promote(spark, write_tables(tmp_path / "data", first_delivery), tmp_path / "output")
     before = registry().versions().count(), pointers(registry())
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
@@ -81,7 +81,8 @@ def test_commands_in_two_deliveries_with_a_stop_between_equal_one_run(spark, awk
 
     commands = {row["request_id"]: row for row in made_up.registry_requests()}
     current = [commands[row["request_id"]] | row for row in expected.to_pylist() if row["is_current"]]
-    assert pointers(registry()).items() >= {((row["model_name"], row["stage"]), row["model_version"]) for row in current}
+    promoted = {(row["model_name"], row["stage"]): row["model_version"] for row in current}
+    assert pointers(registry()).items() >= promoted.items()
 
 
 def test_the_champion_alias_leaves_other_stages_alone_and_settles(spark, awkward_data, tmp_path):

@@ -8,8 +8,19 @@ import pytest
 from staywise.operators import bootstrap, metrics, sketches
 from staywise.operators.targeting import Economics, risk_within_budgets
 from staywise.plans import evaluation, scoring, selection, targeting
+from staywise.plans.evaluation_sql import EXACT_RANKING_METRICS
 from staywise.sources.schemas import CUSTOMERS, MODEL_SCORES
-from tests.helpers import average_precision, brier_score, read_input, read_output, read_report, roc_auc, to_pandas
+from tests.helpers import (
+    assert_same_table,
+    average_precision,
+    brier_score,
+    read_input,
+    read_output,
+    read_report,
+    roc_auc,
+    run_sql,
+    to_pandas,
+)
 
 BY_DEFINITION = {"roc_auc": roc_auc, "pr_auc": average_precision, "brier_score": brier_score}
 
@@ -44,13 +55,10 @@ def test_the_bootstrap_repeats_and_skips_models_with_one_outcome(spark, awkward_
     assert list(runs[0].model_name) == sorted(["Mixed", "all zero", "constant", "mixed"] * 3)
 
 
-def test_sketched_metrics_are_exact_on_small_groups(spark, awkward_data):
-    judged = read_input(awkward_data, MODEL_SCORES).query("0 <= probability <= 1 and outcome in (0, 1)")
-    groups, sketched = judged.groupby(["model_name", "data_split"]), evaluation.approx_ranking_metrics(spark, awkward_data)
-    for row, (key, own) in zip(sorted(sketched.collect()), groups, strict=True):
-        has_both = own.outcome.nunique() == 2
-        exact = [metric(own.outcome, own.probability) if has_both else None for metric in (roc_auc, average_precision)]
-        assert list(row) == pytest.approx([*key, len(own), own.outcome.sum(), *exact])
+@pytest.mark.parametrize("folder", ["sample_data", "awkward_data", "empty_data"])
+def test_sketched_metrics_are_exact_on_small_groups(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    assert_same_table(evaluation.approx_ranking_metrics(spark, data).toArrow(), run_sql(data, EXACT_RANKING_METRICS))
 
 
 def test_sketched_metrics_hold_their_bound_wherever_scores_crowd(spark):
@@ -84,11 +92,13 @@ def test_a_new_metric_needs_no_change_to_the_job(spark, tiny_data):
 
 
 def test_the_scorecard_is_logged_as_one_run_per_model(spark, tiny_data, tmp_path):
-    card = to_pandas(evaluation.evaluation_report(spark, tiny_data, tmp_path), "model_name").query("threshold_percent == 30")
+    card = to_pandas(evaluation.evaluation_report(spark, tiny_data, tmp_path), "model_name")
+    card = card[card.threshold_percent == 30]
     records = read_output(tmp_path, "run_records").dropna(subset="parent_run_id")
     runs = records.pivot(index="run_id", columns="entry_key", values="entry_value").sort_values("model")
     assert list(runs.model) == list(card.model_name)
-    np.testing.assert_allclose(runs[["test_roc_auc", "test_f1_score_at_30"]].astype(float), card[["roc_auc", "f1_score"]])
+    logged = runs[["test_roc_auc", "test_f1_score_at_30"]].astype(float)
+    np.testing.assert_allclose(logged, card[["roc_auc", "f1_score"]])
 
 
 def test_the_operating_policy_is_written(spark, tiny_data, tmp_path):
