@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,9 +13,14 @@ DECISION_THRESHOLD = 0.5
 _CLIP = 2.0**-52
 
 
-def total(terms: Iterable[Column], start: float = 0) -> Column:
-    """The row-wise sum of the terms."""
-    return reduce(operator.add, terms, F.lit(start))
+def array_mean(numbers: Column) -> Column:
+    """The mean of an array, which is evaluated once and added up in order."""
+    return F.aggregate(
+        numbers,
+        F.expr("struct(0D AS total, 0 AS size)"),
+        lambda so_far, number: F.struct((so_far.total + number).alias("total"), (so_far.size + 1).alias("size")),
+        lambda summed: summed.total / summed.size,
+    )
 
 
 def ratio(part: str, whole: str) -> str:
@@ -32,6 +33,11 @@ def sigmoid(margin: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-margin))
 
 
+def calibrated(score: Column, calibrator: Column) -> Column:
+    """A raw score as a probability, given a struct of ``slope`` and ``shift``."""
+    return sigmoid(score * calibrator["slope"] + calibrator["shift"])
+
+
 def flagged(probability: Column, threshold: float = DECISION_THRESHOLD) -> Column:
     """1 where the probability reaches the threshold, else 0."""
     return (probability >= threshold).cast("int")

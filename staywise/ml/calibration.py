@@ -5,15 +5,14 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Mapping, Sequence
-from operator import add
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from staywise.functions.literals import array_literal
-from staywise.functions.probability import sigmoid
+from staywise.functions.probability import array_mean, calibrated
 from staywise.sources.tables import small_table
 
 # Each calibrator's few numbers travel with every task; there is one per model and fold.
@@ -32,9 +31,6 @@ class Sigmoid(NamedTuple):
     slope: float
     shift: float
 
-    def __call__(self, score: Column) -> Column:
-        return sigmoid(score * self.slope + self.shift)
-
 
 def fit_sigmoids(scores: DataFrame) -> dict[int, Sigmoid]:
     """Fit one sigmoid per ``calibrator_no``, counted from 0, to rows of ``score`` and 0 or 1 ``outcome``.
@@ -87,10 +83,9 @@ def with_mean_calibrated(scores: DataFrame, calibrators: DataFrame) -> DataFrame
     per_model = calibrators.groupBy("model_name").agg(
         F.array_sort(F.collect_list(F.struct("fold", "slope", "shift"))).alias("sigmoids")
     )
-    per_fold = F.transform("sigmoids", lambda fold: sigmoid(fold["slope"] * F.col("probability") + fold["shift"]))
-    count = F.size("sigmoids")
-    calibrated = {"calibrated_probability": F.aggregate(per_fold, F.lit(0.0), add) / count, "calibrators": count}
-    return scores.join(F.broadcast(per_model), "model_name").withColumns(calibrated).drop("sigmoids")
+    per_fold = F.transform("sigmoids", lambda calibrator: calibrated(F.col("probability"), calibrator))
+    added = {"calibrated_probability": array_mean(per_fold), "calibrators": F.size("sigmoids")}
+    return scores.join(F.broadcast(per_model), "model_name").withColumns(added).drop("sigmoids")
 
 
 def _derivatives(points: DataFrame, trials: Mapping[int, dict]) -> DataFrame:

@@ -9,10 +9,11 @@ from functools import partial
 from typing import Any
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywise.functions.probability import total
+from staywise.functions.literals import aliased, array_literal
+from staywise.functions.probability import array_mean, calibrated
 from staywise.ml.calibration import Sigmoid
 from staywise.ml.linear import CategoryTerm, LinearModel, NumericTerm
 from staywise.ml.preprocessing import FeatureEncoder, NumericInput, TextInput
@@ -23,6 +24,9 @@ from staywise.sources.tables import require_columns
 
 MODEL_FILE = "model.json"
 
+# Up to this many terms, linear members are scored by SQL expressions, with no vectors and no Python.
+_MAX_INLINE_TERMS = 1_000
+
 
 @dataclass(frozen=True)
 class ChurnModel:
@@ -54,16 +58,19 @@ class ChurnModel:
     def transform(self, rows: DataFrame, output: str = "probability") -> DataFrame:
         """Add the model's output. Raises a ``ValueError`` that lists any absent feature columns."""
         require_columns(rows, self.feature_columns, "The table to score")
+        is_linear = all(isinstance(member, LinearMember) for member in self.members)
+        if is_linear and len(self.encoder.terms) <= _MAX_INLINE_TERMS:
+            inputs = self.encoder.compact_inputs(rows)
+            margins = [F.expr(self.encoder.dot_product(member.weights)) + member.intercept for member in self.members]
+            scored = rows.select("*", *aliased(inputs)).withColumn(output, self._combined(F.array(*margins)))
+            return scored.drop(*inputs)
         # Packed away, the rows' own columns cannot clash with those that the members add.
         scored = self.score_encoded(self.encoder.transform(rows, F.struct("*").alias("row")))
         return scored.select(F.col("row").withField(output, F.col("probability")).alias("row")).select("row.*")
 
     def score_encoded(self, rows: DataFrame) -> DataFrame:
         """Replace the ``features`` of encoded rows with the model's output, as ``probability``."""
-        scores = [F.col("scores")[number] for number in range(len(self.members))]
-        if self.calibrators:
-            scores = [calibrate(score) for calibrate, score in zip(self.calibrators, scores, strict=True)]
-        scored = with_member_scores(rows, self.members).withColumn("probability", total(scores) / len(scores))
+        scored = with_member_scores(rows, self.members).withColumn("probability", self._combined(F.col("scores")))
         return scored.drop("features", "scores")
 
     def linear_part(self) -> LinearModel:
@@ -117,3 +124,9 @@ class ChurnModel:
         )
         members = [loaded(member) for member in description["members"]]
         return cls(encoder, members, [Sigmoid(**item) for item in description["calibrators"]], description["metadata"])
+
+    def _combined(self, scores: Column) -> Column:
+        if not self.calibrators:
+            return array_mean(scores)
+        sigmoids = array_literal(map(Sigmoid._asdict, self.calibrators), "struct<slope:double,shift:double>")
+        return array_mean(F.zip_with(scores, sigmoids, calibrated))

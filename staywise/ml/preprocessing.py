@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
@@ -12,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from staywise.functions.literals import aliased, labelled_values, quoted, sql_literal, struct_array
+from staywise.functions.literals import aliased, labelled_values, quoted, sql_list, sql_literal, struct_array
 from staywise.functions.parsing import as_number
 from staywise.operators.joins import lookup_join
 from staywise.operators.quantiles import exact_quantiles
@@ -58,7 +59,17 @@ class TextInput(NamedTuple):
 
     feature: str
     fill: str
-    categories: Sequence[str]
+    categories: Sequence[str] = ()
+
+    @property
+    def filled(self) -> str:
+        """SQL for the text, or the fill where it is null."""
+        return f"coalesce(string({quoted(self.feature)}), {sql_literal(self.fill)})"
+
+    @property
+    def term(self) -> str:
+        """SQL for the name of the indicator that the text would switch on."""
+        return f"{sql_literal(self.feature + '=')} || {self.filled}"
 
 
 @dataclass(frozen=True)
@@ -91,7 +102,7 @@ class FeatureEncoder:
         if not self.text:
             return rows.select(*keep, numbers)
 
-        present = F.expr(f"array({', '.join(_term_of(item.feature, item.fill) for item in self.text)})")
+        present = F.expr(f"array({', '.join(item.term for item in self.text)})")
         one_hot = CountVectorizerModel.from_vocabulary(self.terms[len(self.numeric) :], "_terms", "_indicators")
         parts = ["_numbers", "_indicators"] if self.numeric else ["_indicators"]
         encoded = one_hot.transform(rows.select(*keep, numbers, present.alias("_terms")))
@@ -99,6 +110,21 @@ class FeatureEncoder:
         assembler = VectorAssembler(inputCols=parts, outputCol="features")
         return assembler.transform(encoded).drop("_numbers", "_terms", "_indicators")
 
+    def compact_inputs(self, rows: DataFrame) -> dict[str, str]:
+        """The vector as one named SQL value per feature: its input, or its category's place from 1, 0 if unseen."""
+        values = [item.of(rows) for item in self.numeric]
+        values += [f"int(array_position(array({sql_list(item.categories)}), {item.filled}))" for item in self.text]
+        return {f"_input_{number}": value for number, value in enumerate(values)}
+
+    def dot_product(self, weights: Sequence[float]) -> str:
+        """SQL for the vector times the weights, in terms of the compact inputs."""
+        unused, parts = iter(weights), []
+        for _ in self.numeric:
+            parts.append(f"_input_{len(parts)} * {sql_literal(next(unused))}")
+        for item in self.text:
+            parts.append(f"get(array(0D, {sql_list(islice(unused, len(item.categories)))}), _input_{len(parts)})")
+        return " + ".join(parts) or "0D"
+
 
 @dataclass(frozen=True)
 class Preprocessing:
@@ -140,7 +166,7 @@ class Preprocessing:
         """One ``term`` and ``encoded_value`` per row and feature, leaving out text unseen in training."""
         numeric = self._numeric_inputs()
         cells = [{"term": sql_literal(item.feature), "encoded_value": item.of(rows)} for item in numeric]
-        cells += [{"term": _term_of(name, fill), "encoded_value": "1D"} for name, fill in self._text_fills().items()]
+        cells += [{"term": item.term, "encoded_value": "1D"} for item in self._text_inputs()]
         cells = struct_array(cells).cast("array<struct<term:string,encoded_value:double>>")
         known = self.categories.select(F.concat("feature", F.lit("="), "category").alias("term"))
         known = known.union(small_table(rows.sparkSession, [(item.feature,) for item in numeric], "term string"))
@@ -153,8 +179,8 @@ class Preprocessing:
         if len(pairs) > MAX_MODEL_CATEGORIES:
             raise ValueError(f"Text features have over {MAX_MODEL_CATEGORIES:,} values; is one of them an id?")
         text = [
-            TextInput(name, fill, [pair.category for pair in pairs if pair.feature == name])
-            for name, fill in self._text_fills().items()
+            item._replace(categories=[pair.category for pair in pairs if pair.feature == item.feature])
+            for item in self._text_inputs()
         ]
         return FeatureEncoder(self._numeric_inputs(), text)
 
@@ -162,12 +188,8 @@ class Preprocessing:
         known = [item for item in self.statistics if item.fill_number is not None]
         return [NumericInput(item.feature, item.fill_number, item.center, item.spread) for item in known]
 
-    def _text_fills(self) -> dict[str, str]:
-        return {item.feature: item.fill_text for item in self.statistics if item.fill_text is not None}
-
-
-def _term_of(feature: str, fill: str) -> str:
-    return f"{sql_literal(feature + '=')} || coalesce(string({quoted(feature)}), {sql_literal(fill)})"
+    def _text_inputs(self) -> list[TextInput]:
+        return [TextInput(item.feature, item.fill_text) for item in self.statistics if item.fill_text is not None]
 
 
 def _moments(numbers: DataFrame) -> dict[str, Row]:

@@ -14,7 +14,7 @@ from staywise.functions.literals import aliased, array_literal, quoted, sql_lite
 from staywise.ml.linear import LinearModel
 from staywise.ml.scorers import Scorer, typed_features
 from staywise.operators.ranking import settled, spread, summary_rank
-from staywise.operators.splits import SEED
+from staywise.operators.splits import SEED, sample_exactly
 
 ORDER_PAIRS = 8
 
@@ -65,7 +65,7 @@ def attribution_dependence(rows: DataFrame, model: LinearModel, features: Mappin
 def shapley_attributions(
     rows: DataFrame,
     scorer: Scorer,
-    backgrounds: Sequence[Mapping[str, Any]] = ({},),
+    backgrounds: Sequence[Mapping[str, Any]] = (),
     order_pairs: int = ORDER_PAIRS,
     seed: int = SEED,
 ) -> DataFrame:
@@ -73,7 +73,7 @@ def shapley_attributions(
 
     Features are switched one by one from a background customer's value to the row's own, in random
     orders that are each also walked in reverse, which cancels the error from pairwise interactions.
-    A background leaves a feature missing by not naming it, so the default is the model's own fills.
+    Without ``backgrounds``, one with every feature missing is used, which takes the model's own fills.
 
     All rows share the orders, so an attribution is a fixed weighted sum of the scores of a row's
     hybrids. Those are made, scored and summed within one task and never shuffled.
@@ -81,7 +81,7 @@ def shapley_attributions(
     features = list(scorer.feature_columns)
     typed = spread(rows.select("row_id", *typed_features(scorer, rows)), "row_id")
     hybrids = array_literal(
-        _hybrids(len(features), backgrounds, order_pairs, seed),
+        _hybrids(len(features), backgrounds or [{}], order_pairs, seed),
         f"struct<own:array<boolean>,weights:array<double>,background:struct<{typed.drop('row_id').schema.toDDL()}>>",
     )
     mixed = {
@@ -99,6 +99,11 @@ def shapley_attributions(
     )
 
 
+def sampled_backgrounds(rows: DataFrame, scorer: Scorer, count: int, seed: int = SEED) -> list[dict[str, Any]]:
+    """The features of a few random rows, to explain the others against."""
+    return [row.asDict() for row in sample_exactly(rows, count, seed).select(*typed_features(scorer, rows)).collect()]
+
+
 def rank_by_attribution(attributions: DataFrame, name: str) -> DataFrame:
     """Rank the terms or features in column ``name`` by their mean absolute attribution."""
     return (

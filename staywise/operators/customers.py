@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -81,6 +83,17 @@ _DERIVED = {
     "auto_pay": f"int(payment_method IN ({sql_list(AUTOMATIC_PAYMENTS)}))",
     "num_services": " + ".join(_RECODED[name] for name in ("phone_service", *ADD_ONS)),
 }
+# These are computed from recoded rows and the level of a ``high_charge``.
+_ENGINEERED = {
+    "tenure_bin": " + ".join(f"int(tenure > {end})" for end in TENURE_BIN_ENDS),
+    "high_charge_flag": "int(monthly_charges > high_charge)",
+    "contract_x_charge": "contract * monthly_charges",
+    "fiber_x_charge": "internet_service_fiber * monthly_charges",
+    "charges_per_tenure": "total_charges / (tenure + 1)",
+    "log_monthly_charges": "log1p(monthly_charges)",
+    "log_total_charges": "log1p(total_charges)",
+    "is_new_customer": f"int(tenure <= {NEW_CUSTOMER_MONTHS})",
+}
 
 
 def labelled(customers: DataFrame) -> DataFrame:
@@ -105,6 +118,11 @@ def predictor_names(cleaned: DataFrame) -> list[str]:
     return [name for name in cleaned.columns if name not in NON_FEATURES]
 
 
+def needs_cleaning(features: Iterable[str]) -> bool:
+    """Whether any of a model's features exists only in the cleaned table."""
+    return any(name in _DERIVED or name in _ENGINEERED for name in features)
+
+
 def malformed(customers: DataFrame) -> DataFrame:
     """The rows that break a rule, unchanged, with their ``broken_rules``.
 
@@ -140,17 +158,8 @@ def engineered(recoded_rows: DataFrame, high_charge: float | None = None) -> Dat
     """
     if high_charge is None:
         high_charge = high_charge_level(recoded_rows)
-    predictors = {
-        "tenure_bin": " + ".join(f"int(tenure > {end})" for end in TENURE_BIN_ENDS),
-        "high_charge_flag": f"int(monthly_charges > {sql_literal(high_charge)})",
-        "contract_x_charge": "contract * monthly_charges",
-        "fiber_x_charge": "internet_service_fiber * monthly_charges",
-        "charges_per_tenure": "total_charges / (tenure + 1)",
-        "log_monthly_charges": "log1p(monthly_charges)",
-        "log_total_charges": "log1p(total_charges)",
-        "is_new_customer": f"int(tenure <= {NEW_CUSTOMER_MONTHS})",
-    }
-    return recoded_rows.select("*", *aliased(predictors))
+    with_level = recoded_rows.withColumn("high_charge", F.lit(high_charge))
+    return with_level.select(*recoded_rows.columns, *aliased(_ENGINEERED))
 
 
 def check_model_ready(table: DataFrame) -> None:

@@ -21,6 +21,8 @@ from staywise.functions.literals import array_literal, double_array
 K = TypeVar("K", bound=Hashable)
 
 MAX_COLLECTED_VALUES = 20_000
+# One task merges the sketches of all the others, so their number must not grow with the table.
+MAX_SKETCHING_TASKS = 10_000
 
 _MARKS = 500
 _SKETCH_ACCURACY = 4 * _MARKS
@@ -54,7 +56,8 @@ def order_statistics(
     """
     if not columns:
         return {}
-    values = rows.selectExpr(f"posexplode(array({', '.join(columns.values())})) AS (column_no, value)").dropna()
+    cells = f"posexplode(array({', '.join(columns.values())})) AS (column_no, value)"
+    values = rows.coalesce(MAX_SKETCHING_TASKS).selectExpr(cells).dropna()
 
     counts = [0] * len(columns)
     wanted: dict[tuple[int, int], _Bracket] = {}

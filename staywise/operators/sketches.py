@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from staywise.functions.literals import aliased, double_array, labelled_values, sql_list, struct_array
 from staywise.functions.parsing import as_number
 from staywise.operators.joins import lookup_join
+from staywise.operators.quantiles import MAX_SKETCHING_TASKS
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -47,7 +48,8 @@ def approx_percentiles(rows: DataFrame, measures: Sequence[str], percents: Seque
         for name in measures
     )
     return (
-        rows.select(*aliased({name: as_number(rows, name) for name in measures}))
+        rows.coalesce(MAX_SKETCHING_TASKS)
+        .select(*aliased({name: as_number(rows, name) for name in measures}))
         .agg(summaries.alias("summaries"))
         .select(F.inline("summaries"))
         .selectExpr("*", "posexplode(found) AS (place, quantile_value)")
@@ -86,7 +88,7 @@ def _outcomes_per_cell(scores: DataFrame, by: Sequence[str], identity: str) -> D
     steps = 1 << _CUT_BITS
     fractions = double_array(step / steps for step in range(1, steps))
     sketch = F.percentile_approx("probability", fractions, _QUANTILE_ACCURACY)
-    cuts = scores.where("outcome = 1").groupBy(*by).agg(sketch.alias("cuts"))
+    cuts = scores.where("outcome = 1").coalesce(MAX_SKETCHING_TASKS).groupBy(*by).agg(sketch.alias("cuts"))
 
     located = lookup_join(scores, cuts, by, identity, "left").withColumn("passed", F.lit(0))
     # A binary search, unrolled so that it stays in generated code.

@@ -11,6 +11,7 @@ from staywise.functions.literals import aliased, labelled_values, quoted, sql_li
 from staywise.functions.probability import surprise
 from staywise.operators import bootstrap, customers, metrics, profiling, sketches, splits
 from staywise.operators.splits import SEED
+from staywise.plans.inputs import engineered_customers
 from staywise.registry.runs import RunLog
 from staywise.registry.store import load_model
 from staywise.sources.output import JobOutput
@@ -129,8 +130,10 @@ def score_density(spark: SparkSession, data: str, *, bins: int = 20) -> DataFram
 def train_test_loss(spark: SparkSession, data: str, *, registry: str | None = None) -> DataFrame:
     """Check the promoted model for overfitting by its log loss on the training and the holdout customers."""
     model = load_model(spark, registry or data).model
-    raw, holdout = read_tables(spark, data, CUSTOMERS, HOLDOUT_ROWS)
-    scored = splits.with_saved_split(model.transform(customers.labelled(raw)), holdout)
+    rows, holdout = read_tables(spark, data, CUSTOMERS, HOLDOUT_ROWS)
+    if customers.needs_cleaning(model.feature_columns):
+        rows = engineered_customers(spark, data)
+    scored = splits.with_saved_split(model.transform(customers.labelled(rows)), holdout)
     loss = surprise("if(label = 1, probability, 1 - probability)")
     figures = {"customers": "count(*)", "churn_rate": "avg(label)", "log_loss": f"avg({loss})"}
     sides = scored.groupBy("data_split").agg(*aliased(figures))

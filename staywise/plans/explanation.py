@@ -1,7 +1,7 @@
 """Jobs that explain a model on all the holdout customers.
 
 ``registry`` is where the model comes from: a registry folder, a ``model_versions`` table or one saved
-model. It defaults to ``data``.
+model. It defaults to ``data``. A model of the engineered predictors is explained in terms of those.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from staywise.ml.model import ChurnModel
 from staywise.ml.scorers import Scorer
 from staywise.operators import attributions, customers, what_if
 from staywise.operators.splits import SEED
-from staywise.plans.inputs import engineered_sides, engineered_training_set, raw_sides
+from staywise.plans.inputs import engineered_sides, engineered_training_set, sides_for
 from staywise.registry.store import load_model
 from staywise.sources.output import JobOutput
 from staywise.sources.schemas import CUSTOMERS
@@ -26,6 +26,7 @@ from staywise.sources.scratch import stage
 from staywise.sources.tables import read_unconverted
 
 CURVE_FEATURES = ("tenure", "monthly_charges")
+DEPENDENCE_FEATURES = (*CURVE_FEATURES, "contract")
 REPORTED_TERMS = 20
 
 # The model that tree attributions explain when they are given none.
@@ -49,7 +50,7 @@ def explain_model(
     if holdout:
         rows = read_unconverted(spark, holdout, CUSTOMERS, model.feature_columns)
     else:
-        rows = raw_sides(spark, data).holdout
+        rows = sides_for(model, spark, data).holdout
     ranking = attributions.rank_by_attribution(attributions.linear_attributions(rows, model), "term")
     ranking = job.write("term_importance", ranking)
     leading = ranking.orderBy("importance_rank").limit(REPORTED_TERMS).collect()
@@ -60,14 +61,14 @@ def explain_model(
 def linear_attributions(spark: SparkSession, data: str, *, registry: str | None = None) -> DataFrame:
     """Explain each customer's margin as additive contributions of the linear model's terms."""
     model = load_model(spark, registry or data).linear()
-    return attributions.linear_attributions(raw_sides(spark, data).holdout, model)
+    return attributions.linear_attributions(sides_for(model, spark, data).holdout, model)
 
 
 def attribution_dependence(spark: SparkSession, data: str, *, registry: str | None = None) -> DataFrame:
     """Pair tenure, monthly charges and contract with their attributions, to show how risk moves with each."""
     features = {"tenure": "double", "monthly_charges": "double", "contract": "string"}
     model = load_model(spark, registry or data).linear()
-    return attributions.attribution_dependence(raw_sides(spark, data).holdout, model, features)
+    return attributions.attribution_dependence(sides_for(model, spark, data).holdout, model, features)
 
 
 def shapley_attributions(
@@ -77,16 +78,20 @@ def shapley_attributions(
     *,
     registry: str | None = None,
     scorer: Scorer | None = None,
+    background_rows: int = 0,
     order_pairs: int = attributions.ORDER_PAIRS,
     seed: int = SEED,
 ) -> DataFrame:
     """Split each customer's probability among the features, treating the model as a black box.
 
+    Customers are compared with one who has the model's fills, or with ``background_rows`` sampled ones.
     Any ``scorer`` may stand in for the promoted model. The features' ranking is written too.
     """
     job = JobOutput(spark, output, "shapley_attributions")
-    rows, scorer = raw_sides(spark, data).holdout, scorer or load_model(spark, registry or data).model
-    shares = attributions.shapley_attributions(rows, scorer, order_pairs=order_pairs, seed=seed)
+    scorer = scorer or load_model(spark, registry or data).model
+    rows = sides_for(scorer, spark, data).holdout
+    backgrounds = attributions.sampled_backgrounds(rows, scorer, background_rows, seed) if background_rows else []
+    shares = attributions.shapley_attributions(rows, scorer, backgrounds, order_pairs, seed)
     shares = job.write("shapley_attributions", shares)
     job.write("feature_importance", attributions.rank_by_attribution(shares, "feature"))
     return shares
@@ -118,25 +123,22 @@ def ice_curves(
 ) -> DataFrame:
     """Trace how each customer's risk responds to tenure and to monthly charges, with the average curve."""
     model = load_model(spark, registry or data).model
-    return what_if.ice_curves(stage(raw_sides(spark, data).holdout), model, features)
+    return what_if.ice_curves(stage(sides_for(model, spark, data).holdout), model, features)
 
 
 def partial_dependence(
-    spark: SparkSession,
-    data: str,
-    *,
-    registry: str | None = None,
-    numeric: Sequence[str] = CURVE_FEATURES,
-    text: Sequence[str] = ("contract",),
+    spark: SparkSession, data: str, *, registry: str | None = None, features: Sequence[str] = DEPENDENCE_FEATURES
 ) -> DataFrame:
     """Give the mean predicted risk as tenure, monthly charges or contract is set to each value of a grid."""
     model = load_model(spark, registry or data).model
-    return what_if.partial_dependence(stage(raw_sides(spark, data).holdout), model, numeric, text)
+    rows = stage(sides_for(model, spark, data).holdout)
+    return what_if.partial_dependence(rows, model, *customers.feature_kinds(rows.select(*features)))
 
 
 def permutation_importance(
     spark: SparkSession, data: str, *, registry: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Measure how much ROC-AUC the model loses when one feature at a time is shuffled."""
-    rows = customers.labelled(raw_sides(spark, data).holdout)
-    return what_if.permutation_importance(rows, load_model(spark, registry or data).model, seed)
+    model = load_model(spark, registry or data).model
+    rows = customers.labelled(sides_for(model, spark, data).holdout)
+    return what_if.permutation_importance(rows, model, seed)

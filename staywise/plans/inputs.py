@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from staywise.ml.preprocessing import FeatureEncoder
+from staywise.ml.scorers import Scorer
 from staywise.ml.training import TrainingSet
 from staywise.operators import customers, splits
 from staywise.sources.schemas import CUSTOMERS, HOLDOUT_ROWS
@@ -39,6 +40,12 @@ def engineered_sides(spark: SparkSession, data: str) -> Sides:
     return Sides(*(rows.where(f"data_split = '{side}'").drop("data_split") for side in ("train", "test")))
 
 
+def sides_for(scorer: Scorer, spark: SparkSession, data: str) -> Sides:
+    """The customers in the form that a model learned from: cleaned if it needs engineered predictors, else raw."""
+    read_sides = engineered_sides if customers.needs_cleaning(scorer.feature_columns) else raw_sides
+    return read_sides(spark, data)
+
+
 def engineered_training_set(rows: DataFrame, folds: int = 1, seed: int = splits.SEED) -> TrainingSet:
     """Rows of the modelling table as a training set, in stratified folds if more than one is asked for."""
     encoder = FeatureEncoder.passthrough(customers.predictor_names(rows))

@@ -13,7 +13,7 @@ from staywise.operators.customers import FEATURES, NUMERIC_FEATURES, TEXT_FEATUR
 from staywise.operators.splits import FOLDS, SEED, TEST_SHARE
 from staywise.plans.inputs import raw_sides
 from staywise.sources.output import JobOutput
-from staywise.sources.schemas import CUSTOMERS
+from staywise.sources.schemas import CUSTOMERS, HOLDOUT_ROWS
 from staywise.sources.scratch import stage
 from staywise.sources.tables import read_table
 
@@ -21,10 +21,14 @@ from staywise.sources.tables import read_table
 def stratified_holdout(
     spark: SparkSession, data: str, output: str | None = None, *, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """Write a repeatable train and test split that takes exactly the same share of each class."""
+    """Write a repeatable train and test split that takes exactly the same share of each class.
+
+    The test rows' ids are also written as ``holdout_rows``, the table that later jobs read the split from.
+    """
     job = JobOutput(spark, output, "stratified_holdout")
     rows = labelled(read_table(spark, data, CUSTOMERS, required=["churn"])).select("row_id", "label")
     split = job.write("data_split", splits.with_split(rows, test_share, folds=1, seed=seed).drop("fold"))
+    job.write(HOLDOUT_ROWS.name, split.where("data_split = 'test'").select("row_id"))
     sides = split.groupBy("data_split").agg(F.count("*"), F.avg("label")).collect()
     job.report("split_summary", **{side: {"rows": count, "churn_rate": rate} for side, count, rate in sides})
     return split

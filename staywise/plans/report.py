@@ -14,7 +14,7 @@ from staywise.operators import attributions, customers, metrics, profiling, targ
 from staywise.operators.targeting import Economics
 from staywise.plans import customers as export
 from staywise.plans.explanation import CURVE_FEATURES
-from staywise.plans.inputs import raw_sides
+from staywise.plans.inputs import sides_for
 from staywise.registry.store import load_model
 from staywise.session import concurrently
 from staywise.sources.output import JobOutput
@@ -40,7 +40,7 @@ def decision_report(
     """
     job = JobOutput(spark, output, "decision_report")
     promoted = load_model(spark, registry or data)
-    holdout = stage(raw_sides(spark, data).holdout)
+    holdout = stage(sides_for(promoted.model, spark, data).holdout)
     outcome = F.expr(churn_label("churn")).alias("outcome")
     scored = promoted.model.transform(holdout)
     scores = stage(scored.select("row_id", F.lit(promoted.version).alias("model_version"), "probability", outcome))

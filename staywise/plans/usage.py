@@ -27,21 +27,28 @@ def usage_features(spark: SparkSession, data: str) -> DataFrame:
 
 
 def usage_feature_upsert(
-    spark: SparkSession, data: str, output: str | None = None, *, update_from: dt.date = dt.date(2017, 2, 1)
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    *,
+    update_from: dt.date = dt.date(2017, 2, 1),
+    delivery: str | None = None,
 ) -> DataFrame:
-    """Merge the logs loaded from ``update_from`` on into the stored listening features.
+    """Merge new listening logs, late rows included, into the stored features without reading the old logs.
 
-    If nothing is stored yet, the table is first built from the logs loaded before that day (UTC). The
-    merge reads only the stored table and the new rows. An update is known by its first day, so
-    applying it again changes nothing, and a stop halfway leaves the earlier table as it was.
+    The logs loaded before ``update_from`` (UTC) build the table, and all others are then merged into it.
+    Later periods come in a table of their own: given a ``delivery`` name, all of ``data`` is merged.
+    Repeating a merge changes nothing, and a stop halfway leaves the earlier table as it was.
     """
     job = JobOutput(spark, output, "usage_feature_upsert")
     logs = read_table(spark, data, USER_LOGS)
-    table = FeatureTable(TableStore(spark, job.path("usage_features")), USAGE_ACTIVITY)
-    loaded_at, start = F.col("loaded_at"), dt.datetime.combine(update_from, dt.time(), dt.timezone.utc)
-    if not table.store.has_table("features"):
-        table.merge(logs.where(loaded_at < start), f"loaded before {update_from}")
-    table.merge(logs.where((loaded_at >= start) | loaded_at.isNull()), f"loaded from {update_from}")
+    table = FeatureTable(TableStore(spark, job.path(job.name)), USAGE_ACTIVITY)
+    if delivery:
+        table.merge(logs, f"delivery {delivery}")
+    else:
+        loaded_at, start = F.col("loaded_at"), dt.datetime.combine(update_from, dt.time(), dt.UTC)
+        table.merge(logs.where(loaded_at < start), "history")
+        table.merge(logs.where((loaded_at >= start) | loaded_at.isNull()), "first update")
     return table.features_with_changes()
 
 
@@ -53,7 +60,7 @@ def usage_file_ingest(spark: SparkSession, data: str, output: str | None = None)
     ``folders_without_logs``. Only files not read before are parsed, so a rerun adds no rows.
     """
     job = JobOutput(spark, output, "usage_file_ingest")
-    store = TableStore(spark, job.path("usage_rows"))
+    store = TableStore(spark, job.path(job.name))
     delivered = read_table(spark, data, LOG_FILES)
     choices = deliveries.chosen_files(delivered)
     chosen = deliveries.with_header_places(deliveries.preferred_files(delivered))

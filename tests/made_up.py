@@ -20,7 +20,7 @@ RECORD = {"tenure": 3, "total_charges": "12.5", "contract": "One year", "partner
 
 
 def at(*parts):
-    return dt.datetime(*parts, tzinfo=dt.timezone.utc)
+    return dt.datetime(*parts, tzinfo=dt.UTC)
 
 
 def payload(*records):

@@ -65,6 +65,7 @@ def test_the_holdout_takes_an_exact_and_unbiased_share_of_each_class(spark, samp
         assert in_class.sum() == round(0.2 * len(in_class))
     assert np.abs(is_test.rolling(500).mean() - 0.2).max() < 2 / np.sqrt(500)
     assert read_report(tmp_path, "split_summary")["test"]["rows"] == is_test.sum()
+    assert sorted(read_input(tmp_path, HOLDOUT_ROWS).row_id) == list(split.row_id[is_test])
 
 
 def test_folds_share_each_class_evenly_and_leave_out_the_holdout(spark, sample_data):

@@ -10,7 +10,7 @@ import pytest
 from staywise.ml.scorers import FunctionScorer, typed_features
 from staywise.operators import attributions, what_if
 from staywise.operators.customers import labelled
-from staywise.plans import explanation, report
+from staywise.plans import classifiers, evaluation, explanation, report
 from staywise.plans.inputs import raw_sides
 from staywise.registry.store import load_model
 from tests.helpers import read_output, read_report, roc_auc, sigmoid, to_pandas
@@ -92,6 +92,21 @@ def test_any_function_can_be_traced_along_a_grid(spark):
     np.testing.assert_allclose(curves.mean_probability, curves.grid_value * 50 / 101 / 1000)
 
 
+def test_a_saved_forest_is_explained_on_the_engineered_predictors(spark, tiny_data, tmp_path):
+    scored = to_pandas(classifiers.random_forest_scores(spark, tiny_data, tmp_path, trees=5), "row_id")
+    saved = {"registry": tmp_path / "model"}
+
+    shares = to_pandas(explanation.shapley_attributions(spark, tiny_data, background_rows=2, order_pairs=2, **saved))
+    per_customer = shares.groupby("row_id")
+    assert set(per_customer.size()) == {32}
+    explained = per_customer.attribution.sum() + per_customer.base_probability.first()
+    np.testing.assert_allclose(explained, scored.probability, atol=1e-9)
+
+    contracts = explanation.partial_dependence(spark, tiny_data, features=["contract"], **saved)
+    assert list(to_pandas(contracts, "grid_no").grid_number) == [0, 1, 2]
+    assert to_pandas(evaluation.train_test_loss(spark, tiny_data, **saved), "data_split").customers[0] == len(scored)
+
+
 def test_tree_attributions_are_the_exact_shapley_values(spark, tiny_data, tmp_path):
     result = to_pandas(explanation.tree_attributions(spark, tiny_data, tmp_path))
     wide = result.pivot(index="row_id", columns="predictor")

@@ -7,9 +7,10 @@ from staywise.ml.model import ChurnModel
 from staywise.plans import classifiers, evaluation, explanation, governance, scoring, targeting, training
 from staywise.plans.inputs import engineered_sides
 from staywise.sources.schemas import CHURN_LABELS, CUSTOMERS, HOLDOUT_ROWS, PAYMENTS, SCORE_REQUESTS
+from staywise.sources.tables import read_table
 from staywise.streaming.requests import score_request_stream
 from tests import made_up
-from tests.helpers import brier_score, read_input, read_output, read_report, roc_auc, to_pandas, write_tables
+from tests.helpers import brier_score, plan_of, read_input, read_output, read_report, roc_auc, to_pandas, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +49,22 @@ def test_the_promoted_model_repeats_the_training_scores(spark, trained, sample_d
     assert list(rescored.predicted_churn_probability[scored.row_id]) == list(scored.probability)
 
 
+def test_scoring_in_the_scan_equals_scoring_the_training_vectors(spark, trained, awkward_data):
+    model, rows = ChurnModel.load(spark, trained[1] / "model"), read_table(spark, awkward_data, CUSTOMERS)
+    from_vectors = to_pandas(model.score_encoded(model.encoder.transform(rows, "row_id")), "row_id")
+    np.testing.assert_allclose(to_pandas(model.transform(rows), "row_id").probability, from_vectors.probability)
+    assert "Python" not in plan_of(model.transform(rows))
+
+
+def test_a_feature_with_very_many_values_is_learned_from_sparse_vectors(spark, tmp_path):
+    rows = [
+        made_up.customer(row_id, churn="No" if row_id % 4 else "Yes", tenure=row_id % 4, gender=f"junk {row_id}")
+        for row_id in range(1500)
+    ]
+    scored = to_pandas(training.train_calibrated_model(spark, write_tables(tmp_path, {CUSTOMERS: rows})))
+    assert (scored.predicted_churn == scored.label).all()
+
+
 def test_the_promoted_model_serves_requests_like_batches(spark, trained, tmp_path):
     customers = [made_up.customer(0), made_up.customer(1, tenure=None, contract="Weekly")]
     request = {"request_id": 1, "received_at": made_up.at(2017, 3, 1), "payload": made_up.payload(*customers)}
@@ -63,8 +80,8 @@ def test_the_output_folder_feeds_evaluation_targeting_and_explanation(spark, tra
     assert evaluation.calibration_report(spark, output).first().roc_auc == pytest.approx(reported)
     assert governance.run_leaderboard(spark, output).first().test_roc_auc == pytest.approx(reported)
     assert targeting.retention_targeting(spark, output).first().targeted == test_rows // 5
-    drivers = explanation.explain_model(spark, output / "model", holdout=output / "test_rows.parquet")
-    assert drivers.where("term = 'tenure'").first().customers == test_rows
+    ranking = explanation.explain_model(spark, output / "model", holdout=output / "test_rows.parquet")
+    assert ranking.where("term = 'tenure'").first().customers == test_rows
 
 
 def test_the_subscriber_model_learns_from_raw_events(spark, sample_data, tmp_path):
