@@ -18,6 +18,7 @@ from staywise.ml.calibration import Sigmoid
 from staywise.ml.linear import CategoryTerm, LinearModel, NumericTerm
 from staywise.ml.preprocessing import FeatureEncoder, NumericInput, TextInput
 from staywise.ml.training import LinearMember, Member, PipelineMember, with_member_scores
+from staywise.operators.execution import with_own_step
 from staywise.session import concurrently
 from staywise.sources import files
 from staywise.sources.tables import require_columns
@@ -60,10 +61,7 @@ class ChurnModel:
         require_columns(rows, self.feature_columns, "The table to score")
         is_linear = all(isinstance(member, LinearMember) for member in self.members)
         if is_linear and len(self.encoder.terms) <= _MAX_INLINE_TERMS:
-            inputs = self.encoder.compact_inputs(rows)
-            margins = [F.expr(self.encoder.dot_product(member.weights)) + member.intercept for member in self.members]
-            scored = rows.select("*", *aliased(inputs)).withColumn(output, self._combined(F.array(*margins)))
-            return scored.drop(*inputs)
+            return self._transform_inline(rows, output)
         # Packed away, the rows' own columns cannot clash with those that the members add.
         scored = self.score_encoded(self.encoder.transform(rows, F.struct("*").alias("row")))
         return scored.select(F.col("row").withField(output, F.col("probability")).alias("row")).select("row.*")
@@ -125,6 +123,15 @@ class ChurnModel:
         members = [loaded(member) for member in description["members"]]
         return cls(encoder, members, [Sigmoid(**item) for item in description["calibrators"]], description["metadata"])
 
+    def _transform_inline(self, rows: DataFrame, output: str) -> DataFrame:
+        inputs = self.encoder.compact_inputs(rows)
+        scored, margins = rows.select("*", *aliased(inputs)), []
+        for number, member in enumerate(self.members):
+            margins.append(f"_margin_{number}")
+            margin = F.expr(self.encoder.dot_product(member.weights)) + member.intercept
+            scored = with_own_step(scored, margins[-1], margin)
+        return scored.withColumn(output, self._combined(F.array(*margins))).drop(*inputs, *margins)
+
     def _combined(self, scores: Column) -> Column:
         if not self.calibrators:
             return array_mean(scores)

@@ -20,8 +20,9 @@ from staywise.ml.preprocessing import FeatureEncoder
 from staywise.operators.splits import balanced_weights, class_weight
 from staywise.sources.scratch import checkpoint
 
-_SMALLEST_PARTITION_ROWS = 1_000
-_LARGEST_PARTITION_ROWS = 500_000
+_SMALL_PARTITION_ROWS = 2_000
+_MAX_SMALL_PARTITIONS = 8
+_FULL_PARTITION_ROWS = 150_000
 
 
 class Fit(NamedTuple):
@@ -125,11 +126,8 @@ def with_member_scores(rows: DataFrame, members: Sequence[Member]) -> DataFrame:
 
 
 def _partition_count(rows: int) -> int:
-    """A power of two that grows with the root of the rows until partitions are full, and then with the rows.
-
-    Iterative learners pay for every task in every pass, so small tables must not be cut finely.
-    """
-    wanted = max(math.sqrt(rows / _SMALLEST_PARTITION_ROWS), rows / _LARGEST_PARTITION_ROWS, 1)
+    """Iterative learners pay for every task in every pass, so a few partitions fill up before there are more."""
+    wanted = max(min(rows / _SMALL_PARTITION_ROWS, _MAX_SMALL_PARTITIONS), rows / _FULL_PARTITION_ROWS, 1)
     return 2 ** math.ceil(math.log2(wanted))
 
 

@@ -24,7 +24,7 @@ from staywise.functions.probability import sigmoid
 from staywise.ml.model import ChurnModel
 from staywise.ml.passes import as_lists, as_matrix
 from staywise.ml.training import PipelineMember
-from staywise.operators.ranking import spread
+from staywise.operators.execution import spread
 from staywise.sources import files
 from staywise.sources.scratch import staging_path
 

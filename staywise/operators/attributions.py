@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from staywise.functions.literals import aliased, array_literal, quoted, sql_literal
 from staywise.ml.linear import LinearModel
 from staywise.ml.scorers import Scorer, typed_features
-from staywise.operators.ranking import settled, spread, summary_rank
+from staywise.operators.execution import spread
+from staywise.operators.ranking import settled, summary_rank
 from staywise.operators.splits import SEED, sample_exactly
 
 ORDER_PAIRS = 8

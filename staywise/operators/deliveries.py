@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from staywise.functions.literals import aliased, sql_list, sql_literal
 from staywise.functions.parsing import day_code, eight_digits, number_text, trimmed
+from staywise.operators.execution import with_own_step
 from staywise.sources.schemas import USAGE_MEASURES
 
 VERSIONED_FILE = "user_logs_v2.csv"
@@ -50,8 +51,7 @@ def with_header_places(deliveries: DataFrame) -> DataFrame:
     names = f"transform({_fields(first_line)}, name -> {trimmed('name')})"
     absent = f"filter(array({sql_list(REQUIRED_HEADER)}), (name, number) -> places[number] IS NULL)"
     return (
-        # Exploding one element keeps later filters from repeating the parse for every field.
-        deliveries.selectExpr("*", f"explode(array({names})) AS header")
+        with_own_step(deliveries, "header", F.expr(names))
         .selectExpr("*", f"array({', '.join(map(place, REQUIRED_HEADER))}) AS places")
         .selectExpr("*", f"array_sort({absent}) AS absent_columns")
         .drop("header")

@@ -71,10 +71,3 @@ def summary_rank(*order: Column | str) -> Column:
 def settled(score: Column | str) -> Column:
     """A score to 12 decimals, so that the order in which floats were added cannot break a tie."""
     return F.round(score, 12)
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows over all cores before a step that multiplies them, which their bytes do not foretell."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)

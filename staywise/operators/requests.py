@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType, VariantType
 
@@ -12,6 +12,7 @@ from staywise.functions.literals import aliased, quoted, sql_list, sql_literal,
 from staywise.functions.parsing import number_text, utc_month
 from staywise.ml.linear import LinearModel
 from staywise.ml.scorers import Model, unknown_category
+from staywise.operators.execution import with_own_step
 
 MAX_RECORDS = 10_000
 
@@ -45,7 +46,7 @@ def check_requests(requests: DataFrame, model: Model) -> DataFrame:
         "record_count": "array_size(records)",
         "missing_features": f"array_compact(cast(array({absent}) AS array<string>))",
     }
-    return _computed_once(_with_records(requests, model).select("*", *aliased(findings)), "status", F.expr(status))
+    return with_own_step(_with_records(requests, model).select("*", *aliased(findings)), "status", F.expr(status))
 
 
 def accepted_records(checked: DataFrame, model: Model) -> DataFrame:
@@ -103,17 +104,12 @@ def _with_records(requests: DataFrame, model: Model) -> DataFrame:
     record = StructType([StructField(name, VariantType()) for name in model.feature_columns])
     document = StructType([StructField("records", ArrayType(record)), StructField("_payload_hash", LongType())])
     wrapped = F.expr("""concat('[', payload, ',{"_payload_hash":', string(xxhash64(payload)), '}]')""")
-    parsed = _computed_once(requests, "parsed", F.from_json(wrapped, ArrayType(document), _STRICT_JSON))
+    parsed = with_own_step(requests, "parsed", F.from_json(wrapped, ArrayType(document), _STRICT_JSON))
 
     records = "get(parsed, 0).records"
     is_whole = f"get(parsed, 1)._payload_hash = xxhash64(payload) AND forall({records}, record -> record IS NOT NULL)"
     return parsed.selectExpr("*", f"CASE WHEN {is_whole} THEN {records} END AS records").drop("parsed")
 
 
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column behind a generator, so that filters on it cannot be rewritten to repeat it."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def _as_text(feature: str) -> str:
     return f"try_cast(record.{quoted(feature)} AS string)"

@@ -16,8 +16,9 @@ from staywise.functions.parsing import as_number
 from staywise.ml.linear import LinearModel
 from staywise.ml.scorers import Model, Scorer, typed_features, unknown_category
 from staywise.operators import metrics
+from staywise.operators.execution import spread
 from staywise.operators.quantiles import exact_quantiles
-from staywise.operators.ranking import running_totals, spread, summary_rank
+from staywise.operators.ranking import running_totals, summary_rank
 from staywise.operators.splits import SEED, shuffle_key
 from staywise.session import concurrently
 from staywise.sources.tables import small_table
