@@ -21,7 +21,6 @@ from staywise.operators.splits import balanced_weights, class_weight
 from staywise.sources.scratch import checkpoint
 
 _SMALL_PARTITION_ROWS = 2_000
-_MAX_SMALL_PARTITIONS = 8
 _FULL_PARTITION_ROWS = 150_000
 
 
@@ -40,30 +39,30 @@ class TrainingSet:
     encoder: FeatureEncoder
     folds: int
     sizes: Mapping[tuple[int, int], int]
+    partitions: int
 
     @classmethod
-    def of(cls, rows: DataFrame, encoder: FeatureEncoder, label: str = "label", folds: int = 1) -> TrainingSet:
+    def of(
+        cls, rows: DataFrame, encoder: FeatureEncoder, label: str = "label", folds: int = 1, small_partitions: int = 8
+    ) -> TrainingSet:
         """Encode labelled rows, which need a ``fold`` column if there is more than one fold.
 
         The layout depends on the rows alone, so seeded learners repeat on any cluster and any files.
+        They pay for every task in every pass, so there are more than ``small_partitions`` only once those
+        are full. The more fits run side by side, the fewer each needs.
         """
         keys = ["row_id", F.col(label).alias("label"), F.col("fold") if folds > 1 else F.lit(0).alias("fold")]
         counts = rows.select(*keys).groupBy("fold", "label").count()
         sizes = {(fold, outcome): count for fold, outcome, count in counts.collect()}
-        partitions = _partition_count(sum(sizes.values()))
+        partitions = _partition_count(sum(sizes.values()), small_partitions)
         encoded = encoder.transform(rows, *keys).repartition(partitions, "row_id").sortWithinPartitions("row_id")
-        return cls(checkpoint(encoded), encoder, folds, sizes)
+        return cls(checkpoint(encoded), encoder, folds, sizes, partitions)
 
     @property
     def width(self) -> int:
         """The length of the feature vector."""
         return len(self.encoder.terms)
 
-    @property
-    def partitions(self) -> int:
-        """The number of partitions that the rows lie in."""
-        return _partition_count(self.size)
-
     @property
     def size(self) -> int:
         """The number of rows."""
@@ -74,6 +73,10 @@ class TrainingSet:
         kept = [fold for fold in range(self.folds) if fold not in left_out]
         return {label: sum(self.sizes.get((fold, label), 0) for fold in kept) for label in (0, 1)}
 
+    def has_both_classes(self, left_out: frozenset[int] = frozenset()) -> bool:
+        """Whether there is anything to learn from the rows outside the given folds."""
+        return all(self.class_sizes(left_out).values())
+
     def only(self, fold: int) -> DataFrame:
         """The rows of one fold."""
         return self.rows.where(f"fold = {fold:d}")
@@ -125,9 +128,8 @@ def with_member_scores(rows: DataFrame, members: Sequence[Member]) -> DataFrame:
     return rows.select(*kept, F.array(*scores).alias("scores"))
 
 
-def _partition_count(rows: int) -> int:
-    """Iterative learners pay for every task in every pass, so a few partitions fill up before there are more."""
-    wanted = max(min(rows / _SMALL_PARTITION_ROWS, _MAX_SMALL_PARTITIONS), rows / _FULL_PARTITION_ROWS, 1)
+def _partition_count(rows: int, small_partitions: int) -> int:
+    wanted = max(min(rows / _SMALL_PARTITION_ROWS, small_partitions), rows / _FULL_PARTITION_ROWS, 1)
     return 2 ** math.ceil(math.log2(wanted))
 
 

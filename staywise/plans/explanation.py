@@ -23,7 +23,7 @@ from staywise.registry.store import load_model
 from staywise.sources.output import JobOutput
 from staywise.sources.schemas import CUSTOMERS
 from staywise.sources.scratch import stage
-from staywise.sources.tables import read_unconverted
+from staywise.sources.tables import read_unconverted, small_table
 
 CURVE_FEATURES = ("tenure", "monthly_charges")
 DEPENDENCE_FEATURES = (*CURVE_FEATURES, "contract")
@@ -31,6 +31,10 @@ REPORTED_TERMS = 20
 
 # The model that tree attributions explain when they are given none.
 _COMPACT_TREES = {"trees": 40, "learning_rate": 0.1, "max_depth": 3, "min_leaf_weight": 10}
+_TREE_ATTRIBUTIONS = (
+    "row_id bigint, predictor string, predictor_value double, attribution double, margin double, "
+    "base_margin double, probability double, mean_abs_attribution double, importance_rank int"
+)
 
 
 def explain_model(
@@ -102,14 +106,18 @@ def tree_attributions(
 ) -> DataFrame:
     """Give exact Shapley attributions of boosted trees per customer and predictor, with each predictor's rank.
 
-    ``model`` is the folder of a saved boosted-tree model. Without it a compact one is trained and saved.
+    ``model`` is the folder of a saved boosted-tree model. Without it a compact one is trained and saved;
+    training rows that lack a class grow no trees, and then the result is empty.
     """
     job = JobOutput(spark, output, "tree_attributions")
-    training, holdout = engineered_sides(spark, data)
+    rows, holdout = engineered_sides(spark, data)
     if model:
         boosted = ChurnModel.load(spark, model)
     else:
-        boosted = validation.fit_on_all(engineered_training_set(training), BOOSTED_TREES, _COMPACT_TREES, seed)
+        training = engineered_training_set(rows)
+        if not training.has_both_classes():
+            return small_table(spark, [], _TREE_ATTRIBUTIONS)
+        boosted = validation.fit_on_all(training, BOOSTED_TREES, _COMPACT_TREES, seed)
         boosted.save(spark, job.path("model"))
     shares = job.write("tree_attributions", trees.tree_attributions(holdout, boosted))
     ranking = job.write("predictor_importance", attributions.rank_by_attribution(shares, "predictor"))

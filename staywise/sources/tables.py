@@ -107,13 +107,15 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: s
 
 def _read_csv(spark: SparkSession, path: str, source: Source) -> DataFrame:
     """Declared columns arrive as text, to be converted leniently; only the others are inferred."""
-    as_text = spark.read.options(**CSV_OPTIONS).csv(path)
+    # A folder whose files have different headers must fail rather than be read by position.
+    options = {**CSV_OPTIONS, "enforceSchema": "false"}
+    as_text = spark.read.options(**options).csv(path)
     is_declared = [name in source.columns for name in _declared_names(as_text.columns, source)]
     if all(is_declared) or not source.infer_undeclared:
         return as_text
-    inferred = spark.read.options(**CSV_OPTIONS).csv(path, inferSchema=True).schema
+    inferred = spark.read.options(**options).csv(path, inferSchema=True).schema
     fields = [text if keep else guess for keep, text, guess in zip(is_declared, as_text.schema, inferred)]
-    return spark.read.options(**CSV_OPTIONS).csv(path, schema=StructType(fields))
+    return spark.read.options(**options).csv(path, schema=StructType(fields))
 
 
 def _with_row_ids(rows: DataFrame) -> DataFrame:

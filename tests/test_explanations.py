@@ -144,7 +144,9 @@ def test_permutation_importance_is_near_the_mean_over_shuffles(spark, sample_dat
     assert result.sort_values("importance_rank").auc_drop.is_monotonic_decreasing
 
 
-@pytest.mark.parametrize("job", [explanation.permutation_importance, explanation.shapley_attributions])
+@pytest.mark.parametrize(
+    "job", [explanation.permutation_importance, explanation.shapley_attributions, explanation.tree_attributions]
+)
 def test_no_customers_give_no_explanations(spark, empty_data, job):
     assert job(spark, empty_data).isEmpty()
 

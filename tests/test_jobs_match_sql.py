@@ -26,8 +26,10 @@ from staywise.plans import (
     usage,
     usage_sql,
 )
+from staywise.sources.schemas import MODEL_VERSIONS
 from staywise.streaming import features, monitoring, monitoring_sql, requests, requests_sql
-from tests.helpers import assert_same_table, run_sql
+from tests import made_up
+from tests.helpers import assert_same_table, run_sql, write_tables
 
 SQL_OF_JOB = {
     subscribers.subscriber_features: subscribers_sql.SUBSCRIBER_FEATURES,
@@ -108,3 +110,13 @@ def running_jobs(request, spark):
 def test_job_matches_its_sql(running_jobs, job):
     data, results = running_jobs
     assert_same_table(results[job].result(), run_sql(data, SQL_OF_JOB[job]))
+
+
+@pytest.mark.parametrize("kept", ["numeric_terms", "category_terms"])
+def test_a_model_with_one_kind_of_term_serves_too(spark, tmp_path, kept):
+    model = made_up.model_version("churn-risk", "1", ("production", 1))
+    columns = sorted({term["feature"] for term in model[kept]})
+    model |= {"numeric_terms": [], "category_terms": [], kept: model[kept], "feature_columns": columns}
+    data = write_tables(tmp_path, made_up.awkward_tables() | {MODEL_VERSIONS: [model]})
+    for job in (scoring.batch_score, scoring.input_drift, explanation.ice_curves):
+        assert_same_table(job(spark, data).toArrow(), run_sql(data, SQL_OF_JOB[job]))

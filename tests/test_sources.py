@@ -47,6 +47,15 @@ def test_an_older_name_counts_only_without_the_current_one(spark, tmp_path):
     assert read_table(spark, tmp_path / "older.csv", USER_LOGS, required=[]).first().num_unq == 1
 
 
+def test_csv_parts_with_different_headers_are_not_mixed_up(spark, tmp_path):
+    folder = tmp_path / "user_logs.csv"
+    folder.mkdir()
+    (folder / "1.csv").write_text("num_25,num_50\n1,2\n")
+    (folder / "2.csv").write_text("num_50,num_25\n2,1\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_table(spark, folder, USER_LOGS, required=[]).collect()
+
+
 def test_writing_replaces_its_own_table_and_nothing_else(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     job = JobOutput(spark, tmp_path, "job")
