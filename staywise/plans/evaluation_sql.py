@@ -25,6 +25,8 @@ _BRIER = "avg((probability - outcome) ** 2)"
 _LOG_LOSS = """-avg(ln(least(greatest(
     CASE outcome WHEN 1 THEN probability ELSE 1 - probability END, pow(2, -52)), 1 - pow(2, -52))))"""
 
+THRESHOLD_FREE = f"{_ROC_AUC} AS roc_auc, {PR_AUC} AS pr_auc, {_BRIER} AS brier_score, {_LOG_LOSS} AS log_loss"
+
 # Aggregates over scored rows that have a threshold_percent, and the rates that follow from them.
 CONFUSION = """
     count(*) FILTER (probability >= threshold_percent / 100 AND outcome = 1) AS tp,
@@ -59,8 +61,7 @@ FROM tested JOIN edged USING (model_name) GROUP BY ALL"""
 
 EVALUATION_REPORT = f"""
 WITH {_RANKED_TESTS}
-SELECT model_name, threshold_percent, {CONFUSION}, {RATES},
-    {_ROC_AUC} AS roc_auc, {PR_AUC} AS pr_auc, {_BRIER} AS brier_score, {_LOG_LOSS} AS log_loss
+SELECT model_name, threshold_percent, {CONFUSION}, {RATES}, {THRESHOLD_FREE}
 FROM (SELECT *, unnest([30, 50, 60]) AS threshold_percent FROM ranked) GROUP BY model_name, threshold_percent"""
 
 _POINTS = f"""{_RANKED_TESTS},

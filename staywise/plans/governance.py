@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from itertools import starmap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.ml.model import ChurnModel
+from staywise.operators import metrics
+from staywise.operators.customers import labelled
+from staywise.plans.inputs import sides_for
 from staywise.registry import runs, versions
-from staywise.registry.store import ModelRegistry, read_promotions
-from staywise.registry.versions import CHAMPION, MODEL_NAME, PRODUCTION
+from staywise.registry.store import ModelRegistry, PromotedModel, load_staged_models, read_promotions
+from staywise.registry.versions import CHAMPION, MODEL_NAME, PRODUCTION, STAGING
 from staywise.sources.output import JobOutput
-from staywise.sources.schemas import MODEL_VERSIONS, REGISTRY_REQUESTS, RUN_RECORDS
+from staywise.sources.schemas import MODEL_SCORES, MODEL_VERSIONS, REGISTRY_REQUESTS, RUN_RECORDS
 from staywise.sources.tables import read_table, read_tables
 
 
@@ -73,6 +80,33 @@ def resolve_stages(
     return pointers
 
 
+def stage_comparison(
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    *,
+    registry: str | None = None,
+    model_name: str = MODEL_NAME,
+    stages: Sequence[str] = (PRODUCTION, STAGING, CHAMPION),
+) -> DataFrame:
+    """Before a promotion, test the version in each stage on the labelled holdout.
+
+    The scores are written as ``model_scores`` with the stage as the model's name, so the evaluation and
+    targeting jobs can compare the stages too.
+    """
+    job = JobOutput(spark, output, "stage_comparison")
+
+    def scores_of(stage: str, promoted: PromotedModel) -> DataFrame:
+        scored = promoted.model.transform(labelled(sides_for(promoted.model, spark, data).holdout))
+        return metrics.as_test_scores(scored, stage, "label").withColumn("model_version", F.lit(promoted.version))
+
+    staged = load_staged_models(spark, registry or data, model_name, stages)
+    scores = job.write(MODEL_SCORES.name, reduce(DataFrame.union, starmap(scores_of, staged.items())))
+    by = ["stage", "model_version"]
+    curve = metrics.score_curve(scores.withColumnRenamed("model_name", "stage"), by)
+    return metrics.summarize(curve, by, {"customers": metrics.CUSTOMERS, **metrics.THRESHOLD_FREE})
+
+
 def champion_alias(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Point each model's champion stage at its highest numbered version, in a written copy of the registry."""
     job = JobOutput(spark, output, "champion_alias")

@@ -1,6 +1,7 @@
 """The registry and tracking-log jobs' results in DuckDB SQL."""
 
-from staywise.plans.inputs_sql import each, number
+from staywise.plans.evaluation_sql import THRESHOLD_FREE, ranked
+from staywise.plans.inputs_sql import SCORED_CUSTOMERS, each, number
 
 REQUEST_OUTCOMES = """
 WITH checked AS (
@@ -71,3 +72,16 @@ SELECT *, printf('%.3f +/- %.3f', validation_pr_auc_mean, validation_pr_auc_std)
         AS run_rank,
     run_rank = 1 AND validation_pr_auc_mean IS NOT NULL AS is_champion
 FROM runs"""
+
+_SCORED_BY_STAGE = SCORED_CUSTOMERS.replace("'production'", "'@'")
+
+STAGE_COMPARISON = each(
+    f"""(
+WITH {_SCORED_BY_STAGE},
+tested AS (SELECT '@' AS stage, probability, label AS outcome FROM scored WHERE held_out AND label IS NOT NULL)
+SELECT stage, (SELECT model_version FROM live) AS model_version, count(*) AS customers, {THRESHOLD_FREE}
+FROM {ranked("tested", "stage")} GROUP BY stage
+)""",
+    ("production", "staging", "champion"),
+    " UNION ALL ",
+)

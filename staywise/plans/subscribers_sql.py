@@ -42,6 +42,15 @@ SELECT msno, count(*) AS chunks, {each("sum(@)::BIGINT AS @", ("transaction_coun
     {each("max(@) AS @", ("last_transaction_date", "latest_membership_expire_date"))}
 FROM per_chunk GROUP BY msno"""
 
+CHUNKING_IMPACT = f"WITH e AS ({TRANSACTION_FEATURES}), c AS ({CHUNKED_TRANSACTION_FEATURES})" + each(
+    """
+SELECT '@' AS feature, count(gap) AS subscribers, count(*) FILTER (gap > 1e-9 * greatest(size, 1)) AS changed,
+    avg(gap) AS mean_abs_difference, max(gap) AS max_abs_difference
+FROM (SELECT abs(c.@ - e.@)::DOUBLE AS gap, abs(e.@) AS size FROM e JOIN c USING (msno))""",
+    ("transaction_count", "payment_method_nunique", *_MEANS),
+    " UNION ALL ",
+)
+
 SOURCE_COVERAGE_AUDIT = each(
     """
 SELECT '@' AS source_name, count(*) AS total_rows, count(*) - count(msno) AS null_key_rows,

@@ -7,6 +7,7 @@ import json
 import re
 import uuid
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -162,6 +163,18 @@ def load_model(spark: SparkSession, location: str, name: str = MODEL_NAME, stage
     return _latest_promoted(read_promotions(spark, location), name, stage, location)
 
 
+def load_staged_models(
+    spark: SparkSession, location: str, name: str, stages: Sequence[str]
+) -> dict[str, PromotedModel]:
+    """The model of each of the stages that has one. Raises a ``LookupError`` if none has."""
+    promoted = read_promotions(spark, location).where((F.col("model_name") == name) & F.col("stage").isin(*stages))
+    held = sorted(row.stage for row in promoted.select("stage").distinct().collect())
+    if not held:
+        raise LookupError(f"No version of {name!r} is promoted to any of {list(stages)} in {location}")
+    models = concurrently(spark, [partial(_latest_promoted, promoted, name, stage, location) for stage in held])
+    return dict(zip(held, models))
+
+
 def _latest_promoted(promoted: DataFrame, name: str, stage: str, location: str) -> PromotedModel:
     candidates = promoted.where((F.col("model_name") == name) & (F.col("stage") == stage))
     row = candidates.orderBy(F.desc("promoted_at"), F.desc("model_version")).first()

@@ -9,6 +9,7 @@ from staywise.operators.joins import lookup_join
 
 MODEL_NAME = "churn-risk"
 PRODUCTION = "production"
+STAGING = "staging"
 CHAMPION = "champion"
 
 # What model names and versions may consist of.

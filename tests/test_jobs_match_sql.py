@@ -36,6 +36,7 @@ SQL_OF_JOB = {
     subscribers.member_dimension: subscribers_sql.MEMBER_DIMENSION,
     subscribers.transaction_features: subscribers_sql.TRANSACTION_FEATURES,
     subscribers.chunked_transaction_features: subscribers_sql.CHUNKED_TRANSACTION_FEATURES,
+    subscribers.chunking_impact: subscribers_sql.CHUNKING_IMPACT,
     subscribers.source_coverage_audit: subscribers_sql.SOURCE_COVERAGE_AUDIT,
     subscribers.features_as_of_cutoff: subscribers_sql.FEATURES_AS_OF_CUTOFF,
     usage.usage_features: usage_sql.USAGE_FEATURES,
@@ -84,6 +85,7 @@ SQL_OF_JOB = {
     scoring.input_drift: scoring_sql.INPUT_DRIFT,
     governance.register_and_promote: governance_sql.REQUEST_OUTCOMES,
     governance.resolve_stages: governance_sql.CURRENT_STAGES,
+    governance.stage_comparison: governance_sql.STAGE_COMPARISON,
     governance.champion_alias: governance_sql.CHAMPION_VERSIONS,
     governance.run_leaderboard: governance_sql.RUN_LEADERBOARD,
     features.stream_transaction_features: subscribers_sql.TRANSACTION_FEATURES,
