@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from staywise.functions.literals import aliased, quoted
 from staywise.sources.scratch import checkpoint
 
-PIECE_ROWS = 8_192
+PIECE_ROWS = 2_048
 
 
 def running_totals(

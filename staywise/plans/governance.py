@@ -54,7 +54,7 @@ def register_and_promote(spark: SparkSession, data: str, output: str | None = No
     job = JobOutput(spark, output, "register_and_promote")
     requests, exported = read_tables(spark, data, REGISTRY_REQUESTS, MODEL_VERSIONS)
     registry = ModelRegistry(spark, job.path("registry"))
-    registry.start_from(exported)
+    registry.import_versions(exported)
     registry.apply(requests)
 
     decided = registry.requests()
@@ -112,7 +112,7 @@ def champion_alias(spark: SparkSession, data: str, output: str | None = None) ->
     job = JobOutput(spark, output, "champion_alias")
     exported = read_table(spark, data, MODEL_VERSIONS)
     registry = ModelRegistry(spark, job.path("registry"))
-    registry.start_from(exported)
+    registry.import_versions(exported)
     champions = versions.highest_numbered(exported)
     registry.point_stages(champions.withColumn("stage", F.lit(CHAMPION)))
 

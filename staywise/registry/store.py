@@ -93,11 +93,15 @@ class ModelRegistry:
         """The model that a stage points to. Raises a ``LookupError`` if there is none."""
         return _latest_promoted(self.promoted(), name, stage, self.store.folder)
 
-    def start_from(self, exported: DataFrame) -> None:
-        """Fill an empty registry from a ``model_versions`` table; leave one that is in use alone."""
-        if not self.store.commit_no:
-            with self.store.change() as change:
-                self._write(change, exported, queries.current_stages(queries.promotions(exported)))
+    def import_versions(self, exported: DataFrame) -> None:
+        """Add the versions of a ``model_versions`` table that are new. Only an empty registry takes its stages too."""
+        pointers = queries.current_stages(queries.promotions(exported))
+        if self.store.commit_no:
+            exported, pointers = exported.join(self.versions(), VERSION_KEY, "left_anti"), self._rows(_POINTER_COLUMNS)
+            if exported.isEmpty():
+                return
+        with self.store.change() as change:
+            self._write(change, exported, pointers)
 
     def point_stages(self, wanted: DataFrame) -> None:
         """Upsert pointers given as name, stage and version. Those already in place keep their time."""
@@ -108,15 +112,20 @@ class ModelRegistry:
                 change.upsert("stages", moves, STAGE_KEY)
 
     def apply(self, requests: DataFrame) -> None:
-        """Apply the register and promote commands that were not applied before."""
-        if self.store.has_table("requests"):
+        """Apply the register and promote commands that were not applied before.
+
+        A promotion that arrives after a more recent one has been applied does not move the stage back.
+        """
+        is_rerun = self.store.has_table("requests")
+        if is_rerun:
             requests = requests.join(self.requests(), "request_id", "left_anti")
             if requests.isEmpty():
                 return
         with self.store.change() as change:
             decided = change.append("requests", queries.decide_requests(requests, self.versions()))
             added = decided.where(F.col("status") == "registered").withColumnRenamed("requested_at", "registered_at")
-            self._write(change, added, queries.last_promotions(decided))
+            pointers = queries.last_promotions(decided.unionByName(self.requests()) if is_rerun else decided)
+            self._write(change, added, pointers.join(decided, "request_id", "left_semi") if is_rerun else pointers)
 
     def _write(self, change: Change, versions: DataFrame, pointers: DataFrame) -> None:
         absent = _VERSION_COLUMNS.keys() - versions.columns

@@ -26,6 +26,11 @@ class Source:
     renamed: Mapping[str, str] = field(default_factory=dict)
     infer_undeclared: bool = False
 
+    @property
+    def required(self) -> set[str]:
+        """The columns that the data must have."""
+        return set(self.columns) - set(self.optional)
+
     @property
     def is_numbered(self) -> bool:
         """Whether its ``row_id`` numbers its own rows, unlike that of a mere list of another table's rows."""

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import partial
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,7 +19,11 @@ from staywise.sources.schemas import Source
 from staywise.sources.scratch import stage
 
 CSV_OPTIONS = {"header": "true", "escape": '"'}
-MAX_BATCH_BYTES = 256 * 2**30
+
+# A folder whose files have different headers must fail rather than be read by position.
+_CSV_READ_OPTIONS = {**CSV_OPTIONS, "enforceSchema": "false"}
+# By default Spark passes over a new file whose timestamp is a week older than the newest that it has seen.
+_STREAM_OPTIONS = {"maxFileAge": "100000d", "maxBytesPerTrigger": str(256 * 2**30)}
 
 # Both in order of preference.
 _VERSION_SUFFIXES = ("_v3", "_v2", "")
@@ -53,16 +58,8 @@ def read_table(spark: SparkSession, location: str, source: Source, required: Ite
 
     ``required`` defaults to all the declared columns that are not optional.
     """
-    if required is None:
-        required = set(source.columns) - set(source.optional)
-    rows = read_unconverted(spark, location, source, required)
-    found = dict(rows.dtypes)
-    repairs = {
-        name: F.expr(_converted(rows, name, sql_type))
-        for name, sql_type in source.columns.items()
-        if found.get(name) != sql_type and (name in found or name in source.optional)
-    }
-    return rows.withColumns(repairs) if repairs else rows
+    rows = read_unconverted(spark, location, source, source.required if required is None else required)
+    return _with_declared_types(rows, source)
 
 
 def read_unconverted(spark: SparkSession, location: str, source: Source, required: Iterable[str]) -> DataFrame:
@@ -72,13 +69,8 @@ def read_unconverted(spark: SparkSession, location: str, source: Source, require
     """
     path = find_table(spark, location, source)
     raw = _read_csv(spark, path, source) if path.endswith(".csv") else spark.read.parquet(path)
-    names = _declared_names(raw.columns, source)
-    rows = raw if names == raw.columns else raw.toDF(*names)
-    if not source.is_numbered:
-        require_columns(rows, required, path)
-        return rows
-    require_columns(rows, set(required) - {"row_id"}, path)
-    return _with_row_ids(rows)
+    rows = _with_declared_names(raw, source, required, path)
+    return _with_row_ids(rows) if source.is_numbered else rows
 
 
 def read_tables(spark: SparkSession, location: str, *sources: Source) -> list[DataFrame]:
@@ -86,16 +78,20 @@ def read_tables(spark: SparkSession, location: str, *sources: Source) -> list[Da
     return concurrently(spark, [partial(read_table, spark, location, source) for source in sources])
 
 
-def stream_table(
-    spark: SparkSession, location: str, source: Source, max_bytes_per_batch: int = MAX_BATCH_BYTES
-) -> DataFrame:
-    """Read a table's Parquet files as a stream, as they arrive, with the declared schema."""
+def stream_table(spark: SparkSession, location: str, source: Source) -> DataFrame:
+    """Read a table's files as a stream, as they arrive, with the declared column names and types.
+
+    CSV files must all have the header of those that are there at the start.
+    """
     path = find_table(spark, location, source)
-    reader = spark.readStream.schema(source.schema).option("maxBytesPerTrigger", max_bytes_per_batch)
-    if files.is_file(spark, path):
-        # A file stream takes folders and patterns; this pattern matches just the one file.
-        path = f"{path[:-1]}[{path[-1]}]"
-    return reader.parquet(path)
+    # A file stream takes only folders and patterns, so a single file becomes a pattern that matches just it.
+    watched = f"{path[:-1]}[{path[-1]}]" if files.is_file(spark, path) else path
+    reader = spark.readStream.options(**_STREAM_OPTIONS)
+    if not path.endswith(".csv"):
+        _check_arrived_files(spark, path, source)
+        return reader.schema(source.schema).parquet(watched)
+    raw = reader.options(**_CSV_READ_OPTIONS).csv(watched, schema=_read_csv(spark, path, source).schema)
+    return _with_declared_types(_with_declared_names(raw, source, source.required, path), source)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
@@ -105,17 +101,43 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: s
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def _check_arrived_files(spark: SparkSession, path: str, source: Source) -> None:
+    """Under a declared schema, a column that the files lack would silently read as null."""
+    try:
+        arrived = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return
+        raise
+    require_columns(arrived, source.required - {"row_id"}, path)
+
+
 def _read_csv(spark: SparkSession, path: str, source: Source) -> DataFrame:
     """Declared columns arrive as text, to be converted leniently; only the others are inferred."""
-    # A folder whose files have different headers must fail rather than be read by position.
-    options = {**CSV_OPTIONS, "enforceSchema": "false"}
-    as_text = spark.read.options(**options).csv(path)
+    as_text = spark.read.options(**_CSV_READ_OPTIONS).csv(path)
     is_declared = [name in source.columns for name in _declared_names(as_text.columns, source)]
     if all(is_declared) or not source.infer_undeclared:
         return as_text
-    inferred = spark.read.options(**options).csv(path, inferSchema=True).schema
+    inferred = spark.read.options(**_CSV_READ_OPTIONS).csv(path, inferSchema=True).schema
     fields = [text if keep else guess for keep, text, guess in zip(is_declared, as_text.schema, inferred)]
-    return spark.read.options(**options).csv(path, schema=StructType(fields))
+    return spark.read.options(**_CSV_READ_OPTIONS).csv(path, schema=StructType(fields))
+
+
+def _with_declared_names(raw: DataFrame, source: Source, required: Iterable[str], path: str) -> DataFrame:
+    names = _declared_names(raw.columns, source)
+    rows = raw if names == raw.columns else raw.toDF(*names)
+    require_columns(rows, set(required) - {"row_id"} if source.is_numbered else required, path)
+    return rows
+
+
+def _with_declared_types(rows: DataFrame, source: Source) -> DataFrame:
+    found = dict(rows.dtypes)
+    repairs = {
+        name: F.expr(_converted(rows, name, sql_type))
+        for name, sql_type in source.columns.items()
+        if found.get(name) != sql_type and (name in found or name in source.optional)
+    }
+    return rows.withColumns(repairs) if repairs else rows
 
 
 def _with_row_ids(rows: DataFrame) -> DataFrame:

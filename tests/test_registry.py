@@ -11,7 +11,7 @@ from staywise.registry.store import ModelRegistry
 from staywise.sources import files
 from staywise.sources.schemas import MODEL_VERSIONS, REGISTRY_REQUESTS
 from tests import made_up
-from tests.helpers import assert_same_table, run_sql, write_tables
+from tests.helpers import as_frame, assert_same_table, run_sql, write_tables
 
 
 def model_weighing(weight):
@@ -85,9 +85,25 @@ def test_commands_in_two_deliveries_with_a_stop_between_equal_one_run(spark, awk
     assert pointers(registry()).items() >= promoted.items()
 
 
+def test_a_late_promotion_does_not_undo_a_more_recent_one(spark, tmp_path):
+    def promotion(request_id, day, version):
+        target = {"request_kind": "promote", "model_name": "churn-risk", "model_version": version}
+        return {"request_id": request_id, "requested_at": made_up.at(2017, 3, day), **target}
+
+    registry = ModelRegistry(spark, tmp_path)
+    registry.import_versions(as_frame(spark, MODEL_VERSIONS, made_up.model_versions()))
+    for command in (promotion(1, 9, "10"), promotion(2, 8, "010")):
+        registry.apply(as_frame(spark, REGISTRY_REQUESTS, [command]))
+    assert registry.load().version == "10"
+
+
 def test_the_champion_alias_leaves_other_stages_alone_and_settles(spark, awkward_data, tmp_path):
     governance.champion_alias(spark, awkward_data, tmp_path)
     first = ModelRegistry(spark, tmp_path / "registry")
     assert pointers(first).items() >= {(("churn-risk", "champion"), "10"), (("churn-risk", "production"), "9")}
     governance.champion_alias(spark, awkward_data, tmp_path)
     assert ModelRegistry(spark, tmp_path / "registry").store.commit_no == first.store.commit_no
+
+    newer_export = write_tables(tmp_path / "newer", {MODEL_VERSIONS: [made_up.model_version("churn-risk", "12")]})
+    governance.champion_alias(spark, newer_export, tmp_path)
+    assert ModelRegistry(spark, tmp_path / "registry").load(stage="champion").version == "12"

@@ -1,5 +1,7 @@
 """Streams that get their files in instalments, and are stopped at the worst moments, end like one batch."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -54,6 +56,32 @@ def test_a_stream_may_start_before_any_file_has_arrived(spark, tmp_path):
     assert features.stream_usage_features(spark, folder, tmp_path).first().log_row_count == 1
 
 
+def test_a_file_counts_even_if_it_arrives_with_an_old_timestamp(spark, tmp_path):
+    folder = tmp_path / "user_logs.parquet"
+    write_rows(folder / "fresh.parquet", schemas.USER_LOGS, [{"msno": "a"}])
+    features.stream_usage_features(spark, folder, tmp_path)
+    write_rows(folder / "restored.parquet", schemas.USER_LOGS, [{"msno": "a"}])
+    os.utime(folder / "restored.parquet", (0, 0))
+    assert features.stream_usage_features(spark, folder, tmp_path).first().log_row_count == 2
+
+
+def test_files_that_lack_a_column_stop_the_stream(spark, tmp_path):
+    write_rows(tmp_path / "user_logs.parquet", schemas.CHURN_LABELS, [{"msno": "a"}])
+    with pytest.raises(ValueError, match=r"lacks required columns: \['log_date', 'num_100'"):
+        features.stream_usage_features(spark, tmp_path)
+
+
+def test_csv_deliveries_stream_too(spark, tmp_path):
+    folder = tmp_path / "user_logs.csv"
+    folder.mkdir()
+    header = "date,msno,num_25,num_50,num_75,num_985,num_100,num_uniq,total_secs"
+    # Made up for the test, with one corrupt cell.
+    for number, line in enumerate(["20170301,a,1,0,0,0,0,5,junk", "20170302,a,2,0,0,0,0,6,7.5"]):
+        (folder / f"{number}.csv").write_text(f"{header}\n{line}\n")
+        table = features.stream_usage_features(spark, folder, tmp_path)
+    assert table.select("msno", "log_days", "num_unq_sum", "total_secs_mean").collect() == [("a", 2, 11, 7.5)]
+
+
 def test_refused_requests_are_kept_with_payload_and_reason(spark, awkward_data, tmp_path):
     requests.score_request_stream(spark, awkward_data, tmp_path)
     store = TableStore(spark, tmp_path / "score_request_stream")
