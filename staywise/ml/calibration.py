@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from staywise.functions.literals import array_literal
 from staywise.functions.probability import array_mean, calibrated
+from staywise.operators.joins import lookup_join
+from staywise.sources.scratch import stage
 from staywise.sources.tables import small_table
 
-# Each calibrator's few numbers travel with every task; there is one per model and fold.
-MAX_CALIBRATORS = 100_000
+# While a calibrator is being fitted, its few numbers travel with every task.
+CALIBRATORS_AT_ONCE = 20_000
 
 _MAX_PASSES = 60
 # Newton's method converges quadratically, so a step this short lands within about 1e-9 of the minimum.
@@ -61,31 +63,35 @@ def fit_sigmoids(scores: DataFrame) -> dict[int, Sigmoid]:
     return {number: descent.sigmoid() for number, descent in descents.items()}
 
 
-def fit_fold_calibrators(out_of_fold: DataFrame) -> DataFrame:
-    """The ``slope`` and ``shift`` of each ``model_name`` and non-null ``fold`` of saved, judged scores."""
+def fit_fold_calibrators(out_of_fold: DataFrame, at_once: int = CALIBRATORS_AT_ONCE) -> DataFrame:
+    """The ``slope`` and ``shift`` of each ``model_name`` and non-null ``fold`` of saved, judged scores.
+
+    More than ``at_once`` of them are halved by hash until each part is small enough.
+    """
     spark, key = out_of_fold.sparkSession, ["model_name", "fold"]
-    scores = out_of_fold.dropna(subset=key).withColumnRenamed("probability", "score")
-    groups = scores.select(*key).distinct().limit(MAX_CALIBRATORS + 1).collect()
-    if len(groups) > MAX_CALIBRATORS:
-        raise ValueError(f"Over {MAX_CALIBRATORS:,} pairs of model and fold; calibrate fewer models at a time")
-    numbers = [(*group, number) for number, group in enumerate(groups)]
-    numbers = small_table(spark, numbers, "model_name string, fold int, calibrator_no int")
-    sigmoids = fit_sigmoids(scores.join(F.broadcast(numbers), key))
-    fitted = [(*group, *sigmoids[number]) for number, group in enumerate(groups)]
-    return small_table(spark, fitted, "model_name string, fold int, slope double, shift double").coalesce(1)
 
+    def fit(scores: DataFrame, halvings: int) -> DataFrame:
+        groups = scores.select(*key).distinct().limit(at_once + 1).collect()
+        if len(groups) > at_once:
+            in_first = F.xxhash64(F.lit(halvings), *key) < 0
+            return stage(fit(scores.where(in_first), halvings + 1).union(fit(scores.where(~in_first), halvings + 1)))
+        numbered = [(*group, number) for number, group in enumerate(groups)]
+        numbers = small_table(spark, numbered, "model_name string, fold int, calibrator_no int")
+        sigmoids = fit_sigmoids(scores.join(F.broadcast(numbers), key))
+        fitted = [(*group, *sigmoids[number]) for *group, number in numbered]
+        return small_table(spark, fitted, "model_name string, fold int, slope double, shift double").coalesce(1)
 
-def with_mean_calibrated(scores: DataFrame, calibrators: DataFrame) -> DataFrame:
-    """Add the mean ``calibrated_probability`` over each model's ``calibrators``. Models without any drop out.
+    return fit(out_of_fold.dropna(subset=key).withColumnRenamed("probability", "score"), 0)
 
-    The calibrators are broadcast, as ``fit_fold_calibrators`` has checked that they are few.
-    """
+
+def with_mean_calibrated(scores: DataFrame, calibrators: DataFrame) -> DataFrame:
+    """Add the mean ``calibrated_probability`` over each model's ``calibrators``. Models without any drop out."""
     per_model = calibrators.groupBy("model_name").agg(
         F.array_sort(F.collect_list(F.struct("fold", "slope", "shift"))).alias("sigmoids")
     )
     per_fold = F.transform("sigmoids", lambda calibrator: calibrated(F.col("probability"), calibrator))
     added = {"calibrated_probability": array_mean(per_fold), "calibrators": F.size("sigmoids")}
-    return scores.join(F.broadcast(per_model), "model_name").withColumns(added).drop("sigmoids")
+    return lookup_join(scores, per_model, ["model_name"], "account_id").withColumns(added).drop("sigmoids")
 
 
 def _derivatives(points: DataFrame, trials: Mapping[int, dict]) -> DataFrame:

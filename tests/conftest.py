@@ -42,6 +42,11 @@ def awkward_data(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), made_up.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def planted_data(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("planted"), made_up.learnable_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_data(spark, tmp_path_factory):
     tables = {source: [] for source in made_up.awkward_tables()} | {MODEL_VERSIONS: made_up.model_versions()}

@@ -3,6 +3,7 @@
 import io
 import json
 import math
+import re
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from staywise.sources.tables import small_table
 
+BLANKS = " \t\r\n"
+
 # Makes Spark treat tiny tables as it would huge ones: nothing is broadcast and no partitions are merged.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -117,6 +120,12 @@ def _close(got, wanted, tolerance):
     return got == wanted
 
 
+def read_number(text):
+    text = text.strip(BLANKS)
+    is_decimal = re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text)
+    return float(text) if is_decimal and math.isfinite(float(text)) else None
+
+
 def roc_auc(outcomes, scores):
     outcomes, scores = np.asarray(outcomes), np.asarray(scores)
     return (np.sign(scores[outcomes == 1][:, None] - scores[outcomes == 0]).mean() + 1) / 2

@@ -5,7 +5,7 @@ import json
 import math
 import random
 
-from staywise.operators.customers import LISTED_VALUES, TEXT_FEATURES
+from staywise.operators.customers import CONTRACTS, LISTED_VALUES, TEXT_FEATURES
 from staywise.sources import schemas
 
 ODD_NUMBER_TEXT = [None, "", " ", "041", " 41.0\t", "+.5", "7.", "1e2", "-3", "-0", "1,299", "30d", "1f", "0x1A", "NaN"]
@@ -44,10 +44,22 @@ def awkward_tables():
     }
 
 
+def learnable_tables():
+    """The awkward tables, joined by many customers and subscribers whose churn follows a planted rule."""
+    tables, holdout = awkward_tables(), [{"row_id": row_id} for row_id in range(-12, 3200, 4)]
+    tables[schemas.CUSTOMERS] += _predictable_customers()
+    for source, row in _predictable_subscribers():
+        tables[source].append(row)
+    return tables | {schemas.HOLDOUT_ROWS: holdout}
+
+
 class _Dice(random.Random):
     def mostly(self, usual, odd, odd_share=0.25):
         return self.choice(odd) if self.random() < odd_share else usual
 
+    def churns(self, log_odds):
+        return self.random() < 1 / (1 + math.exp(-log_odds))
+
     def subscriber(self):
         return self.mostly(self.mostly(f"k{self.randrange(60)}", ODD_KEYS, 0.1), ["shared"], 0.35)
 
@@ -178,6 +190,25 @@ def customers():
     return [*rows, *(customer(row_id, tenure=1, churn="Yes") for row_id in range(260, 370))]
 
 
+def _predictable_customers():
+    dice = _Dice(10)
+    for row_id in range(1000, 3100):
+        tenure, monthly, contract = dice.randrange(73), dice.randrange(80, 400) / 4, dice.choice(CONTRACTS)
+        churns = dice.churns(-0.07 * tenure + 0.03 * monthly - 1.2 * CONTRACTS.index(contract))
+        numbers = {"tenure": tenure, "monthly_charges": monthly, "total_charges": str(tenure * monthly)}
+        yield customer(row_id, contract=contract, churn="Yes" if churns else "No", **numbers)
+
+
+def _predictable_subscribers():
+    dice = _Dice(11)
+    for row_id in range(2 * 10**6, 2 * 10**6 + 1000):
+        key, renews, days = {"row_id": row_id, "msno": f"s{row_id}"}, dice.randrange(2), dice.randrange(6)
+        yield schemas.CHURN_LABELS, key | {"is_churn": int(dice.churns(1.5 - 3 * renews - 0.7 * days))}
+        yield schemas.PAYMENTS, key | {"is_auto_renew": str(renews), "transaction_date": dice.day_code()}
+        for _ in range(days):
+            yield schemas.USER_LOGS, key | {"log_date": dice.day_code(), "total_secs": dice.randrange(9000)}
+
+
 def model_scores():
     dice = _Dice(6)
     odd = [*NOT_FINITE, -0.1, 1.1, -0.0, 0.0, 0.0, 1.0, 0.3, 0.5, 0.6, 0.29, 0.57, 0.58, 0.07, 0.1 + 0.2, 1e-300]

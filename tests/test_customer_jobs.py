@@ -58,8 +58,8 @@ def test_the_strongest_predictors_get_their_correlation_matrix(spark, tiny_data,
     np.testing.assert_allclose(written, to_pandas(customers.clean_customer_table(spark, tiny_data))[chosen].corr())
 
 
-def test_the_holdout_takes_an_exact_and_unbiased_share_of_each_class(spark, sample_data, tmp_path):
-    split = to_pandas(preparation.stratified_holdout(spark, sample_data, tmp_path), "row_id")
+def test_the_holdout_takes_an_exact_and_unbiased_share_of_each_class(spark, planted_data, tmp_path):
+    split = to_pandas(preparation.stratified_holdout(spark, planted_data, tmp_path), "row_id")
     is_test = split.data_split == "test"
     for _, in_class in is_test.groupby(split.label):
         assert in_class.sum() == round(0.2 * len(in_class))
@@ -68,12 +68,12 @@ def test_the_holdout_takes_an_exact_and_unbiased_share_of_each_class(spark, samp
     assert sorted(read_input(tmp_path, HOLDOUT_ROWS).row_id) == list(split.row_id[is_test])
 
 
-def test_folds_share_each_class_evenly_and_leave_out_the_holdout(spark, sample_data):
-    folds = to_pandas(preparation.stratified_folds(spark, sample_data))
+def test_folds_share_each_class_evenly_and_leave_out_the_holdout(spark, planted_data):
+    folds = to_pandas(preparation.stratified_folds(spark, planted_data))
     sizes = pd.crosstab(folds.fold, folds.label)
     assert list(sizes.index) == [0, 1, 2, 3, 4]
     assert (sizes.max() - sizes.min()).max() <= 1
-    assert not set(folds.row_id) & set(read_input(sample_data, HOLDOUT_ROWS).row_id)
+    assert not set(folds.row_id) & set(read_input(planted_data, HOLDOUT_ROWS).row_id)
 
 
 @pytest.mark.parametrize(("churners", "test_rows"), [(0, 0), (1, 0), (3, 1), (8, 2)])
@@ -96,11 +96,11 @@ def test_draws_depend_on_the_seed_and_not_on_the_layout(spark, draw):
     assert set(draw(rows, seed=43).collect()) != drawn
 
 
-def test_the_sample_has_its_exact_size_or_takes_everyone(spark, sample_data):
-    everyone = to_pandas(preparation.holdout_sample(spark, sample_data, size=5000)).row_id
-    sample = to_pandas(preparation.holdout_sample(spark, sample_data)).row_id
+def test_the_sample_has_its_exact_size_or_takes_everyone(spark, planted_data):
+    everyone = to_pandas(preparation.holdout_sample(spark, planted_data, size=5000)).row_id
+    sample = to_pandas(preparation.holdout_sample(spark, planted_data)).row_id
     assert sample.nunique() == len(sample) == 300
-    assert set(sample) < set(everyone) <= set(read_input(sample_data, HOLDOUT_ROWS).row_id)
+    assert set(sample) < set(everyone) <= set(read_input(planted_data, HOLDOUT_ROWS).row_id)
     assert 110 <= (sample <= everyone.median()).sum() <= 190
 
 

@@ -107,8 +107,8 @@ def test_a_saved_forest_is_explained_on_the_engineered_predictors(spark, tiny_da
     assert to_pandas(evaluation.train_test_loss(spark, tiny_data, **saved), "data_split").customers[0] == len(scored)
 
 
-def test_tree_attributions_are_the_exact_shapley_values(spark, tiny_data, tmp_path):
-    result = to_pandas(explanation.tree_attributions(spark, tiny_data, tmp_path))
+def test_tree_attributions_are_the_exact_shapley_values(spark, planted_data, tmp_path):
+    result = to_pandas(explanation.tree_attributions(spark, planted_data, tmp_path))
     wide = result.pivot(index="row_id", columns="predictor")
     predictors = read_report(tmp_path / "model", "model")["feature_columns"]
     inputs = wide.predictor_value[predictors].to_numpy()
@@ -127,8 +127,8 @@ def test_tree_attributions_are_the_exact_shapley_values(spark, tiny_data, tmp_pa
     assert wide.importance_rank.iloc[0].idxmin() == predictors[np.abs(exact).mean(axis=0).argmax()]
 
 
-def test_permutation_importance_is_near_the_mean_over_shuffles(spark, sample_data):
-    model, holdout = load_model(spark, sample_data).model, labelled(raw_sides(spark, sample_data).holdout)
+def test_permutation_importance_is_near_the_mean_over_shuffles(spark, planted_data):
+    model, holdout = load_model(spark, planted_data).model, labelled(raw_sides(spark, planted_data).holdout)
     rows = to_pandas(holdout.select("label", *typed_features(model, holdout)))
     parts, generator = margin_parts(model, rows), np.random.default_rng(0)
 
@@ -138,7 +138,7 @@ def test_permutation_importance_is_near_the_mean_over_shuffles(spark, sample_dat
 
     baseline = roc_auc(rows.label, probability_of(model, parts))
     drops = [baseline - np.mean([auc_after_shuffling(place) for _ in range(30)]) for place in range(parts.shape[1])]
-    result = to_pandas(explanation.permutation_importance(spark, sample_data), "feature")
+    result = to_pandas(explanation.permutation_importance(spark, planted_data), "feature")
     np.testing.assert_allclose(result.baseline_auc, baseline)
     np.testing.assert_allclose(result.auc_drop, drops, atol=1 / math.sqrt(len(rows)))
     assert result.sort_values("importance_rank").auc_drop.is_monotonic_decreasing

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from staywise.ml.calibration import fit_sigmoids
+from staywise.ml.calibration import fit_fold_calibrators, fit_sigmoids
 from staywise.ml.logistic import fit_logistic
 from staywise.ml.passes import cached_blocks, sum_over_blocks
 from staywise.ml.training import Fit
@@ -14,7 +14,7 @@ from staywise.plans.inputs import engineered_sides, engineered_training_set, raw
 from staywise.sources.schemas import CUSTOMERS, HOLDOUT_ROWS, MODEL_SCORES
 from staywise.sources.tables import small_table
 from tests import made_up
-from tests.helpers import read_input, read_output, sigmoid, to_pandas, write_tables
+from tests.helpers import read_input, read_number, read_output, sigmoid, to_pandas, write_tables
 
 
 def standardized(numbers):
@@ -55,13 +55,13 @@ def three_folds(spark, tiny_data):
     return engineered_training_set(engineered_sides(spark, tiny_data).training, folds=3)
 
 
-def test_baseline_coefficients_are_optimal(spark, sample_data):
-    rows = to_pandas(raw_sides(spark, sample_data).training)
-    numbers = rows[list(NUMERIC_FEATURES)].apply(pd.to_numeric, errors="coerce").where(np.isfinite)
+def test_baseline_coefficients_are_optimal(spark, planted_data):
+    rows = to_pandas(raw_sides(spark, planted_data).training)
+    numbers = rows[list(NUMERIC_FEATURES)].astype(str).map(read_number).astype(float)
     text = rows[list(TEXT_FEATURES)]
     indicators = pd.get_dummies(text.fillna(text.mode().iloc[0]), prefix_sep="=")
     inputs = standardized(numbers.fillna(numbers.median())).join(indicators)
-    assert_optimal(to_pandas(training.logistic_coefficients(spark, sample_data)), inputs, rows.label, 1.0, 0.0)
+    assert_optimal(to_pandas(training.logistic_coefficients(spark, planted_data)), inputs, rows.label, 1.0, 0.0)
 
 
 @pytest.mark.parametrize(("folder", "c", "l1_share"), [("sample_data", 0.01, 0.5), ("awkward_data", 100.0, 1.0)])
@@ -110,6 +110,15 @@ def test_calibrators_converge_on_degenerate_scores(spark):
         assert_calibrated(*fitted[number], *group)
 
 
+def test_too_many_calibrators_for_one_pass_are_fitted_in_parts(spark):
+    scores = spark.range(60).selectExpr(
+        "'model' AS model_name", "int(id % 3) AS fold", "id / 60 AS probability", "int(id % 7 < id / 12) AS outcome"
+    )
+    fitted = to_pandas(fit_fold_calibrators(scores, at_once=2), "fold")
+    for calibrator, (_, fold) in zip(fitted.itertuples(), to_pandas(scores).groupby("fold"), strict=True):
+        assert_calibrated(calibrator.slope, calibrator.shift, fold.probability, fold.outcome)
+
+
 @pytest.mark.parametrize("folder", ["sample_data", "awkward_data"])
 def test_test_rows_get_the_mean_of_their_models_calibrators(spark, request, tmp_path, folder):
     data = request.getfixturevalue(folder)

@@ -14,10 +14,10 @@ from tests.helpers import brier_score, plan_of, read_input, read_output, read_re
 
 
 @pytest.fixture(scope="module")
-def trained(spark, sample_data, tmp_path_factory):
+def trained(spark, planted_data, tmp_path_factory):
     """The scored rows and the output folder of one training run, whose model is then promoted."""
     output = tmp_path_factory.mktemp("trained")
-    scored = to_pandas(training.train_calibrated_model(spark, sample_data, output, model_name="churn-risk"), "row_id")
+    scored = to_pandas(training.train_calibrated_model(spark, planted_data, output, model_name="churn-risk"), "row_id")
     governance.promote_model(spark, output / "registry", version="1")
     return scored, output
 
@@ -36,15 +36,15 @@ def test_the_baseline_ranks_and_calibrates_held_out_customers(trained):
     assert report["test_brier_score"] < test.label.var(ddof=0)
 
 
-def test_every_row_is_scored_or_quarantined(trained, sample_data):
+def test_every_row_is_scored_or_quarantined(trained, planted_data):
     scored, output = trained
     quarantined = read_output(output, "quarantined_customers")
-    assert sorted([*scored.row_id, *quarantined.row_id]) == sorted(read_input(sample_data, CUSTOMERS).row_id)
+    assert sorted([*scored.row_id, *quarantined.row_id]) == sorted(read_input(planted_data, CUSTOMERS).row_id)
 
 
-def test_the_promoted_model_repeats_the_training_scores(spark, trained, sample_data):
+def test_the_promoted_model_repeats_the_training_scores(spark, trained, planted_data):
     scored, output = trained
-    rescored = to_pandas(scoring.batch_score(spark, sample_data, registry=output / "registry")).set_index("row_id")
+    rescored = to_pandas(scoring.batch_score(spark, planted_data, registry=output / "registry")).set_index("row_id")
     assert set(rescored.model_version) == {"1"}
     assert list(rescored.predicted_churn_probability[scored.row_id]) == list(scored.probability)
 
@@ -84,8 +84,8 @@ def test_the_output_folder_feeds_evaluation_targeting_and_explanation(spark, tra
     assert ranking.where("term = 'tenure'").first().customers == test_rows
 
 
-def test_the_subscriber_model_learns_from_raw_events(spark, sample_data, tmp_path):
-    scored = to_pandas(training.train_subscriber_model(spark, sample_data, tmp_path))
+def test_the_subscriber_model_learns_from_raw_events(spark, planted_data, tmp_path):
+    scored = to_pandas(training.train_subscriber_model(spark, planted_data, tmp_path))
     test = scored[scored.data_split == "test"]
     assert sorted(scored.row_id) == sorted(read_output(tmp_path, "subscriber_features").row_id)
     assert scored.groupby("msno").probability.nunique().eq(1).all()
@@ -94,13 +94,13 @@ def test_the_subscriber_model_learns_from_raw_events(spark, sample_data, tmp_pat
     assert [row["report_row"] for row in per_class] == ["0", "1", "macro avg", "weighted avg"]
 
 
-def test_the_subscriber_campaign_contacts_the_riskiest_fifth_of_all_payers(spark, sample_data, tmp_path):
-    campaign = to_pandas(scoring.subscriber_campaign(spark, sample_data, tmp_path))
-    assert sorted(campaign.msno) == sorted(read_input(sample_data, PAYMENTS).msno.dropna().unique())
+def test_the_subscriber_campaign_contacts_the_riskiest_fifth_of_all_payers(spark, planted_data, tmp_path):
+    campaign = to_pandas(scoring.subscriber_campaign(spark, planted_data, tmp_path))
+    assert sorted(campaign.msno) == sorted(read_input(planted_data, PAYMENTS).msno.dropna().unique())
     in_order = campaign.sort_values(["probability", "msno"], ascending=[False, True])
     assert list(in_order.contact) == list(np.arange(len(campaign)) < len(campaign) // 5)
 
-    judged = read_input(sample_data, CHURN_LABELS).query("is_churn in (0, 1)").merge(campaign, on="msno")
+    judged = read_input(planted_data, CHURN_LABELS).query("is_churn in (0, 1)").merge(campaign, on="msno")
     assert set(campaign.msno[campaign.has_label]) == set(judged.msno)
     assert roc_auc(judged.is_churn, judged.probability) > 0.76
     assert judged.probability.mean() == pytest.approx(judged.is_churn.mean(), abs=0.03)
@@ -125,11 +125,11 @@ def test_too_few_rows_to_learn_from_still_give_probabilities(spark, tmp_path, la
     ],
     ids=["forest", "boosted trees", "kernel", "network"],
 )
-def test_classifiers_rank_the_holdout_and_reload_unchanged(spark, sample_data, tmp_path, job, settings, score):
-    scored = to_pandas(job(spark, sample_data, tmp_path, **settings), "row_id")
+def test_classifiers_rank_the_holdout_and_reload_unchanged(spark, planted_data, tmp_path, job, settings, score):
+    scored = to_pandas(job(spark, planted_data, tmp_path, **settings), "row_id")
     assert roc_auc(scored.churn, scored[score]) > 0.78
     reloaded = ChurnModel.load(spark, tmp_path / "model")
-    rescored = to_pandas(reloaded.transform(engineered_sides(spark, sample_data).holdout, score), "row_id")
+    rescored = to_pandas(reloaded.transform(engineered_sides(spark, planted_data).holdout, score), "row_id")
     assert list(rescored[score]) == list(scored[score])
     assert settings.items() <= reloaded.metadata["settings"].items()
 
