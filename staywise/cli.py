@@ -13,7 +13,7 @@ import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,22 +63,22 @@ _JOB_MODULES = (
 _READERS = {str: str, int: int, float: float, dt.date: dt.date.fromisoformat}
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
     """Every job by name, in the order of the work: features, training, evaluation, decisions, streams."""
     return {
         name: member
-        for module in _JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
         if list(_parameters(member))[:2] == ["spark", "data"]
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES, program: str = "staywise") -> argparse.ArgumentParser:
     """A parser with a subcommand per job."""
-    parser = argparse.ArgumentParser(prog="staywise", description="Churn modelling and retention targeting on Spark.")
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on Spark and print the top of its result.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -104,9 +104,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result.show(shown_rows, truncate=40)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Parse the command line and run the job in a session of its own."""
-    arguments = build_parser().parse_args(argv)
+    arguments = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("staywise").setLevel(logging.INFO)
     with build_session() as spark:

@@ -14,32 +14,39 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as that system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority that Spark would assume, for readers other than Spark's."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names one file rather than a folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isFile(location)
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all the files below a folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, sorted; none if there is no such folder."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.isDirectory(location):
         return []
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
@@ -47,7 +54,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """The JSON document in a small file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -57,7 +64,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write one small JSON document."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location)
     try:
         stream.write(json.dumps(document, indent=2, default=str).encode())
@@ -69,15 +76,15 @@ def publish_json(spark: SparkSession, path: str, document: Any) -> None:
     """Make a new JSON file appear whole or not at all. Raises ``FileExistsError`` if the path is taken."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     write_json(spark, draft, document)
-    system, location = _locate(spark, path)
-    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+    system, location = locate(spark, path)
+    if system.exists(location) or not system.rename(locate(spark, draft)[1], location):
         raise FileExistsError(f"Another writer has already published {path}")
 
 
 def new_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a uniquely named folder that goes away when this application ends."""
     path = join(parent, f"staged-{uuid.uuid4().hex}")
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path

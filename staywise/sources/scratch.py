@@ -55,6 +55,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class Workspace:
+    """Staged tables that last for one ``with`` block, in a new folder that the block's end removes."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folder = staging_path(spark)
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        system, location = files.locate(self.spark, self._folder)
+        system.delete(location, True)
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once and continue from a Parquet copy."""
+        return _copy_to(files.join(self._folder, uuid.uuid4().hex), rows)
+
+
 def _copy_to(path: str, rows: DataFrame, **options: str) -> DataFrame:
     rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
