@@ -17,12 +17,13 @@ from staywise.llm.columns import with_computed
 from staywise.llm.decontamination import Overlap, with_leaks
 from staywise.llm.language_id import SAMPLE_BYTES, fit_language_models, with_language
 from staywise.llm.language_model import fit_ngram_model, with_log_probability
+from staywise.llm.library_encoders import load_encoder
 from staywise.llm.near_duplicates import with_duplicate_classes
 from staywise.llm.quality_classifier import MAX_TRAINING_ROWS, fit_quality_classifier, with_quality_score
 from staywise.llm.quality_rules import BASE_RULES, COUNTS, RATIOS, with_quality_verdict
 from staywise.llm.substring_dedup import Passages, with_repeats_cut
 from staywise.llm.tables import BENCHMARK, LABELS, PAGES, read_documents
-from staywise.llm.token_store import LibraryEncoder, read_token_store, write_token_store
+from staywise.llm.token_store import read_token_store, write_token_store
 from staywise.llm.unigrams import with_unigram_score
 from staywise.sources.output import JobOutput
 from staywise.sources.tables import read_table
@@ -110,19 +111,11 @@ def benchmark_leaks(spark: SparkSession, data: str, error_rate: float = 0.1) ->
 
 
 def store_token_ids(
-    spark: SparkSession,
-    data: str,
-    output: str | None = None,
-    tokenizer_file: str | None = None,
-    end_id: int = 2,
-    whole_texts: bool = False,
+    spark: SparkSession, data: str, output: str | None = None, tokenizer_file: str | None = None, end_id: int = 2
 ) -> DataFrame:
-    """Write all texts' token ids as an ORC store, then list each document's place and checksum from the files.
-
-    Give ``whole_texts`` for a tokenizer whose tokens hold white space.
-    """
+    """Write all texts' token ids as an ORC store, then list each document's place and checksum from the files."""
     folder = JobOutput(spark, output, "store_token_ids").path("token_store")
-    encoder = LibraryEncoder.load(spark, tokenizer_file or tokenizer_path(TOKENIZER_FILE), not whole_texts)
+    encoder = load_encoder(spark, tokenizer_file or tokenizer_path(TOKENIZER_FILE))
     write_token_store(read_documents(spark, data), folder, encoder, end_id)
 
     def checksum(lists: pa.Array) -> dict:
