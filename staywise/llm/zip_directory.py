@@ -124,8 +124,7 @@ def _widened(values: list[int], extra: bytes) -> list[int]:
     """Replace the values that overflowed 32 bits with those that the ZIP64 extra field lists in the same order."""
     overflowed, at = values.count(_SEE_ZIP64), 0
     while overflowed and at + _EXTRA_FIELD.size <= len(extra):
-        kind, size = _EXTRA_FIELD.unpack_from(extra, at)
-        at += _EXTRA_FIELD.size
+        (kind, size), at = _unpack(_EXTRA_FIELD, extra, at)
         if kind == _ZIP64_EXTRA and 8 * overflowed <= min(size, len(extra) - at):
             wide = iter(struct.unpack_from(f"<{overflowed}Q", extra, at))
             return [next(wide) if value == _SEE_ZIP64 else value for value in values]
