@@ -73,13 +73,21 @@ def with_quality_verdict(
     if unknown := sorted({rule.measure for rule in rules} - {*COUNTS, *RATIOS}):
         raise ValueError(f"Rules name unknown measures: {unknown}")
     name = unused_name(documents, "_counts")
-    counts = F.col(name)
-    measures = {count: counts[count].cast("long") for count in COUNTS}
-    measures |= {ratio: counts[part] / F.greatest(counts[whole], F.lit(1)) for ratio, (part, whole) in RATIOS.items()}
-    verdicts = [F.when(_breaks(measures[rule.measure], rule), rule.measure) for rule in rules]
-    failed = F.array_compact(F.array(*verdicts).cast("array<string>"))
-    counted = documents.withColumn(name, _counts(readable_text(), stop_words))
-    return with_last(counted, {**measures, "failed_rules": failed, "kept": F.size(failed) == 0}).drop(name)
+
+    def failed_rules(counts: Column) -> Column:
+        measures = _measures(counts)
+        verdicts = [F.when(_breaks(measures[rule.measure], rule), rule.measure) for rule in rules]
+        return F.array_compact(F.array(*verdicts).cast("array<string>"))
+
+    # The verdict names the counts only once, so a filter on it that is pushed down counts only once.
+    failed = _let(F.col(name), failed_rules)
+    columns = {**_measures(F.col(name)), "failed_rules": failed, "kept": F.size(failed) == 0}
+    return with_last(documents.withColumn(name, _counts(readable_text(), stop_words)), columns).drop(name)
+
+
+def _measures(counts: Column) -> dict[str, Column]:
+    ratios = {ratio: counts[part] / F.greatest(counts[whole], F.lit(1)) for ratio, (part, whole) in RATIOS.items()}
+    return {count: counts[count].cast("long") for count in COUNTS} | ratios
 
 
 def _breaks(value: Column, rule: Rule) -> Column:
