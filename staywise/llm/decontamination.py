@@ -10,18 +10,27 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staywise.llm.arrays import merge_intervals, offsets_of, ranges, struct_lists
-from staywise.llm.columns import attach, broadcast, packed, row_identity, unpacked, unused_name, with_computed
+from staywise.llm.arrays import list_fields, list_lengths, merge_intervals, offsets_of, owners_of, ranges, struct_lists
+from staywise.llm.columns import (
+    attach,
+    broadcast,
+    packed,
+    readable_text,
+    row_identity,
+    unpacked,
+    unused_name,
+    with_computed,
+)
 from staywise.llm.qgram_search import BARRIER, QgramIndex
 from staywise.sources.scratch import Workspace
 
 BLOCK_CHARS = 4_000_000
 
 _SPACE = np.uint32(ord(" "))
-_LEAKS = "leaks array<struct<item_id: long, start: long, end: long>>"
+_LEAKS = "array<struct<item_id: long, start: long, end: long>>"
 
 
 @dataclass(frozen=True)
@@ -75,18 +84,16 @@ def with_leaks(
         passages = work.stage(passages.agg(F.min("item_id").alias("item_id")))
         blocks = math.ceil((passages.agg(F.sum(F.length("passage"))).first()[0] or 1) / block_chars)
 
-        def search(rows: DataFrame, block: int) -> DataFrame:
-            return _search(rows, passages.where(f"pmod(xxhash64(passage), {blocks}) = {block}").toArrow(), overlap)
+        def block(number: int) -> pa.Table:
+            return passages.where(f"pmod(xxhash64(passage), {blocks}) = {number}").toArrow()
 
-        searched = search(documents, 0)
         if blocks == 1:
-            return searched
-        texts, name = documents.select(row_identity().alias("key"), "text"), unused_name(documents, "_further")
-        found = (search(texts, block).selectExpr("key", "explode(leaks) AS leak") for block in range(1, blocks))
-        further = reduce(DataFrame.union, map(work.stage, found)).groupBy("key")
-        joined = attach(searched, row_identity(), further.agg(F.collect_set("leak").alias("leaks")), name)
-    all_leaks = F.coalesce(F.sort_array(F.concat("leaks", F.col(name)["leaks"])), "leaks")
-    return joined.withColumn("leaks", all_leaks).drop(name)
+            return _search(documents, block(0), overlap)
+        texts, name = documents.select(row_identity().alias("key"), "text"), unused_name(documents, "_earlier")
+        searched = (_search(texts, block(number), overlap) for number in range(1, blocks))
+        found = reduce(DataFrame.union, (work.stage(rows.select("key", F.explode("leaks"))) for rows in searched))
+        joined = attach(documents, row_identity(), found.groupBy("key").agg(F.collect_set("col").alias("leaks")), name)
+        return _search(joined, block(0), overlap, F.col(name)["leaks"]).drop(name)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -94,28 +101,30 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, overlap: Overl
     return unpacked(with_leaks(packed(documents), benchmark, overlap).where(F.size("leaks") == 0))
 
 
-def _search(documents: DataFrame, passages: pa.Table, overlap: Overlap) -> DataFrame:
-    """Add the ``leaks`` of one block of passages."""
-    passages = passages.sort_by([("item_id", "ascending"), ("passage", "ascending")], null_placement="at_start")
+def _search(documents: DataFrame, passages: pa.Table, overlap: Overlap, earlier: Column | None = None) -> DataFrame:
+    """Add the ``leaks`` of one block of passages, united with any that ``earlier`` blocks gave."""
     lengths = pc.utf8_length(passages["passage"]).to_numpy().astype(np.int64)
     index = QgramIndex(_code_points("".join(passages["passage"].to_pylist())), lengths, overlap.q, overlap.error_rate)
-    item_ids = passages["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
-    shared = broadcast(documents.sparkSession, (index, item_ids, _wordlike_characters()))
+    shared = broadcast(documents.sparkSession, (index, passages["item_id"].combine_chunks(), _wordlike_characters()))
 
-    def search(texts: pa.Array) -> dict:
-        own_index, ids, is_wordlike = shared.value
+    def search(texts: pa.Array, known: pa.Array) -> dict:
+        own_index, item_ids, is_wordlike = shared.value
         gap = own_index.barrier_width
         characters, origins, offsets = _normalize(texts, is_wordlike, gap)
         patterns, starts, ends, _ = own_index.search(characters)
         owners = np.searchsorted(offsets, origins[(starts + ends) // 2], "right") - 1
         starts = np.maximum(origins[starts] - offsets[owners], 0)
         ends = np.minimum(origins[ends - 1] + 1, offsets[owners + 1] - gap) - offsets[owners]
-        items = ids.indices.to_numpy()[patterns]
-        rows, ends = merge_intervals(starts, ends, owners, items)
-        quoted = ids.dictionary.take(items[rows])
-        return {"leaks": struct_lists(owners[rows], len(texts), item_id=quoted, start=starts[rows], end=ends)}
 
-    return with_computed(documents, search, _LEAKS)
+        known_columns = owners_of(list_lengths(known)), *list_fields(known, "start", "end")
+        owners, starts, ends = map(np.append, (owners, starts, ends), known_columns)
+        items = pa.concat_arrays([item_ids.take(patterns), known.flatten().field("item_id")])
+        ranks = pc.rank(items, null_placement="at_start", tiebreaker="dense").to_numpy()
+        rows, ends = merge_intervals(starts, ends, owners, ranks)
+        return {"leaks": struct_lists(owners[rows], len(texts), item_id=items.take(rows), start=starts[rows], end=ends)}
+
+    inputs = [readable_text(), F.lit(None).cast(_LEAKS) if earlier is None else earlier]
+    return with_computed(documents, search, f"leaks {_LEAKS}", inputs)
 
 
 def _normalize(texts: pa.Array, is_wordlike: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
