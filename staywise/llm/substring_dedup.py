@@ -6,8 +6,8 @@
 2. A document's matches are intervals of passages. Where enough hash functions' intervals overlap, the passages
    are candidates, and the matched part of each earlier document is fetched to verify them exactly.
 3. Only first holders were consulted, and those may hold mere fragments of a passage. So the passages that match
-   under every hash function and yet found no source are compared with each other by their whole content.
-   Hence no passage stays, word for word, in two documents.
+   under every hash function and yet found no verbatim source are compared with each other by their whole
+   content. Hence every word-for-word repeat is cut.
 
 Only windows and the words of documents with candidates are shuffled.
 """
@@ -198,7 +198,7 @@ def _join_intervals(matches: DataFrame, passages: Passages) -> DataFrame:
 
 
 def _verify_candidates(texts: DataFrame, candidates: DataFrame, passages: Passages, work: Workspace) -> DataFrame:
-    """Per document ``key``, the verified ``spans`` and the unanimous passages that they leave ``unsettled``."""
+    """Per document ``key``, the verified ``spans``, and as ``unsettled`` the unanimous passages not seen verbatim."""
     wanted = candidates.select("doc", F.inline("candidates"))
     roles = candidates.selectExpr("doc", "true AS asks", "false AS is_source").union(
         wanted.selectExpr("source", "false", "true")
@@ -226,16 +226,14 @@ def _verify_candidates(texts: DataFrame, candidates: DataFrame, passages: Passag
 def _verify(passages: Passages, word_lists: pa.Array, excerpts: pa.Array, unanimous: pa.Array) -> dict:
     words = word_lists.flatten().to_numpy().astype(np.uint64)
     offsets = arrays.offsets_of(arrays.list_lengths(word_lists))
-    starts, ends, sources = _similar_spans(passages, words, offsets, excerpts)
+    (starts, ends, sources), is_verbatim = _similar_spans(passages, words, offsets, excerpts)
     owners = np.searchsorted(offsets, starts, "right") - 1
     spans = {"start": starts - offsets[owners], "end": ends - offsets[owners], "source_id": sources}
 
     firsts, sizes = arrays.list_fields(unanimous, "first", "size")
     holders = np.repeat(arrays.owners_of(arrays.list_lengths(unanimous)), sizes)
     places = offsets[holders] + arrays.ranges(firsts, sizes)
-    cut_before = arrays.offsets_of(arrays.coverage(starts, ends, len(words)) > 0)
-    cut_words = cut_before.take(places + passages.words, mode="clip") - cut_before.take(places, mode="clip")
-    is_open = (cut_words < passages.words) & (places + passages.words <= offsets[holders + 1])
+    is_open = ~is_verbatim.take(places, mode="clip") & (places + passages.words <= offsets[holders + 1])
     holders, places = holders[is_open], places[is_open]
     contents = arrays.rolling_hashes(words, passages.words)[places]
     runs = arrays.run_offsets(contents, places - np.arange(len(places)))
@@ -247,10 +245,11 @@ def _verify(passages: Passages, word_lists: pa.Array, excerpts: pa.Array, unanim
     }
 
 
-def _similar_spans(passages: Passages, words: np.ndarray, offsets: np.ndarray, excerpts: pa.Array) -> np.ndarray:
+def _similar_spans(passages: Passages, words: np.ndarray, offsets: np.ndarray, excerpts: pa.Array) -> tuple:
     """The starts, ends and sources of the runs of passages that are similar to the excerpts laid against them.
 
     A run is trimmed to its first and last shared shingle, so that it takes no words of the text around it.
+    Also says, for each place, whether an excerpt has the passage there word for word.
     """
     sources, firsts = arrays.list_fields(excerpts, "source", "first")
     owners, theirs = arrays.owners_of(arrays.list_lengths(excerpts)), excerpts.flatten().field("words")
@@ -266,7 +265,12 @@ def _similar_spans(passages: Passages, words: np.ndarray, offsets: np.ndarray, e
     shared = np.flatnonzero(is_shared)
     lows = shared[np.searchsorted(shared, lows)]
     highs = shared[np.searchsorted(shared, highs + passages.shingles - 1) - 1] + passages.shingle_words
-    return np.array([places[lows], places[lows] + highs - lows, sources[pairs[lows]]])[:, highs - lows >= passages.words]
+    spans = np.array([places[lows], places[lows] + highs - lows, sources[pairs[lows]]])
+
+    differences, whole = arrays.offsets_of(words[places] != other), np.flatnonzero(fits)
+    is_verbatim = np.zeros(len(words) + 1, bool)
+    is_verbatim[places[whole[differences[whole] == differences[whole + passages.words]]]] = True
+    return spans[:, highs - lows >= passages.words], is_verbatim
 
 
 def _compare_rest(verified: DataFrame, passages: Passages, work: Workspace) -> DataFrame:
