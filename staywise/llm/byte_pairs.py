@@ -143,15 +143,20 @@ class BytePairCodec:
         return [self._ranks[piece[start:end]] for start, end in enumerate(following) if end != _EMPTY]
 
 
-def with_token_ids(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``. A null or empty text has no tokens. Nothing is shuffled."""
+def with_token_ids(documents: DataFrame, codec: BytePairCodec, and_decoded: bool = False) -> DataFrame:
+    """Add ``token_ids`` and ``n_tokens``. A null or empty text has no tokens. Nothing is shuffled.
+
+    ``and_decoded`` does the work of ``with_decoded`` in the same Python worker, which saves each task a second one.
+    """
     shared = broadcast(documents.sparkSession, codec)
 
     def encode(texts: pa.Array) -> dict:
         ids = shared.value.encode(texts)
-        return {"token_ids": ids, "n_tokens": list_lengths(ids)}
+        decoded = {"decoded": shared.value.decode(ids)} if and_decoded else {}
+        return {"token_ids": ids, "n_tokens": list_lengths(ids), **decoded}
 
-    return with_computed(documents, encode, "token_ids array<int>, n_tokens long")
+    schema = "token_ids array<int>, n_tokens long"
+    return with_computed(documents, encode, f"{schema}, decoded binary" if and_decoded else schema)
 
 
 def with_decoded(rows: DataFrame, codec: BytePairCodec) -> DataFrame:

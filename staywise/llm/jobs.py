@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.llm import web_archives
-from staywise.llm.byte_pairs import BytePairCodec, with_decoded, with_token_ids
+from staywise.llm.byte_pairs import BytePairCodec, with_token_ids
 from staywise.llm.chosen_path import ChosenPaths
 from staywise.llm.columns import with_computed
 from staywise.llm.decontamination import Overlap, with_leaks
@@ -84,7 +84,7 @@ def repeated_passages(spark: SparkSession, data: str, min_words: int = 50, simil
 def round_trip(documents: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Encode each text by byte pairs and decode it again: its ``token_ids``, and checksums of both directions."""
     codec = BytePairCodec.load(documents.sparkSession, rank_file or tokenizer_path(RANK_FILE))
-    return with_decoded(with_token_ids(documents, codec), codec).select(
+    return with_token_ids(documents, codec, and_decoded=True).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.concat_ws(",", "token_ids"), 256).alias("ids_sha256"),

@@ -38,7 +38,6 @@ _WORD_FRONT_END = {
 }
 _LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _LETTERS_THEN_MARKS = re.compile(f"({_LETTERS.pattern})([.,;:!?)#$%&*]*)")
-_CACHE_BYTES = 80 * 2**20
 
 
 class TextEncoder:
@@ -70,7 +69,7 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._words, self._parts = PieceCache(_CACHE_BYTES), PieceCache(_CACHE_BYTES)
+        self._words, self._parts = PieceCache(), PieceCache()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         return self._words.encode([text.split() for text in texts.cast(pa.binary()).to_pylist()], self._encode_words)

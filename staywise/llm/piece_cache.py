@@ -19,7 +19,7 @@ _ENTRY_BYTES = 120
 class PieceCache:
     """The token ids of the pieces seen so far. Beyond ``max_bytes`` it forgets the less used half or more."""
 
-    def __init__(self, max_bytes: int = 128 * 2**20):
+    def __init__(self, max_bytes: int = 80 * 2**20):
         self.max_bytes = max_bytes
         self._slots: dict[Hashable, int] = {}
         self._ids = pa.array([], TOKEN_LISTS)
