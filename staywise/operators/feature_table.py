@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywise.operators.activity import Activity
-from staywise.sources.scratch import stage
+from staywise.operators.joins import lookup_join
+from staywise.sources.scratch import Workspace, stage
 from staywise.sources.store import Change, TableStore
 
+_HISTORY = "history"
+_MAX_KEY_BYTES = 128 * 2**20
+_KEY_OVERHEAD_BYTES = 64
+
 
 class FeatureTable:
     """Features beside the partials they come from, so that old events are never read again."""
@@ -25,15 +31,52 @@ class FeatureTable:
             with self.store.change(update_name) as change:
                 self.add_events(change, events)
 
+    def merge_since(self, events: DataFrame, day: dt.date) -> None:
+        """Merge the loads, told apart by ``loaded_at``, from a UTC day on or without a time that are not merged yet.
+
+        The first call builds the table from all earlier events. It is a ``ValueError`` if a later call reaches
+        back into those, or if a merged load has changed in size, since new rows could not be told from old ones.
+        """
+        is_history = F.col("loaded_at") < dt.datetime.combine(day, dt.time(), dt.UTC)
+        if self.store.has_applied(_HISTORY, day.toordinal() + 1):
+            raise ValueError(f"The table's history reaches beyond {day}")
+        if not self.store.has_applied(_HISTORY):
+            with self.store.change(_HISTORY, day.toordinal()) as change:
+                self.add_events(change, events.where(is_history))
+        self._merge_new_loads(events.where(~is_history | F.col("loaded_at").isNull()))
+
+    def _merge_new_loads(self, events: DataFrame) -> None:
+        # As a struct, the load also matches where its time is null.
+        events = events.withColumn("load", F.struct("loaded_at"))
+        loads = events.groupBy("load").agg(F.count("*").alias("rows"))
+        if self.store.has_table("loads"):
+            merged = self.store.read("loads").withColumnRenamed("rows", "merged_rows")
+            compared = stage(loads.join(merged, "load", "left"))
+            if changed := compared.where("rows != merged_rows").selectExpr("string(load.loaded_at)").first():
+                raise ValueError(f"The load of {changed[0]} has changed since its merge; give new rows as a delivery")
+            loads = compared.where("merged_rows IS NULL").drop("merged_rows")
+            if loads.isEmpty():
+                return
+            events = lookup_join(events, loads, ["load"], "struct(*)", "left_semi")
+        with self.store.change() as change:
+            change.append("loads", loads)
+            self.add_events(change, events)
+
     def add_events(self, change: Change, events: DataFrame) -> None:
-        """Rewrite, as part of a change, the rows of just the subscribers that have new events."""
+        """Rewrite, as part of a change, the rows of just the subscribers that have new events.
+
+        If their keys measure small they are broadcast to the scan, and no other stored row is shuffled.
+        """
         activity = _noting_commits(self.activity, change.commit_no)
         partials = activity.merge(activity.per_event(events))
-        if self.store.has_table("partials"):
-            partials = stage(partials)
-            stored = self.store.read("partials").join(partials.select("msno").distinct(), "msno", "left_semi")
-            partials = activity.merge(partials.unionByName(stored))
-        partials = change.upsert("partials", partials, ["msno", "slot"])
+        with Workspace(events.sparkSession) as work:
+            if self.store.has_table("partials"):
+                partials = work.stage(partials)
+                keys = partials.select("msno").distinct()
+                (size,) = keys.agg(F.sum(F.octet_length("msno") + _KEY_OVERHEAD_BYTES)).first()
+                stored = self.store.read("partials", F.broadcast(keys) if (size or 0) <= _MAX_KEY_BYTES else keys)
+                partials = activity.merge(partials.unionByName(stored))
+            partials = change.upsert("partials", partials, ["msno", "slot"])
         change.upsert("features", activity.finish(partials), ["msno"])
 
     def features(self) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from staywise.functions.literals import aliased, quoted
 from staywise.sources.scratch import checkpoint
 
-PIECE_ROWS = 2_048
+# The ids that Spark gives the rows of one partition lie within one span of this many.
+_WHOLE_PARTITION = 2**33
 
 
 def running_totals(
@@ -18,14 +19,14 @@ def running_totals(
     by: Sequence[str],
     order: Sequence[Column | str],
     sums: Sequence[str] = (),
-    piece_rows: int = PIECE_ROWS,
+    piece_rows: int = _WHOLE_PARTITION,
 ) -> DataFrame:
     """Add ``position`` (from 1) and ``group_size``, and ``running_x`` and ``total_x`` for each summed x.
 
-    A plain window would send a whole group through one task. Here the rows are range-sorted and cut
-    into pieces of at most ``piece_rows`` neighbours. Each piece is summed on its own, and only the
-    pieces' totals meet in a window over the group. ``order`` must tell the rows of a group apart;
-    then a hot group spreads over as many tasks as it needs.
+    A plain window would send a whole group through one task. Here the rows are range-sorted, and a
+    group's rows in one partition are a piece, unless ``piece_rows`` asks for smaller ones. Each piece is
+    summed on its own, and only the pieces' totals, one per partition, meet in a window over the group.
+    ``order`` must tell the rows of a group apart; then a hot group spreads over as many tasks as it needs.
     """
     ordered = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     # Range bounds are sampled, so the numbering has to be fixed before two branches read it.

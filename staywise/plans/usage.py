@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from staywise.functions.parsing import day_code
 from staywise.operators import deliveries, sketches
-from staywise.operators.activity import USAGE_ACTIVITY, summarize_in_chunks
+from staywise.operators.activity import CHUNK_ROWS, USAGE_ACTIVITY, summarize_in_chunks, with_export_position
 from staywise.operators.feature_table import FeatureTable
+from staywise.operators.joins import lookup_join
 from staywise.operators.ranking import rows_before_each
 from staywise.session import concurrently
 from staywise.sources.output import JobOutput
-from staywise.sources.schemas import LOG_FILES, USAGE_MEASURES, USER_LOGS
+from staywise.sources.schemas import LOG_FILES, USAGE_MEASURES, USER_LOG_EXPORT, USER_LOGS
 from staywise.sources.scratch import stage
 from staywise.sources.store import TableStore
 from staywise.sources.tables import read_table
@@ -36,8 +37,9 @@ def usage_feature_upsert(
 ) -> DataFrame:
     """Merge new listening logs, late rows included, into the stored features without reading the old logs.
 
-    The logs loaded before ``update_from`` (UTC) build the table, and all others are then merged into it.
-    Later periods come in a table of their own: given a ``delivery`` name, all of ``data`` is merged.
+    The first run builds the table from the logs loaded before ``update_from`` (UTC). Every run then merges the
+    loads from that day on, or without a time, that are not merged yet. Logs that come in a table of their own
+    need no times: given a ``delivery`` name, all of ``data`` is merged.
     Repeating a merge changes nothing, and a stop halfway leaves the earlier table as it was.
     """
     job = JobOutput(spark, output, "usage_feature_upsert")
@@ -46,50 +48,53 @@ def usage_feature_upsert(
     if delivery:
         table.merge(logs, f"delivery {delivery}")
     else:
-        loaded_at, start = F.col("loaded_at"), dt.datetime.combine(update_from, dt.time(), dt.UTC)
-        table.merge(logs.where(loaded_at < start), "history")
-        table.merge(logs.where((loaded_at >= start) | loaded_at.isNull()), "first update")
+        table.merge_since(logs, update_from)
     return table.features_with_changes()
 
 
 def usage_file_ingest(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Read delivered listening-log CSV files into one typed table, each by its own header.
 
-    A folder's versioned file is preferred, and replaces the rows of a plain file read earlier. Files
-    that lack a required column are listed in ``rejected_files``, folders with neither file in
-    ``folders_without_logs``. Only files not read before are parsed, so a rerun adds no rows.
+    A folder's versioned file is preferred, whichever delivery brings it, and replaces the rows of a plain file
+    read earlier in the same commit. Files that lack a required column are listed in ``rejected_files``, folders
+    with neither file in ``folders_without_logs``. Only files not read before are parsed, so a rerun adds no rows.
     """
     job = JobOutput(spark, output, "usage_file_ingest")
     store = TableStore(spark, job.path(job.name))
-    delivered = read_table(spark, data, LOG_FILES)
-    choices = deliveries.chosen_files(delivered)
-    chosen = deliveries.with_header_places(deliveries.preferred_files(delivered))
-    is_complete = F.size("absent_columns") == 0
-
-    fresh = chosen.where(is_complete)
-    is_rerun = store.has_table("rows")
-    if is_rerun:
-        fresh = fresh.join(store.read("rows").where(F.col("record_no") == 1), "file_id", "left_anti")
-    rejected = chosen.where(~is_complete).select("file_id", "folder", "file_name", "absent_columns")
-    bare_folders = choices.where(F.col("file_id").isNull()).select("folder")
+    delivered, file_columns = read_table(spark, data, LOG_FILES), ["file_id", "folder", "file_name"]
+    chosen, known, superseded = deliveries.preferred_files(delivered), delivered.select(*file_columns), None
+    if store.has_table("files"):
+        earlier = store.read("files")
+        known = known.union(earlier.select(*file_columns))
+        current = stage(deliveries.chosen_files(known).select("file_id"))
+        superseded = stage(earlier.where("is_read").select("file_id").join(current, "file_id", "left_anti"))
+        unread = current.join(earlier.where("is_read"), "file_id", "left_anti")
+        chosen = lookup_join(delivered, unread, ["file_id"], "file_id", "left_semi")
+    chosen = deliveries.with_header_places(chosen).withColumn("is_read", F.size("absent_columns") == 0)
+    bare_folders = deliveries.chosen_files(known).where(F.col("file_id").isNull()).select("folder")
+
+    def list_files() -> int:
+        listed = change.upsert("files", chosen.select(*file_columns, "absent_columns", "is_read"), ["folder"])
+        return job.write("rejected_files", listed.where("NOT is_read").drop("is_read")).count()
 
     with store.change() as change:
+        if superseded is not None and not superseded.isEmpty():
+            change.retract("rows", superseded)
         added, rejected_files, folders_without_logs = concurrently(
             spark,
             [
-                lambda: change.append("rows", deliveries.typed_records(fresh)).count(),
-                lambda: job.write("rejected_files", rejected).count(),
+                lambda: change.append("rows", deliveries.typed_records(chosen.where("is_read"))).count(),
+                list_files,
                 lambda: job.write("folders_without_logs", bare_folders).count(),
             ],
         )
     job.report(
         "ingest_summary", rows_added=added, rejected_files=rejected_files, folders_without_logs=folders_without_logs
     )
-    rows = store.read("rows")
-    return rows.join(choices, "file_id", "left_semi") if is_rerun else rows
+    return store.read("rows")
 
 
-def chunked_usage_features(spark: SparkSession, data: str, *, chunk_rows: int = 1_000) -> DataFrame:
+def chunked_usage_features(spark: SparkSession, data: str, *, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Listening features as the older chunk-by-chunk export computed them, for models trained on those.
 
     Chunks need an order, so this reads the delivered files one after another by ``file_id``.
@@ -105,6 +110,12 @@ def chunked_usage_features(spark: SparkSession, data: str, *, chunk_rows: int =
     return summarize_in_chunks(USAGE_ACTIVITY, logs, chunk_rows)
 
 
+def chunked_log_export_features(spark: SparkSession, data: str, *, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """The chunk-by-chunk listening features of the older system's whole log export, in the order of its rows."""
+    logs = with_export_position(read_table(spark, data, USER_LOG_EXPORT))
+    return summarize_in_chunks(USAGE_ACTIVITY, logs, chunk_rows)
+
+
 def approx_active_subscribers(spark: SparkSession, data: str) -> DataFrame:
     """Estimate the distinct subscribers who listened on each day and in each month."""
     logs = read_table(spark, data, USER_LOGS)

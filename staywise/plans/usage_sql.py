@@ -27,6 +27,17 @@ SELECT msno,
     {USAGE_AGGREGATES}
 FROM sided GROUP BY msno"""
 
+CHUNKED_LOG_EXPORT_FEATURES = f"""
+WITH numbered AS (
+    SELECT * REPLACE ({day("log_date")} AS log_date, {finite("total_secs::DOUBLE")} AS total_secs),
+        (row_number() OVER (ORDER BY row_id) - 1) // 250000 AS chunk_no
+    FROM user_log_export
+), per_chunk AS (SELECT msno, {USAGE_AGGREGATES} FROM numbered WHERE msno IS NOT NULL GROUP BY msno, chunk_no)
+SELECT msno, count(*) AS chunks, sum(log_row_count)::BIGINT AS log_row_count, sum(log_days)::BIGINT AS log_days,
+    {each("sum(@_sum)::BIGINT AS @_sum", ("num_25", "num_50", "num_75", "num_985", "num_100", "num_unq"))},
+    sum(total_secs_sum) AS total_secs_sum, avg(total_secs_mean) AS total_secs_mean, max(last_log_date) AS last_log_date
+FROM per_chunk GROUP BY msno"""
+
 EXACT_ACTIVE_SUBSCRIBERS = f"""
 WITH {LISTENS},
 periods AS (

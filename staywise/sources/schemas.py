@@ -60,6 +60,8 @@ USER_LOGS = Source(
 
 # The logs have no ids of their own; read like this, they are numbered in file order.
 NUMBERED_USER_LOGS = replace(USER_LOGS, columns={"row_id": "bigint", **USER_LOGS.columns})
+# The whole log as an older system exported it, in order. It stands in for the logs and is never added to them.
+USER_LOG_EXPORT = replace(NUMBERED_USER_LOGS, name="user_log_export")
 
 PAYMENTS = Source(
     "payment_transactions",
@@ -135,6 +137,15 @@ CUSTOMERS = Source(
     infer_undeclared=True,
 )
 
+# Any table with one labelled row per customer. Its other columns are ids and predictors.
+MODELLING_TABLE = Source(
+    "modelling_table",
+    {"row_id": "bigint", "churn": "string"},
+    other_names=("subscriber_features", "clean_customers"),
+    renamed={"is_churn": "churn"},
+    infer_undeclared=True,
+)
+
 HOLDOUT_ROWS = Source("holdout_rows", {"row_id": "bigint"})
 
 MODEL_SCORES = Source(

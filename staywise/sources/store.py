@@ -18,8 +18,10 @@ from pyspark.sql.types import StructType
 
 from staywise.sources import files
 
-# An upserted table is rewritten as one folder when it has this many, which bounds the cost of a read.
-_MAX_UPSERT_FOLDERS = 8
+# Beyond this many folders, a table's newest ones are merged for as long as the next is not much larger than they.
+# The folders left grow geometrically, so there are few of them, and a row is rewritten only a few times.
+_FOLDERS_BEFORE_MERGING = 8
+_MERGED_SIZE_RATIO = 2
 
 
 class TableStore:
@@ -44,16 +46,26 @@ class TableStore:
         """Whether any committed change wrote the table."""
         return table in self._listing["tables"]
 
-    def read(self, table: str) -> DataFrame:
-        """The committed rows of a table; of an upserted table, the latest row of each key."""
+    def read(self, table: str, among: DataFrame | None = None) -> DataFrame:
+        """The committed rows of a table; of an upserted table, the latest row of each key.
+
+        ``among`` holds the wanted values of some key columns. Other rows are dropped as they are scanned.
+        """
         if not self.has_table(table):
             raise FileNotFoundError(f"No table {table!r} has been committed to {self.folder}")
-        entry = self._listing["tables"][table]
+        return self.read_folders(table, self._listing["tables"][table], among)
+
+    def read_folders(self, table: str, entry: dict, among: DataFrame | None = None) -> DataFrame:
+        """Like ``read``, for the ``folders``, ``key`` and ``schema`` of an entry that need not be committed."""
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        paths = [files.join(self.folder, table, name) for name in entry["folders"]]
-        if not entry["key"] or len(paths) == 1:
-            return reader.parquet(*paths)
-        return _latest_per_key([reader.parquet(path) for path in paths], entry["key"])
+
+        def scan(*names: str) -> DataFrame:
+            rows = reader.parquet(*(files.join(self.folder, table, name) for name in names))
+            return rows if among is None else rows.join(among, among.columns, "left_semi").select(*rows.columns)
+
+        if not entry["key"] or len(entry["folders"]) == 1:
+            return scan(*entry["folders"])
+        return _latest_per_key(list(map(scan, entry["folders"])), entry["key"])
 
     @contextmanager
     def change(self, source: str | None = None, batch_no: int = 0) -> Iterator[Change]:
@@ -70,7 +82,7 @@ class TableStore:
 
 
 class Change:
-    """The writes of one commit, at most one per table."""
+    """The writes of one commit."""
 
     def __init__(self, store: TableStore, tables: dict[str, dict]):
         self._store = store
@@ -79,23 +91,45 @@ class Change:
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as written."""
-        return self._add_folder(table, rows, key=[])
+        return self._add(table, rows, key=[])
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Insert the rows, one per key, in place of stored rows with their keys; return them as written."""
-        written = self._add_folder(table, rows, list(key))
-        if len(self.tables[table]["folders"]) > _MAX_UPSERT_FOLDERS:
-            del self.tables[table]
-            self._add_folder(table, _latest_per_key([self._store.read(table), written], key), list(key))
-        return written
-
-    def _add_folder(self, table: str, rows: DataFrame, key: list[str]) -> DataFrame:
+        return self._add(table, rows, list(key))
+
+    def retract(self, table: str, unwanted: DataFrame) -> None:
+        """Take out the rows that match one of ``unwanted`` in all its columns. Only their folders are rewritten."""
+
+        def without_them(name: str) -> str:
+            rows = self._read(table, [name])
+            if rows.join(unwanted, unwanted.columns, "left_semi").isEmpty():
+                return name
+            return self._write(table, rows.join(unwanted, unwanted.columns, "left_anti"))
+
+        self.tables[table] = self.tables[table] | {"folders": list(map(without_them, self.tables[table]["folders"]))}
+
+    def _add(self, table: str, rows: DataFrame, key: list[str]) -> DataFrame:
+        folders = [*self.tables.get(table, {}).get("folders", []), added := self._write(table, rows)]
+        self.tables[table] = {"schema": rows.schema.jsonValue(), "key": key, "folders": folders}
+        if len(folders) > _FOLDERS_BEFORE_MERGING:
+            sizes = [files.total_bytes(rows.sparkSession, self._path(table, name)) for name in folders]
+            first = len(folders) - 1
+            while first and sizes[first - 1] <= _MERGED_SIZE_RATIO * sum(sizes[first:]):
+                first -= 1
+            if len(folders[first:]) > 1:
+                folders[first:] = [self._write(table, self._read(table, folders[first:]))]
+        return self._read(table, [added])
+
+    def _read(self, table: str, folders: Sequence[str]) -> DataFrame:
+        return self._store.read_folders(table, self.tables[table] | {"folders": folders})
+
+    def _write(self, table: str, rows: DataFrame) -> str:
         name = f"{self.commit_no:010d}-{uuid.uuid4().hex}"
-        path = files.join(self._store.folder, table, name)
-        rows.write.parquet(path)
-        earlier = self.tables[table]["folders"] if table in self.tables else []
-        self.tables[table] = {"schema": rows.schema.jsonValue(), "key": key, "folders": [*earlier, name]}
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        rows.write.parquet(self._path(table, name))
+        return name
+
+    def _path(self, table: str, name: str) -> str:
+        return files.join(self._store.folder, table, name)
 
 
 def _latest_per_key(editions: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:

@@ -7,11 +7,12 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from staywise.functions.literals import quoted
 from staywise.functions.parsing import as_number
 from staywise.session import concurrently
 from staywise.sources import files
@@ -59,18 +60,18 @@ def read_table(spark: SparkSession, location: str, source: Source, required: Ite
     ``required`` defaults to all the declared columns that are not optional.
     """
     rows = read_unconverted(spark, location, source, source.required if required is None else required)
-    return _with_declared_types(rows, source)
+    return with_declared_types(rows, source)
 
 
 def read_unconverted(spark: SparkSession, location: str, source: Source, required: Iterable[str]) -> DataFrame:
     """Read a table with its declared column names but its cells as they are, for jobs that pass them on.
 
-    An export that lacks its ``row_id`` is numbered in the order of each of its files.
+    An export that lacks its ``row_id`` is numbered from 0 through its files, in the order of their paths.
     """
     path = find_table(spark, location, source)
     raw = _read_csv(spark, path, source) if path.endswith(".csv") else spark.read.parquet(path)
     rows = _with_declared_names(raw, source, required, path)
-    return _with_row_ids(rows) if source.is_numbered else rows
+    return _with_row_ids(rows, raw.metadataColumn("_metadata")) if source.is_numbered else rows
 
 
 def read_tables(spark: SparkSession, location: str, *sources: Source) -> list[DataFrame]:
@@ -78,12 +79,11 @@ def read_tables(spark: SparkSession, location: str, *sources: Source) -> list[Da
     return concurrently(spark, [partial(read_table, spark, location, source) for source in sources])
 
 
-def stream_table(spark: SparkSession, location: str, source: Source) -> DataFrame:
-    """Read a table's files as a stream, as they arrive, with the declared column names and types.
+def stream_table(spark: SparkSession, path: str, source: Source) -> DataFrame:
+    """Read the files at a table's path as a stream, as they arrive, with the declared column names and types.
 
     CSV files must all have the header of those that are there at the start.
     """
-    path = find_table(spark, location, source)
     # A file stream takes only folders and patterns, so a single file becomes a pattern that matches just it.
     watched = f"{path[:-1]}[{path[-1]}]" if files.is_file(spark, path) else path
     reader = spark.readStream.options(**_STREAM_OPTIONS)
@@ -91,7 +91,7 @@ def stream_table(spark: SparkSession, location: str, source: Source) -> DataFram
         _check_arrived_files(spark, path, source)
         return reader.schema(source.schema).parquet(watched)
     raw = reader.options(**_CSV_READ_OPTIONS).csv(watched, schema=_read_csv(spark, path, source).schema)
-    return _with_declared_types(_with_declared_names(raw, source, source.required, path), source)
+    return with_declared_types(_with_declared_names(raw, source, source.required, path), source)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
@@ -130,7 +130,8 @@ def _with_declared_names(raw: DataFrame, source: Source, required: Iterable[str]
     return rows
 
 
-def _with_declared_types(rows: DataFrame, source: Source) -> DataFrame:
+def with_declared_types(rows: DataFrame, source: Source) -> DataFrame:
+    """Convert the declared columns that the rows have. A cell that cannot be read as its type becomes null."""
     found = dict(rows.dtypes)
     repairs = {
         name: F.expr(_converted(rows, name, sql_type))
@@ -140,11 +141,17 @@ def _with_declared_types(rows: DataFrame, source: Source) -> DataFrame:
     return rows.withColumns(repairs) if repairs else rows
 
 
-def _with_row_ids(rows: DataFrame) -> DataFrame:
-    if "row_id" not in rows.columns:
-        # Staged, so that every later pass sees the same numbers.
-        return stage(rows.select(F.monotonically_increasing_id().alias("row_id"), "*"))
-    return rows if ("row_id", "bigint") in rows.dtypes else rows.withColumn("row_id", F.expr("bigint(row_id)"))
+def _with_row_ids(rows: DataFrame, file: Column) -> DataFrame:
+    """Spark reads the largest splits first. So rows are numbered within their split, and the splits ordered."""
+    if "row_id" in rows.columns:
+        return rows if ("row_id", "bigint") in rows.dtypes else rows.withColumn("row_id", F.expr("bigint(row_id)"))
+    split = F.struct(file["file_path"].alias("path"), file["file_block_start"].alias("start")).alias("_split")
+    read = stage(rows.select(split, F.monotonically_increasing_id().alias("_read_no"), "*"))
+    splits = read.groupBy("_split").agg(F.count("*").alias("rows"), F.min("_read_no").alias("first"))
+    # One row per split, which is no more than Spark itself holds to plan the scan.
+    shifts = stage(splits.selectExpr("_split", "sum(rows) OVER (ORDER BY _split) - rows - first AS _shift"))
+    placed = read.join(F.broadcast(shifts), "_split")
+    return placed.selectExpr("_read_no + _shift AS row_id", *map(quoted, rows.columns))
 
 
 def _declared_names(header: Sequence[str], source: Source) -> list[str]:

@@ -11,25 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from staywise.operators.activity import PAYMENT_ACTIVITY, USAGE_ACTIVITY, Activity
 from staywise.operators.feature_table import FeatureTable
 from staywise.sources.output import JobOutput
-from staywise.sources.schemas import PAYMENTS, USER_LOGS
+from staywise.sources.schemas import PAYMENTS, USER_LOGS, Source
 from staywise.sources.store import TableStore
-from staywise.sources.tables import stream_table
-from staywise.streaming.runner import process_available
+from staywise.streaming.runner import arrivals, process_available
 
 
 def stream_transaction_features(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Upsert the payment features of the subscribers that arriving transaction files mention."""
     job = JobOutput(spark, output, "stream_transaction_features")
-    return _keep_current(stream_table(spark, data, PAYMENTS), PAYMENT_ACTIVITY, job)
+    return _keep_current(job, data, PAYMENTS, PAYMENT_ACTIVITY)
 
 
 def stream_usage_features(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Upsert the listening features of the subscribers that arriving log files mention."""
     job = JobOutput(spark, output, "stream_usage_features")
-    return _keep_current(stream_table(spark, data, USER_LOGS), USAGE_ACTIVITY, job)
+    return _keep_current(job, data, USER_LOGS, USAGE_ACTIVITY)
 
 
-def _keep_current(events: DataFrame, activity: Activity, job: JobOutput) -> DataFrame:
+def _keep_current(job: JobOutput, data: str, source: Source, activity: Activity) -> DataFrame:
     table = FeatureTable(TableStore(job.spark, job.path(job.name)), activity)
-    process_available(events, table.store, table.add_events)
+    process_available(arrivals(table.store, data, source), table.store, table.add_events)
     return table.features()

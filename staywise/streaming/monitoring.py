@@ -17,21 +17,20 @@ from staywise.registry.runs import ENTRY_KEY, current_entries
 from staywise.sources.output import JobOutput
 from staywise.sources.schemas import MODEL_SCORES, RUN_RECORDS
 from staywise.sources.store import TableStore
-from staywise.sources.tables import stream_table
-from staywise.streaming.runner import process_available
+from staywise.streaming.runner import arrivals, process_available
 
 
 def stream_calibration_drift(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Upsert each model's monthly predicted and observed churn as scores and outcomes arrive."""
-    job = JobOutput(spark, output, "stream_calibration_drift")
-    months = monthly_calibration(stream_table(spark, data, MODEL_SCORES))
-    return _upsert_updates(job, months, "monthly_calibration", ["model_name", "month_start"])
+    store = _store_of(JobOutput(spark, output, "stream_calibration_drift"))
+    months = monthly_calibration(arrivals(store, data, MODEL_SCORES))
+    return _upsert_updates(store, months, "monthly_calibration", ["model_name", "month_start"])
 
 
 def stream_run_log(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Upsert every run's current parameters and metrics as records arrive, repeated or out of order."""
-    job = JobOutput(spark, output, "stream_run_log")
-    return _upsert_updates(job, current_entries(stream_table(spark, data, RUN_RECORDS)), "current_values", ENTRY_KEY)
+    store = _store_of(JobOutput(spark, output, "stream_run_log"))
+    return _upsert_updates(store, current_entries(arrivals(store, data, RUN_RECORDS)), "current_values", ENTRY_KEY)
 
 
 def monthly_calibration(scores: DataFrame) -> DataFrame:
@@ -53,7 +52,10 @@ def monthly_calibration(scores: DataFrame) -> DataFrame:
     )
 
 
-def _upsert_updates(job: JobOutput, aggregate: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
-    store = TableStore(job.spark, job.path(job.name))
+def _store_of(job: JobOutput) -> TableStore:
+    return TableStore(job.spark, job.path(job.name))
+
+
+def _upsert_updates(store: TableStore, aggregate: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
     process_available(aggregate, store, lambda change, changed: change.upsert(table, changed, key), "update")
     return store.read(table)

@@ -2,16 +2,36 @@
 
 from __future__ import annotations
 
+import logging
+import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from staywise.sources import files
+from staywise.sources.schemas import Source
 from staywise.sources.store import Change, TableStore
-from staywise.sources.tables import small_table
+from staywise.sources.tables import find_table, small_table, stream_table
 
 _SOURCE = "stream"
 
+log = logging.getLogger("staywise")
+
+
+def arrivals(store: TableStore, data: str, source: Source) -> DataFrame:
+    """The stream of the table that feeds a store.
+
+    A stream's progress belongs to one table. The store therefore remembers which entry of the folder its first
+    run chose, and stays with it when an export that would be preferred appears beside it.
+    """
+    spark, note = store.spark, files.join(store.folder, "_source.json")
+    folder, entry = posixpath.split(find_table(spark, data, source))
+    if not files.exists(spark, note):
+        files.write_json(spark, note, entry)
+    if (followed := files.read_json(spark, note)) != entry:
+        log.warning("%s goes on following %s; to follow %s, use a new output folder", store.folder, followed, entry)
+    return stream_table(spark, posixpath.join(folder, followed), source)
+
 
 def process_available(
     stream: DataFrame,

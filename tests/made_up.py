@@ -30,6 +30,7 @@ def payload(*records):
 def awkward_tables():
     return {
         schemas.USER_LOGS: user_logs(),
+        schemas.USER_LOG_EXPORT: [{**row, "row_id": -3 * number} for number, row in enumerate(user_logs())],
         schemas.PAYMENTS: payments(),
         schemas.MEMBERS: members(),
         schemas.CHURN_LABELS: churn_labels(),

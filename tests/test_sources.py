@@ -9,6 +9,7 @@ from staywise.sources.output import JobOutput
 from staywise.sources.schemas import CUSTOMERS, MEMBERS, USER_LOGS
 from staywise.sources.store import TableStore
 from staywise.sources.tables import find_table, read_table, small_table
+from tests.helpers import settings
 
 
 def pairs(spark, *rows):
@@ -56,6 +57,16 @@ def test_csv_parts_with_different_headers_are_not_mixed_up(spark, tmp_path):
         read_table(spark, folder, USER_LOGS, required=[]).collect()
 
 
+def test_csv_parts_are_numbered_in_file_order_whatever_their_sizes(spark, tmp_path):
+    folder = tmp_path / "members.csv"
+    folder.mkdir()
+    for part, cities in enumerate([range(2), range(2, 900), range(900, 950)]):
+        (folder / f"part-{part}.csv").write_text("msno,city\n" + "".join(f"same,{city}\n" for city in cities))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        rows = read_table(spark, folder, MEMBERS, required=[]).select("row_id", "city").collect()
+    assert sorted(rows) == [(number, str(number)) for number in range(950)]
+
+
 def test_writing_replaces_its_own_table_and_nothing_else(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     job = JobOutput(spark, tmp_path, "job")
@@ -90,6 +101,18 @@ def test_upserts_keep_the_latest_row_of_each_key_through_compaction(spark, tmp_p
     assert len({Path(path).parent for path in stored.inputFiles()}) < 5
 
 
+def test_small_appends_are_merged_without_rewriting_a_large_folder(spark, tmp_path):
+    def folders():
+        return {Path(path).parent for path in TableStore(spark, tmp_path).read("table").inputFiles()}
+
+    for rows in [spark.range(100_000).selectExpr("xxhash64(id) AS id"), *[spark.range(1, numPartitions=1)] * 18]:
+        with TableStore(spark, tmp_path).change() as change:
+            change.append("table", rows)
+        assert len(folders()) <= 8
+    assert min(folders()).name.startswith("0000000001-")
+    assert TableStore(spark, tmp_path).read("table").count() == 100_018
+
+
 def test_a_failed_change_leaves_every_table_as_it_was(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     with store.change() as change:
