@@ -1,7 +1,9 @@
-"""Two nudges to how Spark executes a step. Neither changes a result."""
+"""Nudges to how Spark executes a step. None changes a result."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once for an expression that needs it several times, or inside a lambda for every element."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def with_own_step(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column in a step of its own, by exploding it from an array of one.
 

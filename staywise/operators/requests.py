@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, LongType, MapType, StringType, StructField, StructType, VariantType
 
 from staywise.functions.literals import aliased, quoted, sql_list, sql_literal, struct_array
 from staywise.functions.parsing import number_text, utc_month
 from staywise.ml.linear import LinearModel
 from staywise.ml.scorers import Model, unknown_category
-from staywise.operators.execution import with_own_step
+from staywise.operators.execution import let, with_own_step
 
 MAX_RECORDS = 10_000
 
@@ -98,17 +98,46 @@ def feature_drift(records: DataFrame, model: LinearModel) -> DataFrame:
 def _with_records(requests: DataFrame, model: Model) -> DataFrame:
     """Add ``records``, null if malformed. Values stay variants, so an absent key differs from a null.
 
+    A variant cannot hold an object with a repeated key, and its parser then loses its place. So the rare
+    payload with objects inside its records is parsed twice more, for the keys present and the values as text.
+    """
+    features, variants = model.feature_columns, F.col("as_variants")
+
+    def records_of(value: DataType) -> Column:
+        return _records(StructType([StructField(name, value) for name in features]))
+
+    def mended(record: Column, place: Column) -> Column:
+        def value(name: str) -> Column:
+            typed, text = F.get(variants, place)[name], record["texts"][name]
+            null = F.when(F.array_contains(record["keys"], name), F.parse_json(F.lit("null")))
+            return F.coalesce(F.when(typed.try_cast("string") == text, typed), text.cast("variant"), null).alias(name)
+
+        return F.struct(*map(value, features))
+
+    def side_by_side(texts: Column, entries: Column) -> Column:
+        return F.struct(texts.alias("texts"), F.map_keys(entries).alias("keys"))
+
+    parsed = with_own_step(requests, "as_variants", records_of(VariantType()))
+    objects = F.octet_length("payload") - F.octet_length(F.replace("payload", F.lit("{")))
+    reparsed = F.zip_with(records_of(StringType()), _records(MapType(StringType(), StringType())), side_by_side)
+    records = F.when(objects == F.array_size(variants) + 1, variants).otherwise(F.transform(reparsed, mended))
+    return with_own_step(parsed, "records", records).drop("as_variants")
+
+
+def _records(record: DataType) -> Column:
+    """The payload's records as an array of this type; null unless it is one JSON object with such an array.
+
     Spark's parser ignores whatever follows the first JSON value. The payload is therefore parsed
     inside an array that ends with its own hash, which is reached only if the payload is one value.
     """
-    record = StructType([StructField(name, VariantType()) for name in model.feature_columns])
     document = StructType([StructField("records", ArrayType(record)), StructField("_payload_hash", LongType())])
     wrapped = F.expr("""concat('[', payload, ',{"_payload_hash":', string(xxhash64(payload)), '}]')""")
-    parsed = with_own_step(requests, "parsed", F.from_json(wrapped, ArrayType(document), _STRICT_JSON))
 
-    records = "get(parsed, 0).records"
-    is_whole = f"get(parsed, 1)._payload_hash = xxhash64(payload) AND forall({records}, record -> record IS NOT NULL)"
-    return parsed.selectExpr("*", f"CASE WHEN {is_whole} THEN {records} END AS records").drop("parsed")
+    def if_whole(parsed: Column) -> Column:
+        records, is_alone = F.get(parsed, 0)["records"], F.get(parsed, 1)["_payload_hash"] == F.xxhash64("payload")
+        return F.when(is_alone & F.forall(records, lambda own: own.isNotNull()), records)
+
+    return let(F.from_json(wrapped, ArrayType(document), _STRICT_JSON), if_whole)
 
 
 def _as_text(feature: str) -> str:

@@ -65,6 +65,32 @@ def test_a_file_counts_even_if_it_arrives_with_an_old_timestamp(spark, tmp_path)
     assert features.stream_usage_features(spark, folder, tmp_path).first().log_row_count == 2
 
 
+def test_a_stream_stays_with_its_table_when_a_versioned_one_appears(spark, tmp_path):
+    write_rows(tmp_path / "user_logs.parquet" / "first.parquet", schemas.USER_LOGS, [{"msno": "a"}])
+    features.stream_usage_features(spark, tmp_path, tmp_path)
+    write_rows(tmp_path / "user_logs_v2.parquet", schemas.USER_LOGS, [{"msno": "other"}])
+    write_rows(tmp_path / "user_logs.parquet" / "second.parquet", schemas.USER_LOGS, [{"msno": "a"}])
+    table = features.stream_usage_features(spark, tmp_path, tmp_path)
+    assert table.select("msno", "log_row_count").collect() == [("a", 2)]
+
+
+def test_a_value_with_a_repeated_key_is_present_but_junk(spark, tmp_path):
+    record = made_up.RECORD
+    cases = [
+        ("bad_value", [record | {"tenure": "?"}]),
+        ("bad_value", [record, {"tenure": "?"}]),
+        ("accepted", [record | {"contract": "?", "partner": None}]),
+        ("missing_features", [{"contract": "?"}]),
+    ]
+    values = ['{"a":1,"a":2}', '{"b":[{"a":1,"a":2}],"tenure":1}']
+    payloads = [made_up.payload(*records).replace('"?"', value) for _, records in cases for value in values]
+    rows = [{"request_id": n, "received_at": made_up.at(2017, 3, 1), "payload": own} for n, own in enumerate(payloads)]
+    data = write_tables(tmp_path, {schemas.SCORE_REQUESTS: rows, schemas.MODEL_VERSIONS: made_up.model_versions()})
+    verdicts = sorted(requests.request_validation_stream(spark, data).collect())
+    assert [verdict.status for verdict in verdicts] == [status for status, _ in cases for _ in values]
+    assert verdicts[-1].missing_features == ["partner", "tenure", "total_charges"]
+
+
 def test_files_that_lack_a_column_stop_the_stream(spark, tmp_path):
     write_rows(tmp_path / "user_logs.parquet", schemas.CHURN_LABELS, [{"msno": "a"}])
     with pytest.raises(ValueError, match=r"lacks required columns: \['log_date', 'num_100'"):
