@@ -7,7 +7,7 @@ counts or, if it needs their order, over the *score curve* built from them.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,8 +16,14 @@ from staywise.functions.literals import aliased, array_literal, sql_literal, str
 from staywise.functions.probability import DECISION_THRESHOLD, ratio, surprise
 from staywise.operators.ranking import running_totals, settled, summary_rank
 
+# A user's metric: an SQL aggregate over the columns of the score curve, or a function that takes scored rows and
+# the names of their group columns, and returns those columns and a ``metric_value`` per group.
+Rule = str | Callable[[DataFrame, Sequence[str]], DataFrame]
+
 SWEPT_PERCENTS = range(5, 96)
 
+_UNFOLDED_ROWS = 10_000
+
 # What one point of the score curve adds to each sum behind the metrics.
 _SUMMANDS = {
     "customers": "churners + stayers",
@@ -103,6 +109,25 @@ def summarize(curve: DataFrame, by: Sequence[str], rules: Mapping[str, str]) ->
     return curve.groupBy(*by).agg(*aliased(rules))
 
 
+def apply_rules(curve: DataFrame, by: Sequence[str], rules: Mapping[str, Rule]) -> DataFrame:
+    """One row per group and named rule: the ``metric``, the group's ``customers`` and the ``metric_value``."""
+    in_sql = ", ".join(f"{sql_literal(name)}, double({rule})" for name, rule in rules.items() if isinstance(rule, str))
+    groups = summarize(curve, by, {"customers": CUSTOMERS, "by_name": f"cast(map({in_sql}) AS map<string, double>)"})
+    results = groups.selectExpr(*by, "customers", "explode(by_name) AS (metric, metric_value)")
+    for name, rule in rules.items():
+        if callable(rule):
+            values = rule(_scored_rows(curve, by), by).select(*by, F.col("metric_value").cast("double"))
+            named = groups.drop("by_name").join(values, list(by), "left").withColumn("metric", F.lit(name))
+            results = results.unionByName(named)
+    return results.select(*by, "metric", "customers", "metric_value")
+
+
+def f1_at(threshold: float) -> str:
+    """The rule for the F1 score at a threshold."""
+    counts = confusion(threshold)
+    return ratio(f"2 * {counts['tp']}", f"2 * {counts['tp']} + {counts['fp']} + {counts['fn']}")
+
+
 def confusion(threshold: float | str) -> dict[str, str]:
     """The rules for ``tp``, ``fp``, ``tn`` and ``fn`` at a threshold, which is a number or SQL for one."""
     level = threshold if isinstance(threshold, str) else sql_literal(threshold)
@@ -240,6 +265,14 @@ def validation_ranking(out_of_fold: DataFrame) -> DataFrame:
     )
 
 
+def _scored_rows(curve: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A row per customer again. A point is unfolded in bounded parts, however many customers tie there."""
+    outcomes = curve.selectExpr(*by, "probability", "stack(2, 1, churners, 0, stayers) AS (outcome, rows)")
+    parts = outcomes.where("rows > 0").selectExpr("*", f"explode(sequence(0, rows - 1, {_UNFOLDED_ROWS})) AS done")
+    copies = f"array_repeat(outcome, int(least(rows - done, {_UNFOLDED_ROWS})))"
+    return parts.selectExpr(*by, "probability", f"explode({copies}) AS outcome")
+
+
 def _with_origin(curve: DataFrame, by: Sequence[str]) -> DataFrame:
     """Put point 0, where nobody is flagged, before each group's first point."""
     return curve.selectExpr("*", "explode(if(point_no = 1, array(false, true), array(true))) AS is_real").selectExpr(
