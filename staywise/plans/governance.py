@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 from itertools import starmap
@@ -20,6 +21,8 @@ from staywise.sources.output import JobOutput
 from staywise.sources.schemas import MODEL_SCORES, MODEL_VERSIONS, REGISTRY_REQUESTS, RUN_RECORDS
 from staywise.sources.tables import read_table, read_tables
 
+log = logging.getLogger("staywise")
+
 
 def register_model(
     spark: SparkSession,
@@ -49,13 +52,16 @@ def register_and_promote(spark: SparkSession, data: str, output: str | None = No
     """Apply register and promote commands to a written copy of the registry, and give each one's outcome.
 
     New versions, stage pointers and the decided commands are committed together. A rerun applies only
-    the commands that are not yet decided.
+    the commands that are not yet decided. A command carries no model, so stages that end on a version
+    without one are listed in ``unscorable_stages``, with a warning.
     """
     job = JobOutput(spark, output, "register_and_promote")
     requests, exported = read_tables(spark, data, REGISTRY_REQUESTS, MODEL_VERSIONS)
     registry = ModelRegistry(spark, job.path("registry"))
     registry.import_versions(exported)
     registry.apply(requests)
+    if unscorable := job.write("unscorable_stages", registry.unscorable_stages()).count():
+        log.warning("%d stages point to a version without a model; see unscorable_stages in %s", unscorable, job.folder)
 
     decided = registry.requests()
     current = versions.last_promotions(decided).select("request_id", F.lit(True).alias("is_current"))

@@ -58,6 +58,10 @@ class ModelRegistry:
         """A version's row once for each stage that points to it."""
         return self.stages().join(self.versions(), VERSION_KEY)
 
+    def unscorable_stages(self) -> DataFrame:
+        """The pointers to versions that a command registered without a model. Scoring from those stages fails."""
+        return self.promoted().where("intercept IS NULL AND artifact IS NULL").select(*_POINTER_COLUMNS)
+
     def requests(self) -> DataFrame:
         """Every command applied so far, with its ``status``: the reason, if it was refused."""
         return self.store.read("requests")
