@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staywise.operators.targeting import Economics
 from staywise.plans import (
     benchmark,
+    champion,
     classifiers,
     customers,
     evaluation,
@@ -50,6 +51,7 @@ _JOB_MODULES = (
     classifiers,
     selection,
     benchmark,
+    champion,
     evaluation,
     explanation,
     targeting,

@@ -1,53 +1,29 @@
-"""Many class-balanced elastic-net logistic regressions, fitted in the same passes over the data.
+"""Class-balanced elastic-net logistic regression, fitted by Spark ML.
 
-Spark ML fits one model at a time and reads the rows about a hundred times for each, so a search of 20
-settings on 5 folds reads them ten thousand times. Here each pass sums the loss, gradient and Hessian
-of every model still being fitted, and Newton's method needs about eight passes in all. A Hessian
-grows with the square of the vector's length, so long vectors go to Spark ML's solver instead.
-
-Every model minimizes ``c * weighted log loss + l1_share * |b| + (1 - l1_share) / 2 * b^2``, with the
-intercept unpenalized.
+A model minimizes ``c * weighted log loss + l1_share * |b| + (1 - l1_share) / 2 * b^2``, with the intercept
+unpenalized.
 """
 
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.linalg import Vectors
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import functions as F
 
-from staywise.ml.passes import cached_blocks, sum_over_blocks
 from staywise.ml.training import Fit, LinearMember, TrainingSet
-from staywise.operators.splits import balanced_weights
-from staywise.session import concurrently
 
-MAX_NEWTON_WIDTH = 200
+# Relative changes of the objective that end a fit. Scores settle long before coefficients of collinear inputs do.
+SCORE_TOLERANCE, COEFFICIENT_TOLERANCE = 1e-3, 1e-10
 
-_MAX_PASSES = 60
-# A fit ends when one more step promises less than this share of the objective.
-_TOLERANCE = 1e-10
+_MAX_PASSES = 2_000
 
 log = logging.getLogger("staywise")
 
 
-class _Subset(NamedTuple):
-    """The rows outside some folds: their class weights, and the scaling of their inputs."""
-
-    left_out: list[int]
-    class_weights: tuple[float, float]
-    center: np.ndarray
-    scale: np.ndarray
-
-
 @dataclass(frozen=True)
 class LogisticFit:
     """Coefficients of the inputs ``(features - center) * scale``, and the objective that they reach."""
@@ -64,150 +40,33 @@ class LogisticFit:
         return LinearMember(weights.tolist(), float(self.intercept - weights @ self.center))
 
 
-def fit_logistic(
-    training: TrainingSet, fits: Sequence[Fit], standardize: bool, max_newton_width: int = MAX_NEWTON_WIDTH
-) -> list[LogisticFit]:
-    """Fit one model per entry, whose settings are ``c`` and ``l1_share`` and whose rows hold both labels.
+def fit_logistic(training: TrainingSet, fit: Fit, standardize: bool, tolerance: float = SCORE_TOLERANCE) -> LogisticFit:
+    """Fit one model, whose settings are ``c`` and ``l1_share`` and whose rows hold both labels.
 
-    With ``standardize``, each model scales its inputs by the mean and population deviation of just the
-    rows that it sees, and an input that is constant there becomes 0.
+    With ``standardize``, the inputs are scaled by the mean and population deviation of just the rows that
+    the model sees, and an input that is constant there becomes 0.
     """
-    subsets = _subsets(training, {fit.left_out for fit in fits}, standardize)
-    if training.width > max_newton_width:
-        one_by_one = [partial(_fit_with_spark_ml, training, fit, subsets[fit.left_out]) for fit in fits]
-        return concurrently(training.rows.sparkSession, one_by_one)
-
-    descents = [_Descent(training.width, **fit.settings) for fit in fits]
-    with cached_blocks(training.rows) as blocks:
-        for _ in range(_MAX_PASSES):
-            unfinished = defaultdict(list)
-            for fit, descent in zip(fits, descents):
-                if not descent.finished:
-                    unfinished[fit.left_out].append(descent)
-            if not unfinished:
-                break
-            work = [(subsets[key], np.array([descent.trial for descent in unfinished[key]])) for key in unfinished]
-            sums = sum_over_blocks(blocks, partial(_derivatives, work))
-            active = [descent for group in unfinished.values() for descent in group]
-            for descent, derivatives in zip(active, sums.reshape(len(active), -1)):
-                descent.advance(derivatives)
-        else:
-            log.warning("A logistic regression had not converged after %d passes", _MAX_PASSES)
-    return [descent.result(subsets[fit.left_out]) for fit, descent in zip(fits, descents)]
-
-
-def _derivatives(work: Sequence[tuple[_Subset, np.ndarray]], features, labels, folds) -> np.ndarray:
-    """One block's weighted loss, gradient and Hessian at each model's trial coefficients."""
-    sums = []
-    for subset, trials in work:
-        kept = ~np.isin(folds, subset.left_out)
-        inputs = np.column_stack([(features[kept] - subset.center) * subset.scale, np.ones(kept.sum())])
-        outcomes, weights = labels[kept], np.take(subset.class_weights, labels[kept])
-        for margins in trials @ inputs.T:
-            softplus = np.maximum(margins, 0) + np.log1p(np.exp(-np.abs(margins)))
-            risks = np.exp(margins - softplus)
-            bent = inputs * np.sqrt(weights * risks * (1 - risks))[:, None]
-            loss, gradient = weights @ (softplus - outcomes * margins), (weights * (risks - outcomes)) @ inputs
-            sums += [[loss], gradient, (bent.T @ bent).ravel()]
-    return np.concatenate(sums)
-
-
-class _Descent:
-    """One model's proximal Newton iteration. The last coefficient is the intercept."""
-
-    def __init__(self, width: int, c: float, l1_share: float = 0.0):
-        penalized = np.append(np.ones(width), 0.0)
-        self.c, self.l1, self.l2 = c, l1_share * penalized, (1 - l1_share) * penalized
-        self.best = self.trial = np.zeros(width + 1)
-        self.objective = np.inf
-        self.finished = False
-
-    def advance(self, derivatives: np.ndarray) -> None:
-        """Accept the trial point and step on from it, or fall back halfway if it is no improvement."""
-        point, size = self.trial, len(self.trial)
-        loss, gradient, hessian = np.split(self.c * derivatives, [1, size + 1])
-        objective = float(loss[0] + self.l1 @ np.abs(point) + self.l2 @ point**2 / 2)
-        if not objective <= self.objective:
-            self.trial = (self.best + point) / 2
-            self.finished = objective - self.objective <= _TOLERANCE * self.objective
-            return
-
-        gradient, hessian = gradient + self.l2 * point, hessian.reshape(size, size) + np.diag(self.l2)
-        self.best, self.objective = point, objective
-        self.trial = _minimize_quadratic(point, gradient, hessian, self.l1)
-        promised = gradient @ (point - self.trial) + self.l1 @ (np.abs(point) - np.abs(self.trial))
-        self.finished = promised <= _TOLERANCE * objective
-
-    def result(self, subset: _Subset) -> LogisticFit:
-        """The best point that was evaluated."""
-        return LogisticFit(self.best[:-1], float(self.best[-1]), self.objective, subset.center, subset.scale)
-
-
-def _minimize_quadratic(start: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, l1: np.ndarray) -> np.ndarray:
-    """Minimize the local quadratic plus the L1 penalty exactly, by feature-sign search (Lee et al., 2006).
-
-    With the signs fixed the minimum is a linear solve. A coefficient that would change sign stops at
-    zero, and a zero coefficient is set free once its slope outweighs its penalty.
-    """
-    # The trace of ridge keeps the solve regular when inputs are collinear and the penalty is slight.
-    hessian = hessian + 1e-12 * np.trace(hessian) * np.eye(len(start))
-    point, signs = start.copy(), np.sign(start)
-    for _ in range(10 * len(start)):
-        free = (signs != 0) | (l1 == 0)
-        slope = gradient + hessian @ (point - start) + l1 * signs
-        step = np.zeros(len(start))
-        step[free] = -np.linalg.solve(hessian[np.ix_(free, free)], slope[free])
-        crossing = np.flatnonzero((l1 > 0) & (signs * (point + step) < 0))
-        if crossing.size:
-            first = crossing[np.argmin(-point[crossing] / step[crossing])]
-            point = point - point[first] / step[first] * step
-            point[first] = signs[first] = 0.0
-            continue
-        point = point + step
-        slope = gradient + hessian @ (point - start)
-        excess = np.where(free, 0.0, np.abs(slope) - l1 * (1 + 1e-9))
-        if excess.max() <= 0:
-            break
-        signs[excess.argmax()] = -np.sign(slope[excess.argmax()])
-    return point
-
-
-def _subsets(training: TrainingSet, wanted: set[frozenset[int]], standardize: bool) -> dict[frozenset, _Subset]:
-    """Describe each wanted subset of the rows. One pass of per-fold moments serves them all."""
-    by_fold = {}
+    rows, center, scale = training.size_without(fit.left_out), np.zeros(training.width), np.ones(training.width)
     if standardize:
-        moments = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(F.col("features"))
-        by_fold = dict(training.rows.groupBy("fold").agg(moments).collect())
-
-    def subset(left_out: frozenset[int]) -> _Subset:
-        center, scale = np.zeros(training.width), np.ones(training.width)
-        if parts := [by_fold[fold] for fold in sorted(by_fold.keys() - left_out)]:
-            counts = np.array([part["count"] for part in parts])
-            means, variances, lows, highs = (np.array([part[i].toArray() for part in parts]) for i in range(1, 5))
-            center = counts @ means / counts.sum()
-            variance = ((counts - 1) @ variances + counts @ (means - center) ** 2) / counts.sum()
-            varies = lows.min(axis=0) < highs.max(axis=0)
-            scale = np.divide(1.0, np.sqrt(variance), out=np.zeros(training.width), where=varies)
-        return _Subset(sorted(left_out), balanced_weights(training.class_sizes(left_out)), center, scale)
-
-    return {left_out: subset(left_out) for left_out in wanted}
-
-
-def _fit_with_spark_ml(training: TrainingSet, fit: Fit, subset: _Subset) -> LogisticFit:
-    """Spark ML averages the loss over the weights, which add up to the number of rows."""
-    loss_weight = fit.settings["c"] * sum(training.class_sizes(fit.left_out).values())
-    scaler = ElementwiseProduct(scalingVec=Vectors.dense(subset.scale), inputCol="features", outputCol="inputs")
+        scaler = training.scaler(fit.left_out)
+        center, spread = scaler.mean.toArray(), scaler.std.toArray() * np.sqrt(1 - 1 / rows)
+        scale = np.divide(1.0, spread, out=np.zeros(training.width), where=spread > 0)
+
+    # Spark ML averages the loss over the weights, which add up to the number of rows.
+    loss_weight = fit.settings["c"] * rows
+    scaling = ElementwiseProduct(scalingVec=Vectors.dense(scale), inputCol="features", outputCol="inputs")
     model = LogisticRegression(
         featuresCol="inputs",
         weightCol="weight",
         regParam=1 / loss_weight,
         elasticNetParam=fit.settings.get("l1_share", 0.0),
         standardization=False,
-        maxIter=2_000,
-        tol=1e-9,
-    ).fit(scaler.transform(training.without(fit.left_out)))
-    coefficients = model.coefficients.toArray()
+        maxIter=_MAX_PASSES,
+        tol=tolerance,
+    ).fit(scaling.transform(training.without(fit.left_out)))
+    history, coefficients = model.summary.objectiveHistory, model.coefficients.toArray()
+    if len(history) > _MAX_PASSES:
+        log.warning("The logistic regression with %s had not converged after %d passes", fit.settings, _MAX_PASSES)
     # Centering would fill sparse vectors, and it only moves the intercept.
-    intercept = float(model.intercept + (coefficients * subset.scale) @ subset.center)
-    objective = model.summary.objectiveHistory[-1] * loss_weight
-    return LogisticFit(coefficients, intercept, objective, subset.center, subset.scale)
+    intercept = float(model.intercept + (coefficients * scale) @ center)
+    return LogisticFit(coefficients, intercept, history[-1] * loss_weight, center, scale)

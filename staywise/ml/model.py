@@ -99,6 +99,7 @@ class ChurnModel:
         description = {
             "metadata": dict(self.metadata),
             "feature_columns": self.feature_columns,
+            "high_charge": self.encoder.high_charge,
             "numeric_inputs": [item._asdict() for item in self.encoder.numeric],
             "text_inputs": [item._asdict() for item in self.encoder.text],
             "members": concurrently(spark, [partial(saved, member) for member in self.members]),
@@ -119,6 +120,7 @@ class ChurnModel:
         encoder = FeatureEncoder(
             [NumericInput(**item) for item in description["numeric_inputs"]],
             [TextInput(**item) for item in description["text_inputs"]],
+            description.get("high_charge"),
         )
         members = [loaded(member) for member in description["members"]]
         return cls(encoder, members, [Sigmoid(**item) for item in description["calibrators"]], description["metadata"])

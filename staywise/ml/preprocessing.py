@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import islice
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from staywise.functions.literals import aliased, labelled_values, quoted, sql_list, sql_literal, struct_array
 from staywise.functions.parsing import as_number
+from staywise.operators.customers import high_charge_of
 from staywise.operators.joins import lookup_join
 from staywise.operators.quantiles import exact_quantiles
 from staywise.session import concurrently
@@ -23,6 +25,7 @@ from staywise.sources.tables import small_table
 
 # A model holds one weight per category and is shipped whole to every task.
 MAX_MODEL_CATEGORIES = 1_000_000
+MAX_MODEL_CATEGORY_BYTES = 64 * 2**20
 
 _STATISTICS = "feature string, missing_rows bigint, fill_number double, center double, spread double, fill_text string"
 
@@ -74,15 +77,25 @@ class TextInput(NamedTuple):
 
 @dataclass(frozen=True)
 class FeatureEncoder:
-    """Turns raw feature columns into the vector that models learn from and score."""
+    """Turns feature columns into the vector that models learn from and score.
+
+    If the columns are the engineered customer predictors, ``high_charge`` is the level that they were made with.
+    """
 
     numeric: Sequence[NumericInput]
     text: Sequence[TextInput] = ()
+    high_charge: float | None = None
 
     @classmethod
-    def passthrough(cls, columns: Sequence[str]) -> FeatureEncoder:
-        """Take numeric columns as they are, with 0 for an unreadable value."""
-        return cls([NumericInput(name) for name in columns])
+    def plain(cls, table: DataFrame, numeric: Sequence[str], text: Sequence[str] = ()) -> FeatureEncoder:
+        """Take numbers as they are, with 0 if unreadable, and text as an indicator per value and one for null."""
+        values, inputs = _collect_categories(_fit_text(table, text)[1]) if text else {}, []
+        for name in text:
+            null = "(null)"
+            while null in values[name]:
+                null = f"({null})"
+            inputs.append(TextInput(name, null, [*values[name], null]))
+        return cls([NumericInput(name) for name in numeric], inputs, high_charge_of(table))
 
     @property
     def feature_columns(self) -> list[str]:
@@ -175,13 +188,8 @@ class Preprocessing:
 
     def encoder(self) -> FeatureEncoder:
         """The self-contained form that is saved inside a model."""
-        pairs = self.categories.orderBy("feature", "category").limit(MAX_MODEL_CATEGORIES + 1).collect()
-        if len(pairs) > MAX_MODEL_CATEGORIES:
-            raise ValueError(f"Text features have over {MAX_MODEL_CATEGORIES:,} values; is one of them an id?")
-        text = [
-            item._replace(categories=[pair.category for pair in pairs if pair.feature == item.feature])
-            for item in self._text_inputs()
-        ]
+        values = _collect_categories(self.categories)
+        text = [item._replace(categories=values[item.feature]) for item in self._text_inputs()]
         return FeatureEncoder(self._numeric_inputs(), text)
 
     def _numeric_inputs(self) -> list[NumericInput]:
@@ -192,6 +200,17 @@ class Preprocessing:
         return [TextInput(item.feature, item.fill_text) for item in self.statistics if item.fill_text is not None]
 
 
+def _collect_categories(categories: DataFrame) -> dict[str, list[str]]:
+    """Each feature's categories in order. They are measured first, so that too many never leave the executors."""
+    count, size = categories.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("category")))).first()
+    if count > MAX_MODEL_CATEGORIES or size > MAX_MODEL_CATEGORY_BYTES:
+        raise ValueError(f"Text features have {count:,} values of {size:,} bytes; is one of them an id or free text?")
+    values = defaultdict(list)
+    for feature, category in sorted(categories.select("feature", "category").collect()):
+        values[feature].append(category)
+    return values
+
+
 def _moments(numbers: DataFrame) -> dict[str, Row]:
     """Per column: how many cells are ``missing`` and ``present``, and the latter's mean, variance and constancy."""
     if not numbers.columns:

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+import threading
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StandardScaler, StandardScalerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from staywise.ml.passes import as_lists
+from staywise.ml.matrices import as_lists
 from staywise.ml.preprocessing import FeatureEncoder
 from staywise.operators.splits import balanced_weights, class_weight
 from staywise.sources.scratch import checkpoint
@@ -40,21 +43,21 @@ class TrainingSet:
     folds: int
     sizes: Mapping[tuple[int, int], int]
     partitions: int
+    _scalers: dict[frozenset[int], StandardScalerModel] = field(default_factory=dict, init=False, repr=False)
+    _scalers_lock: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, encoder: FeatureEncoder, label: str = "label", folds: int = 1, small_partitions: int = 8
-    ) -> TrainingSet:
+    def of(cls, rows: DataFrame, encoder: FeatureEncoder, label: str = "label", folds: int = 1) -> TrainingSet:
         """Encode labelled rows, which need a ``fold`` column if there is more than one fold.
 
         The layout depends on the rows alone, so seeded learners repeat on any cluster and any files.
-        They pay for every task in every pass, so there are more than ``small_partitions`` only once those
-        are full. The more fits run side by side, the fewer each needs.
+        They pay for every task in every pass, so there are many partitions only once a few are full. The
+        fits of several folds run side by side, and so need fewer each.
         """
         keys = ["row_id", F.col(label).alias("label"), F.col("fold") if folds > 1 else F.lit(0).alias("fold")]
         counts = rows.select(*keys).groupBy("fold", "label").count()
         sizes = {(fold, outcome): count for fold, outcome, count in counts.collect()}
-        partitions = _partition_count(sum(sizes.values()), small_partitions)
+        partitions = _partition_count(sum(sizes.values()), small_partitions=2 if folds > 1 else 8)
         encoded = encoder.transform(rows, *keys).repartition(partitions, "row_id").sortWithinPartitions("row_id")
         return cls(checkpoint(encoded), encoder, folds, sizes, partitions)
 
@@ -68,6 +71,27 @@ class TrainingSet:
         """The number of rows."""
         return sum(self.sizes.values())
 
+    @contextmanager
+    def cached(self) -> Iterator[TrainingSet]:
+        """Keep the rows in memory for a block with many fits. Lost blocks are read again from the checkpoint."""
+        self.rows.persist()
+        try:
+            yield self
+        finally:
+            self.rows.unpersist()
+
+    def scaler(self, left_out: frozenset[int]) -> StandardScalerModel:
+        """What standardizes ``features`` as ``scaled`` by the rows outside the given folds. It is fitted once."""
+        with self._scalers_lock:
+            if left_out not in self._scalers:
+                scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)
+                self._scalers[left_out] = scaler.fit(self.without(left_out))
+            return self._scalers[left_out]
+
+    def size_without(self, left_out: frozenset[int]) -> int:
+        """The number of rows outside the given folds."""
+        return sum(self.class_sizes(left_out).values())
+
     def class_sizes(self, left_out: frozenset[int] = frozenset()) -> dict[int, int]:
         """The rows of label 0 and of label 1 outside the given folds."""
         kept = [fold for fold in range(self.folds) if fold not in left_out]

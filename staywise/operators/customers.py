@@ -71,6 +71,7 @@ RULES = {
 
 # True for a row that breaks no rule; false or null otherwise.
 IS_WELL_FORMED = " AND ".join(f"({rule})" for rule in RULES.values())
+HAS_WELL_FORMED_FEATURES = " AND ".join(f"({rule})" for name, rule in RULES.items() if name in FEATURES)
 
 _RECODED = {
     **{name: name for name in ("row_id", "senior_citizen", "tenure", "monthly_charges")},
@@ -144,6 +145,11 @@ def recoded(customers: DataFrame) -> DataFrame:
     return customers.where(IS_WELL_FORMED).select(*aliased(in_export_order | _DERIVED))
 
 
+def recoded_features(customers: DataFrame, *keep: str) -> DataFrame:
+    """The kept columns and the recoded features of rows that are known to be well-formed, labelled or not."""
+    return customers.select(*keep, *aliased({name: _RECODED[name] for name in FEATURES if name in _RECODED} | _DERIVED))
+
+
 def high_charge_level(recoded_rows: DataFrame) -> float:
     """The exact upper quartile of the recoded rows' monthly charges; 0 if there are no rows."""
     quartiles = exact_quantiles(recoded_rows, {"monthly": "monthly_charges"}, [HIGH_CHARGE_QUANTILE])
@@ -154,12 +160,19 @@ def engineered(recoded_rows: DataFrame, high_charge: float | None = None) -> Dat
     """``row_id``, ``churn`` and the 32 predictors of recoded rows.
 
     ``high_charge`` is the monthly charge above which a customer is flagged. It defaults to the upper
-    quartile of these rows; pass the training table's value to prepare new rows for a trained model.
+    quartile of these rows; pass the training table's value to prepare new rows for a trained model. The
+    flag's column notes the value, so that it is saved with every model that learns from the table.
     """
     if high_charge is None:
         high_charge = high_charge_level(recoded_rows)
     with_level = recoded_rows.withColumn("high_charge", F.lit(high_charge))
-    return with_level.select(*recoded_rows.columns, *aliased(_ENGINEERED))
+    table = with_level.select(*recoded_rows.columns, *aliased(_ENGINEERED))
+    return table.withMetadata("high_charge_flag", {"high_charge": float(high_charge)})
+
+
+def high_charge_of(table: DataFrame) -> float | None:
+    """The ``high_charge`` that a table was engineered with, if it was."""
+    return next((field.metadata["high_charge"] for field in table.schema if "high_charge" in field.metadata), None)
 
 
 def check_model_ready(table: DataFrame) -> None:

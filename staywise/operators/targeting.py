@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywise.functions.literals import array_literal
+from staywise.operators.quantiles import order_statistics
 from staywise.operators.ranking import running_totals
 
 BUDGET_PERCENT = 20
@@ -80,6 +81,28 @@ def within_budget(budget_percent: float) -> Column:
     return F.col("position") <= _contacts(F.lit(_to_steps(budget_percent)), F.col("group_size"))
 
 
+def within_budget_of(scores: DataFrame, identity: str, budget_percent: float) -> Column:
+    """Whether a row of one staged table is among its riskiest share, decided without ranking the table.
+
+    The probability of the last contact is found by selection. Only rows tied with it may need an order.
+    """
+    steps, risk = _to_steps(budget_percent), F.col("probability")
+
+    def contacts(customers: int) -> int:
+        return max(customers * steps // _STEPS, 1)
+
+    (found,) = order_statistics(scores, {"risk": "probability"}, lambda count: [count - contacts(count)]).values()
+    if not found.count:
+        return F.lit(False)
+    (least,) = found.at.values()
+    above, tied = scores.agg(F.count_if(risk > least), F.count_if(risk == least)).first()
+    wins_tie = F.lit(True)
+    if (places_left := contacts(found.count) - above) < tied:
+        ties = running_totals(scores.where(risk == least).select(identity), [], [identity])
+        wins_tie = F.col(identity) <= ties.where(F.col("position") == places_left).first()[identity]
+    return risk.isNotNull() & ((risk > least) | (risk == least) & wins_tie)
+
+
 def risk_within_budgets(scores: DataFrame, by: Sequence[str], budget_percents: Sequence[float]) -> DataFrame:
     """Per group and budget: its ``customers``, how many are ``targeted``, and their summed ``risk``.
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staywise.functions.literals import array_literal, named, quoted, sql_literal
@@ -17,6 +17,7 @@ from staywise.ml.linear import LinearModel
 from staywise.ml.scorers import Model, Scorer, typed_features, unknown_category
 from staywise.operators import metrics
 from staywise.operators.execution import spread
+from staywise.operators.joins import lookup_join
 from staywise.operators.quantiles import exact_quantiles
 from staywise.operators.ranking import running_totals, summary_rank
 from staywise.operators.splits import SEED, shuffle_key
@@ -42,11 +43,8 @@ def even_grids(
 def ice_curves(rows: DataFrame, scorer: Scorer, features: Sequence[str]) -> DataFrame:
     """Each row's probability along a grid of each numeric feature, beside the mean over all rows."""
     grids = even_grids(rows, features, ICE_POINTS, ICE_RANGE)
-    scored = _scored_variants(rows, scorer, grids, "double").withColumnRenamed("value", "grid_value")
-    # Scoring twice is cheaper than shuffling every row to its few grid points.
-    means = dict(scored.groupBy("variant_no").agg(F.avg("probability")).collect())
-    mean = F.get(array_literal((means[number] for number in range(len(means))), "double"), "variant_no")
-    return scored.select("row_id", "feature", "grid_no", "grid_value", "probability", mean.alias("mean_probability"))
+    scored = _with_mean(_scored_variants(rows, scorer, grids, "double")).withColumnRenamed("value", "grid_value")
+    return scored.select("row_id", "feature", "grid_no", "grid_value", "probability", "mean_probability")
 
 
 def partial_dependence(rows: DataFrame, model: Model, numeric: Sequence[str], text: Sequence[str]) -> DataFrame:
@@ -56,6 +54,23 @@ def partial_dependence(rows: DataFrame, model: Model, numeric: Sequence[str], te
     return reduce(DataFrame.unionByName, concurrently(rows.sparkSession, curves))
 
 
+def individual_dependence(rows: DataFrame, model: Model, numeric: Sequence[str], text: Sequence[str]) -> DataFrame:
+    """Each row's own probability at every point of ``partial_dependence``, beside the mean over all rows."""
+    columns = ["row_id", "feature", "grid_no", "grid_number", "grid_text", "probability", "mean_probability"]
+
+    def along_numbers() -> DataFrame:
+        scored = _with_mean(_scored_variants(rows, model, _numeric_grids(rows, numeric), "double"))
+        return scored.selectExpr("*", "value AS grid_number", "string(NULL) AS grid_text").select(*columns)
+
+    def along_text(feature: str) -> DataFrame:
+        scored, grid = _text_variants(rows, model, feature)
+        scored = _with_mean(scored).select("row_id", "variant_no", "probability", "mean_probability")
+        return lookup_join(scored, grid, ["variant_no"], "row_id").select(*columns)
+
+    curves = [along_numbers, *(partial(along_text, name) for name in text)]
+    return reduce(DataFrame.union, concurrently(rows.sparkSession, curves))
+
+
 def permutation_importance(rows: DataFrame, scorer: Scorer, seed: int = SEED) -> DataFrame:
     """The ROC-AUC that labelled rows lose when one feature at a time is shuffled among all of them.
 
@@ -89,39 +104,55 @@ def permutation_importance(rows: DataFrame, scorer: Scorer, seed: int = SEED) ->
     )
 
 
-def _numeric_dependence(rows: DataFrame, model: Model, features: Sequence[str]) -> DataFrame:
+def _with_mean(scored: DataFrame) -> DataFrame:
+    """Add each variant's ``mean_probability``. Scoring twice is cheaper than shuffling every row to a few points."""
+    return scored.withColumn("mean_probability", _mean_of_variant(scored))
+
+
+def _mean_of_variant(scored: DataFrame) -> Column:
+    means = dict(scored.groupBy("variant_no").agg(F.avg("probability")).collect())
+    return F.get(array_literal((means[number] for number in range(len(means))), "double"), "variant_no")
+
+
+def _numeric_grids(rows: DataFrame, features: Sequence[str]) -> dict[str, list[float]]:
     def few_values(name: str) -> list[float]:
         distinct = rows.selectExpr(f"{as_number(rows, name)} AS value").dropna().distinct()
         return sorted(row.value for row in distinct.limit(DEPENDENCE_POINTS).collect())
 
     grids = dict(zip(features, concurrently(rows.sparkSession, [partial(few_values, name) for name in features])))
     continuous = [name for name, values in grids.items() if len(values) == DEPENDENCE_POINTS]
-    grids |= even_grids(rows, continuous, DEPENDENCE_POINTS, DEPENDENCE_RANGE)
+    return grids | even_grids(rows, continuous, DEPENDENCE_POINTS, DEPENDENCE_RANGE)
+
+
+def _numeric_dependence(rows: DataFrame, model: Model, features: Sequence[str]) -> DataFrame:
     return (
-        _scored_variants(rows, model, grids, "double")
+        _scored_variants(rows, model, _numeric_grids(rows, features), "double")
         .groupBy("feature", "grid_no", F.col("value").alias("grid_number"))
         .agg(F.lit(None).cast("string").alias("grid_text"), F.avg("probability").alias("mean_probability"))
     )
 
 
 def _text_dependence(rows: DataFrame, model: Model, feature: str) -> DataFrame:
-    """All values unknown to the model score alike, so the work is bounded by the model's categories."""
+    scored, grid = _text_variants(rows, model, feature)
+    return grid.withColumn("mean_probability", _mean_of_variant(scored)).drop("variant_no")
+
+
+def _text_variants(rows: DataFrame, model: Model, feature: str) -> tuple[DataFrame, DataFrame]:
+    """The scored variants of a text feature, and its grid with the ``variant_no`` that stands for each point.
+
+    All values unknown to the model score alike, so the scoring is bounded by the model's categories.
+    """
     known = list(model.categories(feature))
     scored = _scored_variants(rows, model, {feature: [*known, unknown_category(model, feature)]}, "string")
-    means = dict(scored.groupBy("grid_no").agg(F.avg("probability")).collect())
-    known_means = [(value, means.get(number)) for number, value in enumerate(known)]
-    known_means = small_table(rows.sparkSession, known_means, "grid_text string, mean_probability double")
     values = rows.select(named(feature).cast("string").alias("grid_text")).dropna().distinct()
-    return (
-        running_totals(values, [], ["grid_text"])
-        .join(known_means, "grid_text", "left")
-        .select(
-            F.lit(feature).alias("feature"),
-            (F.col("position") - 1).cast("int").alias("grid_no"),
-            F.lit(None).cast("double").alias("grid_number"),
-            "grid_text",
-            F.coalesce("mean_probability", F.lit(means.get(len(known)))).alias("mean_probability"),
-        )
+    numbers = small_table(rows.sparkSession, enumerate(known), "variant_no int, grid_text string")
+    grid = running_totals(values, [], ["grid_text"]).join(numbers, "grid_text", "left")
+    return scored, grid.select(
+        F.lit(feature).alias("feature"),
+        (F.col("position") - 1).cast("int").alias("grid_no"),
+        F.lit(None).cast("double").alias("grid_number"),
+        "grid_text",
+        F.coalesce("variant_no", F.lit(len(known))).alias("variant_no"),
     )
 
 

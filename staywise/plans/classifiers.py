@@ -26,7 +26,7 @@ def random_forest_scores(
     min_leaf_rows: int = 10,
     seed: int = SEED,
 ) -> DataFrame:
-    """Score the holdout with a class-balanced random forest. Its probabilities are not calibrated."""
+    """Score the holdout with a class-balanced random forest, at most 30 deep. Its probabilities are not calibrated."""
     job = JobOutput(spark, output, "random_forest_scores")
     return _train_and_score(job, data, FOREST, seed, trees=trees, max_depth=max_depth, min_leaf_rows=min_leaf_rows)
 
@@ -69,12 +69,15 @@ def neural_network_scores(
     output: str | None = None,
     *,
     hidden_layers: Sequence[int] = (128,),
-    max_steps: int = 20,
+    tolerance: float = 0.05,
     seed: int = SEED,
 ) -> DataFrame:
-    """Score the holdout with a feed-forward network, which stops early once its loss no longer improves."""
+    """Score the holdout with a feed-forward network, trained for at most 100 passes.
+
+    It stops early once its loss improves by less than the relative ``tolerance``.
+    """
     job = JobOutput(spark, output, "neural_network_scores")
-    scored = _train_and_score(job, data, NEURAL_NET, seed, hidden_layers=list(hidden_layers), max_steps=max_steps)
+    scored = _train_and_score(job, data, NEURAL_NET, seed, hidden_layers=list(hidden_layers), tolerance=tolerance)
     return scored.withColumn("predicted_churn", flagged(F.col("probability")))
 
 

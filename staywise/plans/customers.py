@@ -15,6 +15,7 @@ from staywise.sources.tables import read_table, read_tables
 
 CORE_VARIABLES = ("tenure", "monthly_charges", "total_charges", "num_services", "churn")
 PREVIEW_ROWS = 5
+TENURE_BINS = 24
 
 
 def clean_customer_table(
@@ -64,15 +65,12 @@ def customer_rule_violations(spark: SparkSession, data: str, output: str | None
 
 def missing_value_audit(spark: SparkSession, data: str) -> DataFrame:
     """Rank the export's columns by their empty cells, blanks included, before and after cleaning."""
-    columns = [name for name in CUSTOMERS.columns if name != "row_id"]
-    return profiling.empty_cells(read_table(spark, data, CUSTOMERS), columns, customers.IS_WELL_FORMED)
+    return audit_of(read_table(spark, data, CUSTOMERS))
 
 
 def class_balance(spark: SparkSession, data: str) -> DataFrame:
     """Show how common churn is overall, in the training rows and in the holdout."""
-    raw, holdout = read_tables(spark, data, CUSTOMERS, HOLDOUT_ROWS)
-    populations = {"all": "true", "train": "data_split = 'train'", "holdout": "data_split = 'test'"}
-    return profiling.class_shares(splits.with_saved_split(customers.labelled(raw), holdout), populations)
+    return balance_of(splits.with_saved_split(*read_tables(spark, data, CUSTOMERS, HOLDOUT_ROWS)))
 
 
 def churn_rate_by_segment(spark: SparkSession, data: str) -> DataFrame:
@@ -96,15 +94,32 @@ def top_churn_correlations(spark: SparkSession, data: str, output: str | None =
     return strongest
 
 
-def tenure_histogram(spark: SparkSession, data: str, *, bins: int = 24) -> DataFrame:
+def tenure_histogram(spark: SparkSession, data: str, *, bins: int = TENURE_BINS) -> DataFrame:
     """Count stayers and churners by tenure, each class in equal bins over its own range."""
     rows = stage(customers.recoded(read_table(spark, data, CUSTOMERS)).select("row_id", "churn", "tenure"))
-    ranged = profiling.with_value_range(rows, ["churn"], "tenure", "row_id")
-    histogram = profiling.outcome_histogram(ranged, [], "tenure", "churn", bins)
-    return histogram.where(F.col("outcome_rows") > 0).select("churn", "bin_no", "bin_low", "bin_high", "customers")
+    return tenure_histogram_of(rows, bins)
 
 
 def charge_box_summary(spark: SparkSession, data: str) -> DataFrame:
     """Give the box-plot figures of monthly charges for stayers and for churners."""
     rows = stage(customers.recoded(read_table(spark, data, CUSTOMERS)).select("churn", "monthly_charges"))
     return profiling.box_summary(rows, "monthly_charges", "churn")
+
+
+def audit_of(export: DataFrame) -> DataFrame:
+    """The result of ``missing_value_audit`` for rows of the export."""
+    columns = [name for name in CUSTOMERS.columns if name != "row_id"]
+    return profiling.empty_cells(export, columns, customers.IS_WELL_FORMED)
+
+
+def balance_of(export: DataFrame) -> DataFrame:
+    """The result of ``class_balance`` for rows of the export that have their ``data_split``."""
+    populations = {"all": "true", "train": "data_split = 'train'", "holdout": "data_split = 'test'"}
+    return profiling.class_shares(customers.labelled(export), populations)
+
+
+def tenure_histogram_of(recoded: DataFrame, bins: int = TENURE_BINS) -> DataFrame:
+    """The result of ``tenure_histogram`` for staged, recoded rows."""
+    ranged = profiling.with_value_range(recoded, ["churn"], "tenure", "row_id")
+    histogram = profiling.outcome_histogram(ranged, [], "tenure", "churn", bins)
+    return histogram.where(F.col("outcome_rows") > 0).select("churn", "bin_no", "bin_low", "bin_high", "customers")

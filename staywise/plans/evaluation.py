@@ -7,9 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staywise.functions.literals import aliased, labelled_values, quoted, sql_literal
+from staywise.functions.literals import aliased, labelled_values, quoted
 from staywise.functions.probability import surprise
+from staywise.ml.raw_customers import saved_high_charge
 from staywise.operators import bootstrap, customers, metrics, profiling, sketches, splits
+from staywise.operators.metrics import Rule
 from staywise.operators.splits import SEED
 from staywise.plans.inputs import engineered_customers
 from staywise.registry.runs import RunLog
@@ -73,20 +75,30 @@ def bootstrap_uncertainty(
     return wide.select(*_MODEL, per_metric, "resamples_used")
 
 
-def custom_metric_by_split(spark: SparkSession, data: str, *, rules: Mapping[str, str] | None = None) -> DataFrame:
+def custom_metric_by_split(spark: SparkSession, data: str, *, rules: Mapping[str, Rule] | None = None) -> DataFrame:
     """Evaluate metrics that the user supplies, by default ``max_separation``, for every model and split.
 
-    A rule is an SQL aggregate over the columns of ``metrics.score_curve``. The curve holds all that a
-    group's outcomes and probabilities say, so no metric needs a whole group in one task.
+    A rule is an SQL aggregate over the columns of ``metrics.score_curve``, or a function from scored rows to a
+    value per group (see ``metrics.Rule``). Neither needs a whole group in one task.
     """
-    rules = rules or {"max_separation": metrics.MAX_SEPARATION}
     curve = metrics.score_curve(metrics.judged_scores(read_table(spark, data, MODEL_SCORES)), _MODEL_AND_SPLIT)
-    by_name = ", ".join(f"{sql_literal(name)}, double({rule})" for name, rule in rules.items())
-    return (
-        metrics.summarize(curve, _MODEL_AND_SPLIT, {"customers": metrics.CUSTOMERS, "by_name": f"map({by_name})"})
-        .selectExpr("*", "explode(by_name) AS (metric, metric_value)")
-        .select(*_MODEL_AND_SPLIT, "metric", "customers", "metric_value")
-    )
+    return metrics.apply_rules(curve, _MODEL_AND_SPLIT, rules or {"max_separation": metrics.MAX_SEPARATION})
+
+
+def custom_metric_bootstrap(
+    spark: SparkSession,
+    data: str,
+    *,
+    rules: Mapping[str, Rule] | None = None,
+    resamples: int = bootstrap.RESAMPLES,
+    seed: int = SEED,
+) -> DataFrame:
+    """Attach a bootstrap standard deviation to each model's test value of metrics that the user supplies.
+
+    The rules are those of ``custom_metric_by_split``; by default ``max_separation`` and F1 at a threshold of 0.30.
+    """
+    rules = rules or {"max_separation": metrics.MAX_SEPARATION, "f1_at_30": metrics.f1_at(0.30)}
+    return bootstrap.bootstrap_rules(_test_curve(spark, data), _MODEL, rules, resamples, seed)
 
 
 def subgroup_performance(
@@ -132,7 +144,7 @@ def train_test_loss(spark: SparkSession, data: str, *, registry: str | None = No
     model = load_model(spark, registry or data).model
     rows, holdout = read_tables(spark, data, CUSTOMERS, HOLDOUT_ROWS)
     if customers.needs_cleaning(model.feature_columns):
-        rows = engineered_customers(spark, data)
+        rows = engineered_customers(spark, data, saved_high_charge(model))
     scored = splits.with_saved_split(model.transform(customers.labelled(rows)), holdout)
     loss = surprise("if(label = 1, probability, 1 - probability)")
     figures = {"customers": "count(*)", "churn_rate": "avg(label)", "log_loss": f"avg({loss})"}

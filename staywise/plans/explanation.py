@@ -11,31 +11,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywise.ml import tree_attributions as trees
-from staywise.ml import validation
-from staywise.ml.families import BOOSTED_TREES
 from staywise.ml.model import ChurnModel
 from staywise.ml.scorers import Scorer
 from staywise.operators import attributions, customers, what_if
 from staywise.operators.splits import SEED
-from staywise.plans.inputs import engineered_sides, engineered_training_set, sides_for
+from staywise.plans.classifiers import boosted_tree_scores
+from staywise.plans.inputs import sides_for
 from staywise.registry.store import load_model
 from staywise.sources.output import JobOutput
 from staywise.sources.schemas import CUSTOMERS
 from staywise.sources.scratch import stage
-from staywise.sources.tables import read_unconverted, small_table
+from staywise.sources.tables import read_unconverted
 
 CURVE_FEATURES = ("tenure", "monthly_charges")
 DEPENDENCE_FEATURES = (*CURVE_FEATURES, "contract")
 REPORTED_TERMS = 20
 
-# The model that tree attributions explain when they are given none.
-_COMPACT_TREES = {"trees": 40, "learning_rate": 0.1, "max_depth": 3, "min_leaf_weight": 10}
-_TREE_ATTRIBUTIONS = (
-    "row_id bigint, predictor string, predictor_value double, attribution double, margin double, "
-    "base_margin double, probability double, mean_abs_attribution double, importance_rank int"
-)
-
 
 def explain_model(
     spark: SparkSession,
@@ -102,24 +93,27 @@ def shapley_attributions(
 
 
 def tree_attributions(
-    spark: SparkSession, data: str, output: str | None = None, *, model: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    *,
+    model: str | None = None,
+    background_rows: int = attributions.ORDER_PAIRS,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Give exact Shapley attributions of boosted trees per customer and predictor, with each predictor's rank.
+    """Split each customer's probability under boosted trees among the predictors, and rank the predictors.
 
-    ``model`` is the folder of a saved boosted-tree model. Without it a compact one is trained and saved;
-    training rows that lack a class grow no trees, and then the result is empty.
+    ``model`` is the folder of a saved model. Without it, that of ``boosted_tree_scores`` is trained and saved.
+    The Shapley values are sampled against ``background_rows`` random training customers.
     """
     job = JobOutput(spark, output, "tree_attributions")
-    rows, holdout = engineered_sides(spark, data)
-    if model:
-        boosted = ChurnModel.load(spark, model)
-    else:
-        training = engineered_training_set(rows)
-        if not training.has_both_classes():
-            return small_table(spark, [], _TREE_ATTRIBUTIONS)
-        boosted = validation.fit_on_all(training, BOOSTED_TREES, _COMPACT_TREES, seed)
-        boosted.save(spark, job.path("model"))
-    shares = job.write("tree_attributions", trees.tree_attributions(holdout, boosted))
+    if not model:
+        boosted_tree_scores(spark, data, job.folder, seed=seed)
+    boosted = ChurnModel.load(spark, model or job.path("model"))
+    training, holdout = sides_for(boosted, spark, data)
+    backgrounds = attributions.sampled_backgrounds(training, boosted, background_rows, seed)
+    shares = attributions.shapley_attributions(holdout, boosted, backgrounds, seed=seed)
+    shares = job.write("tree_attributions", shares.withColumnRenamed("feature", "predictor"))
     ranking = job.write("predictor_importance", attributions.rank_by_attribution(shares, "predictor"))
     # The ranking has one row per predictor.
     ranked = shares.join(F.broadcast(ranking), "predictor")
@@ -143,6 +137,15 @@ def partial_dependence(
     return what_if.partial_dependence(rows, model, *customers.feature_kinds(rows.select(*features)))
 
 
+def individual_dependence(
+    spark: SparkSession, data: str, *, registry: str | None = None, features: Sequence[str] = DEPENDENCE_FEATURES
+) -> DataFrame:
+    """Trace each customer's own risk along the grids of ``partial_dependence``, text features included."""
+    model = load_model(spark, registry or data).model
+    rows = stage(sides_for(model, spark, data).holdout)
+    return what_if.individual_dependence(rows, model, *customers.feature_kinds(rows.select(*features)))
+
+
 def permutation_importance(
     spark: SparkSession, data: str, *, registry: str | None = None, seed: int = SEED
 ) -> DataFrame:

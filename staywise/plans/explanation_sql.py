@@ -60,7 +60,7 @@ SELECT row_id, changed AS feature, grid_no, grid_number AS grid_value, probabili
     avg(probability) OVER (PARTITION BY changed, grid_no) AS mean_probability
 FROM variants"""
 
-PARTIAL_DEPENDENCE = f"""
+_DEPENDENCE_VARIANTS = f"""
 WITH {_HELD_OUT},
 ends AS (
     SELECT feature, quantile_cont(number, 0.05) AS low, quantile_cont(number, 0.95) AS high
@@ -75,6 +75,13 @@ grid AS (
     FROM (SELECT *, unnest(range(100))::INT AS grid_no FROM ends)
     UNION ALL
     SELECT feature, (row_number() OVER (PARTITION BY feature ORDER BY number, text) - 1)::INT, number, text FROM listed
-), {_VARIANTS}
+), {_VARIANTS}"""
+
+PARTIAL_DEPENDENCE = f"""{_DEPENDENCE_VARIANTS}
 SELECT changed AS feature, grid_no, grid_number, grid_text, avg(probability) AS mean_probability
 FROM variants GROUP BY ALL"""
+
+INDIVIDUAL_DEPENDENCE = f"""{_DEPENDENCE_VARIANTS}
+SELECT row_id, changed AS feature, grid_no, grid_number, grid_text, probability,
+    avg(probability) OVER (PARTITION BY changed, grid_no) AS mean_probability
+FROM variants"""

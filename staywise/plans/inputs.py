@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from staywise.ml.preprocessing import FeatureEncoder
+from staywise.ml.raw_customers import saved_high_charge
 from staywise.ml.scorers import Scorer
 from staywise.ml.training import TrainingSet
 from staywise.operators import customers, splits
@@ -28,27 +29,28 @@ def raw_sides(spark: SparkSession, data: str) -> Sides:
     return Sides(splits.outside_holdout(customers.labelled(raw), holdout), splits.in_holdout(raw, holdout))
 
 
-def engineered_customers(spark: SparkSession, data: str) -> DataFrame:
+def engineered_customers(spark: SparkSession, data: str, high_charge: float | None = None) -> DataFrame:
     """The cleaned modelling table, ready for many passes. The export itself is read once."""
-    return customers.engineered(stage(customers.recoded(read_table(spark, data, CUSTOMERS))))
+    return customers.engineered(stage(customers.recoded(read_table(spark, data, CUSTOMERS))), high_charge)
 
 
-def engineered_sides(spark: SparkSession, data: str) -> Sides:
+def engineered_sides(spark: SparkSession, data: str, high_charge: float | None = None) -> Sides:
     """The cleaned modelling table divided by the saved holdout. The export is read and joined once."""
     raw, holdout = read_tables(spark, data, CUSTOMERS, HOLDOUT_ROWS)
-    rows = customers.engineered(stage(splits.with_saved_split(customers.recoded(raw), holdout)))
+    rows = customers.engineered(stage(splits.with_saved_split(customers.recoded(raw), holdout)), high_charge)
     return Sides(*(rows.where(f"data_split = '{side}'").drop("data_split") for side in ("train", "test")))
 
 
 def sides_for(scorer: Scorer, spark: SparkSession, data: str) -> Sides:
     """The customers in the form that a model learned from: cleaned if it needs engineered predictors, else raw."""
-    read_sides = engineered_sides if customers.needs_cleaning(scorer.feature_columns) else raw_sides
-    return read_sides(spark, data)
+    if customers.needs_cleaning(scorer.feature_columns):
+        return engineered_sides(spark, data, saved_high_charge(scorer))
+    return raw_sides(spark, data)
 
 
 def engineered_training_set(rows: DataFrame, folds: int = 1, seed: int = splits.SEED) -> TrainingSet:
     """Rows of the modelling table as a training set, in stratified folds if more than one is asked for."""
-    encoder = FeatureEncoder.passthrough(customers.predictor_names(rows))
+    encoder = FeatureEncoder.plain(rows, customers.predictor_names(rows))
     if folds > 1:
         rows = splits.with_folds(rows, folds, seed, label="churn")
     return TrainingSet.of(rows, encoder, "churn", folds)

@@ -9,17 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.functions.parsing import churn_label
+from staywise.ml.raw_customers import saved_high_charge
 from staywise.ml.scorers import Model
-from staywise.operators import attributions, customers, metrics, profiling, targeting, what_if
+from staywise.operators import attributions, customers, metrics, profiling, splits, targeting, what_if
 from staywise.operators.targeting import Economics
-from staywise.plans import customers as export
+from staywise.plans.customers import CORE_VARIABLES, audit_of, balance_of, tenure_histogram_of
 from staywise.plans.explanation import CURVE_FEATURES
-from staywise.plans.inputs import sides_for
 from staywise.registry.store import load_model
 from staywise.session import concurrently
 from staywise.sources.output import JobOutput
+from staywise.sources.schemas import CUSTOMERS, HOLDOUT_ROWS
 from staywise.sources.scratch import stage
-from staywise.sources.tables import small_table
+from staywise.sources.tables import read_tables, small_table
 
 Tables = dict[str, Callable[[], DataFrame]]
 
@@ -36,22 +37,24 @@ def decision_report(
 ) -> DataFrame:
     """Write the report's tables, from data quality to retention actions, and return their index.
 
-    The promoted model scores the holdout once, and all curves and actions start from those scores.
+    The export is read and cleaned once. The promoted model scores the holdout once, and all curves and
+    actions start from those scores.
     """
     job = JobOutput(spark, output, "decision_report")
     promoted = load_model(spark, registry or data)
-    holdout = stage(sides_for(promoted.model, spark, data).holdout)
+    export = stage(splits.with_saved_split(*read_tables(spark, data, CUSTOMERS, HOLDOUT_ROWS)))
+    recoded, holdout = stage(customers.recoded(export)), export.where("data_split = 'test'").drop("data_split")
+    if customers.needs_cleaning(promoted.model.feature_columns):
+        holdout = splits.in_holdout(customers.engineered(recoded, saved_high_charge(promoted.model)), holdout)
+    holdout = stage(holdout)
     outcome = F.expr(churn_label("churn")).alias("outcome")
     scored = promoted.model.transform(holdout)
     scores = stage(scored.select("row_id", F.lit(promoted.version).alias("model_version"), "probability", outcome))
 
-    def of_export(*jobs: Callable[[SparkSession, str], DataFrame]) -> Callable[[], Tables]:
-        return lambda: {describe.__name__: partial(describe, spark, data) for describe in jobs}
-
     sections = {
-        "data_quality": of_export(export.missing_value_audit, export.class_balance),
-        "distributions": of_export(export.churn_rate_by_segment, export.tenure_histogram, export.charge_box_summary),
-        "correlations": of_export(export.correlation_matrix),
+        "data_quality": partial(_data_quality, export),
+        "distributions": partial(_distributions, export, recoded),
+        "correlations": lambda: {"correlation_matrix": partial(profiling.correlation_matrix, recoded, CORE_VARIABLES)},
         "curves": partial(_curves, scores),
         "explanations": partial(_explanations, holdout, promoted.model),
         "retention_actions": partial(_actions, scores, economics),
@@ -69,6 +72,18 @@ def _write_section(job: JobOutput, section: str, tables: Callable[[], Tables]) -
     return concurrently(job.spark, [partial(write, name, build) for name, build in tables().items()])
 
 
+def _data_quality(export: DataFrame) -> Tables:
+    return {"missing_value_audit": partial(audit_of, export), "class_balance": partial(balance_of, export)}
+
+
+def _distributions(export: DataFrame, recoded: DataFrame) -> Tables:
+    return {
+        "churn_rate_by_segment": partial(profiling.segment_rates, customers.labelled(export), customers.TEXT_FEATURES),
+        "tenure_histogram": partial(tenure_histogram_of, recoded),
+        "charge_box_summary": partial(profiling.box_summary, recoded, "monthly_charges", "churn"),
+    }
+
+
 def _curves(scores: DataFrame) -> Tables:
     judged = metrics.judged_scores(scores)
     curve = stage(metrics.score_curve(judged, _MODEL))

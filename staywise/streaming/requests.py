@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from staywise.functions.parsing import utc_date
 from staywise.functions.probability import flagged
+from staywise.ml.raw_customers import able_to_score
 from staywise.operators.requests import accepted_records, check_requests
 from staywise.operators.targeting import risk_tier
 from staywise.registry.store import PromotedModel, load_model
@@ -23,8 +24,7 @@ from staywise.sources.output import JobOutput
 from staywise.sources.schemas import SCORE_REQUESTS
 from staywise.sources.scratch import checkpoint
 from staywise.sources.store import Change, TableStore
-from staywise.sources.tables import stream_table
-from staywise.streaming.runner import process_available
+from staywise.streaming.runner import arrivals, process_available
 
 _VERDICT = ["request_id", "status", "record_count", "missing_features"]
 
@@ -95,7 +95,8 @@ def _add_to_daily_tiers(store: TableStore, change: Change, scored: DataFrame) ->
     key = ["request_day", "risk_tier"]
     day, tier = F.expr(utc_date("received_at")), risk_tier(F.col("probability"))
     counts = (
-        scored.groupBy(day.alias("request_day"), tier.alias("risk_tier"), "request_id")
+        scored.where(F.col("probability").isNotNull())
+        .groupBy(day.alias("request_day"), tier.alias("risk_tier"), "request_id")
         .agg(F.count("*").alias("record_count"), F.sum("probability").alias("risk"))
         .select(*key, "record_count", F.lit(1).alias("request_count"), "risk", F.lit(True).alias("is_new"))
     )
@@ -113,7 +114,7 @@ def _serve(
     write_scores: Callable[[TableStore, Change, DataFrame], None] | None = None,
 ) -> TableStore:
     """Record verdicts and rejects for new requests, and hand the accepted records over with their scores."""
-    store, model = TableStore(job.spark, job.path(job.name)), promoted.model
+    store, model = TableStore(job.spark, job.path(job.name)), able_to_score(promoted.model)
 
     def write_batch(change: Change, batch: DataFrame) -> None:
         is_refused = F.col("status") != "accepted"
@@ -129,7 +130,7 @@ def _serve(
             writes.append(lambda: write_scores(store, change, model.transform(accepted_records(checked, model))))
         concurrently(batch.sparkSession, writes)
 
-    process_available(stream_table(job.spark, data, SCORE_REQUESTS), store, write_batch)
+    process_available(arrivals(store, data, SCORE_REQUESTS), store, write_batch)
     return store
 
 

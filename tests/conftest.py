@@ -4,10 +4,11 @@ import os
 
 import pytest
 
+from staywise.plans.classifiers import boosted_tree_scores
 from staywise.session import build_session
 from staywise.sources.schemas import MODEL_VERSIONS
 from tests import made_up
-from tests.helpers import write_tables
+from tests.helpers import to_pandas, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +48,13 @@ def planted_data(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("planted"), made_up.learnable_tables())
 
 
+@pytest.fixture(scope="session")
+def boosted_trees(spark, planted_data, tmp_path_factory):
+    """The holdout's scores under the default boosted trees, and the folder of that model."""
+    output = tmp_path_factory.mktemp("boosted")
+    return to_pandas(boosted_tree_scores(spark, planted_data, output), "row_id"), output / "model"
+
+
 @pytest.fixture(scope="session")
 def empty_data(spark, tmp_path_factory):
     tables = {source: [] for source in made_up.awkward_tables()} | {MODEL_VERSIONS: made_up.model_versions()}

@@ -5,15 +5,16 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from staywise.ml.scorers import FunctionScorer, typed_features
 from staywise.operators import attributions, what_if
 from staywise.operators.customers import labelled
-from staywise.plans import classifiers, evaluation, explanation, report
+from staywise.plans import classifiers, customers_sql, evaluation, explanation, report
 from staywise.plans.inputs import raw_sides
 from staywise.registry.store import load_model
-from tests.helpers import read_output, read_report, roc_auc, sigmoid, to_pandas
+from tests.helpers import assert_same_table, brier_score, read_output, roc_auc, run_sql, sigmoid, to_pandas
 
 
 def exact_shapley(worth, players):
@@ -44,18 +45,6 @@ def probability_of(model, parts):
     return sigmoid(model.slope * (model.intercept + parts.sum(axis=1)) + model.shift)
 
 
-def expected_output(nodes, node_id, inputs, is_known):
-    """A tree's output when unknown features follow the training rows' shares."""
-    node = nodes[node_id]
-    if node["leftChild"] < 0:
-        return np.full(len(inputs), node["prediction"])
-    left, right = (expected_output(nodes, node[side], inputs, is_known) for side in ("leftChild", "rightChild"))
-    feature, (threshold,) = node["split"]["featureIndex"], node["split"]["leftCategoriesOrThreshold"]
-    by_training = nodes[node["leftChild"]]["rawCount"] / node["rawCount"]
-    goes_left = inputs[:, feature] <= threshold if is_known[feature] else by_training
-    return goes_left * left + (1 - goes_left) * right
-
-
 @pytest.mark.parametrize("folder", ["sample_data", "awkward_data"])
 def test_sampled_shapley_values_are_close_to_the_exact_ones(spark, request, tmp_path, folder):
     data = request.getfixturevalue(folder)
@@ -107,24 +96,15 @@ def test_a_saved_forest_is_explained_on_the_engineered_predictors(spark, tiny_da
     assert to_pandas(evaluation.train_test_loss(spark, tiny_data, **saved), "data_split").customers[0] == len(scored)
 
 
-def test_tree_attributions_are_the_exact_shapley_values(spark, planted_data, tmp_path):
-    result = to_pandas(explanation.tree_attributions(spark, planted_data, tmp_path))
+def test_the_full_boosted_model_is_explained_for_every_holdout_customer(spark, planted_data, boosted_trees):
+    scored, folder = boosted_trees
+    result = to_pandas(explanation.tree_attributions(spark, planted_data, model=folder))
     wide = result.pivot(index="row_id", columns="predictor")
-    predictors = read_report(tmp_path / "model", "model")["feature_columns"]
-    inputs = wide.predictor_value[predictors].to_numpy()
-
-    (saved,) = (tmp_path / "model").glob("member-*/stages/*")
-    tree_weights = {row[0]: row[2] for row in pd.read_parquet(saved / "treesMetadata").to_numpy()}
-    exact = np.zeros_like(inputs)
-    for tree, table in pd.read_parquet(saved / "data").groupby("treeID"):
-        nodes = {node["id"]: node for node in table.nodeData}
-        used = sorted({node["split"]["featureIndex"] for node in nodes.values() if node["leftChild"] >= 0})
-        shares = exact_shapley(lambda known: expected_output(nodes, 0, inputs, dict(zip(used, known))), len(used))
-        exact[:, used] += 2 * tree_weights[tree] * shares
-
-    np.testing.assert_allclose(wide.attribution[predictors], exact, atol=1e-12)
-    np.testing.assert_allclose(exact.sum(axis=1), (wide.margin - wide.base_margin).tenure, atol=1e-12)
-    assert wide.importance_rank.iloc[0].idxmin() == predictors[np.abs(exact).mean(axis=0).argmax()]
+    assert wide.attribution.shape == (len(scored), 32)
+    np.testing.assert_allclose(wide.attribution.sum(axis=1) + wide.base_probability.tenure, scored.probability)
+    importance, ranks = wide.attribution.abs().mean(), wide.importance_rank.iloc[0]
+    assert importance[ranks.sort_values().index].round(12).is_monotonic_decreasing
+    assert set(ranks.nsmallest(2).index) <= {"tenure", "contract", "monthly_charges", "contract_x_charge"}
 
 
 def test_permutation_importance_is_near_the_mean_over_shuffles(spark, planted_data):
@@ -159,3 +139,13 @@ def test_the_report_index_describes_every_table_written(spark, awkward_data, tmp
         assert len(table) == entry.row_count > 0
         assert list(table.columns) == list(entry.column_names)
     assert read_output(tmp_path, "risk_tiers").customers.sum() == raw_sides(spark, awkward_data).holdout.count()
+
+    model, holdout = load_model(spark, awkward_data).model, labelled(raw_sides(spark, awkward_data).holdout)
+    rows = to_pandas(holdout.select("label", *typed_features(model, holdout)))
+    risks, card = probability_of(model, margin_parts(model, rows)), read_output(tmp_path, "scorecard")
+    np.testing.assert_allclose(card.roc_auc, roc_auc(rows.label, risks))
+    np.testing.assert_allclose(card.brier_score, brier_score(rows.label, risks))
+    assert list(card.tp) == [rows.label[risks >= percent / 100].sum() for percent in card.threshold_percent]
+    for name in index.table_name[index.section.isin(["data_quality", "distributions", "correlations"])]:
+        expected = run_sql(awkward_data, getattr(customers_sql, name.upper()))
+        assert_same_table(pq.read_table(tmp_path / f"{name}.parquet"), expected)

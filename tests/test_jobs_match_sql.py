@@ -35,12 +35,13 @@ SQL_OF_JOB = {
     subscribers.subscriber_features: subscribers_sql.SUBSCRIBER_FEATURES,
     subscribers.member_dimension: subscribers_sql.MEMBER_DIMENSION,
     subscribers.transaction_features: subscribers_sql.TRANSACTION_FEATURES,
-    subscribers.chunked_transaction_features: subscribers_sql.CHUNKED_TRANSACTION_FEATURES,
-    subscribers.chunking_impact: subscribers_sql.CHUNKING_IMPACT,
+    subscribers.finely_chunked_transaction_features: subscribers_sql.CHUNKED_TRANSACTION_FEATURES,
+    subscribers.fine_chunking_impact: subscribers_sql.CHUNKING_IMPACT,
     subscribers.source_coverage_audit: subscribers_sql.SOURCE_COVERAGE_AUDIT,
     subscribers.features_as_of_cutoff: subscribers_sql.FEATURES_AS_OF_CUTOFF,
     usage.usage_features: usage_sql.USAGE_FEATURES,
     usage.usage_feature_upsert: usage_sql.USAGE_FEATURES_AFTER_UPSERT,
+    usage.chunked_log_export_features: usage_sql.CHUNKED_LOG_EXPORT_FEATURES,
     customers.clean_customer_table: customers_sql.CLEAN_CUSTOMER_TABLE,
     customers.customer_rule_violations: customers_sql.CUSTOMER_RULE_VIOLATIONS,
     customers.missing_value_audit: customers_sql.MISSING_VALUE_AUDIT,
@@ -72,6 +73,7 @@ SQL_OF_JOB = {
     explanation.attribution_dependence: explanation_sql.ATTRIBUTION_DEPENDENCE,
     explanation.ice_curves: explanation_sql.ICE_CURVES,
     explanation.partial_dependence: explanation_sql.PARTIAL_DEPENDENCE,
+    explanation.individual_dependence: explanation_sql.INDIVIDUAL_DEPENDENCE,
     targeting.retention_targeting: targeting_sql.RETENTION_TARGETING,
     targeting.budget_policies: targeting_sql.BUDGET_POLICIES,
     targeting.contact_list: targeting_sql.CONTACT_LIST,

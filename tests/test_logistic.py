@@ -5,8 +5,7 @@ import pandas as pd
 import pytest
 
 from staywise.ml.calibration import fit_fold_calibrators, fit_sigmoids
-from staywise.ml.logistic import fit_logistic
-from staywise.ml.passes import cached_blocks, sum_over_blocks
+from staywise.ml.logistic import COEFFICIENT_TOLERANCE, SCORE_TOLERANCE, fit_logistic
 from staywise.ml.training import Fit
 from staywise.operators.customers import NUMERIC_FEATURES, TEXT_FEATURES
 from staywise.plans import training
@@ -79,20 +78,17 @@ def test_one_class_gives_no_coefficients(spark, tmp_path, job):
     assert job(spark, data).isEmpty()
 
 
-def test_shared_passes_agree_with_spark_ml(three_folds):
-    fits = [Fit({"c": 0.05, "l1_share": 0.3}, frozenset({1})), Fit({"c": 0.02}, frozenset({0, 2}))]
-    together = fit_logistic(three_folds, fits, standardize=True)
-    one_by_one = fit_logistic(three_folds, fits, standardize=True, max_newton_width=0)
-    for ours, theirs in zip(together, one_by_one, strict=True):
-        assert ours.objective == pytest.approx(theirs.objective, rel=1e-6)
-        assert ours.intercept == pytest.approx(theirs.intercept, abs=1e-3)
-        np.testing.assert_allclose(ours.coefficients, theirs.coefficients, atol=1e-3)
-
-
-def test_partial_sums_merge_in_a_tree(three_folds):
-    with cached_blocks(three_folds.rows.repartition(5)) as blocks:
-        sums = sum_over_blocks(blocks, lambda _, labels, __: np.array([len(labels), labels.sum()], float), fan_in=2)
-    assert list(sums) == [three_folds.size, three_folds.class_sizes()[1]]
+@pytest.mark.parametrize(
+    "fit", [Fit({"c": 0.05, "l1_share": 0.3}, frozenset({1})), Fit({"c": 0.02}, frozenset({0, 2}))]
+)
+def test_a_fit_is_scaled_by_and_optimal_for_just_the_folds_that_it_sees(three_folds, fit):
+    rows = [row for row in three_folds.rows.collect() if row.fold not in fit.left_out]
+    inputs = standardized(pd.DataFrame([row.features.toArray() for row in rows], columns=three_folds.encoder.terms))
+    exact = fit_logistic(three_folds, fit, True, COEFFICIENT_TOLERANCE)
+    result = {"term": ["(intercept)", *inputs], "coefficient": [exact.intercept, *exact.coefficients]}
+    result, labels = pd.DataFrame(result).assign(objective=exact.objective), pd.Series([row.label for row in rows])
+    assert_optimal(result, inputs, labels, fit.settings["c"], fit.settings.get("l1_share", 0.0))
+    assert fit_logistic(three_folds, fit, True).objective == pytest.approx(exact.objective, rel=SCORE_TOLERANCE)
 
 
 def test_calibrators_converge_on_degenerate_scores(spark):

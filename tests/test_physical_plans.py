@@ -1,16 +1,21 @@
 """The plans keep the shapes that large inputs depend on."""
 
+import datetime as dt
 import re
 
 import pytest
 
 from staywise.operators import subscribers
+from staywise.operators.activity import USAGE_ACTIVITY, summarize_as_of
+from staywise.operators.feature_table import FeatureTable
+from staywise.operators.targeting import within_budget_of
 from staywise.plans import evaluation, explanation, preparation, scoring, selection, targeting, usage
 from staywise.plans.subscribers import SUBSCRIBER_SOURCES
 from staywise.registry.store import load_model
-from staywise.sources.schemas import CUSTOMERS
+from staywise.sources.schemas import CUSTOMERS, USER_LOGS
+from staywise.sources.store import Change, TableStore
 from staywise.sources.tables import read_table, read_tables
-from tests.helpers import AS_IF_LARGE, plan_of, settings
+from tests.helpers import AS_IF_LARGE, as_frame, plan_of, settings
 
 
 def steps_of(rows):
@@ -39,8 +44,42 @@ def test_a_stored_model_scores_inside_the_scan(spark, tiny_data):
     assert set(steps_of(scored)) <= {"Scan", "ColumnarToRow", "Project"}
 
 
-def test_payloads_are_parsed_once(spark, tiny_data):
-    assert plan_of(scoring.input_drift(spark, tiny_data)).count("from_json(") == 1
+def test_payloads_are_parsed_once_unless_they_nest_objects(spark, tiny_data):
+    plan = plan_of(scoring.input_drift(spark, tiny_data))
+    always, if_nested = (line for line in plan.splitlines() if "from_json" in line)
+    assert always.count("from_json(") == 1
+    assert "from_json(" not in if_nested.partition(" ELSE ")[0]
+
+
+def test_events_after_the_last_cutoff_stay_in_the_files(spark, tiny_data):
+    cutoffs = [dt.date(2017, 2, 1), dt.date(2017, 1, 1)]
+    plan = plan_of(summarize_as_of(USAGE_ACTIVITY, read_table(spark, tiny_data, USER_LOGS), cutoffs))
+    assert "LessThan(loaded_at,2017-0" in plan
+    assert "LessThan(log_date,20170201)" in plan
+
+
+def test_whom_to_contact_is_decided_in_a_projection(spark):
+    scores = spark.range(20).selectExpr("id AS row_id", "if(id < 5, NULL, id % 3 / 2) AS probability")
+    contacted = scores.withColumn("contact", within_budget_of(scores, "row_id", 50))
+    assert set(steps_of(contacted)) == {"Range", "Project"}
+    assert [row.row_id for row in contacted.collect() if row.contact is not False] == [5, 7, 8, 10, 11, 14, 17]
+
+
+def test_a_later_batch_shuffles_only_the_stored_rows_of_its_own_subscribers(spark, tmp_path, monkeypatch):
+    table, plans = FeatureTable(TableStore(spark, tmp_path), USAGE_ACTIVITY), {}
+
+    def noting_plans(change, name, rows, key, upsert=Change.upsert):
+        plans[name] = plan_of(rows).partition("\n\n")[0]
+        return upsert(change, name, rows, key)
+
+    monkeypatch.setattr(Change, "upsert", noting_plans)
+    with settings(spark, AS_IF_LARGE):
+        for keys in ("abc", "bcd", "ce"):
+            table.merge(as_frame(spark, USER_LOGS, [{"msno": key} for key in keys]), keys)
+    below_last_shuffle_of_stored_rows = plans["partials"].rpartition("Union")[2]
+    assert below_last_shuffle_of_stored_rows.count("BroadcastHashJoin LeftSemi") == 2
+    assert "Window" in plans["partials"] and "Window" not in below_last_shuffle_of_stored_rows
+    assert dict(table.features().select("msno", "log_row_count").collect()) == {"a": 1, "b": 2, "c": 3, "d": 1, "e": 1}
 
 
 def test_folds_are_assigned_without_a_shuffle(spark, tiny_data):

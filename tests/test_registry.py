@@ -4,18 +4,18 @@ import pytest
 
 from staywise.ml.calibration import Sigmoid
 from staywise.ml.model import ChurnModel
-from staywise.ml.preprocessing import FeatureEncoder
+from staywise.ml.preprocessing import FeatureEncoder, NumericInput
 from staywise.ml.training import LinearMember
 from staywise.plans import governance, governance_sql
 from staywise.registry.store import ModelRegistry
 from staywise.sources import files
 from staywise.sources.schemas import MODEL_VERSIONS, REGISTRY_REQUESTS
 from tests import made_up
-from tests.helpers import as_frame, assert_same_table, run_sql, write_tables
+from tests.helpers import as_frame, assert_same_table, read_output, run_sql, write_tables
 
 
 def model_weighing(weight):
-    return ChurnModel(FeatureEncoder.passthrough(["tenure"]), [LinearMember([weight], 0.0)], [Sigmoid(1.0, 0.0)])
+    return ChurnModel(FeatureEncoder([NumericInput("tenure")]), [LinearMember([weight], 0.0)], [Sigmoid(1.0, 0.0)])
 
 
 def pointers(registry):
@@ -84,6 +84,11 @@ def test_commands_in_two_deliveries_with_a_stop_between_equal_one_run(spark, awk
     promoted = {(row["model_name"], row["stage"]): row["model_version"] for row in current}
     assert pointers(registry()).items() >= promoted.items()
 
+    with_model = {(row["model_name"], row["model_version"]) for row in made_up.model_versions()}
+    bare = {key for key, version in pointers(registry()).items() if (key[0], version) not in with_model}
+    reported = read_output(tmp_path / "output", "unscorable_stages")
+    assert set(zip(reported.model_name, reported.stage)) == bare != set()
+
 
 def test_a_late_promotion_does_not_undo_a_more_recent_one(spark, tmp_path):
     def promotion(request_id, day, version):

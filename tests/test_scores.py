@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from staywise.operators import bootstrap, metrics, sketches
 from staywise.operators.targeting import Economics, risk_within_budgets
@@ -91,6 +92,38 @@ def test_a_new_metric_needs_no_change_to_the_job(spark, tiny_data):
     assert list(values["calmest churner"]) == list(judged.query("outcome == 1").groupby(by).probability.min())
 
 
+def test_any_rule_is_bootstrapped_on_the_same_resamples_as_the_built_in_metrics(tied_rows):
+    def squared_error(rows, by):
+        return rows.groupBy(*by).agg(F.expr("avg(pow(probability - outcome, 2)) AS metric_value"))
+
+    curve = metrics.score_curve(tied_rows.withColumn("model_name", F.lit("only")), ["model_name"])
+    rules = {"roc_auc": metrics.ROC_AUC, "pr_auc": metrics.AVERAGE_PRECISION, "brier_score": squared_error}
+    rules["gaps"] = "max(point_no) - count(*)"
+    built_in = bootstrap.bootstrap_metrics(curve, ["model_name"], block_points=16).first().asDict()
+    found = bootstrap.bootstrap_rules(curve, ["model_name"], rules, block_points=16).collect()
+    assert sorted(row.metric for row in found) == sorted(rules)
+    for _, name, *figures in found:
+        assert figures == pytest.approx([300, built_in.get(name, 0), built_in.get(f"{name}_std", 0), 400])
+
+
+def test_the_default_rules_spread_as_under_plain_resampling(spark, awkward_data):
+    def by_definition(outcomes, scores):
+        flagged = scores >= np.append(np.unique(scores), 0.3)[:, None]
+        gaps = flagged[:-1, outcomes == 1].mean(axis=1) - flagged[:-1, outcomes == 0].mean(axis=1)
+        return [2 * flagged[-1] @ outcomes / (flagged[-1].sum() + outcomes.sum()), gaps.max()]
+
+    result = to_pandas(evaluation.custom_metric_bootstrap(spark, awkward_data), "metric")
+    judged = read_input(awkward_data, MODEL_SCORES).query("0 <= probability <= 1 and outcome in (0, 1)")
+    tested = judged[judged.data_split == "test"].groupby("model_name")
+    assert set(result.model_name) == {name for name, own in tested if own.outcome.nunique() == 2}
+    rows = tested.get_group("mixed")[["outcome", "probability"]].to_numpy()
+    mixed = result[result.model_name == "mixed"]
+    resampled = [by_definition(*draw.T) for draw in np.random.default_rng(0).choice(rows, (2_000, len(rows)))]
+    assert list(mixed.metric) == ["f1_at_30", "max_separation"]
+    np.testing.assert_allclose(mixed.estimate, by_definition(*rows.T))
+    np.testing.assert_allclose(mixed.bootstrap_std, np.std(resampled, axis=0), rtol=0.2)
+
+
 def test_the_scorecard_is_logged_as_one_run_per_model(spark, tiny_data, tmp_path):
     card = to_pandas(evaluation.evaluation_report(spark, tiny_data, tmp_path), "model_name")
     card = card[card.threshold_percent == 30]

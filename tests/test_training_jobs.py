@@ -3,9 +3,12 @@
 import numpy as np
 import pytest
 
+from staywise.ml.families import NEURAL_NET
 from staywise.ml.model import ChurnModel
+from staywise.ml.preprocessing import FeatureEncoder
+from staywise.ml.training import Fit
 from staywise.plans import classifiers, evaluation, explanation, governance, scoring, targeting, training
-from staywise.plans.inputs import engineered_sides
+from staywise.plans.inputs import engineered_sides, engineered_training_set
 from staywise.sources.schemas import CHURN_LABELS, CUSTOMERS, HOLDOUT_ROWS, PAYMENTS, SCORE_REQUESTS
 from staywise.sources.tables import read_table
 from staywise.streaming.requests import score_request_stream
@@ -115,23 +118,57 @@ def test_too_few_rows_to_learn_from_still_give_probabilities(spark, tmp_path, la
     assert scored.probability.between(0, 1).all()
 
 
-@pytest.mark.parametrize(
-    ("job", "settings", "score"),
-    [
-        (classifiers.random_forest_scores, {}, "probability"),
-        (classifiers.boosted_tree_scores, {"trees": 25, "learning_rate": 0.15}, "probability"),
-        (classifiers.kernel_classifier_scores, {}, "margin"),
-        (classifiers.neural_network_scores, {}, "probability"),
-    ],
-    ids=["forest", "boosted trees", "kernel", "network"],
-)
-def test_classifiers_rank_the_holdout_and_reload_unchanged(spark, planted_data, tmp_path, job, settings, score):
-    scored = to_pandas(job(spark, planted_data, tmp_path, **settings), "row_id")
+def checked_model(spark, data, scored, folder, score="probability"):
+    """The saved model, once it is seen to rank the holdout well and to repeat the job's scores."""
     assert roc_auc(scored.churn, scored[score]) > 0.78
-    reloaded = ChurnModel.load(spark, tmp_path / "model")
-    rescored = to_pandas(reloaded.transform(engineered_sides(spark, planted_data).holdout, score), "row_id")
+    reloaded = ChurnModel.load(spark, folder)
+    rescored = to_pandas(reloaded.transform(engineered_sides(spark, data).holdout, score), "row_id")
     assert list(rescored[score]) == list(scored[score])
-    assert settings.items() <= reloaded.metadata["settings"].items()
+    return reloaded
+
+
+def test_the_forest_ranks_the_holdout_and_reloads_unchanged(spark, planted_data, tmp_path):
+    scored = to_pandas(classifiers.random_forest_scores(spark, planted_data, tmp_path), "row_id")
+    (member,) = checked_model(spark, planted_data, scored, tmp_path / "model").members
+    assert member.pipeline.stages[0].getNumTrees == 300
+
+
+def test_a_deep_tree_grows_as_its_saved_settings_say_and_a_deeper_one_is_refused(spark, sample_data, tmp_path):
+    settings = {"trees": 1, "max_depth": 30, "min_leaf_rows": 1}
+    classifiers.random_forest_scores(spark, sample_data, tmp_path, **settings)
+    model = ChurnModel.load(spark, tmp_path / "model")
+    (forest,) = model.members[0].pipeline.stages
+    assert (forest.totalNumNodes + 1) / 2 > 256
+    assert model.metadata["settings"] == settings
+    assert [forest.getNumTrees, forest.getMaxDepth(), forest.getMinInstancesPerNode()] == list(settings.values())
+    with pytest.raises(ValueError, match="at most 30, not 31"):
+        classifiers.random_forest_scores(spark, sample_data, max_depth=31)
+
+
+def test_two_hundred_boosted_trees_beat_every_constant(spark, planted_data, boosted_trees):
+    scored, folder = boosted_trees
+    assert checked_model(spark, planted_data, scored, folder).members[0].pipeline.stages[0].getNumTrees == 200
+    assert brier_score(scored.churn, scored.probability) < scored.churn.var(ddof=0)
+
+
+def test_the_kernel_classifier_treats_both_classes_fairly(spark, planted_data, tmp_path):
+    scored = to_pandas(classifiers.kernel_classifier_scores(spark, planted_data, tmp_path), "row_id")
+    checked_model(spark, planted_data, scored, tmp_path / "model", "margin")
+    assert (scored.predicted_churn == scored.churn).groupby(scored.churn).mean().mean() > 0.67
+
+
+def test_the_network_stops_on_its_loss_before_its_hundred_passes(spark, planted_data, tmp_path):
+    scored = to_pandas(classifiers.neural_network_scores(spark, planted_data, tmp_path), "row_id")
+    settings = checked_model(spark, planted_data, scored, tmp_path / "model").metadata["settings"]
+    rows = engineered_training_set(engineered_sides(spark, planted_data).training)
+    network = NEURAL_NET.fit(rows, [Fit(settings)], seed=42)[0].pipeline.stages[-1]
+    assert network.summary().totalIterations < network.getMaxIter() == 100
+
+
+def test_categories_too_large_for_a_model_are_refused_before_they_are_collected(spark):
+    essays = spark.range(70).selectExpr("repeat('x', 1000000) || id AS note")
+    with pytest.raises(ValueError, match="70 values of 70,000,130 bytes"):
+        FeatureEncoder.plain(essays, [], ["note"])
 
 
 def test_neither_holdout_labels_nor_row_order_change_a_score(spark, awkward_data, tmp_path):
