@@ -17,7 +17,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from staywise.llm.arrays import list_lengths, run_offsets
-from staywise.operators.execution import with_own_step
 from staywise.sources.scratch import stage_and_measure
 
 SLICE_BYTES = 2**20
@@ -114,7 +113,9 @@ def with_computed(rows: DataFrame, compute: Compute, schema: str, inputs: Sequen
                 yield _as_batch(compute(*part.columns), arrow_schema).to_struct_array()
 
     found = unused_name(rows, "_found")
-    rows = with_own_step(rows, found, F.arrow_udf(from_slices, struct)(F.struct(*inputs or [readable_text()])))
+    # Marked so, the function is dropped where its result is unused, but never copied into a filter.
+    function = F.arrow_udf(from_slices, struct).asNondeterministic()
+    rows = rows.withColumn(found, function(F.struct(*inputs or [readable_text()])))
     return with_last(rows, {name: F.col(found)[name] for name in struct.names}).drop(found)
 
 
