@@ -144,7 +144,10 @@ class BytePairCodec:
 
 
 def with_token_ids(documents: DataFrame, codec: BytePairCodec, and_decoded: bool = False) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``. A null or empty text has no tokens. Nothing is shuffled.
+    """Add ``token_ids`` and ``n_tokens``. Nothing is shuffled.
+
+    A null or empty text has no tokens, and a long one is encoded whole. Each row, repeated or not, gives one row.
+    Other columns pass through, nulls included, unless an output takes their name.
 
     ``and_decoded`` does the work of ``with_decoded`` in the same Python worker, which saves each task a second one.
     """

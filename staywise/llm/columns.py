@@ -52,7 +52,7 @@ def with_last(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
 
 
 def packed(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and the whole ``row`` as a struct, in which no output of an operator can replace a column."""
+    """``doc_id``, ``text`` and the whole ``row`` as a struct, in which no operator's output can replace a column."""
     return documents.select("doc_id", "text", F.struct("*").alias("row"))
 
 

@@ -68,6 +68,8 @@ def with_leaks(
 
     The list is sorted, and empty for a clean, null or empty text. Null and empty items match nothing, a null
     ``item_id`` is reported as such, and a passage that several items share goes by the least of their ids.
+    Long texts and items are searched whole. Each row, repeated or without id, gives one row. Other columns pass
+    through, nulls included, unless the output takes their name.
 
     The benchmark is broadcast in blocks of about ``block_chars``, and the corpus is read once for each. With
     one block nothing is shuffled.

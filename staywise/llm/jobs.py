@@ -49,8 +49,8 @@ def language_model_scores(spark: SparkSession, data: str, order: int = 2) -> Dat
     documents = read_documents(spark, data)
     training = documents.where(~held_out(10))
     scored = with_unigram_score(with_log_probability(documents, fit_ngram_model(training, order)), training)
-    score = F.col("log10_probability").alias("score")
-    return scored.select("doc_id", held_out(10), "n_tokens", "n_known", "train_tokens", "base_score", score, "perplexity")
+    scores = ["base_score", F.col("log10_probability").alias("score"), "perplexity"]
+    return scored.select("doc_id", held_out(10), "n_tokens", "n_known", "train_tokens", *scores)
 
 
 def archive_pages(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -106,7 +106,8 @@ def near_duplicate_classes(spark: SparkSession, data: str, similarity: float = 0
 
 def benchmark_leaks(spark: SparkSession, data: str, error_rate: float = 0.1) -> DataFrame:
     """Say for every document whether and where it quotes an item of the benchmark."""
-    searched = with_leaks(read_documents(spark, data), read_table(spark, data, BENCHMARK), Overlap(error_rate=error_rate))
+    benchmark = read_table(spark, data, BENCHMARK)
+    searched = with_leaks(read_documents(spark, data), benchmark, Overlap(error_rate=error_rate))
     return searched.selectExpr("doc_id", "size(leaks) > 0 AS contaminated", "size(leaks) AS n_leaks", "leaks")
 
 

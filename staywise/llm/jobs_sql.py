@@ -21,7 +21,8 @@ FROM marked
 QUALITY_RULE_VERDICTS = rf"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS text, {_WORDS} AS words,
-        [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+        [line FOR line IN string_split(coalesce(text, ''), chr(10))
+            IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split

@@ -132,7 +132,8 @@ def with_language(documents: DataFrame, models: LanguageModels) -> DataFrame:
     """Add ``lang_pred``, its probability ``lang_score`` among equally likely languages, and its ``code_bits``.
 
     A tie goes to the first name. A text that is null or has no letter, and any text if no language was
-    learned, is ``und`` with a score of 0 and null bits.
+    learned, is ``und`` with a score of 0 and null bits. A long text is coded whole. Each row, repeated or not,
+    gives one row. Other columns pass through, nulls included, unless an output takes their name.
     """
     shared = broadcast(documents.sparkSession, models)
     names = np.array([*models.trees, UNDETERMINED])

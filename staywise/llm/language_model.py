@@ -86,7 +86,8 @@ def fit_ngram_model(documents: DataFrame, order: int = 2, ngrams_per_shard: int
         yield pa.record_batch({"shard": [key[0].as_py()], "bits": [build_shard(fingerprints, counts)], **totals})
 
     partial = map_slices(texts, count, "shard long, fingerprints binary, counts binary", _COUNTED_AT_ONCE_BYTES)
-    shards = stage(partial.groupBy("shard").applyInArrow(build, "shard long, bits binary, tokens long, vocabulary long"))
+    schema = "shard long, bits binary, tokens long, vocabulary long"
+    shards = stage(partial.groupBy("shard").applyInArrow(build, schema))
     totals = shards.agg(F.sum(F.octet_length("bits")), F.sum("tokens"), F.sum("vocabulary")).first()
     filter_bytes, tokens, vocabulary = (total or 0 for total in totals)
     # The start of each text is counted as a context, but it is no token.
@@ -101,7 +102,10 @@ def with_log_probability(
     confidence: float = 20.0,
     max_filter_bytes: int = MAX_FILTER_BYTES,
 ) -> DataFrame:
-    """Add ``log10_probability`` and ``perplexity``. A null or empty text is scored as one end token.
+    """Add ``log10_probability`` and ``perplexity``.
+
+    A null or empty text is scored as one end token, and a long one whole. Each row, repeated or without id, gives
+    one row. Other columns pass through, nulls included, unless an output takes their name.
 
     A filter of at most ``max_filter_bytes`` is broadcast, and the corpus is scored where it lies. A larger one
     stays in its shards, which are sent the n-grams to probe. The scores are the same either way. A model of no

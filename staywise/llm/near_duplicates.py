@@ -34,7 +34,8 @@ def with_duplicate_classes(
     ``n_links`` counts the other rows that are similar enough, ignoring case. A class is all that links connect,
     its id is its least ``doc_id``, and all but that document are duplicates. Null ids come last, rows that share
     an id are told apart by their texts, and repeated rows are linked and get the same values. A text shorter
-    than a shingle is one shingle. One without words, or null, is linked to nothing.
+    than a shingle is one shingle, and a long one counts whole. One without words, or null, is linked to nothing.
+    Each row gives one row. Other columns pass through, nulls included, unless an output takes their name.
     """
     name = unused_name(documents, "_class")
     with Workspace(documents.sparkSession) as work:
@@ -88,8 +89,8 @@ def _classes(documents: DataFrame, search: ChosenPaths, shingle_words: int, work
     links = work.stage(_compare_groups(texts, groups.join(sets, "node"), search.threshold, shingle_words, work))
     roots = component_roots(work.stage(links.where("root < node").select("node", "root").distinct()), work)
 
-    linked = sets.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").join(roots, "node", "left")
-    linked = linked.selectExpr(
+    counted = sets.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    linked = counted.join(roots, "node", "left").selectExpr(
         "digest", "key", "node", "copies", "coalesce(root, node) AS root", "copies - 1 + zeroifnull(links) AS n_links"
     )
     linked = work.stage(linked.where("n_links > 0"))
@@ -120,7 +121,8 @@ def _pool_buckets(leaves: DataFrame, work: Workspace) -> DataFrame:
 
     totals = [F.count("*").alias("size"), F.sum("weight").alias("load"), F.sum("cost").alias("cost")]
     cheaper = seats.groupBy("pool").agg(*totals).where(F.col("load").cast("double") * _blocks() <= F.col("cost"))
-    pooled = work.stage(cheaper.select("pool", F.array(F.struct(F.col("pool").alias("id"), _blocks())).alias("together")))
+    together = F.array(F.struct(F.col("pool").alias("id"), _blocks())).alias("together")
+    pooled = work.stage(cheaper.select("pool", together))
     chosen = F.array_distinct(F.flatten(F.collect_list(F.coalesce("together", "apart"))))
     return seats.join(pooled, "pool", "left").groupBy("node").agg(chosen.alias("groups"))
 

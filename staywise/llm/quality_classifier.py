@@ -13,6 +13,7 @@ from staywise.llm.arrays import owners_of, ranges, reduce_segments, rolling_hash
 from staywise.llm.boosted_trees import Boosting, TreeEnsemble, fit_trees
 from staywise.llm.columns import packed, unpacked, with_computed
 from staywise.llm.words import Words, hash_spans
+from staywise.sources.scratch import stage
 
 MAX_TRAINING_ROWS = 50_000
 
@@ -81,9 +82,11 @@ def fit_quality_classifier(
     labels counts as 0. Without any labelled text, every text will score 0.5.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("label"))
-    present = known.join(documents.select("doc_id"), "doc_id", "left_semi")
+    present = stage(known.join(documents.select("doc_id"), "doc_id", "left_semi"))
     draw = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = F.broadcast(present.orderBy(*draw).limit(max_training_rows))
+    # Twice the share that is needed holds the lowest hashes, and spares the task that picks them all other labels.
+    share = (2 * max_training_rows + 100) / max(present.count(), 1)
+    chosen = F.broadcast(present.where(draw[0] / 2.0**64 + 0.5 <= share).orderBy(*draw).limit(max_training_rows))
 
     def describe(texts: pa.Array) -> dict:
         return {"statistics": pa.array(list(text_statistics(texts)))}
@@ -96,7 +99,11 @@ def fit_quality_classifier(
 
 
 def with_quality_score(documents: DataFrame, classifier: TreeEnsemble) -> DataFrame:
-    """Add ``quality_score``, the probability of label 1. It depends on the text alone; an empty one has it too."""
+    """Add ``quality_score``, the probability of label 1, which depends on the text alone.
+
+    A null text is scored like an empty one, and a long one whole. Each row, repeated or not, gives one row. Other
+    columns pass through, nulls included, unless the output takes their name.
+    """
 
     def score(texts: pa.Array) -> dict:
         return {"quality_score": classifier.probabilities(text_statistics(texts))}

@@ -6,13 +6,14 @@ shuffled. The measures follow those of Rae et al. (2021).
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywise.llm.columns import readable_text, unused_name, with_last
+from staywise.operators.execution import let
 
 
 class Rule(NamedTuple):
@@ -68,7 +69,10 @@ def with_quality_verdict(
     ``word_chars`` counts code points, and a line is a part between line feeds that has a word.
     ``n_dup_lines`` counts lines equal to an earlier one, and ``n_repeat_words`` the words inside any three
     consecutive words that occur twice or more. Stop words count in lower case or with a capital; give your own
-    for other languages. A null, empty or blank text has 0 for every count and ratio.
+    for other languages.
+
+    A null, empty or blank text has 0 for every count and ratio, and a long one is measured whole. Each row, repeated
+    or not, gives one row. Other columns pass through, nulls included, unless an output takes their name.
     """
     if unknown := sorted({rule.measure for rule in rules} - {*COUNTS, *RATIOS}):
         raise ValueError(f"Rules name unknown measures: {unknown}")
@@ -80,7 +84,7 @@ def with_quality_verdict(
         return F.array_compact(F.array(*verdicts).cast("array<string>"))
 
     # The verdict names the counts only once, so a filter on it that is pushed down counts only once.
-    failed = _let(F.col(name), failed_rules)
+    failed = let(F.col(name), failed_rules)
     columns = {**_measures(F.col(name)), "failed_rules": failed, "kept": F.size(failed) == 0}
     return with_last(documents.withColumn(name, _counts(readable_text(), stop_words)), columns).drop(name)
 
@@ -95,11 +99,6 @@ def _breaks(value: Column, rule: Rule) -> Column:
     return (value < F.lit(rule.at_least)) | (value > F.lit(rule.at_most))
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute a value once for an expression. Written into a lambda, it would be computed for every element."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _counts(text: Column, stop_words: Iterable[str]) -> Column:
     spellings = sorted({spelling for word in stop_words for spelling in (word, word.capitalize())})
 
@@ -118,7 +117,7 @@ def _counts(text: Column, stop_words: Iterable[str]) -> Column:
 
     all_words = F.regexp_extract_all(text, F.lit(_WORD), 0)
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-    return _let(all_words, lambda words: _let(all_lines, lambda lines: count(words, lines)))
+    return let(all_words, lambda words: let(all_lines, lambda lines: count(words, lines)))
 
 
 def _repeat_words(words: Column) -> Column:
@@ -139,4 +138,4 @@ def _repeat_words(words: Column) -> Column:
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
     in_order = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
-    return _let(_let(in_order, repeated_starts), covered)
+    return let(let(in_order, repeated_starts), covered)

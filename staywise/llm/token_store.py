@@ -49,8 +49,9 @@ def write_token_store(
 ) -> None:
     """Encode every text, append ``end_id`` and write a new store in ascending order of ``doc_id``.
 
-    A null or empty text is just the end id. Null ids come last, and rows that share an id are all stored,
-    in the order of a hash of their texts. Other columns are not stored. An existing store is an error.
+    A null or empty text is just the end id, and a long one is stored whole. Null ids come last, and rows that share
+    an id are all stored, in the order of a hash of their texts. Other columns are ignored whatever their names,
+    and no rows give an empty store. An existing store is an error.
     """
     spark = documents.sparkSession
     shared = broadcast(spark, encoder)

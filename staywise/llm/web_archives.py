@@ -57,8 +57,10 @@ def write_archives(
 
     Of the pages with one payload of ``min_revisit_bytes`` or more, the least ``page_id`` is the response and
     the others are revisits of it. Null ids come last, the URL breaks a tie, and rows that repeat the response's
-    are responses too. A null html is an empty payload, a page without URL gets a ``urn:page:`` name, and other
-    columns are not kept. Every task attempt writes its own files, and only those in the manifest count.
+    are responses too. A null html is an empty payload and a long one is stored whole. A page without URL gets a
+    ``urn:page:`` name, other columns are ignored whatever their names, and no pages give no archives.
+
+    Every task attempt writes its own files, and only those in the manifest count.
     """
     spark = pages.sparkSession
     uri, moment = files.full_uri(spark, folder), (captured_at or dt.datetime.now()).astimezone(dt.UTC)
@@ -133,8 +135,9 @@ def with_original(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     responses = records.where("record_type = 'response'").select(
         F.col("record_id").alias("refers_to_record"), F.struct(*columns).alias("original")
     )
-    wanted = responses.join(revisits.select("refers_to_record").distinct(), "refers_to_record", "left_semi")
-    resolved = lookup_join(revisits, wanted.dropDuplicates(["refers_to_record"]), ["refers_to_record"], "record_id", "left")
+    key = ["refers_to_record"]
+    wanted = responses.join(revisits.select(key).distinct(), key, "left_semi").dropDuplicates(key)
+    resolved = lookup_join(revisits, wanted, key, "record_id", "left")
     return records.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
 
 

@@ -19,7 +19,7 @@ ITEM = prose("item", 30)
 
 def write_data(folder, texts, junk=()):
     tables = {
-        DOCUMENTS: [{"doc_id": key, "text": text, "source": "web", "n_chars": len(text)} for key, text in texts.items()],
+        DOCUMENTS: [{"doc_id": key, "text": own, "source": "web", "n_chars": len(own)} for key, own in texts.items()],
         LABELS: [{"doc_id": key, "quality": int(key not in junk)} for key in texts],
         BENCHMARK: [{"item_id": 1, "text": ITEM}] if texts else [],
     }
@@ -43,7 +43,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     for table in tables:
         assert list(table.columns) == list(DOCUMENTS.columns)
         assert (table.n_chars == table.text.str.len()).all()
-    expected = {key: hashlib.sha256(text.encode()).hexdigest() for key, text in (clean | {52: prose(52, 150) + " "}).items()}
+    left = clean | {52: prose(52, 150) + " "}
+    expected = {key: hashlib.sha256(text.encode()).hexdigest() for key, text in left.items()}
     assert {row.doc_id: row.decoded_sha256 for row in result} == expected
 
 

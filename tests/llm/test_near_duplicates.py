@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -65,9 +66,9 @@ def test_dense_loose_and_chained_families_equal_brute_force_in_small_buckets(spa
 
 @pytest.mark.parametrize("threshold, recall", [(0.8, 0.9), (0.8, 0.999), (0.5, 0.9)])
 def test_pairs_at_the_threshold_share_a_path_as_often_as_promised(threshold, recall):
-    met = []
+    met, own = [], round(100 - 100 * threshold)
     for seed in range(400):
-        search, tokens, own = ChosenPaths(threshold, recall, seed=seed), seeded_hashes(999 + seed, 200), round(100 - 100 * threshold)
+        search, tokens = ChosenPaths(threshold, recall, seed=seed), seeded_hashes(999 + seed, 200)
         signatures = np.frombuffer(b"".join(search.signatures([tokens[own:], tokens[:-own]])), "<u2").reshape(2, -1)
         roots = seeded_hashes(seed + 1, search.runs_for(2))
         owners, paths = np.repeat([0, 1], len(roots)), np.tile(roots, 2)
@@ -81,8 +82,8 @@ def test_odd_rows_get_defined_classes_and_one_of_each_stays(spark):
     rows = [*ODD_ROWS, (50, edited(LONG_TEXT, {5, 150_000})), (None, prose("one", 70)), (101, "X")]
     documents = with_clashes(as_corpus(spark, rows), "class_id", "key", "_class", "row", "set")
     found = {(row["doc_id"], row["text"]): row for row in rows_of(with_duplicate_classes(documents))}
-    linked = {key: (row["class_id"], row["n_links"], row["is_duplicate"]) for key, row in found.items() if row["n_links"]}
-    assert linked == {
+    verdict = itemgetter("class_id", "n_links", "is_duplicate")
+    assert {key: verdict(row) for key, row in found.items() if row["n_links"]} == {
         rows[-3]: (50, 1, False),
         (100, LONG_TEXT): (50, 1, True),
         (101, prose("one", 70)): (101, 1, False),
@@ -93,8 +94,8 @@ def test_odd_rows_get_defined_classes_and_one_of_each_stays(spark):
     }
     kept = drop_near_duplicates(documents)
     assert kept.dtypes == documents.dtypes
-    expected = [key for key, row in found.items() if not row["is_duplicate"]]
-    assert Counter((row["doc_id"], row["text"]) for row in rows_of(kept.where("class_id = 'mine'"))) == Counter(expected)
+    expected = Counter(key for key, row in found.items() if not row["is_duplicate"])
+    assert Counter((row["doc_id"], row["text"]) for row in rows_of(kept.where("class_id = 'mine'"))) == expected
 
 
 def test_an_empty_corpus_gives_no_rows(spark):

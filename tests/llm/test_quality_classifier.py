@@ -25,7 +25,8 @@ def test_held_out_documents_are_judged_well(spark, sample_data):
     rows = jobs.quality_scores(spark, sample_data).collect()
     assert len(rows) == len(sample_rows(sample_data))
     assert all(row.held_out == is_held_out(row.doc_id, 5) and row.predicted == (row.score >= 0.3) for row in rows)
-    assert np.mean([row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]) > 0.95
+    unseen = [row for row in rows if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in unseen]) > 0.95
 
 
 def test_held_out_labels_change_no_score(spark, tmp_path):

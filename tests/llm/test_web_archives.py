@@ -34,7 +34,7 @@ def zipped(members, method=zipfile.ZIP_STORED, comment=b""):
 def test_the_job_matches_its_sql(spark, tiny_data, tmp_path):
     htmls = [COPIED, None, "", COPIED, "é" * 50, "é" * 50, "y" * 99, "y" * 99, COPIED, LONG_TEXT]
     pages = [{"page_id": 5 - n, "url": f"http://example.com/{n % 2}", "html": html} for n, html in enumerate(htmls)]
-    for data in (tiny_data, write_tables(tmp_path / "copies", {PAGES: pages}), write_tables(tmp_path / "no", {PAGES: []})):
+    for data in (tiny_data, *(write_tables(tmp_path / f"{len(own)} pages", {PAGES: own}) for own in (pages, []))):
         assert_same_table(jobs.archive_pages(spark, data).toArrow(), run_sql(data, jobs_sql.ARCHIVED_PAGES))
 
 
@@ -72,7 +72,8 @@ def test_odd_pages_round_trip_through_valid_packages(spark, tmp_path):
 
 
 def test_a_foreign_package_is_read_by_ranges_only(spark, tmp_path):
-    record = b"WARC/1.0\r\nWARC-Type: resource\r\nwarc-target-uri:\r\n urn:wanted\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
+    head = b"WARC/1.0\r\nWARC-Type: resource\r\nwarc-target-uri:\r\n urn:wanted\r\nContent-Length: 5"
+    record = head + b"\r\n\r\nhello\r\n\r\n"
     # Deliberately not a record: reading it would fail.
     junk = b"?" * 40
     entries = [
