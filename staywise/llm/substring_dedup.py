@@ -81,6 +81,8 @@ def with_repeats_cut(
     id that holds it or its beginning. So the first occurrence stays, and so does what a document repeats only
     from itself. Rows that share an id are never cut on account of each other. A row without id goes by a very
     large one made from its text. A null text stays null, and it has no repeats, like any text that is too short.
+    A long one is searched whole. Each row gives one row. Other columns pass through, nulls included, unless an
+    output takes their name.
     """
     texts = documents.select(readable_text().alias("text"), _identity().alias("key"))
     name = unused_name(documents, "_spans")
@@ -89,7 +91,9 @@ def with_repeats_cut(
         candidates = work.stage(_join_intervals(matches, passages))
         verified = work.stage(_verify_candidates(texts, candidates, passages, work))
         spans = verified.select("key", F.explode("spans").alias("span")).union(_compare_rest(verified, passages, work))
-        marked = attach(documents, _identity(), spans.groupBy("key").agg(F.collect_set("span").alias("spans")), name)
+        gathered = spans.groupBy("key").agg(F.collect_set("span").alias("parts"))
+        united = with_computed(gathered, _unite, f"spans {_SPANS}", ["parts"]).drop("parts")
+        marked = attach(documents, _identity(), united, name)
 
     schema = f"repeats {_SPANS}, n_repeated_words long, cut_text string"
     affected = F.when(F.col(name).isNotNull(), readable_text()).otherwise("")
@@ -117,7 +121,7 @@ def _match_windows(texts: DataFrame, passages: Passages, windows_per_salt: int,
     """
 
     def windows(rows: DataFrame, hot_keys: np.ndarray, salts: np.ndarray) -> DataFrame:
-        schema = "key long, salt int, doc long, first int, size int, lead int, tied boolean"
+        schema = "salt int, key long, doc long, first int, shape long"
         return map_slices(rows, partial(_windows, passages, hot_keys, salts), schema)
 
     sampled = windows(texts.sample(_HOT_KEY_SAMPLE, seed=passages.seed), np.zeros(0), np.zeros(0))
@@ -126,10 +130,10 @@ def _match_windows(texts: DataFrame, passages: Passages, windows_per_salt: int,
 
     alike = Window.partitionBy("key", "salt").orderBy("doc", "first")
     alike = alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    holder = F.struct(F.first("doc").over(alike).alias("doc"), F.first(F.expr("first + lead")).over(alike).alias("at"))
     held = windows(texts, hot["key"].to_numpy(), hot["salts"].to_numpy())
+    holder = F.struct(*[F.first(name).over(alike).alias(name) for name in ("doc", "first", "shape")])
     held = held.withColumns({"holder": holder, "last_doc": F.last("doc").over(alike)})
-    is_match = F.expr("holder.doc < last_doc AND (doc > holder.doc OR first + lead != holder.at OR tied)")
+    is_match = F.expr("holder.doc < last_doc AND (doc > holder.doc OR first > holder.first OR shape % 2 = 1)")
     held = held.where((F.col("salt") > 0) | is_match).withColumn("hash_no", F.pmod("key", F.lit(_MAX_HASHES)))
     held = work.stage(held.withColumn("key", F.when(F.col("salt") > 0, F.col("key"))))
 
@@ -138,11 +142,17 @@ def _match_windows(texts: DataFrame, passages: Passages, windows_per_salt: int,
         overall = salted.groupBy("key").agg(F.min("holder").alias("holder"), F.max("last_doc").alias("last_doc"))
         mended = salted.drop("holder", "last_doc").join(F.broadcast(overall), "key").where(is_match)
         held = held.where("salt = 0").unionByName(mended)
-    return held.selectExpr("doc", "hash_no", "first", "size", "holder.doc AS source", "holder.at - first - lead AS shift")
+    centre, its_centre = (f"({own}first + {own}shape div 2 % {passages.shingles})" for own in ("", "holder."))
+    size = f"shape div {2 * passages.shingles} AS size"
+    return held.selectExpr("doc", "hash_no", "first", size, "holder.doc AS source", f"{its_centre} - {centre} AS shift")
 
 
 def _windows(passages: Passages, hot_keys: np.ndarray, salts: np.ndarray, texts: pa.Array, docs: pa.Array) -> dict:
-    """A row per window: ``size`` passages from ``first``, with the centre ``lead`` further on. Hot keys get a salt."""
+    """A row per window, with a salt if its key is hot.
+
+    These rows are the largest shuffle, so ``shape`` packs the window's size, the way from its ``first`` passage to
+    its centre, and whether it is tied.
+    """
     words, offsets = folded_words(texts)
     shingles = arrays.rolling_hashes(words, passages.shingle_words)
     starts, ends = offsets[:-1], offsets[1:] - passages.shingle_words + 1
@@ -160,9 +170,7 @@ def _windows(passages: Passages, hot_keys: np.ndarray, salts: np.ndarray, texts:
         "salt": drawn + (choices > 0),
         "doc": ids,
         "first": found.firsts - offsets[owners],
-        "size": found.ends - found.firsts,
-        "lead": found.centres - found.firsts,
-        "tied": found.tied,
+        "shape": 2 * ((found.ends - found.firsts) * passages.shingles + found.centres - found.firsts) + found.tied,
     }
 
 
@@ -189,8 +197,8 @@ def _join_intervals(matches: DataFrame, passages: Passages) -> DataFrame:
             "unanimous": arrays.struct_lists(holders, len(docs), first=starts - bases[holders], size=stops - starts),
         }
 
-    match = F.struct("hash_no", "first", "size", "source", "shift")
-    gathered = matches.groupBy("doc").agg(F.collect_set(match).alias("matches")).where(F.size("matches") >= passages.votes)
+    own = F.collect_set(F.struct("hash_no", "first", "size", "source", "shift")).alias("matches")
+    gathered = matches.groupBy("doc").agg(own).where(F.size("matches") >= passages.votes)
     schema = """candidates array<struct<source: long, shift: int, first: int, end: int>>,
         unanimous array<struct<first: int, size: int>>"""
     swept = with_computed(gathered, sweep, schema, ["matches", "doc"])
@@ -279,17 +287,24 @@ def _compare_rest(verified: DataFrame, passages: Passages, work: Workspace) -> D
     holders = rest.groupBy("content").agg(F.min("key.doc").alias("source_id"), F.max("key.doc").alias("last_doc"))
     # Staged, the holders reach the join as a plain shuffle, which lets adaptive execution split a hot passage.
     later = rest.join(work.stage(holders.where("source_id < last_doc")), "content").where("key.doc > source_id")
-    return later.selectExpr("key", f"struct(first AS start, first + size + {passages.words - 1} AS end, source_id) AS span")
+    end = f"first + size + {passages.words - 1}"
+    return later.selectExpr("key", f"struct(first AS start, {end} AS end, source_id) AS span")
 
 
-def _cut(texts: pa.Array, spans: pa.Array) -> dict:
-    """Unite each text's spans and take them out, each with the white space after it."""
+def _unite(spans: pa.Array) -> dict:
+    """Make one span of those that overlap or touch. It has the least source of those that begin it."""
     starts, ends, sources = arrays.list_fields(spans, "start", "end", "source_id")
-    by_source = np.argsort(sources, kind="stable")
-    owners = arrays.owners_of(arrays.list_lengths(spans))
+    owners, by_source = arrays.owners_of(arrays.list_lengths(spans)), np.argsort(sources, kind="stable")
     rows, ends = arrays.merge_intervals(starts[by_source], ends[by_source], owners[by_source])
-    starts, owners, sources = (column[by_source[rows]] for column in (starts, owners, sources))
+    rows = by_source[rows]
+    united = {"start": starts[rows], "end": ends, "source_id": sources[rows]}
+    return {"spans": arrays.struct_lists(owners[rows], len(spans), **united)}
 
+
+def _cut(texts: pa.Array, spans: pa.Array) -> dict:
+    """Take each text's united spans out, each with the white space after it."""
+    starts, ends, sources = arrays.list_fields(spans, "start", "end", "source_id")
+    owners = arrays.owners_of(arrays.list_lengths(spans))
     words = Words.of(texts)
     word_starts, text_ends = np.append(words.starts, len(words.data)), words.byte_offsets[1:] - 1
     cut_from = word_starts[words.offsets[owners] + starts]
