@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Mapping, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from staywise.llm.arrays import list_lengths, offsets_of, ranges
 from staywise.llm.columns import broadcast, with_computed
-from staywise.llm.piece_cache import TOKEN_LISTS, PieceCache
+from staywise.llm.piece_cache import TOKEN_LISTS, PieceCache, joined
 
 # Contractions, runs of letters, digits or marks with one leading space, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -62,7 +62,9 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each non-null text."""
-        return self._cache.encode(list(map(self._pattern.findall, texts.to_pylist())), self._encode_pieces)
+        pieces = list(map(self._pattern.findall, texts.to_pylist()))
+        by_piece = self._cache.look_up(list(chain.from_iterable(pieces)), self._encode_pieces)
+        return joined(by_piece, offsets_of(list(map(len, pieces))))
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes of each list of ids; null if the list holds a null or an id outside the vocabulary."""

@@ -7,11 +7,13 @@ import re
 from collections.abc import Sequence
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from staywise.llm.piece_cache import TOKEN_LISTS, PieceCache
+from staywise.llm.piece_cache import TOKEN_LISTS, PieceCache, joined
 
 # How the common lower-case word tokenizers prepare a text: they drop white space and part letters from marks.
 _WORD_FRONT_END = {
@@ -36,8 +38,9 @@ _WORD_FRONT_END = {
         ],
     },
 }
-_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
-_LETTERS_THEN_MARKS = re.compile(f"({_LETTERS.pattern})([.,;:!?)#$%&*]*)")
+# The ASCII and the accented letters of Latin-1, and marks that may follow them without making a contraction.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(ord("À"), 256)])))
+_MARKS = ".,;:!?)#$%&*"
 
 
 class TextEncoder:
@@ -64,31 +67,35 @@ class TextEncoder:
 class WordEncoder(TextEncoder):
     """The same ids about ten times faster, for a tokenizer that never looks beyond a word.
 
-    Each distinct word is encoded once, and so is each run of letters, whatever its case and the marks after it.
+    Each distinct word is encoded once. A run of letters is the same word whatever its case and the marks after it.
     """
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._words, self._parts = PieceCache(), PieceCache()
+        self._cache = PieceCache(128 * 2**20)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        return self._words.encode([text.split() for text in texts.cast(pa.binary()).to_pylist()], self._encode_words)
-
-    def _encode_words(self, words: Sequence[bytes]) -> pa.Array:
-        def parts(word: str) -> tuple[str, ...]:
-            plain = _LETTERS_THEN_MARKS.fullmatch(word)
-            return (plain[1].lower(), plain[2]) if plain else (word,)
-
-        return self._parts.encode([parts(word.decode()) for word in words], self._encode_parts)
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        return joined(self._encode_words(coded.dictionary).take(coded.indices), words.offsets)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Each word is two parts: its letters and its marks if it has nothing else, or else itself and nothing."""
+        letters, marks = pc.ascii_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS)
+        is_plain = pc.equal(pc.add(pc.binary_length(letters), pc.binary_length(marks)), pc.binary_length(words))
+        halves = [pc.if_else(is_plain, pc.utf8_lower(letters), words), pc.if_else(is_plain, marks, "")]
+        parts = pa.concat_arrays(halves).dictionary_encode()
+        ids = self._cache.look_up(parts.dictionary.to_numpy(zero_copy_only=False).tolist(), self._encode_parts)
+        return joined(ids.take(parts.indices.to_numpy().reshape(2, -1).T.ravel()), 2 * np.arange(len(words) + 1))
 
     def _encode_parts(self, parts: Sequence[str]) -> pa.Array:
         """A run of letters goes straight to the tokenizer's model; tracking offsets would cost twice as much again."""
         tokenize, spellings = self._tokenizer.model.tokenize, self._spellings
 
         def ids(part: str) -> list[int]:
-            if _LETTERS.fullmatch(part):
-                return [token.id for token in tokenize(part.translate(spellings))]
-            return self._ids(part)
+            if part.strip(_LETTERS):
+                return self._ids(part)
+            return [token.id for token in tokenize(part if part.isascii() else part.translate(spellings))]
 
         return pa.array(list(map(ids, parts)), TOKEN_LISTS)
 
@@ -96,7 +103,7 @@ class WordEncoder(TextEncoder):
     def _spellings(self) -> dict[int, str]:
         """How each letter is spelled by the time it reaches the model."""
         prepare = self._tokenizer.pre_tokenizer.pre_tokenize_str
-        return {code: prepare(chr(code))[0][0] for code in range(256) if _LETTERS.match(chr(code))}
+        return {ord(letter): prepare(letter)[0][0] for letter in _LETTERS}
 
 
 def load_encoder(spark: SparkSession, path: str) -> TextEncoder:

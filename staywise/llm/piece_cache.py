@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Sequence
-from itertools import chain, compress, count, repeat
+from itertools import compress, count, repeat
 
 import numpy as np
 import pyarrow as pa
 
-from staywise.llm.arrays import offsets_of
-
 TOKEN_LISTS = pa.list_(pa.int32())
 
 # What a dictionary entry, its key and its value take beyond the piece's own bytes.
 _ENTRY_BYTES = 120
 
 
+def joined(lists: pa.Array, offsets: np.ndarray | pa.Array) -> pa.Array:
+    """The lists between each two offsets as one list."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
+
+
 class PieceCache:
     """The token ids of the pieces seen so far. Beyond ``max_bytes`` it forgets the less used half or more."""
 
@@ -28,9 +31,8 @@ class PieceCache:
     def __len__(self) -> int:
         return len(self._slots)
 
-    def encode(self, documents: Sequence[Sequence[Hashable]], encode_new: Callable[[list], pa.Array]) -> pa.Array:
-        """The ids of each document's pieces in one list. ``encode_new`` gives a list of ids per unknown piece."""
-        pieces = list(chain.from_iterable(documents))
+    def look_up(self, pieces: Sequence[Hashable], encode_new: Callable[[list], pa.Array]) -> pa.Array:
+        """A list of ids for each piece. ``encode_new`` gives the same for the distinct pieces that are not known."""
         slots = np.fromiter(map(self._slots.get, pieces, repeat(-1)), np.int64, len(pieces))
         unknown = np.flatnonzero(slots < 0)
         if missed := [pieces[place] for place in unknown.tolist()]:
@@ -44,7 +46,7 @@ class PieceCache:
         by_piece = self._ids.take(slots)
         if len(self) * _ENTRY_BYTES + 2 * self._ids.nbytes > self.max_bytes:
             self._forget()
-        return pa.ListArray.from_arrays(by_piece.offsets.take(offsets_of(list(map(len, documents)))), by_piece.values)
+        return by_piece
 
     def _forget(self) -> None:
         kept = self._uses > np.median(self._uses)

@@ -24,6 +24,7 @@ from staywise.sources import files
 
 STRIPE_BYTES = 32 * 2**20
 
+_ENCODED_AT_ONCE_BYTES = 4 * 2**20
 _TOKENS = "doc_id long, shard long, start_in_shard long, n_tokens long, token_ids array<int>"
 _SHARDS = "shard long, shard_start long, shard_tokens long"
 _ORC_OPTIONS = {
@@ -58,7 +59,7 @@ def write_token_store(
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for part in (part for batch in batches for part in slices(batch)):
+        for part in (part for batch in batches for part in slices(batch, _ENCODED_AT_ONCE_BYTES)):
             ids = shared.value.encode(part["text"])
             lengths = list_lengths(ids)
             ended, offsets = np.insert(ids.flatten().to_numpy(), np.cumsum(lengths), end_id), offsets_of(lengths + 1)
