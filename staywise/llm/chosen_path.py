@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from staywise.functions.literals import array_literal
 from staywise.llm import arrays
 from staywise.llm.columns import map_slices
+from staywise.operators.joins import lookup_join
 from staywise.sources.scratch import Workspace
 
 SAMPLED_TOKENS = 128
@@ -89,8 +90,8 @@ class ChosenPaths:
         """Take one round of steps from each path. All choices are hashes of the path, so its members agree on them."""
         for _ in range(self.steps_per_round):
             children = (1 / self.threshold + (paths >> 32) / 2**32).astype(np.int64)
-            owners = np.repeat(owners, children)
-            branches = arrays.mix(np.repeat(paths, children) + arrays.ranges(1, children).view(np.uint64) * arrays.GOLDEN)
+            owners, numbers = np.repeat(owners, children), arrays.ranges(1, children).view(np.uint64)
+            branches = arrays.mix(np.repeat(paths, children) + numbers * arrays.GOLDEN)
             paths = arrays.mix(branches ^ signatures[owners, branches % SAMPLED_TOKENS])
         return owners, paths
 
@@ -130,7 +131,13 @@ def _split(sets: DataFrame, roots: Sequence[int], search: ChosenPaths, work: Wor
         members = work.stage(reached.join(work.stage(reached.groupBy("path").agg(*sizes).where("size > 1")), "path"))
         is_small = F.col("size") <= search.bucket_limit
         crowded = members.where(~is_small)
-        if crowded.isEmpty() or (loose := work.stage(_loose_buckets(crowded, sets, search))).isEmpty():
+        if crowded.isEmpty():
+            return [*leaves, members], rounds
+        if rounds == 1:
+            # Few sets are in crowded buckets, and only their signatures are needed from here on.
+            sets = work.stage(lookup_join(sets, crowded.select("node").distinct(), ["node"], "node", "left_semi"))
+        loose = work.stage(_loose_buckets(crowded, sets, search))
+        if loose.isEmpty():
             return [*leaves, members], rounds
         leaves += [members.where(is_small), crowded.join(loose, "path", "left_anti")]
         going_on = crowded.join(loose, "path", "left_semi").groupBy("node").agg(F.collect_list("path").alias("paths"))
