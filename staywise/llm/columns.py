@@ -22,6 +22,7 @@ from staywise.sources.scratch import stage_and_measure
 SLICE_BYTES = 2**20
 MAX_BROADCAST_BYTES = 16 * 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_OVERHEAD_BYTES = 32
 _FEW_ROWS = 256
 
@@ -61,6 +62,15 @@ def unpacked(rows: DataFrame) -> DataFrame:
     return rows.select("row.*")
 
 
+def limit_batch_size(spark: SparkSession) -> None:
+    """Have Spark send Python batches of 8 MB, unless the session sets a size itself. No result depends on it.
+
+    Texts fill the default of 64 MB, and each task holds a batch several times over outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "8m")
+
+
 def slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch between rows into parts with about ``size`` bytes in the first column, a text or a list."""
     first = batch.column(0)
@@ -78,6 +88,7 @@ def map_slices(rows: DataFrame, compute: Compute, schema: str, size: int = SLICE
             for part in slices(batch, size):
                 yield _as_batch(compute(*part.columns), arrow_schema)
 
+    limit_batch_size(rows.sparkSession)
     return rows.mapInArrow(from_slices, schema)
 
 
@@ -96,6 +107,7 @@ def map_rows(rows: DataFrame, convert: Callable[[Iterator[dict]], Iterator[dict]
                 made, size = [], 0
         yield pa.RecordBatch.from_pylist(made, arrow_schema)
 
+    limit_batch_size(rows.sparkSession)
     return rows.mapInArrow(from_rows, schema)
 
 
@@ -112,6 +124,7 @@ def with_computed(rows: DataFrame, compute: Compute, schema: str, inputs: Sequen
             for part in slices(pa.RecordBatch.from_struct_array(batch)):
                 yield _as_batch(compute(*part.columns), arrow_schema).to_struct_array()
 
+    limit_batch_size(rows.sparkSession)
     found = unused_name(rows, "_found")
     # Marked so, the function is dropped where its result is unused, but never copied into a filter.
     function = F.arrow_udf(from_slices, struct).asNondeterministic()

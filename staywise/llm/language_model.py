@@ -20,18 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywise.llm import arrays
-from staywise.llm.columns import attach, broadcast, map_slices, readable_text, row_identity, unused_name, with_computed
+from staywise.llm.columns import attach, map_slices, readable_text, row_identity, unused_name, with_computed
 from staywise.llm.log_frequency_filter import LogFrequencyFilter, build_shard, estimated_counts, shard_of
 from staywise.llm.unigrams import ADDED_COUNT
 from staywise.llm.words import Words
 from staywise.operators.joins import salted_join
 from staywise.sources.scratch import Workspace, stage
 
-MAX_FILTER_BYTES = 128 * 2**20
+MAX_FILTER_BYTES = 256 * 2**20
 NGRAMS_PER_SHARD = 2**20
 
 _TYPICAL_WORD_BYTES = 6
-_COUNTED_AT_ONCE_BYTES = 4 * 2**20
+_COUNTED_AT_ONCE_BYTES = 2 * 2**20
 _START, _END = arrays.seeded_hashes(1, 2)
 
 
@@ -129,9 +129,10 @@ def with_log_probability(
         return {"log10_probability": totals, "perplexity": 10 ** (-totals / (np.diff(offsets) - 1))}
 
     if model.filter_bytes <= max_filter_bytes:
-        whole = LogFrequencyFilter.assemble(dict(model.shards.toLocalIterator()), model.shard_count)
-        shared = broadcast(documents.sparkSession, whole)
-        return with_computed(documents, lambda texts: score(texts, shared.value.levels), schema)
+        whole = LogFrequencyFilter.assemble(model.shards.toLocalIterator(), model.shard_count)
+        # Bare arrays are written and read without a copy.
+        shared = documents.sparkSession.sparkContext.broadcast(vars(whole))
+        return with_computed(documents, lambda texts: score(texts, LogFrequencyFilter(**shared.value).levels), schema)
 
     def score_from_answers(texts: pa.Array, answers: pa.Array) -> dict:
         keys, levels = arrays.list_fields(answers, "ngram", "level")
@@ -155,7 +156,7 @@ def _probe_in_shards(documents: DataFrame, model: NgramModel, work: Workspace) -
         return {"key": identities.take(owners), "ngram": wanted.view(np.int64), "shard": shard_of(wanted, shard_count)}
 
     def answer(bits: pa.Array, ngrams: pa.Array) -> dict:
-        filters = (LogFrequencyFilter.assemble({0: own}, 1) for own in bits.to_pylist())
+        filters = (LogFrequencyFilter.assemble([(0, own)], 1) for own in bits.to_pylist())
         levels = [own.levels(wanted.values.to_numpy().view(np.uint64)) for own, wanted in zip(filters, ngrams)]
         return {"ngram": ngrams.flatten(), "level": np.concatenate(levels)}
 

@@ -10,12 +10,12 @@ low half is its fingerprint there.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 
-from staywise.llm.arrays import GOLDEN, mix, offsets_of, ranges
+from staywise.llm.arrays import GOLDEN, mix, ranges
 
 # Together they make about one false positive in a hundred probes.
 BITS_PER_INSERT = 12
@@ -45,21 +45,25 @@ def estimated_counts(levels: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LogFrequencyFilter:
-    """The words of all shards end to end, and each shard's offset."""
+    """The words of all shards end to end, and where each shard starts and how many words it has."""
 
     words: np.ndarray
-    offsets: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
 
     @classmethod
-    def assemble(cls, built: Mapping[int, bytes], shards: int) -> LogFrequencyFilter:
-        """Put built shards together. One that got no key is a single empty word."""
-        parts = [np.frombuffer(built.get(shard, bytes(8)), np.uint64) for shard in range(shards)]
-        return cls(np.concatenate(parts), offsets_of(list(map(len, parts))))
+    def assemble(cls, built: Iterable[tuple[int, bytes]], shards: int) -> LogFrequencyFilter:
+        """Put numbered shards together as they arrive, so that none is held twice. Absent ones share an empty word."""
+        data, starts, sizes = bytearray(8), np.zeros(shards, np.int64), np.ones(shards, np.uint64)
+        for shard, bits in built:
+            starts[shard], sizes[shard] = len(data) // 8, len(bits) // 8
+            data += bits
+        return cls(np.frombuffer(data, np.uint64), starts, sizes)
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key; 0 if it was never seen."""
-        shards = shard_of(keys, len(self.offsets) - 1)
-        starts, sizes = self.offsets[shards], np.diff(self.offsets).view(np.uint64)[shards]
+        shards = shard_of(keys, len(self.starts))
+        starts, sizes = self.starts[shards], self.sizes[shards]
         levels, rising = np.zeros(len(keys), np.int8), np.arange(len(keys))
         for level in range(1, _MAX_LEVEL + 1):
             places, masks = _probe(keys[rising].astype(np.uint32), level, sizes[rising])

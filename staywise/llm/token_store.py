@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.llm.arrays import list_lengths, offsets_of
-from staywise.llm.columns import broadcast, readable_text, slices
+from staywise.llm.columns import broadcast, limit_batch_size, readable_text, slices
 from staywise.sources import files
 
 STRIPE_BYTES = 32 * 2**20
@@ -56,6 +56,7 @@ def write_token_store(
     """
     spark = documents.sparkSession
     shared = broadcast(spark, encoder)
+    limit_batch_size(spark)
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0

@@ -24,7 +24,7 @@ ADDED_COUNT = 0.1
 MAX_COMMON_WORDS = 2**22
 
 _MAX_COMMON_WORD_BYTES = 24
-_AT_ONCE_BYTES = 4 * 2**20
+_AT_ONCE_BYTES = 2 * 2**20
 
 
 def with_unigram_score(documents: DataFrame, training: DataFrame, max_common: int = MAX_COMMON_WORDS) -> DataFrame:

@@ -52,7 +52,7 @@ def test_the_filter_never_gives_too_low_a_level_and_seldom_too_high():
     keys, absent = np.split(seeded_hashes(0, 60_000), 2)
     counts, shards = np.random.default_rng(0).zipf(1.5, len(keys)), shard_of(keys, 3)
     built = {own: build_shard(keys[shards == own].astype(np.uint32), counts[shards == own]) for own in range(3)}
-    whole = LogFrequencyFilter.assemble(built, 3)
+    whole = LogFrequencyFilter.assemble(reversed(built.items()), 3)
     excess = whole.levels(keys) - [count.bit_length() for count in counts.tolist()]
     assert excess.min() == 0 and (excess > 0).mean() < 0.02
     assert (whole.levels(absent) > 0).mean() < 0.02
