@@ -9,23 +9,27 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import closing
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywise.llm import arrays
 from staywise.llm.columns import attach, map_slices, readable_text, row_identity, unused_name, with_computed
-from staywise.llm.log_frequency_filter import LogFrequencyFilter, build_shard, estimated_counts, shard_of
+from staywise.llm.log_frequency_filter import LogFrequencyFilter, build_shard, estimated_counts, lay_out, shard_of
 from staywise.llm.unigrams import ADDED_COUNT
 from staywise.llm.words import Words
 from staywise.operators.joins import salted_join
-from staywise.sources.scratch import Workspace, stage
+from staywise.sources import files
+from staywise.sources.scratch import Workspace, stage, staging_path
 
 MAX_FILTER_BYTES = 256 * 2**20
 NGRAMS_PER_SHARD = 2**20
@@ -129,10 +133,8 @@ def with_log_probability(
         return {"log10_probability": totals, "perplexity": 10 ** (-totals / (np.diff(offsets) - 1))}
 
     if model.filter_bytes <= max_filter_bytes:
-        whole = LogFrequencyFilter.assemble(model.shards.toLocalIterator(), model.shard_count)
-        # Bare arrays are written and read without a copy.
-        shared = documents.sparkSession.sparkContext.broadcast(vars(whole))
-        return with_computed(documents, lambda texts: score(texts, LogFrequencyFilter(**shared.value).levels), schema)
+        shared = _broadcast_filter(model)
+        return with_computed(documents, lambda texts: score(texts, shared.value.levels), schema)
 
     def score_from_answers(texts: pa.Array, answers: pa.Array) -> dict:
         keys, levels = arrays.list_fields(answers, "ngram", "level")
@@ -145,6 +147,31 @@ def with_log_probability(
     return with_computed(probed, score_from_answers, schema, [readable_text(), F.col(name)["answers"]]).drop(name)
 
 
+@dataclass
+class _FilterFile:
+    name: str
+    starts: np.ndarray
+    sizes: np.ndarray
+
+    @cached_property
+    def value(self) -> LogFrequencyFilter:
+        words = np.memmap(SparkFiles.get(self.name), np.uint64, "r")
+        return LogFrequencyFilter(np.asarray(words), self.starts, self.sizes)
+
+
+def _broadcast_filter(model: NgramModel) -> _FilterFile:
+    """Send the filter once to every executor, as a file that all its workers map.
+
+    A broadcast variable would be held once by the executor and again by each of its Python workers.
+    """
+    spark = model.shards.sparkSession
+    system, location = files.locate(spark, files.full_uri(spark, staging_path(spark)))
+    with closing(system.create(location)) as stream:
+        layout = lay_out(model.shards.toLocalIterator(), model.shard_count, stream.write)
+    spark.sparkContext.addFile(location.toUri().toString())
+    return _FilterFile(location.getName(), *layout)
+
+
 def _probe_in_shards(documents: DataFrame, model: NgramModel, work: Workspace) -> DataFrame:
     """For each document's ``key``, the ``answers``: its n-grams that the filter holds, with their levels."""
     order, shard_count = model.order, model.shard_count

@@ -10,7 +10,7 @@ low half is its fingerprint there.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,6 +38,19 @@ def build_shard(fingerprints: np.ndarray, counts: np.ndarray, bits_per_insert: i
     return words.tobytes()
 
 
+def lay_out(
+    built: Iterable[tuple[int, bytes]], shards: int, write: Callable[[bytes], object]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Write numbered shards as they arrive, and return their starts and sizes. Absent ones share an empty word."""
+    starts, sizes, written = np.zeros(shards, np.int64), np.ones(shards, np.uint64), 1
+    write(bytes(8))
+    for shard, bits in built:
+        write(bits)
+        starts[shard], sizes[shard] = written, len(bits) // 8
+        written += len(bits) // 8
+    return starts, sizes
+
+
 def estimated_counts(levels: np.ndarray) -> np.ndarray:
     """The middle of the counts that each level stands for: 0, 1, 2.5, 5.5 and so on."""
     return np.where(levels > 0, 0.75 * np.exp2(levels, dtype=float) - 0.5, 0.0)
@@ -53,11 +66,9 @@ class LogFrequencyFilter:
 
     @classmethod
     def assemble(cls, built: Iterable[tuple[int, bytes]], shards: int) -> LogFrequencyFilter:
-        """Put numbered shards together as they arrive, so that none is held twice. Absent ones share an empty word."""
-        data, starts, sizes = bytearray(8), np.zeros(shards, np.int64), np.ones(shards, np.uint64)
-        for shard, bits in built:
-            starts[shard], sizes[shard] = len(data) // 8, len(bits) // 8
-            data += bits
+        """Put numbered shards together in memory."""
+        data = bytearray()
+        starts, sizes = lay_out(built, shards, data.extend)
         return cls(np.frombuffer(data, np.uint64), starts, sizes)
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
