@@ -23,11 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywise.llm import arrays
-from staywise.llm.columns import attach, map_slices, readable_text, row_identity, unused_name, with_computed
+from staywise.llm.columns import attach, map_slices, readable_text, row_identity, unused_name, with_computed, with_last
 from staywise.llm.log_frequency_filter import LogFrequencyFilter, build_shard, estimated_counts, lay_out, shard_of
 from staywise.llm.unigrams import ADDED_COUNT
 from staywise.llm.words import Words
-from staywise.operators.joins import salted_join
 from staywise.sources import files
 from staywise.sources.scratch import Workspace, stage, staging_path
 
@@ -36,6 +35,9 @@ NGRAMS_PER_SHARD = 2**20
 
 _TYPICAL_WORD_BYTES = 6
 _COUNTED_AT_ONCE_BYTES = 2 * 2**20
+# A shard is copied to one more task each time that it is asked for about this many n-grams.
+_PROBES_PER_COPY = 2**23
+_SCORES = "log10_probability double, perplexity double"
 _START, _END = arrays.seeded_hashes(1, 2)
 
 
@@ -116,7 +118,6 @@ def with_log_probability(
     texts gives every token the probability 1.
     """
     order, normalizer = model.order, model.tokens + ADDED_COUNT * (model.vocabulary + 1)
-    schema = "log10_probability double, perplexity double"
 
     def score(texts: pa.Array, levels_of: Callable[[np.ndarray], np.ndarray]) -> dict:
         keys, offsets = _ngram_keys(texts, order)
@@ -134,17 +135,12 @@ def with_log_probability(
 
     if model.filter_bytes <= max_filter_bytes:
         shared = _broadcast_filter(model)
-        return with_computed(documents, lambda texts: score(texts, shared.value.levels), schema)
-
-    def score_from_answers(texts: pa.Array, answers: pa.Array) -> dict:
-        keys, levels = arrays.list_fields(answers, "ngram", "level")
-        known, firsts = np.unique(keys.view(np.uint64), return_index=True)
-        return score(texts, lambda wanted: arrays.look_up(known, levels[firsts], wanted, 0))
+        return with_computed(documents, lambda texts: score(texts, shared.value.levels), _SCORES)
 
     name = unused_name(documents, "_probed")
     with Workspace(documents.sparkSession) as work:
-        probed = attach(documents, row_identity(), _probe_in_shards(documents, model, work), name)
-    return with_computed(probed, score_from_answers, schema, [readable_text(), F.col(name)["answers"]]).drop(name)
+        probed = attach(documents, row_identity(), _score_in_blocks(documents, model, score, work), name)
+    return with_last(probed, {own: F.col(name)[own] for own in ("log10_probability", "perplexity")}).drop(name)
 
 
 @dataclass
@@ -172,28 +168,57 @@ def _broadcast_filter(model: NgramModel) -> _FilterFile:
     return _FilterFile(location.getName(), *layout)
 
 
-def _probe_in_shards(documents: DataFrame, model: NgramModel, work: Workspace) -> DataFrame:
-    """For each document's ``key``, the ``answers``: its n-grams that the filter holds, with their levels."""
-    order, shard_count = model.order, model.shard_count
-
-    def ask(texts: pa.Array, identities: pa.Array) -> dict:
-        keys, offsets = _ngram_keys(texts, order)
-        distinct = [pd.unique(keys[:, start:end].ravel()) for start, end in pairwise(offsets)]
-        wanted, owners = np.concatenate(distinct), arrays.owners_of(list(map(len, distinct)))
-        return {"key": identities.take(owners), "ngram": wanted.view(np.int64), "shard": shard_of(wanted, shard_count)}
-
-    def answer(bits: pa.Array, ngrams: pa.Array) -> dict:
-        filters = (LogFrequencyFilter.assemble([(0, own)], 1) for own in bits.to_pylist())
-        levels = [own.levels(wanted.values.to_numpy().view(np.uint64)) for own, wanted in zip(filters, ngrams)]
-        return {"ngram": ngrams.flatten(), "level": np.concatenate(levels)}
+def _score_in_blocks(documents: DataFrame, model: NgramModel, score: Callable, work: Workspace) -> DataFrame:
+    """The scores of each document's ``key``, from a filter that stays in its shards.
 
-    schema = "key struct<doc_id: long, text_hash: long>, ngram long, shard long"
-    questions = work.stage(map_slices(documents.select(readable_text(), row_identity()), ask, schema))
-    parts = max(math.ceil(questions.count() / shard_count / NGRAMS_PER_SHARD), 1)
-    asked = questions.groupBy("shard", F.pmod("ngram", F.lit(parts))).agg(F.collect_set("ngram").alias("ngrams"))
-    levels = map_slices(asked.join(model.shards, "shard").select("bits", "ngrams"), answer, "ngram long, level byte")
-    answered = salted_join(questions, [work.stage(levels.where("level > 0"))], ["ngram"], "key", "inner")
-    return answered.groupBy("key").agg(F.collect_set(F.struct("ngram", "level")).alias("answers"))
+    The rows are dealt into blocks of about 2 MB. A block sends each shard its distinct n-grams' fingerprints as one
+    binary value, and gets back a byte for each. Both are in the order of the n-grams' keys, so no key travels.
+    """
+    order, shard_count = model.order, model.shard_count
+    row = F.monotonically_increasing_id().alias("row")
+    texts = work.stage(documents.select(readable_text().alias("text"), row_identity().alias("key"), row))
+    text_bytes = texts.agg(F.sum(F.octet_length("text") + 2 * _TYPICAL_WORD_BYTES)).first()[0] or 1
+    copies = math.ceil(order * text_bytes / _TYPICAL_WORD_BYTES / shard_count / _PROBES_PER_COPY)
+    drawn = F.pmod(F.xxhash64("row"), F.lit(math.ceil(text_bytes / _COUNTED_AT_ONCE_BYTES)))
+    blocks = texts.select(drawn.alias("block"), "key", "text").groupBy("block")
+
+    def ask(block: pa.Table) -> pa.Table:
+        keys = np.sort(pd.unique(_ngram_keys(block["text"].combine_chunks(), order)[0].ravel()))
+        shards = shard_of(keys, shard_count)
+        offsets = arrays.run_offsets(shards)
+        asker = pa.repeat(block["block"][0], len(offsets) - 1)
+        return pa.table({"shard": shards[offsets[:-1]], "asker": asker, "data": _packed(keys, offsets)})
+
+    def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
+        def levels_of(keys: np.ndarray) -> np.ndarray:
+            levels = np.empty(len(keys), np.int8)
+            levels[np.argsort(keys)] = _unpacked(answers.sort_by("shard")["levels"], np.int8)
+            return levels
+
+        return pa.table({"key": block["key"], **score(block["text"].combine_chunks(), levels_of)})
+
+    questions = blocks.applyInArrow(ask, "shard long, asker long, data binary")
+    bits = model.shards.selectExpr("shard", "-1L", "bits", f"explode(sequence(0L, {copies - 1}))")
+    mail = questions.withColumn("copy", F.col("asker") % copies).union(bits)
+    delivered = mail.repartition("shard", "copy").sortWithinPartitions("shard", "asker")
+    answers = delivered.mapInArrow(_answer, "asker long, shard long, levels binary").groupBy("asker")
+    scored = blocks.cogroup(answers).applyInArrow(score_block, f"key struct<doc_id: long, text_hash: long>, {_SCORES}")
+    return scored.dropDuplicates(["key"])
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Probe a stream of questions, in which a shard's bits, if it has any, come first under the asker -1."""
+    held, empty = {}, LogFrequencyFilter.assemble([], 1)
+    for batch in batches:
+        shards, is_bits = batch["shard"].to_numpy(), batch["asker"].to_numpy() < 0
+        for start, end in pairwise(arrays.run_offsets(shards, is_bits)):
+            rows = batch.slice(start, end - start)
+            if is_bits[start]:
+                held = {shards[start]: LogFrequencyFilter.assemble([(0, rows["data"][0].as_py())], 1)}
+                continue
+            levels = held.get(shards[start], empty).levels(_unpacked(rows["data"]).astype(np.uint64))
+            offsets = arrays.offsets_of(pc.binary_length(rows["data"]).to_numpy() // 4)
+            yield rows.select(["asker", "shard"]).append_column("levels", _packed(levels, offsets, np.int8))
 
 
 def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -214,11 +239,12 @@ def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return keys, offsets
 
 
-def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Each segment's low 32-bit halves as one binary value, which Spark shuffles without looking inside."""
-    buffers = [None, pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(values.astype(np.uint32))]
+def _packed(values: np.ndarray, offsets: np.ndarray, kind: type = np.uint32) -> pa.Array:
+    """The low bits of each segment's values as one binary value, which Spark shuffles without looking inside."""
+    narrow = values.astype(kind)
+    buffers = [None, pa.py_buffer((narrow.itemsize * offsets).astype(np.int32)), pa.py_buffer(narrow)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def _unpacked(values: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(values.to_pylist()), np.uint32)
+def _unpacked(values: pa.Array, kind: type = np.uint32) -> np.ndarray:
+    return np.frombuffer(b"".join(values.to_pylist()), kind)

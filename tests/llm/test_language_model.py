@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from staywise.llm import jobs
+from staywise.llm import jobs, language_model
 from staywise.llm.arrays import seeded_hashes
 from staywise.llm.language_model import fit_ngram_model, with_log_probability
 from staywise.llm.log_frequency_filter import LogFrequencyFilter, build_shard, shard_of
@@ -87,6 +87,18 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores_on_odd_rows(spark
     assert sorted(far, key=str) == sorted(near, key=str)
 
 
+def test_many_blocks_get_the_same_scores_from_copied_and_absent_shards(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_COUNTED_AT_ONCE_BYTES", 2_000)
+    monkeypatch.setattr(language_model, "_PROBES_PER_COPY", 20)
+    sentence = prose(0, 12, FEW_SYLLABLES)
+    model = fit_ngram_model(as_corpus(spark, enumerate([sentence] * 50)), order=3, ngrams_per_shard=20)
+    assert model.shards.count() < model.shard_count
+    documents = as_corpus(spark, [(seed, prose(seed, 60, FEW_SYLLABLES)) for seed in range(60)] + [(None, None)] * 500)
+    near, far = (rows_of(with_log_probability(documents, model, max_filter_bytes=limit)) for limit in (2**30, 0))
+    assert sorted(far, key=str) == sorted(near, key=str)
+    assert with_log_probability(as_corpus(spark, []), model, max_filter_bytes=0).count() == 0
+
+
 @pytest.mark.parametrize("max_common", [10, 10**6])
 def test_the_baseline_is_exact_however_little_is_broadcast(spark, max_common):
     training = [row for row in ODD_ROWS if row[0] not in (100, 101)]
