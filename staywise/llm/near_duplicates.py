@@ -3,7 +3,8 @@
 Documents with the same set are one node, however many they are. A chosen-path search puts the nodes into
 buckets, and each bucket is compared by brute force on the real shingles, so every link is exact. A large
 bucket is cut into blocks, and a task takes two blocks at a time. It returns each node's number of links and a
-spanning forest, never the pairs themselves.
+spanning forest, never the pairs themselves. The members of a large bucket that lie close to its centre are
+provably all linked, so they are counted and not compared with each other.
 """
 
 from __future__ import annotations
@@ -17,13 +18,17 @@ from pyspark.sql import functions as F
 
 from staywise.llm import arrays
 from staywise.llm.chosen_path import ChosenPaths, leaf_buckets
+from staywise.llm.cliques import find_cliques
 from staywise.llm.columns import attach, readable_text, row_identity, unused_name, with_computed, with_last
 from staywise.llm.components import component_roots
 from staywise.llm.words import SHINGLE_WORDS, shingle_sets
+from staywise.operators.joins import lookup_join
 from staywise.sources.scratch import Workspace
 
 _BLOCK_SHINGLES = 2**19
 _COLUMNS_AT_ONCE = 4096
+# Up to this many blocks, comparing a group's pairs costs less than looking for its clique.
+_FEW_BLOCKS = 2
 
 
 def with_duplicate_classes(
@@ -102,9 +107,9 @@ def _classes(documents: DataFrame, search: ChosenPaths, shingle_words: int, work
     return verdicts.groupBy(verdicts.columns).agg(F.count("*").alias("rows"))
 
 
-def _blocks() -> Column:
+def _blocks(size: str = "size", load: str = "load") -> Column:
     """How many blocks a group of ``size`` sets with a total weight of ``load`` is cut into."""
-    return F.least("size", F.ceil(F.col("load") / _BLOCK_SHINGLES)).alias("blocks")
+    return F.least(F.expr(size), F.ceil(F.expr(load) / _BLOCK_SHINGLES)).alias("blocks")
 
 
 def _pool_buckets(leaves: DataFrame, work: Workspace) -> DataFrame:
@@ -128,16 +133,65 @@ def _pool_buckets(leaves: DataFrame, work: Workspace) -> DataFrame:
 
 
 def _compare_groups(texts: DataFrame, nodes: DataFrame, threshold: float, width: int, work: Workspace) -> DataFrame:
-    """For each pair of blocks and each ``node`` linked there: its ``links``, and the least node that they reach."""
-    members = attach(texts, F.col("key"), nodes.select("key", "node", "copies", "groups"), "set", "inner")
-    members = members.select("set.node", "set.copies", "set.groups", readable_text().alias("text"))
+    """For each clique or pair of blocks, and each ``node`` linked there: its ``links``, and the least node reached."""
+    described = ["node", "copies", "weight", "groups"]
+    members = attach(texts, F.col("key"), nodes.select("key", *described), "set", "inner")
+    members = members.select(*[f"set.{name}" for name in described], readable_text().alias("text"))
     members = work.stage(members.dropDuplicates(["node"]))
+
+    largest = F.expr("array_max(transform(groups, own -> named_struct('blocks', own.blocks, 'id', own.id)))")
+    families = members.where(largest["blocks"] > _FEW_BLOCKS).withColumn("family", largest["id"])
+    if families.isEmpty():
+        return _compare_blocks(members.withColumns({"clique": F.col("node"), "seats": _open_seats()}), threshold, width)
+
+    cliques = work.stage(find_cliques(families, threshold, width, work))
+    moved = attach(members, F.col("node"), _seat_cliques_apart(members.drop("text"), cliques, work), "moved")
+    seating = {"clique": F.coalesce("moved.clique", "node"), "seats": F.coalesce("moved.seats", _open_seats())}
+    compared = _compare_blocks(moved.withColumns(seating), threshold, width)
+    return compared.unionByName(cliques.withColumnRenamed("clique", "root"))
+
+
+def _open_seats() -> Column:
+    """A node's ``block`` in each of its groups, and its ``reach``: how many blocks it meets, here all of them."""
+    seat = "named_struct('id', own.id, 'block', pmod(xxhash64(node), own.blocks), 'reach', own.blocks)"
+    return F.expr(f"transform(groups, own -> {seat})")
+
+
+def _seat_cliques_apart(members: DataFrame, cliques: DataFrame, work: Workspace) -> DataFrame:
+    """The ``clique`` and all the ``seats`` of each node, as ``key``, that shares a group with a member of a clique.
+
+    A group's heaviest clique gets the last blocks to itself, and reaches only the blocks before those.
+    """
+    seats = members.join(cliques, "node", "left").selectExpr("node", "weight", "clique", "inline(groups)")
+    seats = work.stage(seats)
+    parts = seats.groupBy("id", "clique").agg(F.count("*").alias("size"), F.sum("weight").alias("load"))
+    heaviest = F.max(F.when(F.isnotnull("clique"), F.struct("load", "size", "clique"))).alias("core")
+    totals = parts.groupBy("id").agg(heaviest, F.sum("size").alias("size"), F.sum("load").alias("load"))
+    layouts = totals.where("core IS NOT NULL").select(
+        "id",
+        F.col("core.clique").alias("core"),
+        _blocks("core.size", "core.load").alias("core_blocks"),
+        _blocks("size - core.size", "load - core.load").alias("other_blocks"),
+    )
+
+    others, own = F.coalesce("other_blocks", "blocks"), F.zeroifnull("core_blocks")
+    in_core, drawn = F.col("clique") == F.col("core"), F.xxhash64("node")
+    block = F.when(in_core, others + F.pmod(drawn, own)).otherwise(F.pmod(drawn, others))
+    seat = F.struct("id", block.alias("block"), F.when(in_core, others).otherwise(others + own).alias("reach"))
+    by_node = lookup_join(seats, layouts, ["id"], "node", "left").groupBy(F.col("node").alias("key"), "clique")
+    seated = by_node.agg(F.collect_list(seat).alias("seats"), F.count("core").alias("cores"))
+    return seated.where("cores > 0").drop("cores")
+
+
+def _compare_blocks(members: DataFrame, threshold: float, width: int) -> DataFrame:
+    """Send each member to a tile for every block that it reaches, and compare each tile by brute force."""
     tiles = (
-        members.selectExpr("node", "copies", "text", "groups.id AS all_ids", "inline(groups)")
-        .selectExpr("*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
+        members.selectExpr("node", "clique", "copies", "text", "seats.id AS all_ids", "inline(seats)")
+        .where("reach > 0")
+        .selectExpr("*", "explode(sequence(0, reach - 1)) AS other")
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .withColumn("earlier", F.expr("filter(all_ids, own -> own < id)"))
-        .select("id", "low", "high", "block", "earlier", "node", "copies", "text")
+        .select("id", "low", "high", "block", "earlier", "node", "clique", "copies", "text")
     )
     # Ranges give every task about the same number of rows, where hashing would let large tiles pile up.
     dealt = tiles.repartitionByRange("id", "low", "high").groupBy("id", "low", "high")
@@ -149,14 +203,14 @@ def _compare_groups(texts: DataFrame, nodes: DataFrame, threshold: float, width:
 
 
 def _compare_tile(tile: pa.RecordBatch, threshold: float, width: int) -> pa.Table:
-    """A pair counts only in the least group that it shares, and there only in the tile of its two blocks."""
+    """A pair not of one clique counts only in the least group that it shares, there in the tile of its two blocks."""
     sets = shingle_sets(tile["text"], width)
-    sizes, blocks = np.array(list(map(len, sets))), tile["block"].to_numpy()
+    sizes, blocks, cliques = np.array(list(map(len, sets))), tile["block"].to_numpy(), tile["clique"].to_numpy()
     shared = _intersections(np.concatenate(sets), sizes)
     linked = shared / (sizes[:, None] + sizes - shared) >= threshold
     linked &= _intersections(tile["earlier"].flatten().to_numpy(), arrays.list_lengths(tile["earlier"])) == 0
     linked &= blocks[:, None] + blocks == tile["low"][0].as_py() + tile["high"][0].as_py()
-    np.fill_diagonal(linked, False)
+    linked &= cliques[:, None] != cliques
 
     roots = np.arange(len(tile))
     while ((reached := np.where(linked, roots, roots[:, None]).min(axis=1)) < roots).any():

@@ -2,15 +2,17 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import product
 from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from staywise.llm import jobs
+from staywise.llm import jobs, near_duplicates
 from staywise.llm.arrays import seeded_hashes
 from staywise.llm.chosen_path import ChosenPaths
+from staywise.llm.cliques import is_close, majority
 from staywise.llm.components import component_roots
 from staywise.llm.near_duplicates import drop_near_duplicates, with_duplicate_classes
 from staywise.sources.scratch import Workspace
@@ -64,6 +66,47 @@ def test_dense_loose_and_chained_families_equal_brute_force_in_small_buckets(spa
     assert_like_brute_force(found, list(enumerate(texts)))
 
 
+def test_cliques_with_outliers_and_a_neighbouring_clique_equal_brute_force(spark):
+    generator, base = random.Random(1), prose("base", 400)
+    sibling = edited(base, range(0, 400, 57), "sibling")
+
+    def copies(text, edits, count):
+        return [edited(text, generator.sample(range(400), edits), generator.random()) for _ in range(count)]
+
+    texts = copies(base, 1, 150) + copies(sibling, 1, 100) + copies(base, 8, 30) + copies(base, 2, 5) * 7
+    generator.shuffle(texts)
+    found = with_duplicate_classes(as_corpus(spark, enumerate(texts)), ChosenPaths(recall=1 - 1e-7, bucket_limit=32))
+    assert_like_brute_force(found, list(enumerate(texts)))
+
+
+def test_a_large_family_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    base, compare, sent = prose("base", 300), near_duplicates._compare_blocks, []
+
+    def count_and_compare(members, *settings):
+        sent.append(members.selectExpr("inline(seats)").groupBy().sum("reach").first()[0])
+        return compare(members, *settings)
+
+    monkeypatch.setattr(near_duplicates, "_compare_blocks", count_and_compare)
+    family = as_corpus(spark, [(key, edited(base, {key % 300}, key)) for key in range(2_000)])
+    assert with_duplicate_classes(family).groupBy("class_id", "n_links").count().collect() == [(0, 1_999, 2_000)]
+    assert sent == [0]
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.95, 1.0])
+def test_sets_close_to_one_centre_are_linked_even_if_they_share_no_edit(threshold):
+    centre = np.arange(90)
+    edits = product(range(30), range(50))
+    close = [(lost, added) for lost, added in edits if is_close(np.arange(lost, 90 + added), centre, threshold)]
+    assert bool(close) == (threshold < 1)
+    for (lost, added), (also_lost, also_added) in product(close, close):
+        assert (90 - lost - also_lost) / (90 + added + also_added) >= threshold
+
+
+def test_sets_that_share_nothing_have_a_centre_that_none_is_close_to():
+    sets = np.split(np.arange(30), 3)
+    assert not any(is_close(own, majority(sets), 0.8) for own in sets)
+
+
 @pytest.mark.parametrize("threshold, recall", [(0.8, 0.9), (0.8, 0.999), (0.5, 0.9)])
 def test_pairs_at_the_threshold_share_a_path_as_often_as_promised(threshold, recall):
     met, own = [], round(100 - 100 * threshold)
