@@ -15,6 +15,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a helper column that none of the rows' columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Compute a value once for an expression that needs it several times, or inside a lambda for every element."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staywise.operators.key_filter import split_by_keys
 from staywise.sources.scratch import stage_and_measure
 
 MAX_BROADCAST_BYTES = 8 * 2**20
@@ -23,12 +24,19 @@ def lookup_join(
     identity: str,
     how: str = "inner",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    sparse: bool = False,
 ) -> DataFrame:
-    """Join a table that is usually small: it is broadcast if it measures small, and otherwise salted."""
+    """Join a table that is usually small: it is broadcast if it measures small, and otherwise salted.
+
+    Say ``sparse`` if the rows are wide and few of them match. Then nearly all the others are left out of the shuffle.
+    """
     lookup, size = stage_and_measure(lookup)
     if size <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(key), how)
-    return salted_join(rows, [lookup], key, identity, how)
+    if not sparse:
+        return salted_join(rows, [lookup], key, identity, how)
+    possible, others = split_by_keys(rows, F.struct(*key), lookup.select(F.struct(*key)))
+    return salted_join(possible, [lookup], key, identity, how).union(others.join(lookup.limit(0), list(key), how))
 
 
 def salted_join(

@@ -13,6 +13,8 @@ from staywise.functions.parsing import number_text, utc_month
 from staywise.ml.linear import LinearModel
 from staywise.ml.scorers import Model, unknown_category
 from staywise.operators.execution import let, with_own_step
+from staywise.operators.key_filter import split_by_keys
+from staywise.sources.scratch import stage
 
 MAX_RECORDS = 10_000
 
@@ -21,6 +23,23 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _OTHER_JSON_AS_TEXT = re.compile(r"[-0-9\[{]|true|false|Infinity")
 
 
+def once_each(requests: DataFrame, decided: DataFrame | None = None) -> DataFrame:
+    """One row for each ``request_id``, null included, but none for an id that ``decided`` holds.
+
+    The repeated ids are found first, and a filter of them keeps nearly all other payloads out of the shuffle. Copies
+    are dropped map-side, so a request that is retried without end cannot flood a task.
+    """
+    seen = requests.select("request_id")
+    if decided is not None:
+        seen = seen.union(decided.select("request_id"))
+    repeated = stage(seen.groupBy("request_id").count().where("count > 1").select("request_id"))
+    doubtful, single = split_by_keys(requests, F.col("request_id"), repeated)
+    settled = doubtful.dropDuplicates(["request_id"])
+    if decided is not None:
+        settled = settled.join(decided, "request_id", "left_anti")
+    return single.unionByName(settled)
+
+
 def check_requests(requests: DataFrame, model: Model) -> DataFrame:
     """Add each request's ``status``, ``record_count``, ``missing_features`` and parsed ``records``.
 
