@@ -17,6 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from staywise.llm.arrays import list_lengths, run_offsets
+from staywise.operators.execution import unused_name
+from staywise.operators.key_filter import split_by_keys
 from staywise.sources.scratch import stage_and_measure
 
 SLICE_BYTES = 2**20
@@ -39,14 +41,6 @@ def row_identity() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a helper column that none of the rows' columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def with_last(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Append columns, in place of all that have their names. They must not read the ones that they replace."""
     return rows.drop(*columns).withColumns(dict(columns))
@@ -132,18 +126,28 @@ def with_computed(rows: DataFrame, compute: Compute, schema: str, inputs: Sequen
     return with_last(rows, {name: F.col(found)[name] for name in struct.names}).drop(found)
 
 
-def attach(rows: DataFrame, key: Column, findings: DataFrame, name: str, how: str = "left") -> DataFrame:
+def attach(
+    rows: DataFrame, key: Column, findings: DataFrame, name: str, how: str = "left", sparse: bool = True
+) -> DataFrame:
     """Add, as the struct ``name``, the one row of ``findings`` whose ``key`` column equals a row's key.
 
-    The findings are staged, so the steps behind them may be cleaned up. If they measure small they are
-    broadcast and the corpus stays where it is; otherwise both sides are shuffled.
+    The findings are staged, so the steps behind them may be cleaned up. If they measure small they are broadcast
+    and the corpus stays where it is. Otherwise a Bloom filter of their keys picks the rows that are shuffled to meet
+    them. Turn ``sparse`` off where most rows have a finding, as the filter then spares none.
     """
     findings, size = stage_and_measure(findings)
     side = findings.select(F.struct("*").alias(name))
     own_key = unused_name(rows, f"{name}_key")
-    matches = F.col(own_key) == F.col(name)["key"]
-    side = F.broadcast(side) if size <= MAX_BROADCAST_BYTES else side
-    return rows.withColumn(own_key, key).join(side, matches, how).drop(own_key)
+
+    def join(part: DataFrame, found: DataFrame) -> DataFrame:
+        return part.withColumn(own_key, key).join(found, F.col(own_key) == F.col(name)["key"], how).drop(own_key)
+
+    if size <= MAX_BROADCAST_BYTES:
+        return join(rows, F.broadcast(side))
+    if not sparse:
+        return join(rows, side)
+    possible, others = split_by_keys(rows, key, findings.select("key"))
+    return join(possible, side).union(join(others, side.limit(0)))
 
 
 def broadcast(spark: SparkSession, value: object) -> Broadcast:

@@ -14,17 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywise.llm.arrays import list_fields, list_lengths, merge_intervals, offsets_of, owners_of, ranges, struct_lists
-from staywise.llm.columns import (
-    attach,
-    broadcast,
-    packed,
-    readable_text,
-    row_identity,
-    unpacked,
-    unused_name,
-    with_computed,
-)
+from staywise.llm.columns import attach, broadcast, packed, readable_text, row_identity, unpacked, with_computed
 from staywise.llm.qgram_search import BARRIER, QgramIndex
+from staywise.operators.execution import unused_name
 from staywise.sources.scratch import Workspace
 
 BLOCK_CHARS = 4_000_000

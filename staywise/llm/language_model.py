@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywise.llm import arrays
-from staywise.llm.columns import attach, map_slices, readable_text, row_identity, unused_name, with_computed, with_last
+from staywise.llm.columns import attach, map_slices, readable_text, row_identity, with_computed, with_last
 from staywise.llm.log_frequency_filter import LogFrequencyFilter, build_shard, estimated_counts, lay_out, shard_of
 from staywise.llm.unigrams import ADDED_COUNT
 from staywise.llm.words import Words
+from staywise.operators.execution import unused_name
 from staywise.sources import files
 from staywise.sources.scratch import Workspace, stage, staging_path
 
@@ -139,7 +140,7 @@ def with_log_probability(
 
     name = unused_name(documents, "_probed")
     with Workspace(documents.sparkSession) as work:
-        probed = attach(documents, row_identity(), _score_in_blocks(documents, model, score, work), name)
+        probed = attach(documents, row_identity(), _score_in_blocks(documents, model, score, work), name, sparse=False)
     return with_last(probed, {own: F.col(name)[own] for own in ("log10_probability", "perplexity")}).drop(name)
 
 

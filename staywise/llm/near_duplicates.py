@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from staywise.llm import arrays
 from staywise.llm.chosen_path import ChosenPaths, leaf_buckets
 from staywise.llm.cliques import find_cliques
-from staywise.llm.columns import attach, readable_text, row_identity, unused_name, with_computed, with_last
+from staywise.llm.columns import attach, readable_text, row_identity, with_computed, with_last
 from staywise.llm.components import component_roots
 from staywise.llm.words import SHINGLE_WORDS, shingle_sets
+from staywise.operators.execution import unused_name
 from staywise.operators.joins import lookup_join
 from staywise.sources.scratch import Workspace
 

@@ -12,8 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staywise.llm.columns import readable_text, unused_name, with_last
-from staywise.operators.execution import let
+from staywise.llm.columns import readable_text, with_last
+from staywise.operators.execution import let, unused_name
 
 
 class Rule(NamedTuple):

@@ -23,9 +23,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staywise.llm import arrays
-from staywise.llm.columns import attach, map_slices, packed, readable_text, unpacked, unused_name, with_computed
+from staywise.llm.columns import attach, map_slices, packed, readable_text, unpacked, with_computed
 from staywise.llm.compact_windows import Windows, compact_windows, compare_aligned
 from staywise.llm.words import SHINGLE_WORDS, Words, folded_words
+from staywise.operators.execution import unused_name
 from staywise.operators.joins import salted_join
 from staywise.sources.scratch import Workspace
 

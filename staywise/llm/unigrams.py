@@ -9,15 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywise.llm.arrays import offsets_of, reduce_segments
-from staywise.llm.columns import (
-    attach,
-    broadcast,
-    map_slices,
-    readable_text,
-    row_identity,
-    unused_name,
-    with_last,
-)
+from staywise.llm.columns import attach, broadcast, map_slices, readable_text, row_identity, with_last
+from staywise.operators.execution import unused_name
 from staywise.sources.scratch import Workspace
 
 ADDED_COUNT = 0.1
@@ -62,7 +55,7 @@ def with_unigram_score(documents: DataFrame, training: DataFrame, max_common: in
         }
         findings = scored.join(rare, "row", "left").withColumns(columns).select("key", *columns)
         name = unused_name(documents, "_unigrams")
-        joined = attach(documents, row_identity(), findings.dropDuplicates(["key"]), name)
+        joined = attach(documents, row_identity(), findings.dropDuplicates(["key"]), name, sparse=False)
     return with_last(joined, {column: F.col(name)[column] for column in columns}).drop(name)
 
 

@@ -71,7 +71,7 @@ def write_archives(
 
     holders = rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest")
     shared = holders.agg(F.min("page").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    marked = lookup_join(rows, shared.drop("copies"), ["digest"], "page", "left")
+    marked = lookup_join(rows, shared.drop("copies"), ["digest"], "page", "left", sparse=True)
 
     def write(captures: Iterator[dict]) -> Iterator[dict]:
         for first in captures:
