@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from staywise.functions.parsing import utc_date
 from staywise.functions.probability import flagged
 from staywise.ml.raw_customers import able_to_score
-from staywise.operators.requests import accepted_records, check_requests
+from staywise.operators.requests import accepted_records, check_requests, once_each
 from staywise.operators.targeting import risk_tier
 from staywise.registry.store import PromotedModel, load_model
 from staywise.registry.versions import MODEL_NAME, PRODUCTION
@@ -137,12 +137,9 @@ def _serve(
 def _first_deliveries(batch: DataFrame, store: TableStore) -> DataFrame:
     """The batch's requests that have no verdict yet, once each.
 
-    Copies are dropped map-side first, so a request that is retried without end cannot flood a task. A
-    copy keeps its time of receipt, so the scan skips all verdicts from before the batch's earliest.
+    A copy keeps its time of receipt, so the scan skips all verdicts from before the batch's earliest.
     """
-    requests = batch.dropDuplicates(["request_id"])
     if not store.has_table("verdicts"):
-        return requests
+        return once_each(batch)
     (earliest,) = batch.agg(F.unix_micros(F.min("received_at"))).first()
-    decided = store.read("verdicts").where(F.col("received_at") >= F.timestamp_micros(F.lit(earliest)))
-    return requests.join(decided, "request_id", "left_anti")
+    return once_each(batch, store.read("verdicts").where(F.col("received_at") >= F.timestamp_micros(F.lit(earliest))))
