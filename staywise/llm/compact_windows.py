@@ -78,6 +78,11 @@ def compare_aligned(own: np.ndarray, other: np.ndarray, width: int) -> tuple[np.
     return (sizes - union) / union, shared[0::2]
 
 
+def set_sizes(tokens: np.ndarray, width: int) -> np.ndarray:
+    """The size of the set of tokens of the passage at each place."""
+    return _distinct_counts(tokens, np.argsort(tokens, kind="stable"), width)
+
+
 def _distinct_counts(tokens: np.ndarray, order: np.ndarray, width: int) -> np.ndarray:
     """How many distinct tokens the ``width`` from each place hold. ``order`` sorts the tokens stably."""
     places, twins = np.arange(len(tokens)), np.flatnonzero(tokens[order[1:]] == tokens[order[:-1]])

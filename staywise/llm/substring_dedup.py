@@ -8,14 +8,19 @@
 3. Only first holders were consulted, and those may hold mere fragments of a passage. So the passages that match
    under every hash function and yet found no verbatim source are compared with each other by their whole
    content. Hence every word-for-word repeat is cut.
+4. A passage with enough votes that is still not cut goes on to the other earlier holders, until one verifies or
+   none is left. Not being first, those have enough votes themselves, so only such passages are indexed, each
+   content once. A similar one must hold one of the passage's rarest shingles (the prefix filter of Chaudhuri,
+   Ganti and Kaushik, 2006), which spares the holders of a frequent line from being compared in pairs.
 
-Only windows and the words of documents with candidates are shuffled.
+Only windows, and the words and shingles of documents with candidates, are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +29,7 @@ from pyspark.sql import functions as F
 
 from staywise.llm import arrays
 from staywise.llm.columns import attach, map_slices, packed, readable_text, unpacked, with_computed
-from staywise.llm.compact_windows import Windows, compact_windows, compare_aligned
+from staywise.llm.compact_windows import Windows, compact_windows, compare_aligned, set_sizes
 from staywise.llm.words import SHINGLE_WORDS, Words, folded_words
 from staywise.operators.execution import unused_name
 from staywise.operators.joins import salted_join
@@ -38,6 +43,12 @@ _MAX_HOT_KEYS = 100_000
 # The low byte of a window's key is the number of its hash function.
 _MAX_HASHES = 256
 _SPANS = "array<struct<start: long, end: long, source_id: long>>"
+# A shingle's holders are tried a block at first, and then in turns that each reach so many times as far.
+_HOLDERS_PER_BLOCK = 16
+_TURN_GROWTH = 16
+# Once the probes have no more blocks than this between them, one turn takes them all.
+_BLOCKS_IN_LAST_TURN = 2**15
+_PASSAGES_AT_ONCE = 2**13
 
 
 @dataclass(frozen=True)
@@ -90,8 +101,11 @@ def with_repeats_cut(
     with Workspace(documents.sparkSession) as work:
         matches = _match_windows(texts.select("text", "key.doc"), passages, windows_per_salt, work)
         candidates = work.stage(_join_intervals(matches, passages))
-        verified = work.stage(_verify_candidates(texts, candidates, passages, work))
-        spans = verified.select("key", F.explode("spans").alias("span")).union(_compare_rest(verified, passages, work))
+        words = work.stage(_involved_words(texts, candidates))
+        verified = work.stage(_verify_candidates(words, candidates, passages))
+        verbatim = work.stage(_compare_rest(verified, passages, work))
+        found = [verified, verbatim, *_try_other_holders(words, verified, verbatim, passages, work)]
+        spans = reduce(DataFrame.union, (rows.select("key", F.explode("spans").alias("span")) for rows in found))
         gathered = spans.groupBy("key").agg(F.collect_set("span").alias("parts"))
         united = with_computed(gathered, _unite, f"spans {_SPANS}", ["parts"]).drop("parts")
         marked = attach(documents, _identity(), united, name)
@@ -176,7 +190,7 @@ def _windows(passages: Passages, hot_keys: np.ndarray, salts: np.ndarray, texts:
 
 
 def _join_intervals(matches: DataFrame, passages: Passages) -> DataFrame:
-    """Per ``doc``, intervals of passages: ``candidates`` to verify against a source, and ``unanimous`` ones."""
+    """Per ``doc``, intervals of passages: ``candidates`` to verify against a source, ``voted`` and ``unanimous``."""
 
     def sweep(lists: pa.Array, docs: pa.Array) -> dict:
         firsts, sizes, sources, shifts = arrays.list_fields(lists, "first", "size", "source", "shift")
@@ -191,23 +205,24 @@ def _join_intervals(matches: DataFrame, passages: Passages) -> DataFrame:
         rows = voters[rows]
         wanted = {"source": sources[rows], "shift": shifts[rows], "first": firsts[rows], "end": reach}
 
-        starts, stops = arrays.true_intervals(arrays.coverage(lows, highs, bases[-1]) >= passages.hashes)
-        holders = np.searchsorted(bases, starts, "right") - 1
-        return {
-            "candidates": arrays.struct_lists(owners[rows], len(docs), **wanted),
-            "unanimous": arrays.struct_lists(holders, len(docs), first=starts - bases[holders], size=stops - starts),
-        }
+        votes = arrays.coverage(lows, highs, bases[-1])
+        found = {"candidates": arrays.struct_lists(owners[rows], len(docs), **wanted)}
+        for name, least in (("voted", passages.votes), ("unanimous", passages.hashes)):
+            starts, stops = arrays.true_intervals(votes >= least)
+            holders = np.searchsorted(bases, starts, "right") - 1
+            found[name] = arrays.struct_lists(holders, len(docs), first=starts - bases[holders], size=stops - starts)
+        return found
 
     own = F.collect_set(F.struct("hash_no", "first", "size", "source", "shift")).alias("matches")
     gathered = matches.groupBy("doc").agg(own).where(F.size("matches") >= passages.votes)
     schema = """candidates array<struct<source: long, shift: int, first: int, end: int>>,
-        unanimous array<struct<first: int, size: int>>"""
+        voted array<struct<first: int, size: int>>, unanimous array<struct<first: int, size: int>>"""
     swept = with_computed(gathered, sweep, schema, ["matches", "doc"])
-    return swept.drop("matches").where("size(candidates) + size(unanimous) > 0")
+    return swept.drop("matches").where("size(voted) > 0")
 
 
-def _verify_candidates(texts: DataFrame, candidates: DataFrame, passages: Passages, work: Workspace) -> DataFrame:
-    """Per document ``key``, the verified ``spans``, and as ``unsettled`` the unanimous passages not seen verbatim."""
+def _involved_words(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The hashed ``words`` of each document that ``asks`` for a comparison or ``is_source`` of one."""
     wanted = candidates.select("doc", F.inline("candidates"))
     roles = candidates.selectExpr("doc", "true AS asks", "false AS is_source").union(
         wanted.selectExpr("source", "false", "true")
@@ -219,31 +234,54 @@ def _verify_candidates(texts: DataFrame, candidates: DataFrame, passages: Passag
         return {"words": pa.ListArray.from_arrays(offsets, hashes.astype(np.int32))}
 
     involved = with_computed(attach(texts, F.col("key.doc"), roles, "role", "inner"), hash_words, "words array<int>")
-    words = work.stage(involved.select("key", "role.asks", "role.is_source", "words"))
+    return involved.select("key", "role.asks", "role.is_source", "words")
 
+
+def _verify_candidates(words: DataFrame, candidates: DataFrame, passages: Passages) -> DataFrame:
+    """Per document ``key``, the verified ``spans``, and as ``unsettled`` the unanimous passages not seen verbatim.
+
+    The ``shingles`` are those of the voted passages not seen verbatim. Each says whether such a passage ``begins``
+    with it, and whether that one still ``asks`` for a source.
+    """
+    wanted = candidates.select("doc", F.inline("candidates"))
     sources = words.where("is_source").selectExpr("key.doc AS source", "words")
     start = "greatest(first, -shift)"
     excerpt = f"slice(words, {start} + shift + 1, greatest(end - {start} + {passages.words - 1}, 0))"
     excerpts = salted_join(wanted, [sources], ["source"], "doc", "inner").groupBy("doc")
     excerpts = excerpts.agg(F.expr(f"collect_set(struct(source, {start} AS first, {excerpt} AS words)) AS excerpts"))
     asking = words.where("asks").select("key", "key.doc", "words").join(candidates, "doc").join(excerpts, "doc", "left")
-    schema = f"spans {_SPANS}, unsettled array<struct<content: long, first: long, size: long>>"
-    verified = with_computed(asking, partial(_verify, passages), schema, ["words", "excerpts", "unanimous"])
-    return verified.select("key", "spans", "unsettled")
+    schema = f"""spans {_SPANS}, unsettled array<struct<content: long, first: long, size: long>>,
+        shingles array<struct<shingle: long, place: int, begins: byte, asks: byte>>"""
+    verified = with_computed(asking, partial(_verify, passages), schema, ["words", "excerpts", "voted", "unanimous"])
+    return verified.select("key", "spans", "unsettled", "shingles")
 
 
-def _verify(passages: Passages, word_lists: pa.Array, excerpts: pa.Array, unanimous: pa.Array) -> dict:
+def _verify(passages: Passages, word_lists: pa.Array, excerpts: pa.Array, voted: pa.Array, unanimous: pa.Array) -> dict:
     words = word_lists.flatten().to_numpy().astype(np.uint64)
     offsets = arrays.offsets_of(arrays.list_lengths(word_lists))
-    (starts, ends, sources), is_verbatim = _similar_spans(passages, words, offsets, excerpts)
+    (starts, ends, sources, *similar), is_verbatim = _similar_spans(passages, words, offsets, excerpts)
     owners = np.searchsorted(offsets, starts, "right") - 1
     spans = {"start": starts - offsets[owners], "end": ends - offsets[owners], "source_id": sources}
 
-    firsts, sizes = arrays.list_fields(unanimous, "first", "size")
-    holders = np.repeat(arrays.owners_of(arrays.list_lengths(unanimous)), sizes)
-    places = offsets[holders] + arrays.ranges(firsts, sizes)
-    is_open = ~is_verbatim.take(places, mode="clip") & (places + passages.words <= offsets[holders + 1])
-    holders, places = holders[is_open], places[is_open]
+    def not_verbatim(intervals: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        firsts, sizes = arrays.list_fields(intervals, "first", "size")
+        holders = np.repeat(arrays.owners_of(arrays.list_lengths(intervals)), sizes)
+        places = offsets[holders] + arrays.ranges(firsts, sizes)
+        is_open = ~is_verbatim.take(places, mode="clip") & (places + passages.words <= offsets[holders + 1])
+        return holders[is_open], places[is_open]
+
+    _, places = not_verbatim(voted)
+    uncut = arrays.offsets_of(arrays.coverage(starts, ends, len(words)) == 0)
+    begins, asks = np.zeros((2, len(words)), np.int8)
+    begins[places] = 1
+    is_similar = arrays.coverage(*similar, len(words)) > 0
+    asks[places] = ~is_similar[places] & (uncut[places + passages.words] > uncut[places])
+    within = np.flatnonzero(arrays.coverage(places, places + passages.shingles, len(words)))
+    texts = np.searchsorted(offsets, within, "right") - 1
+    hashes = arrays.rolling_hashes(words, passages.shingle_words)[within].view(np.int64)
+    shingles = {"shingle": hashes, "place": within - offsets[texts], "begins": begins[within], "asks": asks[within]}
+
+    holders, places = not_verbatim(unanimous)
     contents = arrays.rolling_hashes(words, passages.words)[places]
     runs = arrays.run_offsets(contents, places - np.arange(len(places)))
     rows = runs[:-1]
@@ -251,6 +289,7 @@ def _verify(passages: Passages, word_lists: pa.Array, excerpts: pa.Array, unanim
     return {
         "spans": arrays.struct_lists(owners, len(word_lists), **spans),
         "unsettled": arrays.struct_lists(holders[rows], len(word_lists), **unsettled, size=np.diff(runs)),
+        "shingles": arrays.struct_lists(texts, len(word_lists), **shingles),
     }
 
 
@@ -258,6 +297,7 @@ def _similar_spans(passages: Passages, words: np.ndarray, offsets: np.ndarray, e
     """The starts, ends and sources of the runs of passages that are similar to the excerpts laid against them.
 
     A run is trimmed to its first and last shared shingle, so that it takes no words of the text around it.
+    Two more rows give the interval of passages that each run was before that.
     Also says, for each place, whether an excerpt has the passage there word for word.
     """
     sources, firsts = arrays.list_fields(excerpts, "source", "first")
@@ -271,10 +311,10 @@ def _similar_spans(passages: Passages, words: np.ndarray, offsets: np.ndarray, e
 
     fits = arrays.ranges(0, lengths) + passages.words <= lengths[pairs]
     lows, highs = arrays.true_intervals((similarity >= passages.similarity) & fits[: len(similarity)])
-    shared = np.flatnonzero(is_shared)
+    runs, shared = (places[lows], places[lows] + highs - lows), np.flatnonzero(is_shared)
     lows = shared[np.searchsorted(shared, lows)]
     highs = shared[np.searchsorted(shared, highs + passages.shingles - 1) - 1] + passages.shingle_words
-    spans = np.array([places[lows], places[lows] + highs - lows, sources[pairs[lows]]])
+    spans = np.array([places[lows], places[lows] + highs - lows, sources[pairs[lows]], *runs])
 
     differences, whole = arrays.offsets_of(words[places] != other), np.flatnonzero(fits)
     is_verbatim = np.zeros(len(words) + 1, bool)
@@ -283,13 +323,180 @@ def _similar_spans(passages: Passages, words: np.ndarray, offsets: np.ndarray, e
 
 
 def _compare_rest(verified: DataFrame, passages: Passages, work: Workspace) -> DataFrame:
-    """A ``span`` for each unsettled passage that an earlier document has too."""
+    """Per document ``key``, the ``spans`` of the unsettled passages that an earlier document has too."""
     rest = verified.select("key", F.inline("unsettled"))
     holders = rest.groupBy("content").agg(F.min("key.doc").alias("source_id"), F.max("key.doc").alias("last_doc"))
     # Staged, the holders reach the join as a plain shuffle, which lets adaptive execution split a hot passage.
     later = rest.join(work.stage(holders.where("source_id < last_doc")), "content").where("key.doc > source_id")
     end = f"first + size + {passages.words - 1}"
-    return later.selectExpr("key", f"struct(first AS start, {end} AS end, source_id) AS span")
+    return later.groupBy("key").agg(F.expr(f"collect_set(struct(first AS start, {end} AS end, source_id)) AS spans"))
+
+
+def _try_other_holders(
+    words: DataFrame, verified: DataFrame, verbatim: DataFrame, passages: Passages, work: Workspace
+) -> Iterator[DataFrame]:
+    """Turn by turn, the ``spans`` per document ``key`` of the passages that no first holder has verified.
+
+    Every holder of a shingle is dealt into one block, so many tasks share a hot shingle. A passage stops asking
+    once it is verified, and the turns go on until the rest have seen every block.
+    """
+    probes, held = _probes_and_holders(verified, verbatim, passages, work)
+    blocks, total = probes.agg(F.max("blocks"), F.sum("blocks")).first()
+    if not blocks:
+        return
+    # A probe that only a passage with repeated shingles can satisfy never meets the other holders.
+    kinds = f"explode(if(size < {passages.shingles}, array(false, true), array(false))) AS repetitive"
+    held = held.join(probes.select("shingle"), "shingle", "left_semi")
+    block = "pmod(xxhash64(doc), blocks) AS block"
+    held = work.stage(held.selectExpr("shingle", "doc AS source", "place AS its_place", "size", block, kinds))
+    involved = held.selectExpr("source AS key").distinct()
+    words = work.stage(attach(words, F.col("key.doc"), involved, "role", "inner").select("key", "words"))
+
+    low, high = 0, 1
+    while blocks:
+        high = blocks if total <= _BLOCKS_IN_LAST_TURN else high
+        turn = probes.selectExpr(
+            *("key", "shingle", "place", "max_size", f"max_size < {passages.shingles} AS repetitive"),
+            *("array_min(asking) AS first", "array_max(asking) AS last"),
+            f"explode(sequence({low}, least({high}, blocks) - 1)) AS block",
+        )
+        # These tables are far larger than their files suggest, so none may be broadcast.
+        due = held.where(F.col("block").between(low, high - 1)).hint("merge")
+        pairs = turn.join(due, ["shingle", "repetitive", "block"]).where("source < key.doc AND size <= max_size")
+        found = work.stage(_verify_pairs(pairs, words, passages))
+        yield found
+        if blocks <= high:
+            return
+        probes = work.stage(_still_asking(probes.where(F.col("blocks") > high), found))
+        blocks, total = probes.agg(F.max("blocks"), F.sum("blocks")).first()
+        low, high = high, high * _TURN_GROWTH
+
+
+def _still_asking(probes: DataFrame, found: DataFrame) -> DataFrame:
+    """The probes without the passages that lie in one of the ``runs`` found."""
+    settled = found.select("key", F.inline("runs")).selectExpr("key", "explode(sequence(start, end - 1)) AS asking")
+    left = probes.withColumn("asking", F.explode("asking")).join(settled.hint("merge"), ["key", "asking"], "left_anti")
+    return left.groupBy(*probes.drop("asking").columns).agg(F.collect_list("asking").alias("asking"))
+
+
+def _probes_and_holders(
+    verified: DataFrame, verbatim: DataFrame, passages: Passages, work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """The shingles to look up for the passages ``asking``, and every place of those that several documents hold."""
+    rest = verified.where("size(shingles) > 0").select("shingles", "key", "key.doc")
+    rest = attach(rest, F.col("key"), verbatim, "copied").select(*rest.columns, "copied.spans")
+    postings = map_slices(rest.drop("key"), partial(_postings, passages), "shingle long, doc long, place int, size int")
+    totals = "min(doc) AS first_doc", "max(doc) AS last_doc", "count(*) AS holders", "min(size) AS least_size"
+    shared = postings.groupBy("shingle").agg(*map(F.expr, totals)).where("first_doc < last_doc").drop("last_doc")
+    held = attach(postings, F.col("shingle"), shared.withColumnRenamed("shingle", "key"), "total", "inner")
+    held = work.stage(held.select(*postings.columns, "total.first_doc", "total.holders", "total.least_size"))
+
+    known = F.collect_set(F.struct("shingle", "holders", "least_size")).alias("earlier")
+    asking = rest.join(held.where("first_doc < doc").groupBy("doc").agg(known).hint("merge"), "doc")
+    schema = "probes array<struct<shingle: long, place: int, holders: long, max_size: long, asking: array<int>>>"
+    probes = with_computed(asking, partial(_probes, passages), schema, ["shingles", "spans", "earlier"])
+    blocks = F.ceil(F.col("holders") / _HOLDERS_PER_BLOCK)
+    probes = work.stage(probes.select("key", F.inline("probes")).withColumn("blocks", blocks))
+    return probes, held.withColumn("blocks", blocks)
+
+
+def _not_copied(passages: Passages, lists: pa.Array, copied: pa.Array, flag: str) -> np.ndarray:
+    """Which of the listed shingles have the flag and begin no passage that one of the ``copied`` spans stands for."""
+    places, flags = arrays.list_fields(lists, "place", flag)
+    owners, copiers = (arrays.owners_of(arrays.list_lengths(own)) for own in (lists, copied))
+    starts, ends = arrays.list_fields(copied, "start", "end")
+    bounds = np.searchsorted((owners << 32) + places, (copiers << 32) + np.array([starts, ends - passages.words + 1]))
+    return np.flatnonzero((flags > 0) & (arrays.coverage(*bounds, len(places)) == 0))
+
+
+def _postings(passages: Passages, lists: pa.Array, docs: pa.Array, copied: pa.Array) -> dict:
+    """A row per shingle of each passage's first occurrence, with the least ``size`` of their sets that it is in."""
+    shingles, places = arrays.list_fields(lists, "shingle", "place")
+    owners, firsts = arrays.owners_of(arrays.list_lengths(lists)), _not_copied(passages, lists, copied, "begins")
+    contents = arrays.rolling_hashes(shingles.view(np.uint64), passages.shingles).view(np.int64)
+    firsts = firsts[np.unique(contents[firsts] + owners[firsts], return_index=True)[1]]
+    sizes, least = np.full((2, len(places)), passages.shingles + 1, np.int32)
+    sizes[firsts] = set_sizes(shingles, passages.shingles)[firsts]
+    for step in range(passages.shingles):
+        np.minimum(least[step:], sizes[: len(sizes) - step], out=least[step:])
+    rows = np.flatnonzero(least <= passages.shingles)
+    return {"shingle": shingles[rows], "doc": docs.take(owners[rows]), "place": places[rows], "size": least[rows]}
+
+
+def _probes(passages: Passages, lists: pa.Array, copied: pa.Array, earlier: pa.Array) -> dict:
+    """For the passages that ask, the shingles of which any similar earlier passage must hold one.
+
+    A passage's shingles are ranked by their number of holders. A source that lacks all those before some shingle
+    shares at most the remaining ones, and is similar only if its own set has no more than ``max_size``.
+    """
+    shingles, places = arrays.list_fields(lists, "shingle", "place")
+    known, counts, least_sizes = arrays.list_fields(earlier, "shingle", "holders", "least_size")
+    owners, knowers = (arrays.owners_of(arrays.list_lengths(own)) for own in (lists, earlier))
+    order = np.argsort(known + knowers)
+    rows = arrays.look_up((known + knowers)[order], order, shingles + owners, -1)
+    holders, least_sizes = np.append(counts, 0)[rows], np.append(least_sizes, 0)[rows]
+
+    width, similarity = passages.shingles, passages.similarity * (1 - 1e-9)
+    sizes, held = set_sizes(shingles, width), arrays.offsets_of(holders > 0)
+    firsts = _not_copied(passages, lists, copied, "asks")
+    firsts = firsts[held[firsts + width] - held[firsts] >= similarity * sizes[firsts]]
+    by_rarity, ranks = np.lexsort((shingles, holders)), np.empty(len(shingles), np.int64)
+    ranks[by_rarity] = np.arange(len(shingles))
+    found = [np.zeros((3, 0), np.int64)]
+    for start in range(0, len(firsts), _PASSAGES_AT_ONCE):
+        own = firsts[start : start + _PASSAGES_AT_ONCE]
+        ranked = by_rarity[np.sort(ranks[own[:, None] + np.arange(width)])]
+        is_new = np.ones(ranked.shape, bool)
+        is_new[:, 1:] = np.diff(shingles[ranked]) != 0
+        remaining = sizes[own, None] + 1 - is_new.cumsum(axis=1)
+        most = (remaining / similarity).astype(np.int64) + remaining - sizes[own, None]
+        is_probe = (holders[ranked] > 0) & (most >= np.maximum(remaining, least_sizes[ranked]))
+        found.append(np.array([ranked[is_probe], np.repeat(own, is_probe.sum(axis=1)), most[is_probe]]))
+    found = np.concatenate(found, axis=1)
+    probed, asking, most = found[:, np.argsort(found[0], kind="stable")]
+    runs = arrays.run_offsets(probed)
+    rows = probed[runs[:-1]]
+    probes = {
+        "shingle": shingles[rows],
+        "place": places[rows],
+        "holders": holders[rows],
+        "max_size": arrays.reduce_segments(most, runs, np.maximum),
+        "asking": pa.ListArray.from_arrays(runs, places[asking]),
+    }
+    return {"probes": arrays.struct_lists(owners[rows], len(lists), **probes)}
+
+
+def _verify_pairs(pairs: DataFrame, words: DataFrame, passages: Passages) -> DataFrame:
+    """Per document ``key``, the ``runs`` of passages that are similar to a holder's, and their ``spans``."""
+
+    def compare(word_lists: pa.Array, excerpts: pa.Array, firsts: pa.Array) -> dict:
+        own = word_lists.flatten().to_numpy().astype(np.uint64)
+        offsets = arrays.offsets_of(arrays.list_lengths(word_lists))
+        (starts, ends, sources, lows, highs), _ = _similar_spans(passages, own, offsets, excerpts)
+        owners = np.searchsorted(offsets, starts, "right") - 1
+        moved = firsts.to_numpy()[owners] - offsets[owners]
+        spans = {"start": starts + moved, "end": ends + moved, "source_id": sources}
+        return {"found": arrays.struct_lists(owners, len(firsts), **spans, low=lows + moved, high=highs + moved)}
+
+    # The neighbours of an asking passage are compared too, since they decide whether its run is long enough to cut.
+    wanted = pairs.groupBy("key", "source", F.expr("its_place - place AS shift")).agg(
+        (F.min("first") - passages.shingles).alias("first"),
+        (F.max("last") + passages.shingles + passages.words).alias("end"),
+    )
+    wanted = wanted.withColumn("first", F.expr("greatest(first, -shift, 0)"))
+    excerpts = "array(struct(source, 0 AS first, slice(words, first + shift + 1, end - first) AS words)) AS excerpts"
+    laid = wanted.join(words.selectExpr("key.doc AS source", "words").hint("merge"), "source")
+    laid = laid.selectExpr("key", "first", "end", excerpts).join(words.hint("merge"), "key")
+    schema = "found array<struct<start: long, end: long, source_id: long, low: int, high: int>>"
+    laid = laid.withColumn("words", F.expr("slice(words, first + 1, end - first)"))
+    compared = with_computed(laid, compare, schema, ["words", "excerpts", "first"])
+    found = compared.select("key", F.inline("found")).groupBy("key", "start", "end", "low", "high")
+    found = found.agg(F.min("source_id").alias("source_id"))
+    found = found.groupBy("key").agg(
+        F.expr("collect_set(struct(start, end, source_id)) AS spans"),
+        F.expr("collect_set(struct(low AS start, high AS end, source_id)) AS parts"),
+    )
+    return with_computed(found, lambda own: {"runs": _unite(own)["spans"]}, f"runs {_SPANS}", ["parts"]).drop("parts")
 
 
 def _unite(spans: pa.Array) -> dict:

@@ -26,6 +26,20 @@ def verbatim_repeats(rows, width):
     return places
 
 
+def near_repeats(rows):
+    """The id and start of each passage that a lesser id has with a similarity of 0.8 and the same two ends."""
+    holders, found = defaultdict(list), set()
+    for key, text in sorted(rows):
+        words = words_of(text)
+        shingles = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+        for start in range(len(words) - 49):
+            own, alike = set(shingles[start : start + 46]), holders[shingles[start], shingles[start + 45]]
+            if any(source < key and len(own & other) / len(own | other) >= 0.8 for source, other in alike):
+                found.add((key, start))
+            alike.append((key, own))
+    return found
+
+
 def cut_places(row):
     return {place for span in row["repeats"] for place in range(span["start"], span["end"])}
 
@@ -80,6 +94,33 @@ def test_no_verbatim_repeat_escapes_among_shared_fragments(spark):
     assert all(expected[row["doc_id"]] <= cut_places(row) for row in found)
 
 
+def test_a_near_repeat_is_cut_although_fragments_of_it_came_first(spark):
+    rows = []
+    for base in range(0, 80, 4):
+        words = prose(base, 60).split()
+        fragments = words[:35] + prose(f"a{base}", 60).split(), prose(f"b{base}", 60).split() + words[-35:]
+        rows += enumerate(map(" ".join, [*fragments, words, [*words[:30], "new", *words[31:]]]), base)
+    found = rows_of(with_repeats_cut(as_corpus(spark, rows)).orderBy("doc_id"))
+    expected = [[{"start": 0, "end": 60, "source_id": key - 1}] if key % 4 == 3 else [] for key, _ in rows]
+    assert [row["repeats"] for row in found] == expected
+
+
+@pytest.mark.parametrize("in_turns", [False, True])
+def test_near_repeats_among_frequent_lines_are_those_of_brute_force(spark, monkeypatch, in_turns):
+    if in_turns:
+        monkeypatch.setattr("staywise.llm.substring_dedup._HOLDERS_PER_BLOCK", 1)
+        monkeypatch.setattr("staywise.llm.substring_dedup._BLOCKS_IN_LAST_TURN", 0)
+    generator, lines = random.Random(0), [prose(seed, 18) for seed in range(5)]
+    texts = [edited(" ".join(generator.sample(lines, 4)), {generator.randrange(72)}, key) for key in range(300)]
+    rows = list(enumerate([*(f"{one} {prose(one, 40)}" for one in lines), *texts]))
+    cut = {row["doc_id"]: cut_places(row) for row in rows_of(with_repeats_cut(as_corpus(spark, rows)))}
+    expected = near_repeats(rows)
+    missed = [(key, start) for key, start in expected if not cut[key] >= set(range(start, start + 50))]
+    assert len(expected) > 500
+    # A passage at the least similarity gets enough votes in 98 of 100 cases.
+    assert len(missed) <= 0.02 * len(expected)
+
+
 def test_a_passage_in_most_documents_is_salted_and_stays_once(spark):
     rows = [(key, f"own{key} {PASSAGE} end{key}" if key % 4 else prose(key, 60)) for key in range(1_000)]
     with settings(spark, AS_IF_LARGE):
