@@ -21,6 +21,8 @@ from staywise.sources.scratch import Workspace
 
 BLOCK_CHARS = 4_000_000
 
+# Longer items are divided, so that none outgrows a block.
+_LONG_ITEM_CHARS = 20_000
 _SPACE = np.uint32(ord(" "))
 _LEAKS = "array<struct<item_id: long, start: long, end: long>>"
 
@@ -30,9 +32,9 @@ class Overlap:
     """What counts as quoting an item. Case is ignored, and all between letters and digits reads as one space.
 
     Attributes:
-        passage_chars: an item is cut into equal passages of this many characters up to twice as many, which
-            overlap by half, and any one of them is a quote. A shorter item is one passage.
-        error_rate: the edits allowed per character. If a whole item occurs with no more, so does a passage.
+        passage_chars: any part of an item with this many characters or more is a quote, wherever it begins.
+            A shorter item must be quoted whole.
+        error_rate: the edits allowed per character of the quoted part.
         q: the length of the character sequences that the filter counts.
         min_item_chars: shorter items occur in innocent text by chance, and are ignored.
     """
@@ -47,10 +49,10 @@ class Overlap:
             raise ValueError("q must be at least 2, fit into every item and passage, and be below 1 / error_rate")
 
     def passages(self, item: str) -> list[str]:
-        """The passages of a normalized item."""
-        halves = 2 * max(len(item) // self.passage_chars, 1)
-        cuts = [len(item) * half // halves for half in range(halves + 1)]
-        return [item[start:end] for start, end in zip(cuts, cuts[2:])] if len(item) >= self.min_item_chars else []
+        """A normalized item whole, or if very long in passages that overlap by the longest part searched for."""
+        shared = 2 * self.passage_chars
+        starts = range(0, max(len(item) - shared, 1), _LONG_ITEM_CHARS) if len(item) >= self.min_item_chars else []
+        return [item[start : start + _LONG_ITEM_CHARS + shared] for start in starts]
 
 
 def with_leaks(
@@ -59,7 +61,7 @@ def with_leaks(
     """Add ``leaks``: the ``item_id`` of each quoted item, and the quote's ``start`` and ``end`` in code points.
 
     The list is sorted, and empty for a clean, null or empty text. Null and empty items match nothing, a null
-    ``item_id`` is reported as such, and a passage that several items share goes by the least of their ids.
+    ``item_id`` is reported as such, and items with the same text go by the least of their ids.
     Long texts and items are searched whole. Each row, repeated or without id, gives one row. Other columns pass
     through, nulls included, unless the output takes their name.
 
@@ -98,7 +100,8 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, overlap: Overl
 def _search(documents: DataFrame, passages: pa.Table, overlap: Overlap, earlier: Column | None = None) -> DataFrame:
     """Add the ``leaks`` of one block of passages, united with any that ``earlier`` blocks gave."""
     lengths = pc.utf8_length(passages["passage"]).to_numpy().astype(np.int64)
-    index = QgramIndex(_code_points("".join(passages["passage"].to_pylist())), lengths, overlap.q, overlap.error_rate)
+    joined = _code_points("".join(passages["passage"].to_pylist()))
+    index = QgramIndex(joined, lengths, overlap.q, overlap.error_rate, overlap.passage_chars)
     shared = broadcast(documents.sparkSession, (index, passages["item_id"].combine_chunks(), _wordlike_characters()))
 
     def search(texts: pa.Array, known: pa.Array) -> dict:

@@ -1,9 +1,10 @@
-"""Find every place where a text holds one of many patterns, give or take a few edits.
+"""Find every place where a text holds an excerpt of one of many patterns, give or take a few edits.
 
-By the q-gram lemma, a pattern of m characters that occurs with at most k edits shares at least
+By the q-gram lemma, an excerpt of m characters that occurs with at most k edits shares at least
 m + 1 - q (k + 1) of its q-grams with the text, on k + 1 neighbouring diagonals (Rasmussen, Stoye and Myers,
-2006). Shared q-grams are counted in overlapping bands of diagonals. Only the bands that reach the bound are
-aligned, and the alignment stays near its band. No occurrence is lost.
+2006). Shared q-grams are counted in a region that slides along overlapping bands of diagonals. Where they reach
+the bound, the lemma is applied again with shorter q-grams to each place at which an excerpt could begin. Only
+the places that pass are aligned, and the alignment stays near its band. No occurrence is lost.
 """
 
 from __future__ import annotations
@@ -13,20 +14,22 @@ from typing import NamedTuple
 
 import numpy as np
 
-from staywise.llm.arrays import offsets_of, owners_of, ranges, run_offsets
+from staywise.llm.arrays import coverage, merge_intervals, offsets_of, owners_of, ranges, run_offsets
 
 # Stands between texts and matches nothing.
 BARRIER = 0
 
 _HITS_AT_ONCE = 2**21
 _CELLS_AT_ONCE = 2**17
+_FIRST_STRIDE = 32
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _MAX_SLOT_BITS = 22
 _DIAGONAL_BITS = 36
+_DIAGONAL_MASK = (1 << _DIAGONAL_BITS) - 1
 
 
 class Occurrences(NamedTuple):
-    """Which pattern occurs from where to where in the text, and with how many edits."""
+    """Of which pattern an excerpt occurs from where to where in the text, and with how many edits."""
 
     patterns: np.ndarray
     starts: np.ndarray
@@ -37,13 +40,25 @@ class Occurrences(NamedTuple):
 class QgramIndex:
     """The q-grams of some patterns, which are given end to end as code points and have q characters at least.
 
-    A pattern may differ by ``error_rate`` edits per character, but not by so many that no q-gram need be left.
+    An excerpt is any part of a pattern with ``excerpt_chars`` characters or more. A shorter pattern must occur
+    whole, as must all by default. An excerpt may differ by ``error_rate`` edits per character, but not by so many
+    that no q-gram need be left.
     """
 
-    def __init__(self, characters: np.ndarray, lengths: np.ndarray, q: int, error_rate: float):
+    def __init__(
+        self, characters: np.ndarray, lengths: np.ndarray, q: int, error_rate: float, excerpt_chars: int | None = None
+    ):
         self.q, self.characters, self.lengths, self.firsts = q, characters, lengths, offsets_of(lengths)[:-1]
-        self.budgets = np.minimum((lengths * error_rate + 1e-9).astype(np.int64), lengths // q - 1)
-        self.least_shared = lengths + 1 - q * (self.budgets + 1)
+        self.error_rate = error_rate
+        self.min_chars = lengths if excerpt_chars is None else np.minimum(lengths, excerpt_chars)
+        # A longer excerpt has a half that is within the error rate too.
+        self.max_chars = np.minimum(lengths, 2 * self.min_chars - 1)
+        sizes = np.arange(self.max_chars.max(initial=0) + 1)
+        self.budget_by_size = np.minimum((sizes * error_rate + 1e-9).astype(np.int64), sizes // q - 1)
+        self.budgets = self.budget_by_size[self.max_chars]
+        choices = self.max_chars - self.min_chars + 1
+        bounds = (sizes + 1 - q * (self.budget_by_size + 1))[ranges(self.min_chars, choices)]
+        self.least_shared = np.minimum.reduceat(bounds, offsets_of(choices)[:-1])
         # A band is two bins of diagonals, and a bin is wider than any edit budget.
         self.bin_bits = int(self.budgets.max(initial=0)).bit_length()
         self.longest = int(lengths.max(initial=0))
@@ -62,24 +77,20 @@ class QgramIndex:
         return 1 << self.bin_bits
 
     def search(self, text: np.ndarray) -> Occurrences:
-        """The best occurrence near each band that has one. Neighbouring bands may report the same."""
+        """Occurrences that between them cover the least length of every excerpt that occurs. They may overlap."""
         found = [np.zeros((4, 0), np.int64)]
-        at_once = max(_CELLS_AT_ONCE >> self.bin_bits, 1)
-        for patterns, diagonals in self._dense_bands(text):
-            for start in range(0, len(patterns), at_once):
-                found += self._align(text, patterns[start : start + at_once], diagonals[start : start + at_once])
+        for regions in self._dense_regions(text):
+            borders = run_offsets(np.cumsum(regions[3] + 3 * self.barrier_width) // _CELLS_AT_ONCE)
+            for own in map(slice, borders, borders[1:]):
+                found += self._search_regions(text, *regions[:, own])
         return Occurrences(*np.concatenate(found, axis=1))
 
     def _slots(self, characters: np.ndarray) -> np.ndarray:
         """The hash slot of the q-gram at each place. Q-grams that share a slot only make the counts higher."""
-        hashes = np.zeros(max(len(characters) - self.q + 1, 0), np.uint32)
-        for place in range(self.q):
-            hashes += characters[place : place + len(hashes)]
-            hashes *= _MULTIPLIER
-        return hashes >> (32 - self.slot_bits)
+        return _gram_hashes(characters, self.q, self.slot_bits)
 
-    def _dense_bands(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The pattern and the first diagonal of each band that shares enough q-grams.
+    def _dense_regions(self, text: np.ndarray) -> Iterator[np.ndarray]:
+        """The pattern, the band's first diagonal, and the start and size in the pattern of each region to search.
 
         The text is taken in stretches with a bounded number of hits, which overlap by more than an occurrence.
         """
@@ -88,25 +99,85 @@ class QgramIndex:
         firsts = self.slot_offsets[slots[places]]
         counts = self.slot_offsets[slots[places] + 1] - firsts
         borders = run_offsets(np.cumsum(counts) // _HITS_AT_ONCE)
-        ends = np.searchsorted(places, places[borders[1:] - 1] + self.longest + self.barrier_width)
+        ends = np.searchsorted(places, places[borders[1:] - 1] + len(self.budget_by_size) + self.barrier_width)
         for own in map(slice, borders, ends):
-            hits = self.postings[ranges(firsts[own], counts[own])] + np.repeat(places[own], counts[own])
-            bins, shared = np.unique(hits >> self.bin_bits, return_counts=True)
+            postings = self.postings[ranges(firsts[own], counts[own])]
+            hits = (postings + np.repeat(places[own], counts[own])) >> self.bin_bits
+            order = np.argsort(hits)
+            runs = run_offsets(hits[order])
+            bins, shared = hits[order[runs[:-1]]], np.diff(runs)
             shared[:-1] += shared[1:] * (np.diff(bins) == 1)
-            dense = bins[shared >= self.least_shared[bins >> (_DIAGONAL_BITS - self.bin_bits)]] << self.bin_bits
-            yield dense >> _DIAGONAL_BITS, (dense & (1 << _DIAGONAL_BITS) - 1) - self.longest
-
-    def _align(self, text: np.ndarray, patterns: np.ndarray, diagonals: np.ndarray) -> Iterator[np.ndarray]:
-        """Edit distances of whole patterns to any part of the text, for many bands side by side.
-
+            dense = np.flatnonzero(shared >= self.least_shared[bins >> (_DIAGONAL_BITS - self.bin_bits)])
+            rows = self.longest - (postings[order[ranges(runs[dense], shared[dense])]] & _DIAGONAL_MASK)
+            yield self._slide(np.repeat(bins[dense] << self.bin_bits, shared[dense]), rows)
+
+    def _slide(self, bands: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The regions in which one excerpt can hold enough of a band's hits, given by their ``rows`` in the pattern."""
+        rows, patterns = rows[np.lexsort((rows, bands))], bands >> _DIAGONAL_BITS
+        lasts, reach = np.arange(len(rows)) + self.least_shared[patterns] - 1, self.max_chars[patterns]
+        lows = np.maximum(rows.take(lasts, mode="clip") + self.q - reach, 0)
+        highs = np.minimum(rows + reach, self.lengths[patterns])
+        dense = np.flatnonzero((lasts < len(rows)) & (bands.take(lasts, mode="clip") == bands) & (lows <= rows))
+        opening, highs = merge_intervals(lows[dense], highs[dense], bands[dense])
+        own = dense[opening]
+        return np.array([patterns[own], (bands[own] & _DIAGONAL_MASK) - self.longest, lows[own], highs - lows[own]])
+
+    def _search_regions(
+        self, text: np.ndarray, patterns: np.ndarray, diagonals: np.ndarray, lows: np.ndarray, sizes: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Align from a few of the possible starts, and then from all whose excerpt those have not covered."""
+        regions, steps = self._possible_starts(text, patterns, diagonals, lows, sizes)
+        places, least = offsets_of(sizes)[regions] + steps, self.min_chars[patterns[regions]]
+        is_open, at_once = np.ones(sizes.sum(), bool), max(_CELLS_AT_ONCE >> self.bin_bits, 1)
+        for is_due in (steps % _FIRST_STRIDE == 0, steps % _FIRST_STRIDE > 0):
+            opened = offsets_of(is_open)
+            due = np.flatnonzero(is_due & (opened[places + least] > opened[places]))
+            for start in range(0, len(due), at_once):
+                own = due[start : start + at_once]
+                at = regions[own]
+                tried, rows, *found = self._align(text, patterns[at], diagonals[at], lows[at] + steps[own])
+                is_open &= coverage(places[own[tried]], places[own[tried]] + rows, len(is_open)) == 0
+                yield np.array([patterns[at[tried]], *found])
+
+    def _possible_starts(
+        self, text: np.ndarray, patterns: np.ndarray, diagonals: np.ndarray, lows: np.ndarray, sizes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The regions, and the places in them, from which some excerpt shares enough q-grams of half the length."""
+        q, width = self.q // 2, 3 << self.bin_bits
+        offsets = offsets_of(sizes + width)
+        own = self.characters.take(ranges(self.firsts[patterns] + lows, sizes + width), mode="clip")
+        other = text.take(ranges(diagonals - self.barrier_width + lows, sizes + width), mode="clip")
+        own, other = (_gram_hashes(side, q, 16).astype(np.uint16) for side in (own, other))
+        is_shared = np.zeros(len(own) - width, bool)
+        for lane in range(width):
+            is_shared |= own[: len(is_shared)] == other[lane : lane + len(is_shared)]
+
+        # An edit spoils q of them at most, so each character may add q times the error rate to the spoilt ones.
+        allowance = q * self.error_rate
+        excess = offsets_of(~is_shared) - allowance * np.arange(len(is_shared) + 1)
+        counts = np.maximum(sizes - self.min_chars[patterns] + 1, 0)
+        regions, starts = owners_of(counts), ranges(offsets[:-1], counts)
+        apart = regions * float(offsets[-1])
+        at_ends = excess[starts + (self.min_chars[patterns] - q + 1)[regions]] + apart
+        least = np.minimum.accumulate(at_ends[::-1])[::-1] - apart
+        possible = np.flatnonzero(least - excess[starts] <= allowance * (q - 1) + 1e-3)
+        return regions[possible], starts[possible] - offsets[regions[possible]]
+
+    def _align(self, text: np.ndarray, patterns: np.ndarray, diagonals: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The shortest excerpt from each start in a pattern that is within its budget, for many bands side by side.
+
+        Gives the number of the start, the excerpt's length, its start and end in the text, and its edits.
         An alignment may stray one bin below its band, where it shares no q-gram. A cell holds its edits times
         the width plus the diagonal on which its alignment began, so that one minimum carries both.
         """
         width = 3 << self.bin_bits
-        lanes, lowest = np.arange(width, dtype=np.int32)[:, None], diagonals - self.barrier_width
+        lanes, lowest = np.arange(width, dtype=np.int32)[:, None], diagonals - self.barrier_width + starts
+        firsts, limits = self.firsts[patterns] + starts, self.lengths[patterns] - starts
+        least, limits = self.min_chars[patterns], np.minimum(limits, self.max_chars[patterns])
         cells, row = np.repeat(lanes, len(patterns), axis=1), 0
-        while len(patterns):
-            differs = text.take(lowest + (row + lanes), mode="clip") != self.characters[self.firsts[patterns] + row]
+        tried, found = np.arange(len(patterns)), [np.zeros((5, 0), np.int64)]
+        while len(tried):
+            differs = text.take(lowest + (row + lanes), mode="clip") != self.characters[firsts[tried] + row]
             deleted = cells[1:] + width
             cells += differs * np.int32(width)
             np.minimum(cells[:-1], deleted, out=cells[:-1])
@@ -114,9 +185,19 @@ class QgramIndex:
             row += 1
 
             edits, began = np.divmod(cells.min(axis=0), width)
-            within, ended = edits <= self.budgets[patterns], self.lengths[patterns] == row
-            if (done := np.flatnonzero(within & ended)).size:
+            occurs = (edits <= self.budget_by_size[row]) & (row >= least[tried])
+            if (done := np.flatnonzero(occurs)).size:
                 ends = lowest[done] + cells[:, done].argmin(axis=0) + row
-                yield np.array([patterns[done], lowest[done] + began[done], ends, edits[done]])
-            if not (going := within & ~ended).all():
-                patterns, lowest, cells = patterns[going], lowest[going], cells.compress(going, axis=1)
+                rows = np.full(len(done), row)
+                found.append(np.array([tried[done], rows, lowest[done] + began[done], ends, edits[done]]))
+            if not (going := ~occurs & (row < limits[tried]) & (edits <= self.budget_by_size[limits[tried]])).all():
+                tried, lowest, cells = tried[going], lowest[going], cells.compress(going, axis=1)
+        return np.concatenate(found, axis=1)
+
+
+def _gram_hashes(characters: np.ndarray, q: int, bits: int) -> np.ndarray:
+    hashes = np.zeros(max(len(characters) - q + 1, 0), np.uint32)
+    for place in range(q):
+        hashes += characters[place : place + len(hashes)]
+        hashes *= _MULTIPLIER
+    return hashes >> (32 - bits)

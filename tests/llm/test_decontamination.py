@@ -59,6 +59,42 @@ def test_the_search_equals_full_alignment(monkeypatch, hits_at_once):
     assert 0 < hits < 80, "The cases should fall on both sides of the budget"
 
 
+@pytest.mark.parametrize("hits_at_once", [2**21, 40])
+def test_the_search_for_excerpts_equals_full_alignment_of_each(monkeypatch, hits_at_once):
+    monkeypatch.setattr("staywise.llm.qgram_search._HITS_AT_ONCE", hits_at_once)
+    generator, hits = random.Random(hits_at_once), 0
+    for _ in range(60):
+        # The patterns and their typos are made up for the test.
+        pattern = "".join(generator.choices("abcd", k=generator.randint(20, 40)))
+        index = QgramIndex(code_points(pattern), np.array([len(pattern)]), q=4, error_rate=0.15, excerpt_chars=16)
+        text = with_typos(pattern[generator.randrange(len(pattern) - 15) :][:24], generator.randint(0, 7), generator)
+        barrier = "\0" * index.barrier_width
+        parts = [pattern[start:end] for end in range(len(pattern) + 1) for start in range(end - 15)]
+        expected = any(least_edits(part, text) <= len(part) * 15 // 100 for part in parts)
+        assert bool(len(index.search(code_points(barrier + text + barrier)).starts)) == expected
+        hits += expected
+    assert 10 < hits < 50, "The cases should fall on both sides of the budget"
+
+
+def test_an_excerpt_of_the_least_length_is_found_at_every_offset(spark):
+    items = [(size, prose(size, size)[: size - 1] + "x") for size in (81, 100, 159, 160, 330, 20_400)]
+    cases = [(size, item[at : at + 80]) for size, item in items for at in range(max(size - 600, 0), size - 79)]
+    # Typos made up for the test.
+    cases += [(size, with_typos(quote, 6, random.Random(quote))) for size, quote in cases]
+    texts = [f"{'0' * 30}{quote}{'0' * 30}" for _, quote in cases] + [quote[:60] for _, quote in cases]
+    found = rows_of(with_leaks(as_corpus(spark, enumerate(texts)), benchmark_of(spark, items)).orderBy("doc_id"))
+    expected = [[size] for size, _ in cases] + [[]] * len(cases)
+    assert [[leak["item_id"] for leak in row["leaks"]] for row in found] == expected
+
+
+def test_a_longer_excerpt_may_have_all_its_edits_in_the_middle(spark):
+    item = ITEM.replace(" ", "")
+    # Corrupted for the test: every 80 characters of the 100 hold all the edits.
+    texts = [f"{item[7:52]}{'0' * edits}{item[52 + edits : 107]}" for edits in (10, 12)]
+    found = rows_of(with_leaks(as_corpus(spark, enumerate(texts)), benchmark_of(spark, [(1, item)])).orderBy("doc_id"))
+    assert [row["leaks"] for row in found] == [[{"item_id": 1, "start": 0, "end": 100}], []]
+
+
 @pytest.mark.parametrize("block_chars", [10**6, 300])
 def test_whole_edited_and_partial_quotes_are_found(spark, block_chars):
     texts = [
