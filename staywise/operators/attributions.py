@@ -7,12 +7,15 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import Any
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywise.functions.literals import aliased, array_literal, quoted, sql_literal
 from staywise.ml.linear import LinearModel
+from staywise.ml.preprocessing import FeatureEncoder
 from staywise.ml.scorers import Scorer, typed_features
+from staywise.ml.tree_hybrids import Tree, boosted_trees_of, weighted_scores
 from staywise.operators.execution import spread
 from staywise.operators.ranking import settled, summary_rank
 from staywise.operators.splits import SEED, sample_exactly
@@ -77,20 +80,17 @@ def shapley_attributions(
     Without ``backgrounds``, one with every feature missing is used, which takes the model's own fills.
 
     All rows share the orders, so an attribution is a fixed weighted sum of the scores of a row's
-    hybrids. Those are made, scored and summed within one task and never shuffled.
+    hybrids. Those are made, scored and summed within one task and never shuffled. Boosted trees score
+    the same hybrids without a row being made for each.
     """
     features = list(scorer.feature_columns)
     typed = spread(rows.select("row_id", *typed_features(scorer, rows)), "row_id")
-    hybrids = array_literal(
-        _hybrids(len(features), backgrounds or [{}], order_pairs, seed),
-        f"struct<own:array<boolean>,weights:array<double>,background:struct<{typed.drop('row_id').schema.toDDL()}>>",
-    )
-    mixed = {
-        name: F.expr(f"if(get(_hybrid.own, {number}), {quoted(name)}, _hybrid.background.{quoted(name)})")
-        for number, name in enumerate(features)
-    }
-    scored = scorer.transform(typed.withColumn("_hybrid", F.explode(hybrids)).withColumns(mixed), "_score")
-    *shares, own, base = (f"sum(get(_hybrid.weights, {number}) * _score)" for number in range(len(features) + 2))
+    hybrids = _hybrids(len(features), backgrounds or [{}], order_pairs, seed)
+    if trees := boosted_trees_of(scorer):
+        scored, term = _scored_by_trees(typed, hybrids, trees, scorer.encoder), "get(_sums, {})"
+    else:
+        scored, term = _scored_as_rows(typed, hybrids, scorer), "get(_hybrid.weights, {}) * _score"
+    *shares, own, base = (f"sum({term.format(number)})" for number in range(len(features) + 2))
     return (
         scored.groupBy("row_id")
         .agg(*aliased({"shares": _doubles(shares), "probability": own, "base_probability": base}))
@@ -125,6 +125,31 @@ def _means(rows: DataFrame, values: Sequence[str]) -> list[float]:
     return [found.get(place, 0.0) for place in range(len(values))]
 
 
+def _scored_as_rows(typed: DataFrame, hybrids: Sequence[dict], scorer: Scorer) -> DataFrame:
+    """A row for each ``_hybrid`` of each row, with its ``_score``."""
+    listed = array_literal(
+        hybrids,
+        f"struct<own:array<boolean>,weights:array<double>,background:struct<{typed.drop('row_id').schema.toDDL()}>>",
+    )
+    mixed = {
+        name: F.expr(f"if(get(_hybrid.own, {number}), {quoted(name)}, _hybrid.background.{quoted(name)})")
+        for number, name in enumerate(scorer.feature_columns)
+    }
+    return scorer.transform(typed.withColumn("_hybrid", F.explode(listed)).withColumns(mixed), "_score")
+
+
+def _scored_by_trees(
+    typed: DataFrame, hybrids: Sequence[dict], trees: Sequence[Tree], encoder: FeatureEncoder
+) -> DataFrame:
+    """Each row's ``_sums``: the scores of its hybrids, summed under each of their weights."""
+    own, backgrounds, weights = ([hybrid[name] for hybrid in hybrids] for name in ("own", "background", "weights"))
+    inputs = F.expr(_doubles([item.of(typed) for item in encoder.numeric]))
+    listed = array_literal(backgrounds, f"struct<{typed.drop('row_id').schema.toDDL()}>")
+    encoded = [row[0] for row in typed.sparkSession.range(0, 1, 1, 1).select(F.inline(listed)).select(inputs).collect()]
+    sums = weighted_scores(trees, inputs, np.array(own), np.array(encoded), np.array(weights))
+    return typed.select("row_id", sums.alias("_sums"))
+
+
 def _hybrids(width: int, backgrounds: Sequence[Mapping[str, Any]], order_pairs: int, seed: int) -> list[dict]:
     """Which features each hybrid takes from the row, and its weight in every feature's attribution.
 

@@ -2,19 +2,21 @@
 
 import math
 from itertools import product
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from staywise.ml.model import ChurnModel
 from staywise.ml.scorers import FunctionScorer, typed_features
 from staywise.operators import attributions, what_if
 from staywise.operators.customers import labelled
 from staywise.plans import classifiers, customers_sql, evaluation, explanation, report
-from staywise.plans.inputs import raw_sides
+from staywise.plans.inputs import engineered_sides, raw_sides
 from staywise.registry.store import load_model
-from tests.helpers import assert_same_table, brier_score, read_output, roc_auc, run_sql, sigmoid, to_pandas
+from tests.helpers import assert_same_table, brier_score, plan_of, read_output, roc_auc, run_sql, sigmoid, to_pandas
 
 
 def exact_shapley(worth, players):
@@ -107,6 +109,18 @@ def test_the_full_boosted_model_is_explained_for_every_holdout_customer(spark, p
     assert set(ranks.nsmallest(2).index) <= {"tenure", "contract", "monthly_charges", "contract_x_charge"}
 
 
+def test_boosted_trees_get_the_shares_of_a_black_box_without_a_row_per_hybrid(spark, planted_data, boosted_trees):
+    model, rows = ChurnModel.load(spark, boosted_trees[1]), engineered_sides(spark, planted_data).holdout
+    black_box = SimpleNamespace(
+        feature_columns=model.feature_columns, numeric_features=model.numeric_features, transform=model.transform
+    )
+    backgrounds = [{}, *attributions.sampled_backgrounds(rows, model, 1)]
+    found, expected = (attributions.shapley_attributions(rows, own, backgrounds, 2) for own in (model, black_box))
+    assert "_hybrid#" in plan_of(expected) and "_hybrid#" not in plan_of(found)
+    found, expected = (to_pandas(shares, "row_id", "feature") for shares in (found, expected))
+    pd.testing.assert_frame_equal(found, expected, rtol=0, atol=1e-12)
+
+
 def test_permutation_importance_is_near_the_mean_over_shuffles(spark, planted_data):
     model, holdout = load_model(spark, planted_data).model, labelled(raw_sides(spark, planted_data).holdout)
     rows = to_pandas(holdout.select("label", *typed_features(model, holdout)))
