@@ -10,8 +10,8 @@
    content. Hence every word-for-word repeat is cut.
 4. A passage with enough votes that is still not cut goes on to the other earlier holders, until one verifies or
    none is left. Not being first, those have enough votes themselves, so only such passages are indexed, each
-   content once. A similar one must hold one of the passage's rarest shingles (the prefix filter of Chaudhuri,
-   Ganti and Kaushik, 2006), which spares the holders of a frequent line from being compared in pairs.
+   content once. The rarest shingle that two similar ones share is among the rarest of both (the prefix filter
+   of Chaudhuri, Ganti and Kaushik, 2006), which spares the holders of a frequent line from being compared in pairs.
 
 Only windows, and the words and shingles of documents with candidates, are shuffled.
 """
@@ -49,6 +49,8 @@ _TURN_GROWTH = 16
 # Once the probes have no more blocks than this between them, one turn takes them all.
 _BLOCKS_IN_LAST_TURN = 2**15
 _PASSAGES_AT_ONCE = 2**13
+# Probes that agree in these can be satisfied by the same holders.
+_KIND = ["shingle", "size", "max_size"]
 
 
 @dataclass(frozen=True)
@@ -224,10 +226,7 @@ def _join_intervals(matches: DataFrame, passages: Passages) -> DataFrame:
 def _involved_words(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     """The hashed ``words`` of each document that ``asks`` for a comparison or ``is_source`` of one."""
     wanted = candidates.select("doc", F.inline("candidates"))
-    roles = candidates.selectExpr("doc", "true AS asks", "false AS is_source").union(
-        wanted.selectExpr("source", "false", "true")
-    )
-    roles = roles.groupBy(F.col("doc").alias("key")).agg(*[F.max(role).alias(role) for role in ("asks", "is_source")])
+    roles = _roles(candidates.select("doc"), wanted.select("source"))
 
     def hash_words(batch: pa.Array) -> dict:
         hashes, offsets = folded_words(batch)
@@ -237,6 +236,13 @@ def _involved_words(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     return involved.select("key", "role.asks", "role.is_source", "words")
 
 
+def _roles(asking: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per ``key`` that is an asking ``doc`` or a ``source``, whether it ``asks`` and whether it ``is_source``."""
+    roles = asking.selectExpr("doc", "true AS asks", "false AS is_source")
+    roles = roles.union(sources.selectExpr("source", "false", "true"))
+    return roles.groupBy(F.col("doc").alias("key")).agg(*[F.max(role).alias(role) for role in ("asks", "is_source")])
+
+
 def _verify_candidates(words: DataFrame, candidates: DataFrame, passages: Passages) -> DataFrame:
     """Per document ``key``, the verified ``spans``, and as ``unsettled`` the unanimous passages not seen verbatim.
 
@@ -337,32 +343,28 @@ def _try_other_holders(
 ) -> Iterator[DataFrame]:
     """Turn by turn, the ``spans`` per document ``key`` of the passages that no first holder has verified.
 
-    Every holder of a shingle is dealt into one block, so many tasks share a hot shingle. A passage stops asking
-    once it is verified, and the turns go on until the rest have seen every block.
+    Every holder that may satisfy a kind of probe is dealt into one block, so many tasks share a hot shingle. A
+    passage stops asking once it is verified, and the turns go on until the rest have seen every block.
     """
-    probes, held = _probes_and_holders(verified, verbatim, passages, work)
+    probes, held = _deal_holders(*_probes_and_holders(verified, verbatim, passages, work), work)
     blocks, total = probes.agg(F.max("blocks"), F.sum("blocks")).first()
     if not blocks:
         return
-    # A probe that only a passage with repeated shingles can satisfy never meets the other holders.
-    kinds = f"explode(if(size < {passages.shingles}, array(false, true), array(false))) AS repetitive"
-    held = held.join(probes.select("shingle"), "shingle", "left_semi")
-    block = "pmod(xxhash64(doc), blocks) AS block"
-    held = work.stage(held.selectExpr("shingle", "doc AS source", "place AS its_place", "size", block, kinds))
-    involved = held.selectExpr("source AS key").distinct()
-    words = work.stage(attach(words, F.col("key.doc"), involved, "role", "inner").select("key", "words"))
+    held = work.stage(held)
+    roles = _roles(probes.select("key.doc"), held.select("source"))
+    words = attach(words, F.col("key.doc"), roles, "role", "inner")
+    words = work.stage(words.select("key", "role.asks", "role.is_source", "words"))
 
     low, high = 0, 1
     while blocks:
         high = blocks if total <= _BLOCKS_IN_LAST_TURN else high
         turn = probes.selectExpr(
-            *("key", "shingle", "place", "max_size", f"max_size < {passages.shingles} AS repetitive"),
-            *("array_min(asking) AS first", "array_max(asking) AS last"),
+            *("key", "place", *_KIND, "array_min(asking) AS first", "array_max(asking) AS last"),
             f"explode(sequence({low}, least({high}, blocks) - 1)) AS block",
         )
         # These tables are far larger than their files suggest, so none may be broadcast.
         due = held.where(F.col("block").between(low, high - 1)).hint("merge")
-        pairs = turn.join(due, ["shingle", "repetitive", "block"]).where("source < key.doc AND size <= max_size")
+        pairs = turn.join(due, [*_KIND, "block"]).where("source < key.doc")
         found = work.stage(_verify_pairs(pairs, words, passages))
         yield found
         if blocks <= high:
@@ -372,6 +374,27 @@ def _try_other_holders(
         low, high = high, high * _TURN_GROWTH
 
 
+def _deal_holders(probes: DataFrame, holders: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The probes that an earlier holder may satisfy, with their number of ``blocks``, and each kind's holders.
+
+    Either set must be small enough for the other. Sizes never exceed a passage's, so a shingle has a bounded
+    number of kinds however many documents hold it.
+    """
+    asked = probes.groupBy(*_KIND).agg(F.max("key.doc").alias("last_doc")).groupBy(F.col("shingle").alias("key"))
+    asked = asked.agg(F.collect_list(F.struct("size", "max_size", "last_doc")).alias("kinds"))
+    suits = "its_size <= kind.max_size AND kind.size <= its_max_size AND source < kind.last_doc"
+    held = attach(holders, F.col("shingle"), asked, "asked", "inner")
+    held = held.selectExpr("shingle", "source", "its_place", f"inline(filter(asked.kinds, kind -> {suits}))")
+    held, kind = work.stage(held.drop("last_doc").distinct()), F.struct(*_KIND)
+
+    blocks = F.ceil(F.count("*") / _HOLDERS_PER_BLOCK).alias("blocks")
+    totals = held.groupBy(*_KIND).agg(blocks, F.min("source").alias("first_doc"))
+    totals = totals.select(kind.alias("key"), "blocks", "first_doc")
+    probes, held = (attach(side, kind, totals, "total", "inner", sparse=False) for side in (probes, held))
+    probes = probes.where("total.first_doc < key.doc").withColumn("blocks", F.col("total.blocks"))
+    return probes.drop("total"), held.withColumn("block", F.expr("pmod(xxhash64(source), total.blocks)")).drop("total")
+
+
 def _still_asking(probes: DataFrame, found: DataFrame) -> DataFrame:
     """The probes without the passages that lie in one of the ``runs`` found."""
     settled = found.select("key", F.inline("runs")).selectExpr("key", "explode(sequence(start, end - 1)) AS asking")
@@ -382,22 +405,22 @@ def _still_asking(probes: DataFrame, found: DataFrame) -> DataFrame:
 def _probes_and_holders(
     verified: DataFrame, verbatim: DataFrame, passages: Passages, work: Workspace
 ) -> tuple[DataFrame, DataFrame]:
-    """The shingles to look up for the passages ``asking``, and every place of those that several documents hold."""
+    """The shingles to look up for the passages ``asking``, and the places at which holders may be found by them."""
     rest = verified.where("size(shingles) > 0").select("shingles", "key", "key.doc")
     rest = attach(rest, F.col("key"), verbatim, "copied").select(*rest.columns, "copied.spans")
-    postings = map_slices(rest.drop("key"), partial(_postings, passages), "shingle long, doc long, place int, size int")
+    postings = map_slices(rest.drop("key"), partial(_postings, passages), "shingle long, doc long, size int")
     totals = "min(doc) AS first_doc", "max(doc) AS last_doc", "count(*) AS holders", "min(size) AS least_size"
     shared = postings.groupBy("shingle").agg(*map(F.expr, totals)).where("first_doc < last_doc").drop("last_doc")
     held = attach(postings, F.col("shingle"), shared.withColumnRenamed("shingle", "key"), "total", "inner")
-    held = work.stage(held.select(*postings.columns, "total.first_doc", "total.holders", "total.least_size"))
+    is_earlier = F.expr("tinyint(total.first_doc < doc) AS is_earlier")
+    known = F.collect_set(F.struct("shingle", "total.holders", "total.least_size", is_earlier)).alias("shared")
 
-    known = F.collect_set(F.struct("shingle", "holders", "least_size")).alias("earlier")
-    asking = rest.join(held.where("first_doc < doc").groupBy("doc").agg(known).hint("merge"), "doc")
-    schema = "probes array<struct<shingle: long, place: int, holders: long, max_size: long, asking: array<int>>>"
-    probes = with_computed(asking, partial(_probes, passages), schema, ["shingles", "spans", "earlier"])
-    blocks = F.ceil(F.col("holders") / _HOLDERS_PER_BLOCK)
-    probes = work.stage(probes.select("key", F.inline("probes")).withColumn("blocks", blocks))
-    return probes, held.withColumn("blocks", blocks)
+    ranked = rest.join(held.groupBy("doc").agg(known).hint("merge"), "doc")
+    schema = """probes array<struct<shingle: long, place: int, size: int, max_size: int, asking: array<int>>>,
+        entries array<struct<shingle: long, its_place: int, its_size: int, its_max_size: int>>"""
+    ranked = with_computed(ranked, partial(_prefixes, passages), schema, ["shingles", "spans", "shared"])
+    ranked = work.stage(ranked.select("key", "probes", "entries"))
+    return ranked.select("key", F.inline("probes")), ranked.selectExpr("key.doc AS source", "inline(entries)")
 
 
 def _not_copied(passages: Passages, lists: pa.Array, copied: pa.Array, flag: str) -> np.ndarray:
@@ -409,36 +432,79 @@ def _not_copied(passages: Passages, lists: pa.Array, copied: pa.Array, flag: str
     return np.flatnonzero((flags > 0) & (arrays.coverage(*bounds, len(places)) == 0))
 
 
+def _first_occurrences(passages: Passages, lists: pa.Array, copied: pa.Array) -> np.ndarray:
+    """Which of the listed shingles begin a passage that is neither copied nor found earlier in its own text."""
+    (shingles,) = arrays.list_fields(lists, "shingle")
+    owners, firsts = arrays.owners_of(arrays.list_lengths(lists)), _not_copied(passages, lists, copied, "begins")
+    contents = arrays.rolling_hashes(shingles.view(np.uint64), passages.shingles).view(np.int64)
+    return firsts[np.unique(contents[firsts] + owners[firsts], return_index=True)[1]]
+
+
 def _postings(passages: Passages, lists: pa.Array, docs: pa.Array, copied: pa.Array) -> dict:
     """A row per shingle of each passage's first occurrence, with the least ``size`` of their sets that it is in."""
     shingles, places = arrays.list_fields(lists, "shingle", "place")
-    owners, firsts = arrays.owners_of(arrays.list_lengths(lists)), _not_copied(passages, lists, copied, "begins")
-    contents = arrays.rolling_hashes(shingles.view(np.uint64), passages.shingles).view(np.int64)
-    firsts = firsts[np.unique(contents[firsts] + owners[firsts], return_index=True)[1]]
+    owners, firsts = arrays.owners_of(arrays.list_lengths(lists)), _first_occurrences(passages, lists, copied)
     sizes, least = np.full((2, len(places)), passages.shingles + 1, np.int32)
     sizes[firsts] = set_sizes(shingles, passages.shingles)[firsts]
     for step in range(passages.shingles):
         np.minimum(least[step:], sizes[: len(sizes) - step], out=least[step:])
     rows = np.flatnonzero(least <= passages.shingles)
-    return {"shingle": shingles[rows], "doc": docs.take(owners[rows]), "place": places[rows], "size": least[rows]}
+    return {"shingle": shingles[rows], "doc": docs.take(owners[rows]), "size": least[rows]}
 
 
-def _probes(passages: Passages, lists: pa.Array, copied: pa.Array, earlier: pa.Array) -> dict:
-    """For the passages that ask, the shingles of which any similar earlier passage must hold one.
-
-    A passage's shingles are ranked by their number of holders. A source that lacks all those before some shingle
-    shares at most the remaining ones, and is similar only if its own set has no more than ``max_size``.
-    """
+def _prefixes(passages: Passages, lists: pa.Array, copied: pa.Array, shared: pa.Array) -> dict:
+    """The rarest shingles of the passages that ask, as ``probes``, and of those that may answer, as ``entries``."""
     shingles, places = arrays.list_fields(lists, "shingle", "place")
-    known, counts, least_sizes = arrays.list_fields(earlier, "shingle", "holders", "least_size")
-    owners, knowers = (arrays.owners_of(arrays.list_lengths(own)) for own in (lists, earlier))
+    known, *totals = arrays.list_fields(shared, "shingle", "holders", "least_size", "is_earlier")
+    owners, knowers = (arrays.owners_of(arrays.list_lengths(own)) for own in (lists, shared))
     order = np.argsort(known + knowers)
     rows = arrays.look_up((known + knowers)[order], order, shingles + owners, -1)
-    holders, least_sizes = np.append(counts, 0)[rows], np.append(least_sizes, 0)[rows]
+    holders, least_sizes, is_earlier = (np.append(total, 0)[rows] for total in totals)
+    sizes = set_sizes(shingles, passages.shingles)
+    rarest = partial(_rarest, passages, shingles, sizes, least_sizes)
 
+    probed, asking, most = rarest(holders * is_earlier, _not_copied(passages, lists, copied, "asks"))
+    runs = arrays.run_offsets(probed, sizes[asking])
+    probed = probed[runs[:-1]]
+    probes = {
+        "shingle": shingles[probed],
+        "place": places[probed],
+        "size": sizes[asking[runs[:-1]]],
+        "max_size": arrays.reduce_segments(most, runs, np.maximum),
+        "asking": pa.ListArray.from_arrays(runs, places[asking]),
+    }
+
+    held, holding, most = rarest(holders, _first_occurrences(passages, lists, copied))
+    runs = arrays.run_offsets(held, sizes[holding])
+    held = held[runs[:-1]]
+    entries = {
+        "shingle": shingles[held],
+        "its_place": places[held],
+        "its_size": sizes[holding[runs[:-1]]],
+        "its_max_size": arrays.reduce_segments(most, runs, np.maximum),
+    }
+    return {
+        "probes": arrays.struct_lists(owners[probed], len(lists), **probes),
+        "entries": arrays.struct_lists(owners[held], len(lists), **entries),
+    }
+
+
+def _rarest(
+    passages: Passages,
+    shingles: np.ndarray,
+    sizes: np.ndarray,
+    least_sizes: np.ndarray,
+    holders: np.ndarray,
+    firsts: np.ndarray,
+) -> np.ndarray:
+    """Each shingle that may be the rarest one that a passage at ``firsts`` shares with a similar passage.
+
+    A passage's shingles are ranked by their number of holders. Another that lacks all those before some shingle
+    shares at most the remaining ones, and is similar only if its own set is small enough. Gives the shingle, the
+    passage and that greatest size, in the order of the shingles and then of the passages' sizes.
+    """
     width, similarity = passages.shingles, passages.similarity * (1 - 1e-9)
-    sizes, held = set_sizes(shingles, width), arrays.offsets_of(holders > 0)
-    firsts = _not_copied(passages, lists, copied, "asks")
+    held = arrays.offsets_of(holders > 0)
     firsts = firsts[held[firsts + width] - held[firsts] >= similarity * sizes[firsts]]
     by_rarity, ranks = np.lexsort((shingles, holders)), np.empty(len(shingles), np.int64)
     ranks[by_rarity] = np.arange(len(shingles))
@@ -450,20 +516,10 @@ def _probes(passages: Passages, lists: pa.Array, copied: pa.Array, earlier: pa.A
         is_new[:, 1:] = np.diff(shingles[ranked]) != 0
         remaining = sizes[own, None] + 1 - is_new.cumsum(axis=1)
         most = (remaining / similarity).astype(np.int64) + remaining - sizes[own, None]
-        is_probe = (holders[ranked] > 0) & (most >= np.maximum(remaining, least_sizes[ranked]))
-        found.append(np.array([ranked[is_probe], np.repeat(own, is_probe.sum(axis=1)), most[is_probe]]))
+        is_rare = (holders[ranked] > 0) & (most >= np.maximum(remaining, least_sizes[ranked]))
+        found.append(np.array([ranked[is_rare], np.repeat(own, is_rare.sum(axis=1)), most[is_rare].clip(max=width)]))
     found = np.concatenate(found, axis=1)
-    probed, asking, most = found[:, np.argsort(found[0], kind="stable")]
-    runs = arrays.run_offsets(probed)
-    rows = probed[runs[:-1]]
-    probes = {
-        "shingle": shingles[rows],
-        "place": places[rows],
-        "holders": holders[rows],
-        "max_size": arrays.reduce_segments(most, runs, np.maximum),
-        "asking": pa.ListArray.from_arrays(runs, places[asking]),
-    }
-    return {"probes": arrays.struct_lists(owners[rows], len(lists), **probes)}
+    return found[:, np.argsort(found[0] * (width + 1) + sizes[found[1]], kind="stable")]
 
 
 def _verify_pairs(pairs: DataFrame, words: DataFrame, passages: Passages) -> DataFrame:
@@ -485,8 +541,8 @@ def _verify_pairs(pairs: DataFrame, words: DataFrame, passages: Passages) -> Dat
     )
     wanted = wanted.withColumn("first", F.expr("greatest(first, -shift, 0)"))
     excerpts = "array(struct(source, 0 AS first, slice(words, first + shift + 1, end - first) AS words)) AS excerpts"
-    laid = wanted.join(words.selectExpr("key.doc AS source", "words").hint("merge"), "source")
-    laid = laid.selectExpr("key", "first", "end", excerpts).join(words.hint("merge"), "key")
+    laid = wanted.join(words.where("is_source").selectExpr("key.doc AS source", "words").hint("merge"), "source")
+    laid = laid.selectExpr("key", "first", "end", excerpts).join(words.where("asks").hint("merge"), "key")
     schema = "found array<struct<start: long, end: long, source_id: long, low: int, high: int>>"
     laid = laid.withColumn("words", F.expr("slice(words, first + 1, end - first)"))
     compared = with_computed(laid, compare, schema, ["words", "excerpts", "first"])

@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from staywise.llm import jobs
+from staywise.llm import jobs, substring_dedup
 from staywise.llm.compact_windows import compact_windows, compare_aligned
 from staywise.llm.substring_dedup import Passages, remove_repeats, with_repeats_cut
 from tests.helpers import AS_IF_LARGE, settings
@@ -121,6 +121,33 @@ def test_near_repeats_among_frequent_lines_are_those_of_brute_force(spark, monke
     assert len(missed) <= 0.02 * len(expected)
 
 
+@pytest.fixture
+def pair_counts(monkeypatch):
+    """The number of pairs of a probe and a holder in each turn, with turns taken as in a large corpus."""
+    counts, verify = [], substring_dedup._verify_pairs
+
+    def counting(pairs, *rest):
+        counts.append(pairs.count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(substring_dedup, "_verify_pairs", counting)
+    monkeypatch.setattr(substring_dedup, "_BLOCKS_IN_LAST_TURN", 0)
+    return counts
+
+
+def openings(count):
+    """Made up for the test: every fourth repeats one word, which shrinks the sets of shingles around it."""
+    return [" ".join(f"w{key}x{place if key % 4 else 0}" for place in range(30)) for key in range(count)]
+
+
+def test_the_holders_of_a_frequent_line_are_not_paired_when_some_stutter_before_it(spark, pair_counts):
+    rows = [(key, f"{opening} {PASSAGE}") for key, opening in enumerate(openings(400))]
+    found = rows_of(with_repeats_cut(as_corpus(spark, rows)).orderBy("doc_id"))
+    assert [row["repeats"] for row in found] == [[]] + [[{"start": 30, "end": 110, "source_id": 0}]] * 399
+    # Each of the 100 that stutter has one passage that is similar to the others', which one block settles.
+    assert sum(pair_counts) <= 100 * substring_dedup._HOLDERS_PER_BLOCK
+
+
 def test_a_passage_in_most_documents_is_salted_and_stays_once(spark):
     rows = [(key, f"own{key} {PASSAGE} end{key}" if key % 4 else prose(key, 60)) for key in range(1_000)]
     with settings(spark, AS_IF_LARGE):
