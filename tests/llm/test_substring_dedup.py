@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from staywise.llm import jobs, substring_dedup
 from staywise.llm.compact_windows import compact_windows, compare_aligned
 from staywise.llm.substring_dedup import Passages, remove_repeats, with_repeats_cut
@@ -148,6 +149,14 @@ def test_the_holders_of_a_frequent_line_are_not_paired_when_some_stutter_before_
     assert sum(pair_counts) <= 100 * substring_dedup._HOLDERS_PER_BLOCK
 
 
+def test_the_pipeline_cuts_a_common_header_without_pairing_its_holders(spark, pair_counts):
+    bodies = openings(400)
+    documents = as_corpus(spark, [(key, f"{PASSAGE} {body}") for key, body in enumerate(bodies)])
+    kept = rows_of(corpus_pipeline.cut_repeated_passages(spark, documents, "").orderBy("doc_id"))
+    assert [row["text"] for row in kept] == [f"{PASSAGE} {bodies[0]}", *bodies[1:]]
+    assert sum(pair_counts) <= 100 * substring_dedup._HOLDERS_PER_BLOCK
+
+
 def test_a_passage_in_most_documents_is_salted_and_stays_once(spark):
     rows = [(key, f"own{key} {PASSAGE} end{key}" if key % 4 else prose(key, 60)) for key in range(1_000)]
     with settings(spark, AS_IF_LARGE):
