@@ -2,12 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from staywise.ml.centroids import ShrunkenCentroids
 from staywise.ml.ensembles import BoostedTrees, Forest
 from staywise.ml.fourier import RandomFourierFeatures
+from staywise.ml.training import PipelineMember, with_member_scores
 
 
 @pytest.fixture(scope="module")
@@ -36,3 +39,34 @@ def test_an_ensembles_trees_are_fetched_only_on_demand(points, estimator, size):
     model = estimator(**{size: 3}, maxDepth=1).fit(points)
     assert "trees" not in vars(model)
     assert len(model.trees) == 3
+
+
+@pytest.fixture(scope="module")
+def noisy_points(spark):
+    """Labels that no feature settles, so that trees grow deep and uneven. The first feature has three values."""
+    features = array_to_vector(F.expr("array(double(id % 3), sin(id), cos(7 * id), double(id % 11))"))
+    columns = F.expr("int(id % 3 + sin(id * id) > 1.3) AS label"), F.expr("1 + id % 2 / 3 AS weight")
+    return spark.range(600, numPartitions=2).select(*columns, features.alias("features"))
+
+
+@pytest.mark.parametrize("depth", [0, 12])
+def test_a_forest_scores_exactly_like_spark_ml_without_travelling_in_the_tasks(spark, noisy_points, monkeypatch, depth):
+    model = Forest(numTrees=15, maxDepth=depth, minInstancesPerNode=3, weightCol="weight", seed=1).fit(noisy_points)
+    on_thresholds = array_to_vector(F.expr("array(id % 4 / 2, 0D, 0D, id / 2)")).alias("features")
+    rows = noisy_points.select("features").union(spark.range(22).select(on_thresholds))
+    expected = [row.probability[1] for row in model.transform(rows).collect()]
+
+    monkeypatch.setattr(model, "_transform", lambda _: pytest.fail("The model was put into the tasks"))
+    member = PipelineMember(PipelineModel([model]), "probability")
+    assert [row.scores[0] for row in with_member_scores(rows, [member]).collect()] == expected
+    assert with_member_scores(rows.where("rand() > 1"), [member]).collect() == []
+    assert member.flat_trees(spark) is member.flat_trees(spark)
+
+
+def test_a_forest_that_splits_on_categories_keeps_its_scores(noisy_points):
+    indexer = VectorIndexer(maxCategories=3, inputCol="features", outputCol="indexed").fit(noisy_points)
+    rows = indexer.transform(noisy_points).select("label", F.col("indexed").alias("features"))
+    model = Forest(numTrees=5, seed=1).fit(rows)
+    assert " in {" in model.toDebugString
+    scored = with_member_scores(rows, [PipelineMember(PipelineModel([model]), "probability")]).collect()
+    assert [row.scores[0] for row in scored] == [row.probability[1] for row in model.transform(rows).collect()]
