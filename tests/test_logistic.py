@@ -1,12 +1,19 @@
 """Logistic regressions and sigmoid calibrators reach the minimum of their stated objectives."""
 
+import time
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
 
 from staywise.ml.calibration import fit_fold_calibrators, fit_sigmoids
+from staywise.ml.families import ELASTIC_NET
 from staywise.ml.logistic import COEFFICIENT_TOLERANCE, SCORE_TOLERANCE, fit_logistic
-from staywise.ml.training import Fit
+from staywise.ml.preprocessing import FeatureEncoder
+from staywise.ml.training import Fit, TrainingSet
 from staywise.operators.customers import NUMERIC_FEATURES, TEXT_FEATURES
 from staywise.plans import training
 from staywise.plans.inputs import engineered_sides, engineered_training_set, raw_sides
@@ -129,3 +136,50 @@ def test_test_rows_get_the_mean_of_their_models_calibrators(spark, request, tmp_
     pairs = scores.query("data_split == 'test'").merge(saved.reset_index(), on="model_name")
     calibrated = sigmoid(pairs.slope * pairs.probability + pairs["shift"]).groupby([pairs.model_name, pairs.account_id])
     np.testing.assert_allclose(result[["calibrated_probability", "calibrators"]], calibrated.agg(["mean", "size"]))
+
+
+@pytest.fixture(scope="module")
+def mostly_zeros(spark):
+    """Two folds of rows with one number, and six indicators of which one is on."""
+    features = {"number": "sin(id)", **{f"is_{value}": f"double(id % 6 = {value})" for value in range(6)}}
+    keys = ["id AS row_id", "int(sin(id) + cos(7 * id) > 0.5) AS label", "int(id div 6 % 2) AS fold"]
+    rows = spark.range(240).selectExpr(*keys, *(f"{sql} AS {name}" for name, sql in features.items()))
+    return TrainingSet.of(rows, FeatureEncoder.plain(rows, list(features)), folds=2)
+
+
+SEARCHED = [Fit({"c": c, "l1_share": 0.5}, frozenset({fold})) for c in (0.1, 1.0, 10.0) for fold in (0, 1)]
+
+
+def test_the_fits_of_one_fold_read_its_rows_once_and_equal_separate_fits(spark, mostly_zeros):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(features):
+        reads.add(1)
+        return features
+
+    column = mostly_zeros.rows.schema["features"]
+    features = F.udf(counted, column.dataType)("features").alias("features", metadata=column.metadata)
+    watched = replace(mostly_zeros, rows=mostly_zeros.rows.select("row_id", "label", "fold", features))
+    members = replace(ELASTIC_NET, standardize=False).fit(watched, SEARCHED, seed=0)
+    assert reads.value == watched.size
+    assert members == [fit_logistic(mostly_zeros, fit, standardize=False).member() for fit in SEARCHED]
+
+
+def test_a_large_table_has_few_copies_cached_at_once_and_none_afterwards(spark, mostly_zeros, monkeypatch):
+    running, crowds, copies, fit = [], [], [], LogisticRegression.fit
+
+    def watched(estimator, rows):
+        running.append(estimator)
+        copies.append(rows)
+        time.sleep(0.5)
+        crowds.append(len(running))
+        assert rows.is_cached and len(rows.first().inputs.values) <= 2
+        model = fit(estimator, rows)
+        running.remove(estimator)
+        return model
+
+    monkeypatch.setattr(LogisticRegression, "fit", watched)
+    billions = {key: size * 10**8 for key, size in mostly_zeros.sizes.items()}
+    ELASTIC_NET.fit(replace(mostly_zeros, sizes=billions, partitions=4096), SEARCHED, seed=0)
+    assert max(crowds) == 2
+    assert not any(rows.is_cached for rows in copies)
